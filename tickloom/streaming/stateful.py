@@ -1,0 +1,129 @@
+"""Live models that Spark's own stateful operators can express: their rows are never withdrawn."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickloom.functions.prices import percent_change
+from tickloom.functions.times import MINUTE, seconds_between, utc_date
+from tickloom.layouts import TICK_KEY
+from tickloom.models.candles import candle_measures, finish_candles
+from tickloom.models.price_index import matched_ticks
+from tickloom.models.vwap import vwap_deviation
+from tickloom.settings import Settings
+from tickloom.sources.table import Layout, Table
+from tickloom.streaming.runner import first_deliveries, start_appending, start_updating
+
+UNIQUE_TICKS = Layout(
+    name="unique_ticks",
+    schema="""
+        pair string, ingested_at timestamp, arrived_at timestamp, price double, vwap_24h double,
+        volume_24h double, event_date date""",
+    key=TICK_KEY,
+    time="ingested_at",
+)
+
+MATCHED_TICKS = Layout(
+    name="matched_ticks",
+    schema="""
+        btc_time timestamp, eth_time timestamp, btc_price double, eth_price double,
+        seconds_apart bigint, event_date date""",
+    key=("btc_time", "eth_time"),
+    time="btc_time",
+    cluster_by=(),
+)
+
+ROLLING_RANGES = Layout(
+    name="rolling_ranges",
+    schema="""
+        pair string, window_start timestamp, window_end timestamp, tick_count bigint,
+        low_price double, high_price double, range_pct double, is_swing boolean, event_date date""",
+    key=("pair", "window_start"),
+    time="window_start",
+)
+
+
+def start_dedup(
+    ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
+) -> StreamingQuery:
+    """Append each tick once, however often it is delivered."""
+    others = [name for name in table.layout.columns if name not in (*TICK_KEY, "event_date")]
+    unique = first_deliveries(ticks, settings.stream, *others)
+    dated = unique.withColumn("event_date", utc_date("ingested_at"))
+    return start_appending(dated, table, checkpoint_dir, settings.stream)
+
+
+def start_vwap_deviation(
+    ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
+) -> StreamingQuery:
+    """Append each tick's premium or discount to the exchange's VWAP."""
+    unique = first_deliveries(ticks, settings.stream, "price", "vwap_24h")
+    return start_appending(vwap_deviation(unique), table, checkpoint_dir, settings.stream)
+
+
+def start_matching(
+    ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
+) -> StreamingQuery:
+    """Append each match of the index's two pairs as soon as both its ticks have arrived."""
+    both = ticks.where(F.col("pair").isin(settings.index.btc_pair, settings.index.eth_pair))
+    matches = matched_ticks(first_deliveries(both, settings.stream, "price"), settings.index)
+    derived = {
+        "seconds_apart": seconds_between("eth_time", "btc_time"),
+        "event_date": utc_date("btc_time"),
+    }
+    return start_appending(matches.withColumns(derived), table, checkpoint_dir, settings.stream)
+
+
+def start_candles(
+    ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
+) -> StreamingQuery:
+    """Keep the candle table current, unfinished candles included, by upserting changed ones."""
+    minutes = settings.candles.interval_minutes
+    measured = (
+        first_deliveries(ticks, settings.stream, "price", "volume_24h")
+        .groupBy("pair", F.window("ingested_at", f"{minutes} minutes"))
+        .agg(*candle_measures())
+        .withColumn("window_start", F.col("window.start"))
+    )
+    changed = finish_candles(measured, minutes * MINUTE)
+    return _start_upserting(changed, table, checkpoint_dir, settings)
+
+
+def start_rolling_range(
+    ticks: DataFrame,
+    table: Table,
+    checkpoint_dir: str,
+    settings: Settings = Settings(),
+    slide_minutes: int = 5,
+) -> StreamingQuery:
+    """Keep the high-to-low swing of every sliding window as long as the alert lookback.
+
+    This catches a move that has reversed by the time a point-to-point alert would see it.
+    """
+    length = f"{settings.alerts.lookback_minutes} minutes"
+    ranges = (
+        first_deliveries(ticks.where("price > 0"), settings.stream, "price")
+        .groupBy("pair", F.window("ingested_at", length, f"{slide_minutes} minutes"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.min("price").alias("low_price"),
+            F.max("price").alias("high_price"),
+        )
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .withColumn("range_pct", percent_change("high_price", "low_price"))
+        .withColumn("is_swing", F.col("range_pct") >= settings.alerts.spike_threshold)
+        .withColumn("event_date", utc_date("window_start"))
+        .drop("window")
+    )
+    return _start_upserting(ranges, table, checkpoint_dir, settings)
+
+
+def _start_upserting(
+    rows: DataFrame, table: Table, checkpoint_dir: str, settings: Settings
+) -> StreamingQuery:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch)
+
+    return start_updating(rows, upsert, checkpoint_dir, settings.stream)
