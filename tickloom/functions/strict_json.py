@@ -37,15 +37,6 @@ def parse_object(text: str, schema: str) -> str:
     return f"if({is_object(text)}, from_json({text}, '{schema}'), NULL)"
 
 
-def once(expression: str) -> str:
-    """A select-list entry that is computed once per row, however often later steps use it.
-
-    Catalyst copies a plain projection into every filter that it pushes down, which would parse the
-    same text again and again. It can't push a filter through the generator that feeds it.
-    """
-    return f"explode(array({expression}))"
-
-
 def mark_strings(text: str) -> str:
     """``text`` with a space put at the start of every JSON string, member names included.
 
@@ -69,6 +60,11 @@ def kind(marked_value: str) -> str:
     )
 
 
+def is_scalar(marked_value: str) -> str:
+    """Whether the ``kind`` of a value is string, number or boolean; null for a null."""
+    return f"left({marked_value}, 1) NOT IN ('[', '{{')"
+
+
 def quote(text: str) -> str:
     """``text`` as a JSON string."""
     return f"btrim(to_json(array({text})), '[]')"
@@ -88,6 +84,10 @@ def as_json(value: str, marked_value: str, source: str) -> str:
 
 
 def number(text: str, sql_type: str) -> str:
-    """``text`` as a finite ``double`` or a ``bigint``, or null if it isn't written as one."""
-    value = f"try_cast(if({text} RLIKE r'{_NUMBER_SHAPES[sql_type]}', {text}, NULL) AS {sql_type})"
+    """``text`` as a ``double`` or a ``bigint``, or null if it isn't written as one."""
+    return f"try_cast(if({text} RLIKE r'{_NUMBER_SHAPES[sql_type]}', {text}, NULL) AS {sql_type})"
+
+
+def finite(value: str, sql_type: str) -> str:
+    """A ``number``, or null if it was too large for a double."""
     return f"if(abs({value}) < double('inf'), {value}, NULL)" if sql_type == "double" else value

@@ -52,10 +52,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return whole_units(elapsed(start, end), SECOND)
 
 
+def slot_sql(micros: str, width: int) -> str:
+    """SQL for ``slot``."""
+    return f"(({micros} - pmod({micros}, {width})) div {width})"
+
+
 def utc_date_sql(time: str) -> str:
     """SQL for the UTC date of a timestamp."""
-    micros = f"unix_micros({time})"
-    return f"date_from_unix_date(int(({micros} - pmod({micros}, {DAY})) div {DAY}))"
+    return f"date_from_unix_date(int({slot_sql(f'unix_micros({time})', DAY)}))"
 
 
 def utc_date(time: str) -> Column:

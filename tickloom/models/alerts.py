@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.evaluation import once
 from tickloom.functions.prices import percent_change
-from tickloom.functions.times import MINUTE, elapsed, shifted, utc_date, whole_units
+from tickloom.functions.times import MINUTE, utc_date
 from tickloom.layouts import ALERTS
 from tickloom.operators.time_joins import asof_join
 from tickloom.settings import AlertSettings
@@ -15,8 +16,8 @@ from tickloom.settings import AlertSettings
 def compare_with_past(
     current: DataFrame,
     history: DataFrame,
-    lookback_minutes: Column,
-    max_gap_minutes: Column,
+    lookback_minutes: int | str,
+    max_gap_minutes: int | str,
     settings: AlertSettings,
 ) -> DataFrame:
     """Add to each current tick its reference price from ``history`` and its change since then.
@@ -26,14 +27,14 @@ def compare_with_past(
     latest that is at least the lookback old, or one minute less, and so on through the early slack.
     That makes it a few as-of lookups on one sort instead of a join with all candidates.
 
-    Lookback and gap are columns, so that one pass can serve several rules. No row's gap may exceed
-    ``settings.max_gap_minutes``.
+    Lookback and gap may be column names, so that one pass can serve several rules. No row's gap
+    may exceed ``settings.max_gap_minutes``.
     """
-    slack = settings.early_slack_minutes
-    lookback = lookback_minutes.cast("long")
+    slack, lookback = settings.early_slack_minutes, f"bigint({lookback_minutes})"
+    youngest = f"timestamp_micros(unix_micros(ingested_at) - ({lookback} - {slack}) * {MINUTE})"
     finalists = {f"_finalist_{minutes}": minutes * MINUTE for minutes in range(slack + 1)}
     matched = asof_join(
-        current.withColumn("_youngest", shifted("ingested_at", (slack - lookback) * MINUTE)),
+        current.selectExpr("*", f"{youngest} AS _youngest"),
         history.where("price IS NOT NULL").select("pair", "ingested_at", "price"),
         keys=["pair"],
         probe_time="_youngest",
@@ -42,30 +43,28 @@ def compare_with_past(
         matches=finalists,
     )
 
-    def age(time: str) -> Column:
-        return elapsed(time, "ingested_at")
+    def age(tick: str) -> str:
+        return f"(unix_micros(ingested_at) - unix_micros({tick}.ingested_at))"
 
-    oldest = (lookback + max_gap_minutes) * MINUTE
-    misses = {}
-    for name in finalists:
-        own_age = age(f"{name}.ingested_at")
-        miss = F.abs(whole_units(own_age, MINUTE) - lookback)
-        misses[f"{name}_miss"] = F.when(own_age <= oldest, miss)
+    oldest = f"({lookback} + {max_gap_minutes}) * {MINUTE}"
+    misses = (
+        f"if({age(name)} <= {oldest}, abs({age(name)} div {MINUTE} - {lookback}), NULL) {name}_miss"
+        for name in finalists
+    )
+    least_miss = f"least({', '.join(f'{name}_miss' for name in finalists)}, NULL)"
     youngest_first = " ".join(f"WHEN {name}_miss THEN {name}" for name in finalists)
-    winner = F.expr(f"CASE least({', '.join(misses)}, NULL) {youngest_first} END")
-
-    minutes_back = whole_units(age("_winner.ingested_at"), MINUTE)
-    across_gap = minutes_back > lookback + settings.gap_slack_minutes
+    minutes_back = f"{age('_winner')} div {MINUTE}"
+    across_gap = f"({minutes_back} > {lookback} + {settings.gap_slack_minutes}) IS TRUE"
     return (
-        matched.withColumns(misses)
-        .withColumn("_winner", winner)
+        matched.selectExpr("*", *misses)
+        .selectExpr("*", f"{once(f'CASE {least_miss} {youngest_first} END')} AS _winner")
         .select(
             *current.columns,
             F.expr("_winner.ingested_at AS reference_time"),
             F.expr("_winner.price AS reference_price"),
-            minutes_back.alias("actual_lookback_minutes"),
+            F.expr(f"{minutes_back} AS actual_lookback_minutes"),
             percent_change("price", "_winner.price").alias("percent_change"),
-            F.coalesce(across_gap, F.lit(False)).alias("is_gap_comparison"),
+            F.expr(f"{across_gap} AS is_gap_comparison"),
         )
     )
 
@@ -77,8 +76,8 @@ def price_changes(
     return compare_with_past(
         ticks.select("pair", "ingested_at", "price"),
         ticks if history is None else history,
-        F.lit(settings.lookback_minutes),
-        F.lit(settings.max_gap_minutes),
+        settings.lookback_minutes,
+        settings.max_gap_minutes,
         settings,
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json as json
+from tickloom.functions.evaluation import once
 from tickloom.functions.times import format_iso, parse_iso_sql
 
 PUBLISHED = "PUBLISHED"
@@ -24,7 +25,7 @@ _OUTCOME = f"""
          ELSE '{PUBLISHED}' END"""
 
 _PARSED_LINE = json.parse_object("line", "pair string, data string, ingestion_time string")
-_MESSAGE = f"{json.once(_PARSED_LINE)} AS message"
+_MESSAGE = f"{once(_PARSED_LINE)} AS message"
 _MARKED_DATA = f"from_json({json.mark_strings('line')}, '` data` string').` data`"
 BRONZE_COLUMNS = (
     "message.pair AS pair",
@@ -44,7 +45,7 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     )
     ticker = "get(map_values(from_json(body, 'result map<string, string>').result), 0)"
     return (
-        responses.selectExpr("*", f"{json.once(marked)} AS marked")
+        responses.selectExpr("*", f"{once(marked)} AS marked")
         .selectExpr("*", f"{ticker} AS ticker")
         .selectExpr(
             *responses.columns,

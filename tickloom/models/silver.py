@@ -17,7 +17,9 @@ _MEASURES = tuple(field.column for field in TICKER_FIELDS if field.column in TIC
 
 def distinct_ticks(deliveries: DataFrame) -> DataFrame:
     """Each tick once, where all rows with the same pair and time are copies of one message."""
-    ticks = deliveries.dropDuplicates(list(TICK_KEY))
+    # Joins would add this filter to some uses of the result, which then couldn't share the shuffle.
+    ticks = deliveries.where("pair IS NOT NULL AND ingested_at IS NOT NULL")
+    ticks = ticks.dropDuplicates(list(TICK_KEY))
     # Derived from the key anew, so that a filter on the date still reaches the scan.
     return ticks.withColumn("event_date", utc_date("ingested_at"))
 
@@ -33,13 +35,13 @@ def resolve_conflicts(staged: DataFrame) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def with_gaps(ticks: DataFrame) -> DataFrame:
+def with_gaps(ticks: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Add the time of the pair's previous tick and the whole seconds since then."""
-    return with_previous(ticks, ["pair"], "ingested_at").withColumn(
+    return with_previous(ticks, ["pair"], "ingested_at", outline=outline).withColumn(
         "seconds_since_last_tick", seconds_between("previous_ingested_at", "ingested_at")
     )
 
 
 def to_silver(staged: DataFrame) -> DataFrame:
     """The silver rows of staged ticks."""
-    return with_gaps(resolve_conflicts(staged.selectExpr(*TICK_COLUMNS)))
+    return with_gaps(resolve_conflicts(staged.selectExpr(*TICK_COLUMNS)), outline=staged)

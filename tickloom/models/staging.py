@@ -50,7 +50,6 @@ IS_COMPLETE = "pair IS NOT NULL AND data IS NOT NULL AND ingestion_time IS NOT N
 
 _SPREAD = f"round(ask_price - bid_price, {DECIMALS}) AS bid_ask_spread"
 _EVENT_DATE = f"{utc_date_sql('ingested_at')} AS event_date"
-_OUTPUT = ("pair", *(field.column for field in TICKER_FIELDS), _SPREAD, "ingested_at", _EVENT_DATE)
 
 
 def ticker_schema(member_prefix: str = "") -> str:
@@ -59,44 +58,53 @@ def ticker_schema(member_prefix: str = "") -> str:
     return ", ".join(f"`{member_prefix}{name}` {kind}" for name, kind in members.items())
 
 
-PARSED_TICKER = f"{json.once(json.parse_object('data', ticker_schema()))} AS ticker"
-
-
-def _typed_columns(strict: bool) -> list[str]:
-    columns = ["pair", "ingestion_time AS ingested_at"]
+def _select_lists(strict: bool, well_formed: bool) -> list[list[str]]:
+    """The projections of staging: parse the ticker, cast and check its values, derive the rest."""
+    schema = ticker_schema()
+    ticker = f"from_json(data, '{schema}')" if well_formed else json.parse_object("data", schema)
+    casts, values = [], []
     for field in TICKER_FIELDS:
-        text = field.text("ticker")
-        value = json.number(text, field.sql_type)
+        text, value = field.text("ticker"), json.finite(field.column, field.sql_type)
         if strict:
             failure = f"raise_error(concat('unreadable {field.column}: ', {text}))"
             value = f"if({text} IS NULL, NULL, coalesce({value}, {failure}))"
-        columns.append(f"{value} AS {field.column}")
-    return columns
-
-
-def flatten(bronze: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
+        casts.append(f"{json.number(text, field.sql_type)} AS {field.column}")
+        values.append(f"{value} AS {field.column}")
+    return [
+        ["pair", "ingestion_time AS ingested_at", f"{ticker} AS ticker"],
+        ["pair", "ingested_at", "ticker", *casts],
+        ["pair", "ingested_at", *values],
+        ["pair", *(field.column for field in TICKER_FIELDS), _SPREAD, "ingested_at", _EVENT_DATE],
+    ]
+
+
+def flatten(
+    bronze: DataFrame, *keep: str, strict: bool = False, well_formed: bool = False
+) -> DataFrame:
     """The 21 staging columns of every bronze row, after the columns named in ``keep``.
 
     A missing or unreadable value makes only its own column null. With ``strict``, an unreadable
-    value fails the job instead.
+    value fails the job instead. ``well_formed`` saves the check that ``data`` is valid JSON, as it
+    always is in the output of ``bronze_rows``.
     """
-    return (
-        bronze.selectExpr("*", PARSED_TICKER)
-        .selectExpr(*keep, *_typed_columns(strict))
-        .selectExpr(*keep, *_OUTPUT)
-    )
+    for columns in _select_lists(strict, well_formed):
+        bronze = bronze.selectExpr(*keep, *columns)
+    return bronze
 
 
-def stage(bronze: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
+def stage(
+    bronze: DataFrame, *keep: str, strict: bool = False, well_formed: bool = False
+) -> DataFrame:
     """``flatten`` for the bronze rows that have a pair, data and a time."""
-    return flatten(bronze.where(IS_COMPLETE), *keep, strict=strict)
+    return flatten(bronze.where(IS_COMPLETE), *keep, strict=strict, well_formed=well_formed)
 
 
 def staging_view_sql(bronze: str) -> str:
     """``stage`` as the text of a view over the relation named ``bronze``."""
-    parsed = f"SELECT pair, ingestion_time, {PARSED_TICKER} FROM {bronze} WHERE {IS_COMPLETE}"
-    typed = f"SELECT {', '.join(_typed_columns(strict=False))} FROM ({parsed})"
-    return f"SELECT {', '.join(_OUTPUT)} FROM ({typed})"
+    query = f"SELECT * FROM {bronze} WHERE {IS_COMPLETE}"
+    for columns in _select_lists(strict=False, well_formed=False):
+        query = f"SELECT {', '.join(columns)} FROM ({query})"
+    return query
 
 
 def with_derived_columns(ticks: DataFrame) -> DataFrame:

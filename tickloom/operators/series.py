@@ -15,22 +15,28 @@ Combiner = Callable[[Column | str], Column]
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str] = (),
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous_<name>`` for the time and ``columns``, from the key's next earlier row.
 
     This is ``lag`` within a slice. The first row of a slice takes the last row of the key's
-    preceding slice, however far back that is.
+    preceding slice, however far back that is. Finding those last rows is a second pass. It reads
+    ``outline`` if given: the same series in a form that is cheaper to compute and may have copies.
     """
     names = [time, *columns]
     sliced = with_slice(rows, keys, time)
     across = Window.partitionBy(*keys).orderBy(SLICE)
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        with_slice(rows if outline is None else outline, keys, time)
+        .groupBy(*keys, SLICE)
         .agg(F.max(time).alias(time), *(F.max_by(name, time).alias(name) for name in columns))
         .select(*keys, SLICE, *(F.lag(name).over(across).alias(f"_last_{name}") for name in names))
     )
-    within = Window.partitionBy(*keys, SLICE).orderBy(time)
+    within = Window.partitionBy(SLICE, *keys).orderBy(time)
     opens_slice = F.lag(time).over(within).isNull()
     previous = [
         F.when(opens_slice, F.col(f"_last_{name}"))
@@ -38,7 +44,7 @@ def with_previous(
         .alias(f"previous_{name}")
         for name in names
     ]
-    return sliced.join(carried, [*keys, SLICE], "left").select(*rows.columns, *previous)
+    return sliced.join(carried, [SLICE, *keys], "left").select(*rows.columns, *previous)
 
 
 def maximum_before(rows: DataFrame, time: str, value: str, name: str) -> DataFrame:
@@ -76,7 +82,7 @@ def runs(
     combiners = {"run_end": F.max, "row_count": F.sum, **(measures or {})}
 
     def fuse(spans: DataFrame, lane: str, apart: Callable[..., Column]) -> DataFrame:
-        order = Window.partitionBy(*keys, lane).orderBy("run_start")
+        order = Window.partitionBy(lane, *keys).orderBy("run_start")
         step = elapsed(F.lag("run_end").over(order), "run_start")
         starts = step.isNull() | apart(order)
         if max_gap is not None:
@@ -94,7 +100,7 @@ def runs(
         {"run_start": F.col(time), "run_end": F.col(time), "row_count": F.lit(1)}
     )
     local = fuse(single_rows, SLICE, lambda order: F.lit(False))
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy("run_start")
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy("run_start")
     is_inner = F.lag(SLICE).over(in_slice).isNotNull() & F.lead(SLICE).over(in_slice).isNotNull()
     laned = local.withColumn("_lane", F.when(is_inner, F.col(SLICE)))
     whole = fuse(laned, "_lane", lambda order: F.lag(SLICE).over(order) == F.col(SLICE))

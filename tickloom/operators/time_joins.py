@@ -12,15 +12,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import elapsed, slot
+from tickloom.functions.times import elapsed, slot, slot_sql
 from tickloom.operators.slices import SLICE, slice_width
 
 _AT = "_at"
 _FACT = "_fact"
 
 
-def _slots_touching(start: Column, end: Column, width: int) -> Column:
-    return F.explode(F.sequence(slot(start, width), slot(end, width)))
+def _slots_touching(start: str, end: str, width: int) -> str:
+    return f"explode(sequence({slot_sql(start, width)}, {slot_sql(end, width)}))"
+
+
+def _slots_around(micros: str, distance: int, width: int) -> Column:
+    return F.expr(_slots_touching(f"{micros} - {distance}", f"{micros} + {distance}", width))
 
 
 def asof_join(
@@ -41,48 +45,39 @@ def asof_join(
     columns, and null if that fact would be more than ``tolerance`` from the probe.
     """
     width = slice_width(probes, keys)
-    direction = -1 if forward else 1
+    sign = "-" if forward else ""
     values = [name for name in facts.columns if name not in keys]
-    at = F.col(_AT)
-    seen_by_all = at + max(matches.values())
+    probe_at, seen_by_all = f"{sign}unix_micros({probe_time})", f"{_AT} + {max(matches.values())}"
+    packed = (*keys, _AT, f"struct({', '.join(values)}) AS {_FACT}")
 
-    facts = facts.withColumn(_AT, F.unix_micros(fact_time) * direction)
-    nearby = facts.withColumn(SLICE, _slots_touching(at, seen_by_all, width))
+    facts = facts.selectExpr("*", f"{sign}unix_micros({fact_time}) AS {_AT}")
+    nearby = facts.selectExpr(*packed, f"{_slots_touching(_AT, seen_by_all, width)} AS {SLICE}")
 
     # Later slices need only the last of a slice's facts, until a newer one takes over.
-    valid_until = F.col(SLICE) + max(1, math.ceil(tolerance / width))
+    until = f"{SLICE} + {max(1, math.ceil(tolerance / width))}"
     if keys:
-        next_slice = F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE))
-        valid_until = F.least(valid_until, next_slice)
+        until = f"least({until}, lead({SLICE}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {SLICE}))"
     carried = (
-        facts.groupBy(*keys, slot(seen_by_all, width).alias(SLICE))
-        .agg(F.max(_AT).alias(_AT), *(F.max_by(name, _AT).alias(name) for name in values))
-        .withColumn("_until", valid_until)
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_until")))
-        .drop("_until")
+        facts.groupBy(*keys, F.expr(f"{slot_sql(seen_by_all, width)} AS {SLICE}"))
+        .agg(*(F.expr(f"max_by({name}, {_AT}) AS {name}") for name in (_AT, *values)))
+        .selectExpr("*", f"{until} AS _until")
+        .selectExpr(*packed, f"explode(sequence({SLICE} + 1, _until)) AS {SLICE}")
     )
 
-    timeline = (
-        probes.withColumn(_AT, F.unix_micros(probe_time) * direction)
-        .withColumn(SLICE, slot(at, width))
-        .unionByName(
-            nearby.unionByName(carried).select(*keys, SLICE, _AT, F.struct(*values).alias(_FACT)),
-            allowMissingColumns=True,
-        )
-    )
-    order = Window.partitionBy(*keys, SLICE).orderBy(_AT)
+    timeline = probes.selectExpr(
+        "*", f"{probe_at} AS {_AT}", f"{slot_sql(probe_at, width)} AS {SLICE}"
+    ).unionByName(nearby.unionByName(carried), allowMissingColumns=True)
+    order = Window.partitionBy(SLICE, *keys).orderBy(_AT)
     found = {
         name: F.last(_FACT, True).over(order.rangeBetween(Window.unboundedPreceding, -distance))
         for name, distance in matches.items()
     }
-    near_enough = [
-        F.when(F.abs(elapsed(f"{name}.{fact_time}", probe_time)) <= tolerance, F.col(name)).alias(
-            name
-        )
+    near_enough = (
+        f"if({probe_at} - {sign}unix_micros({name}.{fact_time}) <= {tolerance}, {name}, NULL) {name}"
         for name in matches
-    ]
-    matched = timeline.withColumns(found).where(F.col(_FACT).isNull())
-    return matched.select(*probes.columns, *near_enough)
+    )
+    matched = timeline.withColumns(found).where(f"{_FACT} IS NULL")
+    return matched.selectExpr(*probes.columns, *near_enough)
 
 
 def nearest_join(
@@ -104,7 +99,7 @@ def nearest_join(
         probes.withColumn(_AT, F.unix_micros(probe_time))
         .withColumn(SLICE, slot(at, width))
         .unionByName(
-            packed.withColumn(SLICE, _slots_touching(at - tolerance, at + tolerance, width)),
+            packed.withColumn(SLICE, _slots_around(_AT, tolerance, width)),
             allowMissingColumns=True,
         )
     )
@@ -136,13 +131,13 @@ def band_join(
     They may be streams; the time condition then lets Spark expire their state.
     """
     width = 2 * tolerance + 1
-    at = F.unix_micros(right_time)
+    right_bins = _slots_around(f"unix_micros({right_time})", tolerance, width)
     band = F.expr(f"INTERVAL {tolerance} MICROSECONDS")
     in_band = F.col(left_time).between(F.col(right_time) - band, F.col(right_time) + band)
     return (
         left.withColumn("_left_bin", slot(F.unix_micros(left_time), width))
         .join(
-            right.withColumn("_right_bin", _slots_touching(at - tolerance, at + tolerance, width)),
+            right.withColumn("_right_bin", right_bins),
             (F.col("_left_bin") == F.col("_right_bin")) & in_band,
         )
         .drop("_left_bin", "_right_bin")

@@ -55,7 +55,7 @@ def trailing_aggregate(
         .withColumn(SLICE, slot(F.col("_at"), length // slices))
     )
 
-    in_slice = Window.partitionBy(*keys, SLICE)
+    in_slice = Window.partitionBy(SLICE, *keys)
     so_far, still_ahead = in_slice.orderBy("_at"), in_slice.orderBy(F.desc("_at"))
     whole_slices = Window.partitionBy(*keys).orderBy(SLICE).rangeBetween(1 - slices, -1)
     totals, between, results = [], [], []
@@ -72,5 +72,5 @@ def trailing_aggregate(
 
     if slices > 1:
         per_slice = placed.where(shift != farthest).groupBy(*keys, SLICE).agg(*totals)
-        placed = placed.join(per_slice.select(*keys, SLICE, *between), [*keys, SLICE], "left")
+        placed = placed.join(per_slice.select(*keys, SLICE, *between), [SLICE, *keys], "left")
     return placed.select(*rows.columns, "_shift", *results).where(shift == 0).drop("_shift")

@@ -136,7 +136,7 @@ def _stage_files(
         last_load = lake.table(layouts.BRONZE_LOADS).high_water_mark()
         since = last_load and last_load - timedelta(minutes=settings.bronze.reread_minutes)
     lines = read_lines(lake.spark, lake.bronze_dir, settings.bronze.file_pattern, since)
-    staged = stage(bronze_rows(lines, "file_path"), "file_path")
+    staged = stage(bronze_rows(lines, "file_path"), "file_path", well_formed=True)
     if listed_pairs is None:
         return staged.selectExpr("*", "string(NULL) AS reason")
     listed = listed_pairs.selectExpr("pair", "true AS listed")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json as json
+from tickloom.functions.evaluation import once
 from tickloom.functions.times import HOUR, parse_iso_sql, utc_date, utc_date_sql, window_start
 from tickloom.models.messages import parse_lines, unwrap_responses
 from tickloom.models.staging import IS_COMPLETE, TICKER_FIELDS, ticker_schema
@@ -62,10 +63,8 @@ def cast_failures(bronze: DataFrame) -> DataFrame:
     verdicts, totals = [], []
     for field in TICKER_FIELDS:
         text, is_readable = field.text("ticker", member_prefix=" "), field.column
-        verdicts.append(
-            f"""if({json.kind(text)} IN ('string', 'number', 'boolean'),
-                   {json.number(text, field.sql_type)} IS NOT NULL, NULL) AS {is_readable}"""
-        )
+        value = json.finite(json.number(text, field.sql_type), field.sql_type)
+        verdicts.append(f"if({json.is_scalar(text)}, {value} IS NOT NULL, NULL) AS {is_readable}")
         totals.append(
             f"""struct('{field.column}' AS column_name,
                        count_if({is_readable}) AS readable,
@@ -75,7 +74,7 @@ def cast_failures(bronze: DataFrame) -> DataFrame:
         )
     return (
         bronze.where(IS_COMPLETE)
-        .selectExpr("ingestion_time", f"{json.once(marked)} AS ticker")
+        .selectExpr("ingestion_time", f"{once(marked)} AS ticker")
         .selectExpr("ingestion_time", *verdicts)
         .selectExpr(f"array({', '.join(totals)}) AS totals")
         .selectExpr("inline(totals)")
@@ -92,7 +91,7 @@ def member_shapes(bronze: DataFrame) -> DataFrame:
     return (
         bronze.where("ingestion_time IS NOT NULL")
         .selectExpr(
-            f"{utc_date_sql('ingestion_time')} AS event_date", f"{json.once(members)} AS members"
+            f"{utc_date_sql('ingestion_time')} AS event_date", f"{once(members)} AS members"
         )
         .where("members IS NOT NULL")
         .selectExpr("event_date", "members", f"explode({names}) AS name")

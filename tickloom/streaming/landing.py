@@ -65,7 +65,7 @@ def validate_records(records: DataFrame) -> DataFrame:
         CASE WHEN malformed THEN 'MALFORMED' WHEN NOT complete THEN 'INCOMPLETE'
              WHEN price IS NULL THEN 'NO_PRICE' ELSE 'OK' END"""
     return (
-        flatten(bronze, *place, "line", "malformed", "complete")
+        flatten(bronze, *place, "line", "malformed", "complete", well_formed=True)
         .selectExpr("*", f"{status} AS status")
         .selectExpr("*", "if(status = 'OK', NULL, line) AS payload")
         .withColumn("append_date", utc_date("appended_at"))
