@@ -59,7 +59,7 @@ def compare_rules(
     )
     widest = replace(settings, max_gap_minutes=max(0, *(gap for _, gap in spans)))
     return (
-        compare_with_past(current, ticks, *map(F.col, span), widest)
+        compare_with_past(current, ticks, *span, widest)
         .join(rules, span)
         .withColumn("alert_type", alert_type(F.col("drop_threshold"), F.col("spike_threshold")))
         .groupBy("rule_id", "pair")
