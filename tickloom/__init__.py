@@ -1,3 +1,10 @@
 """Market-tick analytics on Spark: from raw ticker JSON through bronze and silver to gold tables."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python tasks travel with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

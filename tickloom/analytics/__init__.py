@@ -1,5 +1,5 @@
 """Questions asked of silver and gold: dashboard series, alert studies, and how pairs move.
 
 Arguments are named for the table they take: ``ticks`` are distinct ticks such as silver,
-``candles``, ``alerts`` and ``deviations`` the gold tables. ``deliveries`` are ticks that may repeat.
+``candles``, ``alerts`` and ``deviations`` the gold tables. ``deliveries`` may repeat a tick.
 """

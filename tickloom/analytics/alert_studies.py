@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import percent_change
 from tickloom.functions.times import MINUTE, shifted, window_start
-from tickloom.models.alerts import alert_type, compare_with_past
+from tickloom.models.alerts import alert_type, price_changes
 from tickloom.operators.series import runs
 from tickloom.operators.throttle import throttle
 from tickloom.operators.time_joins import asof_join
 from tickloom.operators.trailing import trailing_aggregate
 from tickloom.settings import AlertSettings, Settings
+from tickloom.sources.table import empty_frame
 
-# Every distinct lookback and gap costs a lookup per tick, so a longer list is surely a mistake.
-MAX_RULE_SPANS = 1000
+_RULE_COUNTS = """
+    rule_id bigint, pair string, compared bigint, drops bigint, spikes bigint, gap_alerts bigint"""
 
 
 def candidate_ranges(ticks: DataFrame, settings: AlertSettings = AlertSettings()) -> DataFrame:
@@ -40,28 +44,20 @@ def candidate_ranges(ticks: DataFrame, settings: AlertSettings = AlertSettings()
 
 
 def compare_rules(
-    ticks: DataFrame, rules: DataFrame, settings: AlertSettings = AlertSettings()
+    ticks: DataFrame, rules: Mapping[int, AlertSettings], outline: DataFrame | None = None
 ) -> DataFrame:
-    """How many alerts each rule would have raised per pair. ``settings`` supplies the two slacks.
+    """How many alerts each of the numbered ``rules`` would have raised per pair.
 
-    All rules share one sort of the price history, and rules that differ only in their thresholds
-    share their lookups too.
+    Rules that differ only in their thresholds share one pass of ``price_changes``.
     """
-    span = ["lookback_minutes", "max_gap_minutes"]
-    spans = rules.select(*span).distinct().take(MAX_RULE_SPANS + 1)
-    if len(spans) > MAX_RULE_SPANS:
-        raise ValueError(f"compare at most {MAX_RULE_SPANS} different lookbacks and gaps at a time")
-    spans = spans or [(settings.lookback_minutes, settings.max_gap_minutes)]
-
-    listed = ", ".join(f"struct({lookback}, {gap})" for lookback, gap in spans)
-    current = ticks.selectExpr(
-        "pair", "ingested_at", "price", f"inline(array({listed})) AS ({', '.join(span)})"
-    )
-    widest = replace(settings, max_gap_minutes=max(0, *(gap for _, gap in spans)))
-    return (
-        compare_with_past(current, ticks, *span, widest)
-        .join(rules, span)
-        .withColumn("alert_type", alert_type(F.col("drop_threshold"), F.col("spike_threshold")))
+    by_lookback = defaultdict(list)
+    for rule_id, rule in rules.items():
+        verdict = F.struct(F.lit(rule_id).alias("rule_id"), alert_type(rule).alias("alert_type"))
+        by_lookback[replace(rule, drop_threshold=0, spike_threshold=0)].append(verdict)
+
+    counts = (
+        price_changes(ticks, lookback, outline)
+        .select("*", F.inline(F.array(*verdicts)))
         .groupBy("rule_id", "pair")
         .agg(
             F.expr("count(percent_change) AS compared"),
@@ -69,7 +65,9 @@ def compare_rules(
             F.expr("count_if(alert_type = 'SPIKE') AS spikes"),
             F.expr("count_if(alert_type IS NOT NULL AND is_gap_comparison) AS gap_alerts"),
         )
+        for lookback, verdicts in by_lookback.items()
     )
+    return reduce(DataFrame.unionByName, counts, empty_frame(ticks.sparkSession, _RULE_COUNTS))
 
 
 def suggest_thresholds(
@@ -82,14 +80,13 @@ def suggest_thresholds(
 
     They come from a quantile sketch that is off by at most 0.1 percent of the pair's ticks.
     """
-    default_type = alert_type(settings.drop_threshold, settings.spike_threshold)
     tails = F.percentile_approx("percent_change", [alert_share, 1 - alert_share], 1000)
     return (
         changes.where("percent_change IS NOT NULL AND NOT is_gap_comparison")
         .groupBy("pair")
         .agg(
             F.count("*").alias("compared"),
-            F.count(default_type).alias("default_alerts"),
+            F.count(alert_type(settings)).alias("default_alerts"),
             tails.alias("tails"),
         )
         .where(F.col("compared") >= min_ticks)
@@ -141,7 +138,7 @@ def follow_through(
         probe_time="due",
         fact_time="ingested_at",
         tolerance=(until_minutes - after_minutes) * MINUTE,
-        matches={"later": 0},
+        name="later",
         forward=True,
     )
     change = F.when(F.col("current_price") > 0, percent_change("later.price", "current_price"))
@@ -178,17 +175,17 @@ def with_context(
         probe_time="alert_time",
         fact_time="ingested_at",
         tolerance=max_age_minutes * MINUTE,
-        matches={"market": 0},
+        name="market",
     )
     positions = deviations.selectExpr(
         "pair", "ingested_at AS alert_time", "pct_from_vwap", "vwap_position"
     )
     finished = candles.selectExpr("pair", "window_end AS opened", "direction AS prior_direction")
-    rule = settings.alerts
-    market_type = alert_type(rule.drop_threshold, rule.spike_threshold, "market.percent_change")
+    market_type = alert_type(settings.alerts, "market.percent_change")
+    candle_length = settings.candles.interval_minutes * MINUTE
     return (
         beside_benchmark.join(positions, ["pair", "alert_time"], "left")
-        .withColumn("opened", window_start("alert_time", settings.candles.interval_minutes * MINUTE))
+        .withColumn("opened", window_start("alert_time", candle_length))
         .join(finished, ["pair", "opened"], "left")
         .select(
             "pair",

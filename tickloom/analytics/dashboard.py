@@ -71,7 +71,7 @@ def fill_candle_gaps(
     """Carry each close through the empty windows that follow it, for at most so many minutes."""
     length = settings.interval_minutes * MINUTE
     following = F.lead("window_start").over(Window.partitionBy("pair").orderBy("window_start"))
-    empty_windows = F.coalesce(whole_units(elapsed("window_start", following), length), F.lit(1)) - 1
+    empty_windows = F.zeroifnull(whole_units(elapsed("window_start", following), length) - 1)
     fills = F.least(empty_windows, F.lit(max_fill_minutes // settings.interval_minutes))
     return (
         candles.withColumn("fills", fills)
@@ -105,7 +105,7 @@ def hourly_vwap_deviation(deviations: DataFrame) -> DataFrame:
 
 
 def index_chart(matches: DataFrame, step_minutes: int = 5) -> DataFrame:
-    """The output of ``indexed_matches`` thinned to one point per step, with the divergence in it."""
+    """The output of ``indexed_matches`` thinned to one point per step, with its divergence."""
     return (
         matches.withColumn("divergence", F.expr("btc_indexed - eth_indexed"))
         .where("divergence IS NOT NULL")

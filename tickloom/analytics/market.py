@@ -9,7 +9,7 @@ from tickloom.functions.prices import is_quote, rounded, spread_bps
 from tickloom.functions.times import HOUR, MINUTE, elapsed, utc_date, window_start
 from tickloom.models.candles import last_per_window
 from tickloom.operators.medians import exact_medians
-from tickloom.operators.slices import SLICE, with_slice
+from tickloom.operators.slices import SLICE, slice_width, with_slice
 from tickloom.operators.smoothing import with_ema
 
 RETURN_STEP = 5 * MINUTE
@@ -100,13 +100,13 @@ def daily_volatility(deliveries: DataFrame) -> DataFrame:
 
 
 def _daily_drawdown(deliveries: DataFrame) -> DataFrame:
-    """The worst fall lies within one slice, or runs from an earlier slice's high to a slice's low."""
+    """The worst fall lies within a slice, or runs from one slice's high to a later one's low."""
     day = ["pair", "event_date"]
     prices = deliveries.where("price > 0").select(*day, "ingested_at", "price").distinct()
     peak = F.max("price").over(Window.partitionBy(*day, SLICE).orderBy("ingested_at"))
     earlier = Window.partitionBy(*day).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        with_slice(prices, day, "ingested_at")
+        with_slice(prices, "ingested_at", slice_width(prices, day))
         .withColumn("peak", peak)
         .groupBy(*day, SLICE)
         .agg(

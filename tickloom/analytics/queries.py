@@ -16,16 +16,24 @@ from tickloom.analytics import (
     volume_sketches,
     vwap_studies,
 )
-from tickloom.models.alerts import price_alerts, price_changes
+from tickloom.models.alerts import price_changes
 from tickloom.models.candles import candles
 from tickloom.models.price_index import indexed_matches
 from tickloom.models.vwap import vwap_deviation
 from tickloom.settings import BENCHMARK_PAIR
-from tickloom.sources.captures import read_capture, read_deliveries, read_ticks
+from tickloom.sources.captures import (
+    read_alert_rules,
+    read_alerts,
+    read_capture,
+    read_deliveries,
+    read_price_changes,
+    read_ticks,
+)
 
 
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_alerts(read_ticks(spark, data_dir))
+def _price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles without their tick count, the only column for which copies must be removed."""
+    return candles(read_deliveries(spark, data_dir)).drop("tick_count")
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +42,17 @@ def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_history(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The dashboard's table of the newest alerts."""
-    return dashboard.newest_alerts(_alerts(spark, data_dir), count)
+    return dashboard.newest_alerts(read_alerts(spark, data_dir), count)
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's split of alerts into drops and spikes."""
-    return dashboard.alerts_by_type(_alerts(spark, data_dir))
+    return dashboard.alerts_by_type(read_alerts(spark, data_dir))
 
 
 def alert_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's bars of alerts per pair and hour."""
-    ticks = read_ticks(spark, data_dir)
-    return dashboard.alerts_per_hour(ticks, price_alerts(ticks))
+    return dashboard.alerts_per_hour(read_ticks(spark, data_dir), read_alerts(spark, data_dir))
 
 
 def candle_series(
@@ -82,14 +89,14 @@ def top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles, alerts and VWAP positions in one daily row per pair."""
-    ticks = read_ticks(spark, data_dir)
-    return dashboard.daily_summary(candles(ticks), price_alerts(ticks), vwap_deviation(ticks))
+    ticks, alerts = read_ticks(spark, data_dir), read_alerts(spark, data_dir)
+    return dashboard.daily_summary(candles(ticks), alerts, vwap_deviation(ticks))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pairs rise, fall or alert together, which tells market-wide moves from single ones."""
-    ticks, listed = read_ticks(spark, data_dir), read_capture(spark, data_dir, "listed_pairs")
-    return dashboard.breadth(candles(ticks), price_alerts(ticks), listed)
+    """How many pairs rise, fall or alert together, to tell market-wide moves from single ones."""
+    listed = read_capture(spark, data_dir, "listed_pairs")
+    return dashboard.breadth(_price_candles(spark, data_dir), read_alerts(spark, data_dir), listed)
 
 
 def lookback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,37 +106,38 @@ def lookback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each of the capture's alert rules would raise per pair."""
-    rules = read_capture(spark, data_dir, "alert_rules")
-    return alert_studies.compare_rules(read_ticks(spark, data_dir), rules)
+    ticks, deliveries = read_ticks(spark, data_dir), read_deliveries(spark, data_dir)
+    return alert_studies.compare_rules(ticks, read_alert_rules(spark, data_dir), deliveries)
 
 
 def approx_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, drop and spike thresholds that each fire on about one tick in a hundred."""
-    return alert_studies.suggest_thresholds(price_changes(read_ticks(spark, data_dir)))
+    return alert_studies.suggest_thresholds(read_price_changes(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One episode for the many alerts that one price move raises."""
-    return alert_studies.episodes(_alerts(spark, data_dir))
+    return alert_studies.episodes(read_alerts(spark, data_dir))
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts to send when each one silences its pair and type for half an hour."""
-    return alert_studies.alerts_to_send(_alerts(spark, data_dir))
+    return alert_studies.alerts_to_send(read_alerts(spark, data_dir))
 
 
 def alert_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert's move went on or reversed half an hour later."""
-    ticks = read_ticks(spark, data_dir)
-    return alert_studies.follow_through(price_alerts(ticks), ticks)
+    return alert_studies.follow_through(read_alerts(spark, data_dir), read_ticks(spark, data_dir))
 
 
 def alert_context(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK_PAIR) -> DataFrame:
     """Each alert with its VWAP position, the candle before it and the benchmark's move."""
     ticks = read_ticks(spark, data_dir)
-    benchmark_changes = price_changes(ticks.where(F.col("pair") == benchmark))
     return alert_studies.with_context(
-        price_alerts(ticks), vwap_deviation(ticks), candles(ticks), benchmark_changes
+        read_alerts(spark, data_dir),
+        vwap_deviation(ticks),
+        _price_candles(spark, data_dir),
+        price_changes(ticks.where(F.col("pair") == benchmark)),
     )
 
 
@@ -169,8 +177,8 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fast and a slow moving average of each pair's closes, which copies of ticks don't affect."""
-    return market.trend(candles(read_deliveries(spark, data_dir)))
+    """A fast and a slow moving average of each pair's closes."""
+    return market.trend(_price_candles(spark, data_dir))
 
 
 def index_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tickloom.operators.trailing import trailing_aggregate
 
 
 def trailing_vwap(ticks: DataFrame, hours: int = 24) -> DataFrame:
-    """For every tick, the weighted and the plain mean price of the trades seen in the last hours."""
+    """For every tick, the weighted and the plain mean price of the trades of the last hours."""
     is_trade = F.expr("price > 0 AND last_trade_volume > 0")
     terms = {
         "trade_count": "1",

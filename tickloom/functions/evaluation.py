@@ -10,3 +10,12 @@ def once(expression: str) -> str:
     cost of a parser or a long CASE. It can't push a filter through the generator that feeds it.
     """
     return f"explode(array({expression}))"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value`` computed once.
+
+    Unlike a column of its own, this works inside one branch of a condition, and costs nothing for
+    the rows that take the other.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"

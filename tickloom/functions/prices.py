@@ -9,8 +9,15 @@ DECIMALS = 4
 
 
 def rounded(value: Column) -> Column:
-    """Rounded to the published precision, halves away from zero."""
-    return F.round(value, DECIMALS)
+    """Rounded to the published precision, halves away from zero.
+
+    Spark rounds a double by way of its decimal text, which is slow and matters only near a half.
+    Adding zero keeps a small negative value from becoming minus zero.
+    """
+    scaled = value * 10**DECIMALS
+    nearest = F.rint(scaled)
+    is_clear = F.abs(scaled - nearest) < 0.49
+    return F.when(is_clear, nearest / 10**DECIMALS + 0.0).otherwise(F.round(value, DECIMALS))
 
 
 def percent_move(price: Column | str, base: Column | str) -> Column:

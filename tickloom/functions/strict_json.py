@@ -16,6 +16,15 @@ _NUMBER_SHAPES = {
     "double": r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z",
     "bigint": r"^ *+[+-]?+\d++ *+\z",
 }
+# The regular expression that each special character of an example stands for. Java matches a
+# spelt-out set of digits faster than a range.
+_EXAMPLE_PATTERNS = {
+    "1": "[0123456789.]+",
+    "0": r"(?:0|[1-9]\d*)",
+    "*": r'[^"\\{}\x00-\x1f]*',
+    " ": " ?",
+    **{bracket: "\\" + bracket for bracket in "{}[]"},
+}
 
 
 def is_object(text: str) -> str:
@@ -70,17 +79,9 @@ def quote(text: str) -> str:
     return f"btrim(to_json(array({text})), '[]')"
 
 
-def as_json(value: str, marked_value: str, source: str) -> str:
-    """The JSON text of a ``value`` parsed as text from ``source``: strings get their quotes back.
-
-    A string can't hold a quote unless the source has a backslash. That settles nearly all objects
-    without the second parse behind ``marked_value``.
-    """
-    surely_object = f"""startswith({value}, '{{"') AND NOT contains({source}, chr(92))"""
-    return (
-        f"CASE WHEN {surely_object} THEN {value}"
-        f" WHEN startswith({marked_value}, ' ') THEN {quote(value)} ELSE {value} END"
-    )
+def as_json(value: str, marked_value: str) -> str:
+    """The JSON text of a ``value`` that was parsed as text: a string gets its quotes back."""
+    return f"if(startswith({marked_value}, ' '), {quote(value)}, {value})"
 
 
 def number(text: str, sql_type: str) -> str:
@@ -91,3 +92,28 @@ def number(text: str, sql_type: str) -> str:
 def finite(value: str, sql_type: str) -> str:
     """A ``number``, or null if it was too large for a double."""
     return f"if(abs({value}) < double('inf'), {value}, NULL)" if sql_type == "double" else value
+
+
+def is_spelt_like(text: str, example: str) -> str:
+    """Whether ``text`` differs from the JSON ``example`` only in its values and in dropped spaces.
+
+    In the example, ``"1"`` stands for a string of digits and points, ``0`` for a whole number and
+    ``"*"`` for a string without escapes or braces. A matching text is well-formed, and the
+    functions below can cut it apart at a fraction of the parser's cost.
+    """
+    return f"{text} RLIKE r'^{example.translate(str.maketrans(_EXAMPLE_PATTERNS))}\\z'"
+
+
+def nth_string(text: str, place: int) -> str:
+    """The string at ``place`` in a text without escapes, counted from 1 and with member names."""
+    return f"""substring_index(substring_index({text}, '"', {2 * place}), '"', -1)"""
+
+
+def last_string(text: str) -> str:
+    """The last string in a text without escapes."""
+    return f"""substring_index(substring_index({text}, '"', -2), '"', 1)"""
+
+
+def innermost_object(text: str) -> str:
+    """The first object that holds no other, in a text without braces in its strings."""
+    return rf"regexp_extract({text}, r'\{{[^{{}}]*\}}', 0)"

@@ -73,12 +73,19 @@ def parse_iso_sql(text: str) -> str:
     return f"if({text} RLIKE r'{shape}', try_cast(concat({text}, 'Z') AS TIMESTAMP), NULL)"
 
 
-def format_utc(time: str, pattern: str) -> Column:
-    """A timestamp column's UTC wall clock as text."""
-    wall_clock = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({time}) * INTERVAL '0.000001' SECOND"
-    return F.date_format(F.expr(wall_clock), pattern)
+def _utc_clock_sql(time: str) -> str:
+    """SQL for a timestamp's UTC wall clock as ``YYYY-MM-DD HH:MM:SS``."""
+    since_epoch = f"unix_micros({time}) * INTERVAL '0.000001' SECOND"
+    return f"substring_index(string(TIMESTAMP_NTZ '1970-01-01' + {since_epoch}), '.', 1)"
+
+
+def hour_path(time: str) -> Column:
+    """The UTC hour of a timestamp column as ``YYYY/MM/DD/HH``."""
+    return F.expr(f"translate(substring_index({_utc_clock_sql(time)}, ':', 1), '- ', '//')")
 
 
 def format_iso(time: str) -> Column:
     """A timestamp column as zone-less UTC text, with six decimals unless they are all zero."""
-    return F.replace(format_utc(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
+    micros = f"pmod(unix_micros({time}), {SECOND})"
+    fraction = f"if({micros} = 0, '', concat('.', lpad(string({micros}), 6, '0')))"
+    return F.expr(f"concat(replace({_utc_clock_sql(time)}, ' ', 'T'), {fraction})")

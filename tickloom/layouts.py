@@ -26,6 +26,7 @@ SILVER = Layout(
     schema=f"{_TICK_COLUMNS}, previous_ingested_at timestamp, seconds_since_last_tick bigint",
     key=TICK_KEY,
     time="ingested_at",
+    rebalance=False,
 )
 
 CANDLES = Layout(
@@ -56,6 +57,7 @@ VWAP_DEVIATION = Layout(
         pct_from_vwap double, vwap_position string, event_date date""",
     key=TICK_KEY,
     time="ingested_at",
+    rebalance=False,
 )
 
 PRICE_INDEX = Layout(
@@ -66,13 +68,17 @@ PRICE_INDEX = Layout(
     key=(),
     time="ingested_at",
     cluster_by=(),
+    rebalance=False,
 )
 
-# One row per run that brought silver up to date: when it listed the bronze files.
-BRONZE_LOADS = Layout(
-    name="bronze_loads",
-    schema="listed_at timestamp, event_date date",
-    key=("listed_at",),
-    time="listed_at",
+# How far the last run that passed the silver tests came: its newest bronze file and newest tick.
+# It only saves work. Without it, a run reads all files and tests all of silver.
+PROGRESS = Layout(
+    name="build_progress",
+    schema="newest_flush timestamp, tested_until timestamp, model string",
+    key=("model",),
+    time="newest_flush",
     cluster_by=(),
+    partition_by="model",
+    rebalance=False,
 )

@@ -1,15 +1,15 @@
 """Ticks that are unusual for their own pair, by price move, spread and trade size together.
 
-A fixed threshold is too tight for a wild pair and too loose for a pegged one. Here each pair's usual
-behaviour is learnt with statistics that the anomalies themselves hardly move, and a tick is scored
-by its Mahalanobis distance from it.
+A fixed threshold is too tight for a wild pair and too loose for a pegged one. Here each pair's
+usual behaviour is learnt with statistics that the anomalies themselves hardly move, and a tick is
+scored by its Mahalanobis distance from it.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import spread_bps
@@ -18,7 +18,7 @@ from tickloom.operators.lookup import lookup_table
 from tickloom.operators.series import with_previous
 from tickloom.session import checkpoint
 
-# Each signal with its least scale, which keeps a pair that hardly moves from alarming at every step.
+# Each signal with its least scale, so that a pair that hardly moves doesn't alarm at each step.
 SIGNALS = {"move_bps": 1.0, "spread_bps": 0.5, "log_volume": 0.1}
 
 # From the 10th to the 90th percentile, a normal distribution spans this many standard deviations.
@@ -50,6 +50,12 @@ def _standardised(signals: DataFrame, norms: DataFrame) -> DataFrame:
     return signals.join(norms, "pair").selectExpr("*", *scores)
 
 
+def _correlation(a: Column, b: Column) -> Column:
+    """Pearson's correlation, and 0 where Spark's own would fail on a constant series."""
+    spread = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
+    return F.coalesce(F.try_divide(F.regr_sxy(a, b), spread), F.lit(0))
+
+
 def fit_norms(signals: DataFrame) -> DataFrame:
     """Per pair, each signal's median and robust scale, and the correlations between the signals."""
     deciles = (F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in SIGNALS)
@@ -60,11 +66,7 @@ def fit_norms(signals: DataFrame) -> DataFrame:
     )
     marginals = signals.groupBy("pair").agg(*deciles).selectExpr("pair", *centres, *scales)
     clipped = [F.expr(f"signum({name}_z) * least(abs({name}_z), {_CLIP})") for name in SIGNALS]
-    correlations = (
-        F.coalesce(F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))), F.lit(0))
-        * _SHRINKAGE
-        for a, b in combinations(clipped, 2)
-    )
+    correlations = (_correlation(a, b) * _SHRINKAGE for a, b in combinations(clipped, 2))
     return (
         _standardised(signals, lookup_table(marginals))
         .groupBy(*marginals.columns)

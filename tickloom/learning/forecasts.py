@@ -46,7 +46,8 @@ def _split_cases(
 ) -> tuple[DataFrame, DataFrame]:
     """The training cases and the cases to score, with their ``outcomes`` and ``features``."""
     in_order = Window.partitionBy("pair").orderBy("window_start")
-    features = [F.avg(name).over(in_order.rowsBetween(-n, -1)) for name in signals for n in _MEMORIES]
+    pasts = [in_order.rowsBetween(-length, -1) for length in _MEMORIES]
+    features = [F.avg(name).over(past) for name in signals for past in pasts]
     follows = F.lag("window_end").over(in_order) == F.col("window_start")
     cases = checkpoint(
         candles.withColumns(signals)

@@ -7,19 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.learning import anomalies, clusters, forecasts, regimes
-from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
 from tickloom.session import new_workspace
-from tickloom.sources.captures import read_deliveries, read_ticks
+from tickloom.sources.captures import read_alerts, read_deliveries, read_ticks
 
 # Candles before this time train a forecast, and the others are scored by it.
 TRAINING_END = datetime(2026, 3, 5, tzinfo=UTC)
 
 
-def learn_alert_risk(spark: SparkSession, data_dir: str, split: datetime = TRAINING_END) -> DataFrame:
+def learn_alert_risk(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_END
+) -> DataFrame:
     """The chance that a pair raises an alert in the coming half hour, and whether it did."""
-    ticks = read_ticks(spark, data_dir)
-    return forecasts.alert_risk(candles(ticks), price_alerts(ticks), split, new_workspace(spark))
+    ticks, alerts = read_ticks(spark, data_dir), read_alerts(spark, data_dir)
+    return forecasts.alert_risk(candles(ticks), alerts, split, new_workspace(spark))
 
 
 def learn_range_forecast(
@@ -40,7 +41,7 @@ def learn_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = read_deliveries(spark, data_dir).where("price > 0")
     stretches = regimes.candle_stretches(candles(priced))
     labelled = regimes.label_regimes(stretches, regimes.fit_regimes(stretches))
-    return regimes.with_alert_counts(labelled, price_alerts(read_ticks(spark, data_dir)))
+    return regimes.with_alert_counts(labelled, read_alerts(spark, data_dir))
 
 
 def learn_tick_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ _FLAT_RANGE = 1e-4
 _MIN_VARIANCE = 0.01
 _PRIOR_COUNT = 1.0
 
+_COUNTS_SCHEMA = "cell long, expected double"
+
 
 class RegimeModel(NamedTuple):
     """State probabilities, and per state a Gaussian over activity and over directness."""
@@ -81,7 +83,8 @@ def _forward_backward(model: RegimeModel, activity: pd.Series, directness: pd.Se
     seen = np.zeros((*is_real.shape, 2))
     seen[is_real] = np.column_stack([np.concatenate(s.to_list()) for s in (activity, directness)])
 
-    misfit = ((seen[:, :, None] - model.means) ** 2 / model.variances + np.log(model.variances)).sum(3)
+    squared_errors = (seen[:, :, None] - model.means) ** 2
+    misfit = (squared_errors / model.variances + np.log(model.variances)).sum(3)
     # Padding fits every state equally well, so it has no effect on the real steps before it.
     fit = np.where(is_real[:, :, None], np.exp((misfit.min(2, keepdims=True) - misfit) / 2), 1.0)
 
@@ -122,11 +125,11 @@ def _reestimate(counts: np.ndarray) -> RegimeModel:
 
 
 def fit_regimes(stretches: DataFrame, max_passes: int = 15, tolerance: float = 0.01) -> RegimeModel:
-    """Fit the model until no parameter moves by ``tolerance``. States are ordered as ``REGIMES``."""
+    """Fit until no parameter moves by ``tolerance``. States are ordered as ``REGIMES``."""
     model = _FIRST_GUESS
     features = stretches.select("activity", "directness")
     for _ in range(max_passes):
-        counts = features.mapInPandas(partial(_expected_counts, model), "cell long, expected double")
+        counts = features.mapInPandas(partial(_expected_counts, model), _COUNTS_SCHEMA)
         totals = sorted(counts.groupBy("cell").sum("expected").collect())
         if not totals:
             break
@@ -152,10 +155,11 @@ def label_regimes(stretches: DataFrame, model: RegimeModel) -> DataFrame:
             {"state": [s.argmax(1) for s in own], "confidence": [s.max(1).clip(0, 1) for s in own]}
         )
 
+    per_candle = ("window_start", "state", "confidence", "activity", "directness")
     return (
         stretches.withColumn("decoded", decode("activity", "directness"))
         .select("*", "decoded.*")
-        .selectExpr("pair", "inline(arrays_zip(window_start, state, confidence, activity, directness))")
+        .select("pair", F.inline(F.arrays_zip(*per_candle)))
         .withColumn("state", F.lit(list(REGIMES))[F.col("state")])
         .withColumnRenamed("state", "regime")
     )
@@ -165,6 +169,6 @@ def with_alert_counts(
     regimes: DataFrame, alerts: DataFrame, settings: CandleSettings = CandleSettings()
 ) -> DataFrame:
     """Add each candle's ``alert_count``: an alert says more in a calm phase than in a wild one."""
-    own_window = window_start("alert_time", settings.interval_minutes * MINUTE).alias("window_start")
-    counts = alerts.groupBy("pair", own_window).agg(F.count("*").alias("alert_count"))
+    window = window_start("alert_time", settings.interval_minutes * MINUTE).alias("window_start")
+    counts = alerts.groupBy("pair", window).agg(F.count("*").alias("alert_count"))
     return regimes.join(counts, ["pair", "window_start"], "left").fillna(0, "alert_count")

@@ -9,93 +9,70 @@ from tickloom.functions.evaluation import once
 from tickloom.functions.prices import percent_change
 from tickloom.functions.times import MINUTE, utc_date
 from tickloom.layouts import ALERTS
-from tickloom.operators.time_joins import asof_join
+from tickloom.operators.time_joins import with_latest
 from tickloom.settings import AlertSettings
 
 
-def compare_with_past(
-    current: DataFrame,
-    history: DataFrame,
-    lookback_minutes: int | str,
-    max_gap_minutes: int | str,
-    settings: AlertSettings,
+def price_changes(
+    ticks: DataFrame, settings: AlertSettings = AlertSettings(), outline: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each current tick its reference price from ``history`` and its change since then.
+    """Every tick with its reference price and its change since then.
 
     The reference is the priced tick whose age in whole minutes is nearest the lookback, the latest
     on a tie. The winner is always the latest tick of its own age, so it is one of very few: the
     latest that is at least the lookback old, or one minute less, and so on through the early slack.
     That makes it a few as-of lookups on one sort instead of a join with all candidates.
 
-    Lookback and gap may be column names, so that one pass can serve several rules. No row's gap
-    may exceed ``settings.max_gap_minutes``.
+    If ``ticks`` are still to be deduplicated, their deliveries as ``outline`` save doing it twice.
     """
-    slack, lookback = settings.early_slack_minutes, f"bigint({lookback_minutes})"
-    youngest = f"timestamp_micros(unix_micros(ingested_at) - ({lookback} - {slack}) * {MINUTE})"
-    finalists = {f"_finalist_{minutes}": minutes * MINUTE for minutes in range(slack + 1)}
-    matched = asof_join(
-        current.selectExpr("*", f"{youngest} AS _youngest"),
-        history.where("price IS NOT NULL").select("pair", "ingested_at", "price"),
-        keys=["pair"],
-        probe_time="_youngest",
-        fact_time="ingested_at",
-        tolerance=(slack + settings.max_gap_minutes) * MINUTE,
-        matches=finalists,
+    lookback = settings.lookback_minutes
+    ages = range(lookback - settings.early_slack_minutes, lookback + 1)
+    finalists = {f"_finalist_{number}": age * MINUTE for number, age in enumerate(ages)}
+    matched = with_latest(
+        ticks.select("pair", "ingested_at", "price"),
+        ["pair"],
+        "ingested_at",
+        "price",
+        distances=finalists,
+        tolerance=(lookback + settings.max_gap_minutes) * MINUTE,
+        outline=outline,
     )
 
-    def age(tick: str) -> str:
-        return f"(unix_micros(ingested_at) - unix_micros({tick}.ingested_at))"
+    def minutes_since(time: str) -> str:
+        return f"(unix_micros(ingested_at) - unix_micros({time})) div {MINUTE}"
 
-    oldest = f"({lookback} + {max_gap_minutes}) * {MINUTE}"
-    misses = (
-        f"if({age(name)} <= {oldest}, abs({age(name)} div {MINUTE} - {lookback}), NULL) {name}_miss"
-        for name in finalists
-    )
-    least_miss = f"least({', '.join(f'{name}_miss' for name in finalists)}, NULL)"
-    youngest_first = " ".join(f"WHEN {name}_miss THEN {name}" for name in finalists)
-    minutes_back = f"{age('_winner')} div {MINUTE}"
-    across_gap = f"({minutes_back} > {lookback} + {settings.gap_slack_minutes}) IS TRUE"
+    misses = (f"abs({minutes_since(f'{f}_time')} - {lookback}) AS {f}_miss" for f in finalists)
+    least_miss = f"least({', '.join(f'{f}_miss' for f in finalists)}, NULL)"
+    youngest_first = (f"WHEN {f}_miss THEN ({f}_time AS time, {f} AS price)" for f in finalists)
+    winner = f"CASE {least_miss} {' '.join(youngest_first)} END"
+    age = minutes_since("_winner.time")
+    across_gap = f"({age} > {lookback + settings.gap_slack_minutes}) IS TRUE"
     return (
         matched.selectExpr("*", *misses)
-        .selectExpr("*", f"{once(f'CASE {least_miss} {youngest_first} END')} AS _winner")
+        .selectExpr("*", f"{once(winner)} AS _winner")
         .select(
-            *current.columns,
-            F.expr("_winner.ingested_at AS reference_time"),
+            "pair",
+            "ingested_at",
+            "price",
+            F.expr("_winner.time AS reference_time"),
             F.expr("_winner.price AS reference_price"),
-            F.expr(f"{minutes_back} AS actual_lookback_minutes"),
+            F.expr(f"{age} AS actual_lookback_minutes"),
             percent_change("price", "_winner.price").alias("percent_change"),
             F.expr(f"{across_gap} AS is_gap_comparison"),
         )
     )
 
 
-def price_changes(
-    ticks: DataFrame, settings: AlertSettings = AlertSettings(), history: DataFrame | None = None
-) -> DataFrame:
-    """Every tick with its change against its reference, taken from ``history`` if that is given."""
-    return compare_with_past(
-        ticks.select("pair", "ingested_at", "price"),
-        ticks if history is None else history,
-        settings.lookback_minutes,
-        settings.max_gap_minutes,
-        settings,
-    )
-
-
-def alert_type(
-    drop_threshold: Column | float, spike_threshold: Column | float, change: str = "percent_change"
-) -> Column:
+def alert_type(settings: AlertSettings, change: str = "percent_change") -> Column:
     """DROP or SPIKE where a percent change reaches a threshold, otherwise null."""
     percent = F.col(change)
-    return F.when(percent <= drop_threshold, "DROP").when(percent >= spike_threshold, "SPIKE")
+    is_drop, is_spike = percent <= settings.drop_threshold, percent >= settings.spike_threshold
+    return F.when(is_drop, "DROP").when(is_spike, "SPIKE")
 
 
 def alerts_from_changes(changes: DataFrame, settings: AlertSettings = AlertSettings()) -> DataFrame:
     """The rows of ``price_changes`` that reach a threshold, as alerts."""
-    labels = {
-        "alert_type": alert_type(settings.drop_threshold, settings.spike_threshold),
-        "event_date": utc_date("ingested_at"),
-    }
+    labels = {"alert_type": alert_type(settings), "event_date": utc_date("ingested_at")}
     return (
         changes.withColumns(labels)
         .where("alert_type IS NOT NULL")
@@ -104,8 +81,6 @@ def alerts_from_changes(changes: DataFrame, settings: AlertSettings = AlertSetti
     )
 
 
-def price_alerts(
-    ticks: DataFrame, settings: AlertSettings = AlertSettings(), history: DataFrame | None = None
-) -> DataFrame:
+def price_alerts(ticks: DataFrame, settings: AlertSettings = AlertSettings()) -> DataFrame:
     """One alert per tick whose rounded change against its reference reaches a threshold."""
-    return alerts_from_changes(price_changes(ticks, settings, history), settings)
+    return alerts_from_changes(price_changes(ticks, settings), settings)

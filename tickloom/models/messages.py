@@ -1,7 +1,8 @@
 """Tick messages: made from the exchange's responses, and read back as bronze rows.
 
 A message is one line of JSON with the requested ``pair``, the exchange's ticker object as ``data``
-and the ``ingestion_time`` as zone-less UTC text.
+and the ``ingestion_time`` as zone-less UTC text. As with tickers, only responses and messages that
+aren't spelt the usual way need the JSON parser.
 """
 
 from __future__ import annotations
@@ -10,29 +11,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json as json
-from tickloom.functions.evaluation import once
+from tickloom.functions.evaluation import let, once
 from tickloom.functions.times import format_iso, parse_iso_sql
+from tickloom.models.ticker import USUAL_TICKER
 
 PUBLISHED = "PUBLISHED"
 SKIP_REASONS = ("NO_ANSWER", "MALFORMED", "ERROR", "EMPTY")
 
-_FIRST_MARKED_RESULT = "get(map_values(marked.` result`), 0)"
-_OUTCOME = f"""
-    CASE WHEN body IS NULL THEN 'NO_ANSWER'
-         WHEN marked IS NULL THEN 'MALFORMED'
-         WHEN marked.` error` <> '[]' THEN 'ERROR'
-         WHEN {_FIRST_MARKED_RESULT} IS NULL THEN 'EMPTY'
-         ELSE '{PUBLISHED}' END"""
-
-_PARSED_LINE = json.parse_object("line", "pair string, data string, ingestion_time string")
-_MESSAGE = f"{once(_PARSED_LINE)} AS message"
-_MARKED_DATA = f"from_json({json.mark_strings('line')}, '` data` string').` data`"
 BRONZE_COLUMNS = (
     "message.pair AS pair",
-    f"{json.as_json('message.data', _MARKED_DATA, 'line')} AS data",
+    "message.data AS data",
     f"{parse_iso_sql('message.ingestion_time')} AS ingestion_time",
 )
 
+_USUAL_RESPONSE = '{"error": [], "result": {"*": ' + USUAL_TICKER + "}}"
+_USUAL_MESSAGE = '{"pair": "*", "data": ' + USUAL_TICKER + ', "ingestion_time": "*"}'
+
+
+def _read_response(body: str) -> str:
+    """SQL for a struct of a response's ``outcome`` and its ticker as ``data``."""
+    marked_ticker = "get(map_values(marked.` result`), 0)"
+    ticker = f"get(map_values(from_json({body}, 'result map<string, string>').result), 0)"
+    outcome = f"""
+        CASE WHEN {body} IS NULL THEN 'NO_ANSWER'
+             WHEN marked IS NULL THEN 'MALFORMED'
+             WHEN marked.` error` <> '[]' THEN 'ERROR'
+             WHEN {marked_ticker} IS NULL THEN 'EMPTY'
+             ELSE '{PUBLISHED}' END"""
+    marked_schema = "` error` string, ` result` map<string, string>"
+    parsed = let(
+        "marked",
+        json.parse_object(json.mark_strings(body), marked_schema),
+        f"struct({outcome} AS outcome, {json.as_json(ticker, marked_ticker)} AS data)",
+    )
+    usual = f"struct('{PUBLISHED}' AS outcome, {json.innermost_object(body)} AS data)"
+    return f"if({json.is_spelt_like(body, _USUAL_RESPONSE)}, {usual}, {parsed})"
+
+
+def _read_message(line: str) -> str:
+    """SQL for a struct of a message's members as text, or null if the line is no JSON object."""
+
+    def members(pair: str, data: str, time: str) -> str:
+        return f"struct({pair} AS pair, {data} AS data, {time} AS ingestion_time)"
+
+    marked_data = f"from_json({json.mark_strings(line)}, '` data` string').` data`"
+    found = members("found.pair", json.as_json("found.data", marked_data), "found.ingestion_time")
+    parsed = let(
+        "found",
+        json.parse_object(line, "pair string, data string, ingestion_time string"),
+        f"if(found IS NULL, NULL, {found})",
+    )
+    usual = members(json.nth_string(line, 2), json.innermost_object(line), json.last_string(line))
+    return f"if({json.is_spelt_like(line, _USUAL_MESSAGE)}, {usual}, {parsed})"
+
+
+_MESSAGE = f"{once(_read_message('line'))} AS message"
+
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and, as JSON text in ``data``, the ticker in its ``body``.
@@ -40,28 +74,20 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     The exchange files the ticker under its own name for the pair, so the first value of ``result``
     is taken whatever its name. A response that reports an error is unusable even with a result.
     """
-    marked = json.parse_object(
-        json.mark_strings("body"), "` error` string, ` result` map<string, string>"
-    )
-    ticker = "get(map_values(from_json(body, 'result map<string, string>').result), 0)"
-    return (
-        responses.selectExpr("*", f"{once(marked)} AS marked")
-        .selectExpr("*", f"{ticker} AS ticker")
-        .selectExpr(
-            *responses.columns,
-            f"{_OUTCOME} AS outcome",
-            f"{json.as_json('ticker', _FIRST_MARKED_RESULT, 'body')} AS data",
-        )
-    )
+    unwrapped = responses.selectExpr("*", f"{once(_read_response('body'))} AS response")
+    return unwrapped.select(*responses.columns, "response.*")
 
 
 def to_records(unwrapped: DataFrame) -> DataFrame:
     """A topic record for each usable response, with its message as ``payload``."""
-    message = F.format_string(
-        '{"pair":%s,"data":%s,"ingestion_time":"%s"}',
+    message = F.concat(
+        F.lit('{"pair":'),
         F.expr(json.quote("pair")),
+        F.lit(',"data":'),
         "data",
+        F.lit(',"ingestion_time":"'),
         format_iso("received_at"),
+        F.lit('"}'),
     )
     return unwrapped.where(F.col("outcome") == PUBLISHED).select(
         F.lit(0).alias("topic_partition"),
@@ -83,5 +109,5 @@ def bronze_rows(lines: DataFrame, *keep: str) -> DataFrame:
 
 def bronze_view_sql(lines: str) -> str:
     """``bronze_rows`` as the text of a view over the relation named ``lines``."""
-    parsed = f"SELECT line, {_MESSAGE} FROM {lines}"
+    parsed = f"SELECT {_MESSAGE} FROM {lines}"
     return f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({parsed}) WHERE message IS NOT NULL"

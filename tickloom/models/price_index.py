@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import SECOND, utc_date
@@ -33,12 +33,14 @@ def matched_ticks(ticks: DataFrame, settings: IndexSettings = IndexSettings()) -
 def indexed_matches(ticks: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
     """``matched_ticks`` with each price relative to that of its pair's earliest matched tick."""
     matches = matched_ticks(ticks, settings)
-
-    def indexed(prefix: str) -> Column:
-        base = matches.agg(F.min_by(f"{prefix}_price", f"{prefix}_time")).scalar()
-        return F.try_divide(f"{prefix}_price", base) * settings.base_value
-
-    return matches.withColumns({"btc_indexed": indexed("btc"), "eth_indexed": indexed("eth")})
+    bases = matches.selectExpr(
+        "(min_by(btc_price, btc_time) AS btc, min_by(eth_price, eth_time) AS eth)"
+    ).scalar()
+    indexed = {
+        f"{side}_indexed": F.try_divide(f"{side}_price", bases[side]) * settings.base_value
+        for side in ("btc", "eth")
+    }
+    return matches.withColumns(indexed)
 
 
 def price_index(ticks: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:

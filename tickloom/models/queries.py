@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import layouts, replay
-from tickloom.models.alerts import price_alerts, price_changes
 from tickloom.models.candles import candles, multi_interval_candles
 from tickloom.models.messages import bronze_rows
 from tickloom.models.price_index import price_index
@@ -20,7 +19,13 @@ from tickloom.models.vwap import vwap_deviation
 from tickloom.session import new_workspace
 from tickloom.settings import AlertSettings, CandleSettings, IndexSettings
 from tickloom.sources.bronze import read_lines
-from tickloom.sources.captures import capture_path, read_capture, read_ticks
+from tickloom.sources.captures import (
+    capture_path,
+    read_alerts,
+    read_capture,
+    read_price_changes,
+    read_ticks,
+)
 
 
 def scan_bronze_files(
@@ -57,7 +62,7 @@ def gold_alerts(
     spark: SparkSession, data_dir: str, settings: AlertSettings = AlertSettings()
 ) -> DataFrame:
     """Build the table of price drops and spikes."""
-    return replay.stored(price_alerts(read_ticks(spark, data_dir), settings), layouts.ALERTS).read()
+    return replay.stored(read_alerts(spark, data_dir, settings), layouts.ALERTS).read()
 
 
 def gold_vwap_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def lookback_price_change(
     spark: SparkSession, data_dir: str, settings: AlertSettings = AlertSettings()
 ) -> DataFrame:
     """Every tick's change against its reference price, before any threshold."""
-    return price_changes(read_ticks(spark, data_dir), settings)
+    return read_price_changes(spark, data_dir, settings)
 
 
 def ohlc_multi_interval(

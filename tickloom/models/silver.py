@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import seconds_between, utc_date
 from tickloom.layouts import SILVER, TICK_KEY
-from tickloom.models.staging import TICKER_FIELDS
+from tickloom.models.ticker import TICKER_FIELDS
 from tickloom.operators.series import with_previous
 
 GAP_COLUMNS = ("previous_ingested_at", "seconds_since_last_tick")

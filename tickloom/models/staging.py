@@ -2,49 +2,12 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
-from tickloom.functions import strict_json as json
 from tickloom.functions.prices import DECIMALS
+from tickloom.functions.strict_json import finite
 from tickloom.functions.times import utc_date_sql
-
-
-class TickerField(NamedTuple):
-    """A staging column and its place in the ticker object. A scalar member has no position."""
-
-    column: str
-    member: str
-    position: int | None
-    sql_type: str = "double"
-
-    def text(self, ticker: str, member_prefix: str = "") -> str:
-        """SQL for this field's text in a ticker parsed with ``ticker_schema``."""
-        member = f"{ticker}.`{member_prefix}{self.member}`"
-        return member if self.position is None else f"get({member}, {self.position})"
-
-
-# The exchange's ticker format: last trade, then [today, last 24 hours] figures, open, ask and bid.
-TICKER_FIELDS = (
-    TickerField("price", "c", 0),
-    TickerField("last_trade_volume", "c", 1),
-    TickerField("volume_today", "v", 0),
-    TickerField("volume_24h", "v", 1),
-    TickerField("vwap_today", "p", 0),
-    TickerField("vwap_24h", "p", 1),
-    TickerField("trades_today", "t", 0, "bigint"),
-    TickerField("trades_24h", "t", 1, "bigint"),
-    TickerField("low_today", "l", 0),
-    TickerField("low_24h", "l", 1),
-    TickerField("high_today", "h", 0),
-    TickerField("high_24h", "h", 1),
-    TickerField("open_today", "o", None),
-    TickerField("ask_price", "a", 0),
-    TickerField("ask_whole_lot_volume", "a", 1, "bigint"),
-    TickerField("bid_price", "b", 0),
-    TickerField("bid_whole_lot_volume", "b", 1, "bigint"),
-)
+from tickloom.models.ticker import TICKER_FIELDS, ticker_values
 
 IS_COMPLETE = "pair IS NOT NULL AND data IS NOT NULL AND ingestion_time IS NOT NULL"
 
@@ -52,57 +15,36 @@ _SPREAD = f"round(ask_price - bid_price, {DECIMALS}) AS bid_ask_spread"
 _EVENT_DATE = f"{utc_date_sql('ingested_at')} AS event_date"
 
 
-def ticker_schema(member_prefix: str = "") -> str:
-    """The ticker object with every value as text, so that one bad value spoils no other."""
-    members = {f.member: "string" if f.position is None else "array<string>" for f in TICKER_FIELDS}
-    return ", ".join(f"`{member_prefix}{name}` {kind}" for name, kind in members.items())
-
-
-def _select_lists(strict: bool, well_formed: bool) -> list[list[str]]:
-    """The projections of staging: parse the ticker, cast and check its values, derive the rest."""
-    schema = ticker_schema()
-    ticker = f"from_json(data, '{schema}')" if well_formed else json.parse_object("data", schema)
-    casts, values = [], []
-    for field in TICKER_FIELDS:
-        text, value = field.text("ticker"), json.finite(field.column, field.sql_type)
-        if strict:
-            failure = f"raise_error(concat('unreadable {field.column}: ', {text}))"
-            value = f"if({text} IS NULL, NULL, coalesce({value}, {failure}))"
-        casts.append(f"{json.number(text, field.sql_type)} AS {field.column}")
-        values.append(f"{value} AS {field.column}")
+def _select_lists(strict: bool) -> list[list[str]]:
+    """The projections of staging: read the ticker, spread its values out, derive the rest."""
+    values = (f"{finite(f'ticker.{f.column}', f.sql_type)} AS {f.column}" for f in TICKER_FIELDS)
     return [
-        ["pair", "ingestion_time AS ingested_at", f"{ticker} AS ticker"],
-        ["pair", "ingested_at", "ticker", *casts],
+        ["pair", "ingestion_time AS ingested_at", f"{ticker_values('data', strict)} AS ticker"],
         ["pair", "ingested_at", *values],
         ["pair", *(field.column for field in TICKER_FIELDS), _SPREAD, "ingested_at", _EVENT_DATE],
     ]
 
 
-def flatten(
-    bronze: DataFrame, *keep: str, strict: bool = False, well_formed: bool = False
-) -> DataFrame:
+def flatten(bronze: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
     """The 21 staging columns of every bronze row, after the columns named in ``keep``.
 
     A missing or unreadable value makes only its own column null. With ``strict``, an unreadable
-    value fails the job instead. ``well_formed`` saves the check that ``data`` is valid JSON, as it
-    always is in the output of ``bronze_rows``.
+    value fails the job instead.
     """
-    for columns in _select_lists(strict, well_formed):
+    for columns in _select_lists(strict):
         bronze = bronze.selectExpr(*keep, *columns)
     return bronze
 
 
-def stage(
-    bronze: DataFrame, *keep: str, strict: bool = False, well_formed: bool = False
-) -> DataFrame:
+def stage(bronze: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
     """``flatten`` for the bronze rows that have a pair, data and a time."""
-    return flatten(bronze.where(IS_COMPLETE), *keep, strict=strict, well_formed=well_formed)
+    return flatten(bronze.where(IS_COMPLETE), *keep, strict=strict)
 
 
 def staging_view_sql(bronze: str) -> str:
     """``stage`` as the text of a view over the relation named ``bronze``."""
     query = f"SELECT * FROM {bronze} WHERE {IS_COMPLETE}"
-    for columns in _select_lists(strict=False, well_formed=False):
+    for columns in _select_lists(strict=False):
         query = f"SELECT {', '.join(columns)} FROM ({query})"
     return query
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import elapsed
-from tickloom.operators.slices import SLICE, with_slice
+from tickloom.operators.slices import SLICE, in_cell, slice_width, with_cell, with_slice
 
 # An aggregate that gives the same result when applied to its own partial results: sum, min, max.
 Combiner = Callable[[Column | str], Column]
@@ -23,33 +23,30 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_<name>`` for the time and ``columns``, from the key's next earlier row.
 
-    This is ``lag`` within a slice. The first row of a slice takes the last row of the key's
-    preceding slice, however far back that is. Finding those last rows is a second pass. It reads
-    ``outline`` if given: the same series in a form that is cheaper to compute and may have copies.
+    This is ``lag`` within a slice, which is opened by the last row of the key's preceding slice,
+    however far back that is. Finding those last rows is a second pass. It reads ``outline`` if
+    given: the same series in a form that is cheaper to compute and may have copies.
     """
-    names = [time, *columns]
-    sliced = with_slice(rows, keys, time)
-    across = Window.partitionBy(*keys).orderBy(SLICE)
+    names, width = [time, *columns], slice_width(rows, keys)
+    next_slice = F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE))
     carried = (
-        with_slice(rows if outline is None else outline, keys, time)
+        with_slice(rows if outline is None else outline, time, width)
         .groupBy(*keys, SLICE)
         .agg(F.max(time).alias(time), *(F.max_by(name, time).alias(name) for name in columns))
-        .select(*keys, SLICE, *(F.lag(name).over(across).alias(f"_last_{name}") for name in names))
+        .select(*keys, *names, next_slice.alias(SLICE), F.lit(True).alias("_carried"))
+        .where(f"{SLICE} IS NOT NULL")
     )
-    within = Window.partitionBy(SLICE, *keys).orderBy(time)
-    opens_slice = F.lag(time).over(within).isNull()
-    previous = [
-        F.when(opens_slice, F.col(f"_last_{name}"))
-        .otherwise(F.lag(name).over(within))
-        .alias(f"previous_{name}")
-        for name in names
-    ]
-    return sliced.join(carried, [SLICE, *keys], "left").select(*rows.columns, *previous)
+    timeline = with_slice(rows, time, width).unionByName(carried, allowMissingColumns=True)
+    in_order = in_cell(keys).orderBy(time)
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in names}
+    linked = with_cell(timeline, keys).withColumns(previous)
+    return linked.where("_carried IS NULL").selectExpr(*rows.columns, *previous)
 
 
 def maximum_before(rows: DataFrame, time: str, value: str, name: str) -> DataFrame:
     """One row per distinct ``time``, with the greatest ``value`` at strictly earlier times."""
-    points = with_slice(rows.groupBy(time).agg(F.max(value).alias(value)), [], time)
+    greatest = rows.groupBy(time).agg(F.max(value).alias(value))
+    points = with_slice(greatest, time, slice_width(rows, []))
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.orderBy(SLICE).rowsBetween(*earlier)
     carried = (
@@ -69,12 +66,14 @@ def runs(
     same: Sequence[str] = (),
     max_gap: int | None = None,
     measures: Mapping[str, Combiner] | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Collapse consecutive rows of a key into runs.
 
     A run goes on while the ``same`` columns keep their values (null equals null) and no step is
     longer than ``max_gap``. The result has the keys, the ``same`` columns, ``run_start``,
-    ``run_end``, ``row_count`` and each column of ``measures`` combined over the run.
+    ``run_end``, ``row_count`` and each column of ``measures`` combined over the run. It is limited
+    to the runs that meet ``wanted``.
 
     Runs are formed per slice first. Only a slice's first and last run can continue in another
     slice, so only those two are brought together per key.
@@ -96,12 +95,14 @@ def runs(
             .agg(*(combine(name).alias(name) for name, combine in combiners.items()))
         )
 
-    single_rows = with_slice(rows, keys, time).withColumns(
+    single_rows = with_slice(rows, time, slice_width(rows, keys)).withColumns(
         {"run_start": F.col(time), "run_end": F.col(time), "row_count": F.lit(1)}
     )
     local = fuse(single_rows, SLICE, lambda order: F.lit(False))
     in_slice = Window.partitionBy(SLICE, *keys).orderBy("run_start")
     is_inner = F.lag(SLICE).over(in_slice).isNotNull() & F.lead(SLICE).over(in_slice).isNotNull()
     laned = local.withColumn("_lane", F.when(is_inner, F.col(SLICE)))
-    whole = fuse(laned, "_lane", lambda order: F.lag(SLICE).over(order) == F.col(SLICE))
-    return whole.drop("_lane")
+    wanted = F.lit(True) if wanted is None else wanted
+    undecided = laned.where(F.col("_lane").isNull() | wanted)
+    whole = fuse(undecided, "_lane", lambda order: F.lag(SLICE).over(order) == F.col(SLICE))
+    return whole.where(wanted).drop("_lane")

@@ -9,27 +9,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECOND, slot
+from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, slot_sql
 
 SLICE = "_slice"
+CELL = "_cell"
 SLICE_SECONDS = "spark.tickloom.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 900
 
-# Without a key a slice takes the rows of all series, so it is cut this much finer.
-_KEYLESS_SPLIT = 15
+_SHORTEST, _LONGEST = MINUTE, 3 * HOUR
+# The hottest key is taken to have one row in this many.
+_HOT_KEY_RATIO = 3
 
 
 def slice_width(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The length of a slice. Lower ``spark.tickloom.sliceSeconds`` if one is too much for a task."""
-    seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS)))
-    if seconds <= 0:
-        raise ValueError(f"{SLICE_SECONDS} must be positive")
-    return seconds * SECOND // (1 if keys else _KEYLESS_SPLIT)
+    """The length of a slice, which no result depends on.
+
+    It shrinks as the session's shuffle partitions grow. Even in a job on a single day, a slice of
+    the hottest key is then no more than one partition's fair share. Without keys, a slice takes
+    all rows and is cut finer. For a feed that comes in bursts, set ``SLICE_SECONDS`` instead.
+    """
+    conf = rows.sparkSession.conf
+    if seconds := conf.get(SLICE_SECONDS, None):
+        if int(seconds) <= 0:
+            raise ValueError(f"{SLICE_SECONDS} must be positive")
+        width = int(seconds) * SECOND
+    else:
+        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
+        width = min(max(_HOT_KEY_RATIO * DAY // partitions, _SHORTEST), _LONGEST)
+    return width if keys else width // _HOT_KEY_RATIO
+
+
+def with_slice(rows: DataFrame, time: str, width: int) -> DataFrame:
+    """``rows`` with the number of the slice that each lies in."""
+    return rows.selectExpr("*", f"{slot_sql(f'unix_micros({time})', width)} AS {SLICE}")
 
 
-def with_slice(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """``rows`` with the number of the slice that each lies in."""
-    return rows.withColumn(SLICE, slot(F.unix_micros(time), slice_width(rows, keys)))
+def with_cell(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sliced ``rows`` with a hash of their key and slice, for ``in_cell``."""
+    return rows.withColumn(CELL, F.xxhash64(SLICE, *keys))
+
+
+def in_cell(keys: Sequence[str]) -> WindowSpec:
+    """The rows of one key and slice. With their hash first, a sort compares few whole rows."""
+    return Window.partitionBy(CELL, SLICE, *keys)

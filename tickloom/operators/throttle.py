@@ -22,19 +22,19 @@ def throttle(rows: DataFrame, keys: Sequence[str], time: str, silence: int) -> D
 
     ``pass_no`` numbers them from 1 per key and ``suppressed`` counts the rows each one silenced.
     """
-    rows = checkpoint(rows.withColumn("_cell", slot(F.unix_micros(time), silence)))
-    passed = _passing_times(rows.select(*keys, time, "_cell"), keys, time, silence)
+    rows = checkpoint(rows.withColumn("_period", slot(F.unix_micros(time), silence)))
+    passed = _passing_times(rows.select(*keys, time, "_period"), keys, time, silence)
 
-    # A cell is as long as the silence, so a silence ends in the cell after the one it began in.
-    cell = slot(F.unix_micros("_passed"), silence)
+    # A period is as long as the silence, so a silence ends in the period after the one it began in.
+    period = slot(F.unix_micros("_passed"), silence)
     silences = passed.select(*keys, F.col(time).alias("_passed")).withColumn(
-        "_cell", F.explode(F.array(cell, cell + 1))
+        "_period", F.explode(F.array(period, period + 1))
     )
-    others = [name for name in rows.columns if name not in (*keys, time, "_cell")]
+    others = [name for name in rows.columns if name not in (*keys, time, "_period")]
     own = F.col(time) == F.col("_passed")
     in_order = Window.partitionBy(*keys).orderBy(time)
     return (
-        rows.join(silences, [*keys, "_cell"])
+        rows.join(silences, [*keys, "_period"])
         .where(elapsed("_passed", time).between(0, silence - 1))
         .groupBy(*keys, "_passed")
         .agg(
@@ -47,11 +47,11 @@ def throttle(rows: DataFrame, keys: Sequence[str], time: str, silence: int) -> D
 
 
 def _bursts(points: DataFrame, keys: Sequence[str], time: str, silence: int) -> DataFrame:
-    """Per cell, the start and end of its burst: a stretch with no pause as long as the silence."""
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
+    """Per period, the start and end of its burst: a stretch with no pause as long as a silence."""
+    in_order = Window.partitionBy(*keys).orderBy("_period")
     pause = elapsed(F.lag("_last").over(in_order), "_first")
     return (
-        points.groupBy(*keys, "_cell")
+        points.groupBy(*keys, "_period")
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         .withColumn("_start", F.when(pause.isNull() | (pause >= silence), F.col("_first")))
         .withColumn("_start", F.max("_start").over(in_order))
@@ -67,7 +67,7 @@ def _passing_times(points: DataFrame, keys: Sequence[str], time: str, silence: i
     longest = bursts.agg(F.max(elapsed("_start", "_end"))).first()[0] or 0
 
     followed = (
-        points.join(bursts, [*keys, "_cell"])
+        points.join(bursts, [*keys, "_period"])
         .where(elapsed(time, "_end") >= silence)
         .select(*identity, shifted(time, silence).alias("_awake"))
     )
@@ -78,7 +78,7 @@ def _passing_times(points: DataFrame, keys: Sequence[str], time: str, silence: i
         probe_time="_awake",
         fact_time=time,
         tolerance=silence,
-        matches={"_next": 0},
+        name="_next",
         forward=True,
     ).select(*identity, F.col(f"_next.{time}").alias("_target"))
 

@@ -13,18 +13,95 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import elapsed, slot, slot_sql
-from tickloom.operators.slices import SLICE, slice_width
+from tickloom.operators.slices import SLICE, in_cell, slice_width, with_cell
 
 _AT = "_at"
+_TIME = "_time"
 _FACT = "_fact"
 
+# Copying rows to the next slice beats a second pass if it adds at most this share of rows.
+_CHEAP_OVERLAP = 0.25
 
-def _slots_touching(start: str, end: str, width: int) -> str:
-    return f"explode(sequence({slot_sql(start, width)}, {slot_sql(end, width)}))"
+
+def _slots_between(start: str, end: str, width: int) -> str:
+    return f"sequence({slot_sql(start, width)}, {slot_sql(end, width)})"
 
 
 def _slots_around(micros: str, distance: int, width: int) -> Column:
-    return F.expr(_slots_touching(f"{micros} - {distance}", f"{micros} + {distance}", width))
+    slots = _slots_between(f"{micros} - {distance}", f"{micros} + {distance}", width)
+    return F.explode(F.expr(slots))
+
+
+def with_latest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    *,
+    distances: Mapping[str, int],
+    tolerance: int,
+    forward: bool = False,
+    outline: DataFrame | None = None,
+) -> DataFrame:
+    """An as-of join of a series with itself, at several distances in one sort.
+
+    For each name in ``distances`` a row gets ``<name>`` and ``<name>_time``: its key's latest
+    non-null ``value`` that is at least that distance and at most ``tolerance`` older than the row.
+    With ``forward`` it gets the earliest that is so much newer.
+
+    A row is sorted in its own slice, and copied to the slices in which it comes into view. Slices
+    after those need only one row from a slice. A second pass finds these, reading ``outline`` if
+    given: the same series in a form that is cheaper to compute and may have copies.
+    """
+    width = slice_width(rows, keys)
+    sign = "-" if forward else ""
+    position = f"{sign}unix_micros({time}) AS {_AT}"
+    nearest, farthest = min(distances.values()), max(distances.values())
+    if tolerance - farthest <= _CHEAP_OVERLAP * width:
+        farthest = max(farthest, tolerance)
+
+    own_slice = slot_sql(_AT, width)
+    in_view = _slots_between(f"{_AT} + {nearest}", f"{_AT} + {farthest}", width)
+    timeline = (
+        rows.selectExpr("*", position)
+        .selectExpr("*", f"posexplode(array_prepend({in_view}, {own_slice})) AS (_copy, {SLICE})")
+        .where(f"_copy = 0 OR {value} IS NOT NULL AND {SLICE} <> {own_slice}")
+    )
+    if tolerance > farthest:
+        last_of_slice = (
+            (rows if outline is None else outline)
+            .where(f"{value} IS NOT NULL")
+            .selectExpr(*keys, time, value, position)
+            .groupBy(*keys, F.expr(f"{slot_sql(f'{_AT} + {farthest}', width)} AS {SLICE}"))
+            .agg(*(F.expr(f"max_by({name}, {_AT}) AS {name}") for name in (_AT, time, value)))
+        )
+        carried = _hand_on(last_of_slice, keys, math.ceil((tolerance - farthest) / width))
+        timeline = timeline.unionByName(carried, allowMissingColumns=True)
+
+    order = in_cell(keys).orderBy(_AT)
+    latest, near_enough = {}, []
+    for name, distance in distances.items():
+        far_enough = order.rangeBetween(Window.unboundedPreceding, -distance)
+        in_reach = f"{_AT} - {sign}unix_micros({name}_time) <= {tolerance}"
+        for result, source in ((name, value), (f"{name}_time", "_value_time")):
+            latest[result] = F.last(source, ignorenulls=True).over(far_enough)
+            near_enough.append(f"if({in_reach}, {result}, NULL) AS {result}")
+    return (
+        with_cell(timeline, keys)
+        .selectExpr("*", f"if({value} IS NULL, NULL, {time}) AS _value_time")
+        .withColumns(latest)
+        .where("_copy = 0")
+        .selectExpr(*rows.columns, *near_enough)
+    )
+
+
+def _hand_on(last_of_slice: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+    """Copy each row to the next ``slices``; if those are many, only up to a newer row."""
+    until = F.col(SLICE) + slices
+    if keys and slices > 2:
+        until = F.least(until, F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
+    following = F.expr(f"explode(sequence({SLICE} + 1, _until))")
+    return last_of_slice.withColumn("_until", until).withColumn(SLICE, following).drop("_until")
 
 
 def asof_join(
@@ -35,49 +112,28 @@ def asof_join(
     probe_time: str,
     fact_time: str,
     tolerance: int,
-    matches: Mapping[str, int],
+    name: str,
     forward: bool = False,
 ) -> DataFrame:
     """Give each probe the latest fact of its key at or before it, or with ``forward`` the next.
 
-    ``matches`` maps the name of each new column to the least distance its fact must keep from the
-    probe; several distances share one sort. A new column is a struct of the fact's non-key
-    columns, and null if that fact would be more than ``tolerance`` from the probe.
+    The new column ``name`` is a struct of the fact's non-key columns, and null if that fact would
+    be more than ``tolerance`` from the probe.
     """
-    width = slice_width(probes, keys)
-    sign = "-" if forward else ""
-    values = [name for name in facts.columns if name not in keys]
-    probe_at, seen_by_all = f"{sign}unix_micros({probe_time})", f"{_AT} + {max(matches.values())}"
-    packed = (*keys, _AT, f"struct({', '.join(values)}) AS {_FACT}")
-
-    facts = facts.selectExpr("*", f"{sign}unix_micros({fact_time}) AS {_AT}")
-    nearby = facts.selectExpr(*packed, f"{_slots_touching(_AT, seen_by_all, width)} AS {SLICE}")
-
-    # Later slices need only the last of a slice's facts, until a newer one takes over.
-    until = f"{SLICE} + {max(1, math.ceil(tolerance / width))}"
-    if keys:
-        until = f"least({until}, lead({SLICE}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {SLICE}))"
-    carried = (
-        facts.groupBy(*keys, F.expr(f"{slot_sql(seen_by_all, width)} AS {SLICE}"))
-        .agg(*(F.expr(f"max_by({name}, {_AT}) AS {name}") for name in (_AT, *values)))
-        .selectExpr("*", f"{until} AS _until")
-        .selectExpr(*packed, f"explode(sequence({SLICE} + 1, _until)) AS {SLICE}")
-    )
-
-    timeline = probes.selectExpr(
-        "*", f"{probe_at} AS {_AT}", f"{slot_sql(probe_at, width)} AS {SLICE}"
-    ).unionByName(nearby.unionByName(carried), allowMissingColumns=True)
-    order = Window.partitionBy(SLICE, *keys).orderBy(_AT)
-    found = {
-        name: F.last(_FACT, True).over(order.rangeBetween(Window.unboundedPreceding, -distance))
-        for name, distance in matches.items()
-    }
-    near_enough = (
-        f"if({probe_at} - {sign}unix_micros({name}.{fact_time}) <= {tolerance}, {name}, NULL) {name}"
-        for name in matches
+    values = F.struct(*(column for column in facts.columns if column not in keys))
+    packed = facts.select(*keys, F.col(fact_time).alias(_TIME), values.alias(_FACT))
+    both = probes.withColumn(_TIME, F.col(probe_time)).unionByName(packed, allowMissingColumns=True)
+    matched = with_latest(
+        both,
+        keys,
+        _TIME,
+        _FACT,
+        distances={name: 0},
+        tolerance=tolerance,
+        forward=forward,
+        outline=packed,
     )
-    matched = timeline.withColumns(found).where(f"{_FACT} IS NULL")
-    return matched.selectExpr(*probes.columns, *near_enough)
+    return matched.where(f"{_FACT} IS NULL").select(*probes.columns, name)
 
 
 def nearest_join(
@@ -105,8 +161,8 @@ def nearest_join(
     )
     in_slice = Window.partitionBy(SLICE)
     neighbours = {
-        "_before": F.last(_FACT, True).over(in_slice.orderBy(at)),
-        "_after": F.last(_FACT, True).over(in_slice.orderBy(at.desc())),
+        "_before": F.last(_FACT, ignorenulls=True).over(in_slice.orderBy(at)),
+        "_after": F.last(_FACT, ignorenulls=True).over(in_slice.orderBy(at.desc())),
     }
     behind = elapsed(f"_before.{fact_time}", probe_time)
     ahead = elapsed(probe_time, f"_after.{fact_time}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import SECOND, slot
-from tickloom.operators.slices import SLICE, slice_width
+from tickloom.operators.slices import CELL, SLICE, in_cell, slice_width, with_cell
 
 
 def _add(*parts: Column) -> Column:
@@ -55,22 +55,28 @@ def trailing_aggregate(
         .withColumn(SLICE, slot(F.col("_at"), length // slices))
     )
 
-    in_slice = Window.partitionBy(SLICE, *keys)
-    so_far, still_ahead = in_slice.orderBy("_at"), in_slice.orderBy(F.desc("_at"))
+    so_far, still_ahead = in_cell(keys).orderBy("_at"), in_cell(keys).orderBy(F.desc("_at"))
     whole_slices = Window.partitionBy(*keys).orderBy(SLICE).rangeBetween(1 - slices, -1)
-    totals, between, results = [], [], []
+    entered, leaving, totals, between, results = {}, {}, [], [], []
     for name, (kind, value) in measures.items():
         aggregate, combine = _KINDS[kind]
         entering = aggregate(F.when(shift == nearest, value))
-        leaving = aggregate(F.when(shift == farthest, value))
+        entered[f"_entered_{name}"] = entering.over(so_far)
+        leaving[f"_leaving_{name}"] = aggregate(F.when(shift == farthest, value)).over(still_ahead)
         totals.append(entering.alias(name))
         between.append(aggregate(name).over(whole_slices).alias(f"_between_{name}"))
-        parts = [entering.over(so_far), leaving.over(still_ahead)]
-        if slices > 1:
-            parts.append(F.col(f"_between_{name}"))
-        results.append(combine(*parts).alias(name))
+        parts = ["entered", "leaving", "between"] if slices > 1 else ["entered", "leaving"]
+        results.append(combine(*(F.col(f"_{part}_{name}") for part in parts)).alias(name))
 
+    in_parts = (
+        with_cell(placed, keys)
+        .withColumns(entered)
+        .where(shift.isin(0, farthest))
+        .withColumns(leaving)
+        .where(shift == 0)
+    )
     if slices > 1:
         per_slice = placed.where(shift != farthest).groupBy(*keys, SLICE).agg(*totals)
-        placed = placed.join(per_slice.select(*keys, SLICE, *between), [SLICE, *keys], "left")
-    return placed.select(*rows.columns, "_shift", *results).where(shift == 0).drop("_shift")
+        in_between = with_cell(per_slice.select(*keys, SLICE, *between), keys)
+        in_parts = in_parts.join(in_between, [CELL, SLICE, *keys], "left")
+    return in_parts.select(*rows.columns, *results)

@@ -6,21 +6,23 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import layouts
+from tickloom.functions.times import from_micros
 from tickloom.models.messages import bronze_rows
 from tickloom.models.staging import stage
 from tickloom.plans.incremental import GOLD_MODELS, GoldModel, update_silver
 from tickloom.quality.column_tests import ColumnTest, failed_tests, silver_tests
 from tickloom.session import checkpoint, session_settings
 from tickloom.settings import Settings
-from tickloom.sources.bronze import read_lines
+from tickloom.sources.bronze import SCAN_SETTINGS, read_lines
 from tickloom.sources.table import WRITE_SETTINGS, Layout, Table
 
 log = logging.getLogger(__name__)
@@ -68,6 +70,11 @@ class BuildError(RuntimeError):
         self.results = list(results)
 
 
+class _Progress(NamedTuple):
+    newest_flush: datetime
+    tested_until: datetime
+
+
 def refresh(
     lake: Lakehouse,
     settings: Settings = Settings(),
@@ -94,24 +101,23 @@ def refresh(
 
     # Applied once around the threads, so that none of them takes the settings from another.
     with session_settings(lake.spark, WRITE_SETTINGS), pool:
-        listed_at = datetime.now(UTC)
-        staged = checkpoint(_stage_files(lake, settings, listed_pairs, full_refresh))
+        progress = _resume(lake, full_refresh)
+        staged = _stage_files(lake, settings, listed_pairs, progress)
         set_aside = submit(_quarantine, lake, staged.where("reason IS NOT NULL"), full_refresh)
         update_silver(silver, staged.where("reason IS NULL"), settings, full_refresh)
         set_aside.result()
-        recorded = submit(_record_load, lake, listed_at)
 
-        results = [_tested(silver, silver_tests(settings.quality, listed_pairs))]
+        results = [_test_silver(silver, settings, listed_pairs, progress)]
         if results[0].status == Status.OK:
             ticks = silver.read()
             jobs = [
                 submit(build_model, model, lake.table(model.layout), ticks, settings, full_refresh)
                 for model in models
             ]
+            _record_progress(lake, staged, progress)
             results += [_outcome(model.layout, job) for model, job in zip(models, jobs)]
         else:
             results += [ModelResult(model.layout, Status.SKIPPED) for model in models]
-        recorded.result()
 
     log.info("build finished: %s", "; ".join(map(str, results)))
     if any(result.status != Status.OK for result in results):
@@ -127,21 +133,44 @@ def build_model(
     return _tested(table, model.tests(settings))
 
 
+def _resume(lake: Lakehouse, full_refresh: bool) -> _Progress | None:
+    """The recorded progress. If silver is about to be built anew, that record is voided first."""
+    table = lake.table(layouts.PROGRESS)
+    if not table.partitions():
+        return None
+    if full_refresh or not lake.table(layouts.SILVER).partitions():
+        table.overwrite(table.read().limit(0))
+        return None
+    marks = table.read().dropna().select(*map(F.unix_micros, _Progress._fields)).first()
+    return marks and _Progress(*map(from_micros, marks))
+
+
+def _record_progress(lake: Lakehouse, staged: DataFrame, before: _Progress | None) -> None:
+    flushed_before, tested_before = map(F.lit, before or (None, None))
+    newest_tick = F.expr("max(ingested_at) FILTER (WHERE reason IS NULL)")
+    reached = staged.agg(
+        F.greatest(F.max("flushed_at"), flushed_before).alias("newest_flush"),
+        F.greatest(newest_tick, tested_before).alias("tested_until"),
+        F.lit(layouts.SILVER.name).alias("model"),
+    )
+    lake.table(layouts.PROGRESS).overwrite(reached)
+
+
 def _stage_files(
-    lake: Lakehouse, settings: Settings, listed_pairs: DataFrame | None, full_refresh: bool
+    lake: Lakehouse, settings: Settings, listed_pairs: DataFrame | None, progress: _Progress | None
 ) -> DataFrame:
-    """The ticks of the files that may be new, with the ``reason`` to set a tick aside, if any."""
-    since = None
-    if not full_refresh and lake.table(layouts.SILVER).partitions():
-        last_load = lake.table(layouts.BRONZE_LOADS).high_water_mark()
-        since = last_load and last_load - timedelta(minutes=settings.bronze.reread_minutes)
+    """The ticks of the files that may be new, parsed once, with any ``reason`` to set one aside."""
+    since = progress and progress.newest_flush - timedelta(minutes=settings.bronze.reread_minutes)
     lines = read_lines(lake.spark, lake.bronze_dir, settings.bronze.file_pattern, since)
-    staged = stage(bronze_rows(lines, "file_path"), "file_path", well_formed=True)
-    if listed_pairs is None:
-        return staged.selectExpr("*", "string(NULL) AS reason")
-    listed = listed_pairs.selectExpr("pair", "true AS listed")
-    reason = "CASE WHEN price IS NULL THEN 'NO_PRICE' WHEN listed IS NULL THEN 'UNLISTED_PAIR' END"
-    return staged.join(listed, "pair", "left").withColumn("reason", F.expr(reason)).drop("listed")
+    origin = ("file_path", "flushed_at")
+    staged = stage(bronze_rows(lines, *origin), *origin, strict=settings.quality.strict_casts)
+    reason = "string(NULL)"
+    if listed_pairs is not None:
+        staged = staged.join(listed_pairs.selectExpr("pair", "true AS listed"), "pair", "left")
+        reason = """
+            CASE WHEN price IS NULL THEN 'NO_PRICE' WHEN listed IS NULL THEN 'UNLISTED_PAIR' END"""
+    with session_settings(lake.spark, SCAN_SETTINGS):
+        return checkpoint(staged.withColumn("reason", F.expr(reason)))
 
 
 def _quarantine(lake: Lakehouse, rejected: DataFrame, full_refresh: bool) -> None:
@@ -152,14 +181,19 @@ def _quarantine(lake: Lakehouse, rejected: DataFrame, full_refresh: bool) -> Non
         table.insert_missing(rejected)
 
 
-def _record_load(lake: Lakehouse, listed_at: datetime) -> None:
-    columns = {"listed_at": F.lit(listed_at), "event_date": F.lit(listed_at.date())}
-    load = lake.spark.range(1, numPartitions=1).withColumns(columns)
-    lake.table(layouts.BRONZE_LOADS).append(load)
+def _test_silver(
+    silver: Table, settings: Settings, listed_pairs: DataFrame | None, progress: _Progress | None
+) -> ModelResult:
+    """Test the dates that may have changed since silver last passed."""
+    lateness = timedelta(minutes=settings.refresh.lateness_minutes)
+    untested = progress and silver.partitions_since(progress.tested_until - lateness)
+    return _tested(silver, silver_tests(settings.quality, listed_pairs), untested)
 
 
-def _tested(table: Table, tests: Sequence[ColumnTest]) -> ModelResult:
-    failed = failed_tests(table.layout.name, table.read(), tests) if tests else ()
+def _tested(
+    table: Table, tests: Sequence[ColumnTest], dates: list[str] | None = None
+) -> ModelResult:
+    failed = failed_tests(table.read(dates), tests) if tests else ()
     return ModelResult(table.layout, Status.FAILED if failed else Status.OK, failed)
 
 

@@ -1,4 +1,4 @@
-"""Compaction: a flush every half minute leaves tiny files, and these are rewritten as large ones."""
+"""Compaction: a flush every half minute leaves tiny files, which are rewritten as large ones."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc_date
 from tickloom.session import checkpoint
 from tickloom.settings import BronzeSettings
-
-_COMPACTED_SCHEMA = "line string, flush_date date"
+from tickloom.sources.bronze import read_partitioned
 
 
 def compact(
@@ -45,14 +44,13 @@ def compact(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(target_dir)
 
     after = (
-        lines.sparkSession.read.schema(_COMPACTED_SCHEMA)
-        .text(target_dir)
+        read_partitioned(lines.sparkSession, target_dir, {"flush_date": "date"})
         .groupBy("flush_date")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("line").alias("distinct_lines"),
             F.sum(F.octet_length("line")).alias("line_bytes"),
-            F.count_distinct("_metadata.file_path").alias("files_after"),
+            F.count_distinct("file_path").alias("files_after"),
         )
     )
     return before.drop("size").join(after, "flush_date")

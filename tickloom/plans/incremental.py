@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from tickloom.quality.column_tests import ColumnTest, alert_tests
 from tickloom.settings import CandleSettings, Settings
 from tickloom.sources.table import Layout, Table
 
+# The least step in time: a cutoff this far beyond a mark takes exactly the rows after it.
+_INSTANT = timedelta(microseconds=1)
 
-def after(cutoff: datetime, inclusive: bool = False) -> Column:
-    """Selects ticks after a cutoff. The bound on their date lets Spark skip whole partitions."""
-    time, bound = F.col("ingested_at"), F.lit(cutoff)
-    return (time >= bound if inclusive else time > bound) & (F.col("event_date") >= cutoff.date())
+
+def since(cutoff: datetime, time: str = "ingested_at") -> Column:
+    """Selects rows from a UTC cutoff on. The bound on their date lets Spark skip partitions."""
+    return (F.col(time) >= F.lit(cutoff)) & (F.col("event_date") >= cutoff.date())
 
 
 def update_silver(
@@ -39,29 +42,35 @@ def update_silver(
     if mark is None:
         table.overwrite(to_silver(staged))
         return
-    refresh = settings.refresh
-    is_pending = after(mark - timedelta(minutes=refresh.lateness_minutes))
+    cutoff = mark + _INSTANT - timedelta(minutes=settings.refresh.lateness_minutes)
+    is_pending = since(cutoff)
     ticks = staged.where(is_pending).selectExpr(*TICK_COLUMNS)
-    if refresh.link_runs or refresh.lateness_minutes:
+    if settings.refresh.link_runs or settings.refresh.lateness_minutes:
         stored = table.read().selectExpr(*TICK_COLUMNS)
         settled = stored.where(~is_pending).groupBy("pair")
         last_settled = settled.agg(F.max("ingested_at").alias("ingested_at"))
         ticks = ticks.unionByName(stored.where(is_pending))
         ticks = ticks.unionByName(last_settled, allowMissingColumns=True)
-    table.merge(to_silver(ticks).where(is_pending))
+    table.merge_since(to_silver(ticks).where(is_pending), cutoff, mark)
+
+
+class Reread(NamedTuple):
+    """How far before its mark a model recomputes rows, and how much earlier ticks those need."""
+
+    rows: timedelta
+    history: timedelta = timedelta()
 
 
 @dataclass(frozen=True)
 class GoldModel:
-    """A gold table: its layout, its rule, how it is extended, and its tests.
+    """A gold table: its layout, its rule, what a refresh reads again, and its tests.
 
-    ``increment`` gives the rows to merge, given the table's high-water mark. A model without one
-    is replaced as a whole on every run.
+    A model without ``reread`` is replaced as a whole on every run.
     """
 
     layout: Layout
     compute: Callable[[DataFrame, Settings], DataFrame]
-    increment: Callable[[DataFrame, Settings, datetime], DataFrame] | None = None
+    reread: Callable[[Settings], Reread] | None = None
     tests: Callable[[Settings], list[ColumnTest]] = lambda settings: []
 
     def update(
@@ -72,46 +81,45 @@ class GoldModel:
         full_refresh: bool = False,
     ) -> None:
         """Bring ``table`` up to date with the distinct ``ticks``."""
-        mark = None if full_refresh or self.increment is None else table.high_water_mark()
+        mark = None if full_refresh or self.reread is None else table.high_water_mark()
         if mark is None:
             table.overwrite(self.compute(ticks, settings))
-        else:
-            table.merge(self.increment(ticks, settings, mark))
+            return
+        reread = self.reread(settings)
+        cutoff = mark - reread.rows
+        rows = self.compute(ticks.where(since(cutoff - reread.history)), settings)
+        table.merge_since(rows.where(since(cutoff, self.layout.time)), cutoff, mark)
 
 
-def _newest_candles(ticks: DataFrame, settings: Settings, mark: datetime) -> DataFrame:
+def _reread_candles(settings: Settings) -> Reread:
     """The newest stored candle may be unfinished, and late ticks may have reached those before."""
-    reread = settings.candles.reread_intervals * settings.candles.interval_minutes
-    recent = ticks.where(after(mark - timedelta(minutes=reread), inclusive=True))
-    return candles(recent, settings.candles)
+    interval = timedelta(minutes=settings.candles.interval_minutes)
+    return Reread(settings.candles.reread_intervals * interval)
 
 
-def _newest_alerts(ticks: DataFrame, settings: Settings, mark: datetime) -> DataFrame:
+def _reread_alerts(settings: Settings) -> Reread:
     """Go back far enough for the ticks after the newest alert to find an ordinary reference."""
     rule = settings.alerts
-    cutoff = mark - timedelta(minutes=rule.lookback_minutes + rule.gap_slack_minutes)
-    recent = history = ticks.where(after(cutoff, inclusive=True))
-    if settings.refresh.full_lookback:
-        reach = timedelta(minutes=rule.lookback_minutes + rule.max_gap_minutes)
-        history = ticks.where(after(cutoff - reach, inclusive=True))
-    return price_alerts(recent, rule, history)
+    ordinary = timedelta(minutes=rule.lookback_minutes + rule.gap_slack_minutes)
+    oldest = timedelta(minutes=rule.lookback_minutes + rule.max_gap_minutes)
+    return Reread(ordinary, oldest) if settings.refresh.full_lookback else Reread(ordinary)
 
 
 CANDLES = GoldModel(
     layouts.CANDLES,
     compute=lambda ticks, settings: candles(ticks, settings.candles),
-    increment=_newest_candles,
+    reread=_reread_candles,
 )
 ALERTS = GoldModel(
     layouts.ALERTS,
     compute=lambda ticks, settings: price_alerts(ticks, settings.alerts),
-    increment=_newest_alerts,
+    reread=_reread_alerts,
     tests=lambda settings: alert_tests(settings.quality),
 )
 VWAP_DEVIATION = GoldModel(
     layouts.VWAP_DEVIATION,
     compute=lambda ticks, settings: vwap_deviation(ticks),
-    increment=lambda ticks, settings, mark: vwap_deviation(ticks.where(after(mark))),
+    reread=lambda settings: Reread(-_INSTANT),
 )
 # The index has no key, and one late tick can change the base of every row.
 PRICE_INDEX = GoldModel(

@@ -14,6 +14,7 @@ from tickloom.functions.times import HOUR, MINUTE, slot, utc_date
 from tickloom.layouts import ALERTS, TICK_KEY
 from tickloom.models.alerts import price_alerts
 from tickloom.models.silver import GAP_COLUMNS, distinct_ticks, with_gaps
+from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 from tickloom.settings import AlertSettings
 from tickloom.sources.table import Layout, Table
@@ -26,6 +27,7 @@ LINKED_TICKS = Layout(
         updated_run int""",
     key=TICK_KEY,
     time="ingested_at",
+    rebalance=False,
 )
 
 # Each pair's last tick of each date. With it, a predecessor is found without reading old dates.
@@ -107,7 +109,7 @@ def alert_changes(
     reference, so only those hours of its pair are evaluated again.
     """
     reach = (settings.lookback_minutes + settings.max_gap_minutes) * MINUTE
-    hours = checkpoint(_hours_around(arrived, reach))
+    hours = lookup_table(_hours_around(arrived, reach))
     affected = hours.where("is_affected")
     dates = alerts.partitions_of(hours)
 

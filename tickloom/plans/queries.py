@@ -164,7 +164,7 @@ def refresh_resume_after_failure(
             fault = spark.range(1).where("raise_error(concat('recovery drill ', id)) IS NULL")
             return model.compute(ticks, settings).unionByName(fault, allowMissingColumns=True)
 
-        return replace(model, compute=compute, increment=None)
+        return replace(model, compute=compute, reread=None)
 
     models = [model if model is incremental.CANDLES else dying(model) for model in GOLD_MODELS]
     return _replay_refreshes(spark, data_dir, cuts, {failing_run: models})
@@ -238,7 +238,7 @@ def ohlc_date_backfill(
     last: date = date(2026, 3, 4),
     timely_minutes: int = 5,
 ) -> DataFrame:
-    """Candles built from the ticks that came in time, then rebuilt from all for a range of dates."""
+    """Candles built from the ticks that came in time, then rebuilt from all for some dates."""
     deliveries = read_deliveries(spark, data_dir)
     timely = deliveries.where(elapsed("ingested_at", "arrived_at") <= timely_minutes * MINUTE)
     table = replay.stored(candles(distinct_ticks(timely)), layouts.CANDLES)

@@ -85,7 +85,10 @@ def evaluate(model: str, rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFr
     )
 
 
-def failed_tests(model: str, rows: DataFrame, tests: Sequence[ColumnTest]) -> tuple[str, ...]:
+def failed_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> tuple[str, ...]:
     """Run the tests now and name those that fail, such as ``not_null(price)``."""
-    failures = evaluate(model, rows, tests).where("NOT passed").collect()
-    return tuple(f"{failure.test_name}({failure.column_name})" for failure in failures)
+    flags = [f"_fails_{number}" for number in range(len(tests))]
+    for test, flag in zip(tests, flags):
+        rows = test.flag_failures(rows, flag)
+    outcomes = rows.selectExpr(*(f"bool_or({flag})" for flag in flags)).first()
+    return tuple(f"{test.name}({test.column})" for test, fails in zip(tests, outcomes) if fails)

@@ -113,12 +113,15 @@ def contradictions(ticks: DataFrame) -> DataFrame:
 
 def frozen_runs(ticks: DataFrame, min_ticks: int = 3, min_minutes: int = 5) -> DataFrame:
     """Stretches in which the exchange kept giving a pair the same 24-hour figures."""
-    return (
-        runs(ticks, ["pair"], "ingested_at", same=["volume_24h", "trades_24h", "vwap_24h"])
-        .where(F.col("row_count") >= min_ticks)
-        .where(elapsed("run_start", "run_end") >= min_minutes * MINUTE)
-        .selectExpr("pair", "run_start", "run_end", "row_count AS tick_count", "volume_24h")
+    lasts = elapsed("run_start", "run_end") >= min_minutes * MINUTE
+    frozen = runs(
+        ticks,
+        ["pair"],
+        "ingested_at",
+        same=["volume_24h", "trades_24h", "vwap_24h"],
+        wanted=(F.col("row_count") >= min_ticks) & lasts,
     )
+    return frozen.selectExpr("pair", "run_start", "run_end", "row_count tick_count", "volume_24h")
 
 
 def bad_prints(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json as json
-from tickloom.functions.evaluation import once
-from tickloom.functions.times import HOUR, parse_iso_sql, utc_date, utc_date_sql, window_start
+from tickloom.functions.evaluation import let, once
+from tickloom.functions.times import HOUR, parse_iso_sql, utc_date, window_start
 from tickloom.models.messages import parse_lines, unwrap_responses
-from tickloom.models.staging import IS_COMPLETE, TICKER_FIELDS, ticker_schema
+from tickloom.models.staging import IS_COMPLETE, stage
+from tickloom.models.ticker import TICKER_FIELDS, USUAL_TICKER, ticker_schema
 from tickloom.sources.table import Layout
 
 REJECTED_LINES = Layout(
@@ -57,50 +58,62 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def cast_failures(bronze: DataFrame) -> DataFrame:
     """Per staging column, the raw values that are readable, unreadable or missing.
 
-    A value is unreadable if it is a scalar that a strict cast would fail on.
+    A value is unreadable if it is a scalar that a strict cast would fail on. Only tickers that
+    stage with a null are parsed again to tell which it is. Rows with equal verdicts are counted
+    together before the verdicts are spread over the columns.
     """
+    names = [field.column for field in TICKER_FIELDS]
+    verdicts = ", ".join(
+        f"""CASE WHEN {field.column} IS NOT NULL THEN true
+                 WHEN {json.is_scalar(field.text("marked", member_prefix=" "))} THEN false END"""
+        for field in TICKER_FIELDS
+    )
     marked = json.parse_object(json.mark_strings("data"), ticker_schema(member_prefix=" "))
-    verdicts, totals = [], []
-    for field in TICKER_FIELDS:
-        text, is_readable = field.text("ticker", member_prefix=" "), field.column
-        value = json.finite(json.number(text, field.sql_type), field.sql_type)
-        verdicts.append(f"if({json.is_scalar(text)}, {value} IS NOT NULL, NULL) AS {is_readable}")
-        totals.append(
-            f"""struct('{field.column}' AS column_name,
-                       count_if({is_readable}) AS readable,
-                       count_if(NOT {is_readable}) AS unreadable,
-                       count_if({is_readable} IS NULL) AS missing,
-                       min(if(NOT {is_readable}, ingestion_time, NULL)) AS first_unreadable_at)"""
-        )
+    is_flawed = F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+    flaws = F.when(is_flawed, F.expr(let("marked", marked, f"array({verdicts})")))
+    by_column = F.map_from_arrays(F.lit(names), F.coalesce("flaws", F.lit([True] * len(names))))
+    counted = (
+        stage(bronze, "data")
+        .groupBy(flaws.alias("flaws"))
+        .agg(F.count("*").alias("tickers"), F.min("ingested_at").alias("first_seen"))
+        .select(F.explode(by_column).alias("column_name", "is_readable"), "tickers", "first_seen")
+    )
+    every_column = bronze.sparkSession.tvf.explode(F.lit(names)).toDF("column_name")
     return (
-        bronze.where(IS_COMPLETE)
-        .selectExpr("ingestion_time", f"{once(marked)} AS ticker")
-        .selectExpr("ingestion_time", *verdicts)
-        .selectExpr(f"array({', '.join(totals)}) AS totals")
-        .selectExpr("inline(totals)")
+        counted.unionByName(every_column.withColumn("tickers", F.lit(0)), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(if(is_readable, tickers, 0)) AS readable"),
+            F.expr("sum(if(NOT is_readable, tickers, 0)) AS unreadable"),
+            F.expr("sum(if(is_readable IS NULL, tickers, 0)) AS missing"),
+            F.expr("min(if(NOT is_readable, first_seen, NULL)) AS first_unreadable_at"),
+        )
     )
 
 
 def member_shapes(bronze: DataFrame) -> DataFrame:
-    """Per day, which members the ticker objects have, of which JSON kind and of what length."""
+    """Per day, which members the ticker objects have, of which JSON kind and of what length.
+
+    All tickers that are spelt the usual way have one shape, so one example stands in for them.
+    """
+    example = F.when(F.expr(json.is_spelt_like("data", USUAL_TICKER)), USUAL_TICKER)
     members = json.parse_object(json.mark_strings("data"), "map<string, string>")
-    kind = json.kind("value")
     # Every object also gives one nameless row. Those count the day's objects in the same pass.
     names = "array_append(array_distinct(map_keys(members)), NULL)"
     objects = "sum(if(name IS NULL, row_count, 0)) OVER (PARTITION BY event_date)"
     return (
         bronze.where("ingestion_time IS NOT NULL")
-        .selectExpr(
-            f"{utc_date_sql('ingestion_time')} AS event_date", f"{once(members)} AS members"
-        )
-        .where("members IS NOT NULL")
-        .selectExpr("event_date", "members", f"explode({names}) AS name")
-        .selectExpr("event_date", "name", "try_element_at(members, name) AS value")
-        .selectExpr("event_date", "name", f"{kind} AS json_kind", "value")
+        .withColumn("data", example.otherwise(F.col("data")))
+        .groupBy(utc_date("ingestion_time").alias("event_date"), "data")
+        .count()
+        .selectExpr("*", f"{once(members)} AS members")
+        .selectExpr("*", f"explode({names}) AS name")
+        .selectExpr("*", "try_element_at(members, name) AS value")
+        .selectExpr("*", f"{json.kind('value')} AS json_kind")
         .selectExpr("*", "if(json_kind = 'array', json_array_length(value), NULL) AS length")
         .groupBy("event_date", "name", "json_kind")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.min("length").alias("min_length"),
             F.max("length").alias("max_length"),
         )

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import layouts, replay
-from tickloom.models.alerts import price_alerts
 from tickloom.quality import feed, payloads
 from tickloom.quality.column_tests import alert_tests, evaluate, silver_tests
 from tickloom.settings import QualitySettings
-from tickloom.sources.captures import read_capture, read_finished_lines, read_ticks
+from tickloom.sources.captures import read_alerts, read_capture, read_finished_lines, read_ticks
 
 
 def quality_test_report(
     spark: SparkSession, data_dir: str, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
     """The outcome of every declared column test on the ticks and their alerts."""
-    ticks = read_ticks(spark, data_dir)
+    ticks, alerts = read_ticks(spark, data_dir), read_alerts(spark, data_dir)
     on_silver = evaluate(layouts.SILVER.name, ticks, silver_tests(settings))
-    on_alerts = evaluate(layouts.ALERTS.name, price_alerts(ticks), alert_tests(settings))
+    on_alerts = evaluate(layouts.ALERTS.name, alerts, alert_tests(settings))
     return on_silver.unionByName(on_alerts)
 
 

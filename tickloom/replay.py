@@ -10,15 +10,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote
 
+from pyarrow import RecordBatch
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import format_utc
+from tickloom.functions.times import hour_path
 from tickloom.session import checkpoint, new_workspace
 from tickloom.settings import BronzeSettings, Settings, StreamSettings
 from tickloom.sources import filesystem
@@ -28,10 +31,11 @@ from tickloom.sources.table import Layout, Table
 # Where a replay pauses by default. Both lie inside a candle, so that work spans the seams.
 CUTS = (datetime(2026, 3, 3, 0, 10, tzinfo=UTC), datetime(2026, 3, 5, 12, 10, tzinfo=UTC))
 
-RESTORED_FILES = Settings(bronze=BronzeSettings(file_pattern=f"*{FINISHED_SUFFIX}"))
+# Restored files are complete before a run starts, so no run has to look back for slow uploads.
+RESTORED_FILES = Settings(bronze=BronzeSettings(f"*{FINISHED_SUFFIX}", reread_minutes=0))
 UNTIL_IDLE = StreamSettings(until_idle=True)
 
-_LINES_PER_FILE = 10_000
+_BUFFER_BYTES = 1024 * 1024
 
 
 class Run(NamedTuple):
@@ -89,35 +93,30 @@ def stream_through(
 def restore_bronze_files(lines: DataFrame, folder: str) -> None:
     """Write captured bronze lines back as text files under ``YYYY/MM/DD/HH`` folders.
 
-    Spark's writers choose their own file names, but here the name tells a finished upload from an
-    unfinished one. So tasks write the files themselves. A recorded path is never used as a path:
-    a file is named by that path's hash and its cleaned last part. A long file comes back in pieces.
+    An hour's lines come back in few files, each with the extension of the files its lines were in.
+    That extension tells a finished upload from an unfinished one. Spark's writers choose their own
+    names, so tasks write these files themselves.
     """
-    own_name = r"regexp_replace(right(substring_index(file_path, '/', -1), 100), r'[^\w.-]', '_')"
-    files = (
-        lines.groupBy("file_path", F.expr(f"line_no div {_LINES_PER_FILE}"))
-        .agg(
-            F.expr("min(flushed_at) AS flushed_at"),
-            F.expr("min(line_no) AS first_line"),
-            F.expr("sort_array(collect_list(struct(line_no, line))).line AS lines"),
-        )
-        .select(
-            format_utc("flushed_at", "yyyy/MM/dd/HH").alias("hour"),
-            F.expr(f"concat_ws('-', md5(file_path), string(first_line), {own_name}) AS name"),
-            F.expr("binary(concat(array_join(lines, chr(10)), chr(10))) AS content"),
-        )
+    placed = lines.select(
+        hour_path("flushed_at").alias("hour"),
+        F.regexp_extract("file_path", r"\.\w{1,16}\z", 0).alias("extension"),
+        F.expr("binary(concat(line, chr(10))) AS content"),
     )
     root = filesystem.qualified(lines.sparkSession, folder)
-    files.foreachPartition(partial(_write_files, root))
+    write = partial(_write_files, root, f"ticks-{uuid.uuid4().hex}")
+    in_order = placed.hint("rebalance", "hour").sortWithinPartitions("hour", "extension")
+    in_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _write_files(root: str, files: Iterable[Row]) -> None:
-    """Write each file under a hidden name first, so that a retried task leaves no half of one."""
+def _write_files(root: str, stem: str, batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
+    """Write each file under a hidden name first, so that a retried task replaces it as a whole."""
     store, base = FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-    for file in files:
-        folder = f"{base}/{file.hour}"
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
-        store.create_dir(folder)
-        with store.open_output_stream(unfinished) as stream:
-            stream.write(file.content)
-        store.move(unfinished, f"{folder}/{file.name}")
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (hour, extension), lines in groupby(rows, key=lambda row: row[:2]):
+        unfinished = f"{base}/{hour}/.{uuid.uuid4().hex}"
+        finished = f"{base}/{hour}/{stem}-{TaskContext.get().partitionId()}{extension}"
+        store.create_dir(f"{base}/{hour}")
+        with store.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as stream:
+            stream.writelines(content for _, _, content in lines)
+        store.move(unfinished, finished)
+        yield RecordBatch.from_pydict({"path": [finished]})

@@ -19,7 +19,8 @@ class AlertSettings:
 
     A tick is compared with the price nearest to ``lookback_minutes`` before it. That price may be
     up to ``early_slack_minutes`` younger or ``max_gap_minutes`` older than asked for. Once it is
-    more than ``gap_slack_minutes`` older, the comparison is marked as made across a gap.
+    more than ``gap_slack_minutes`` older, the comparison is marked as made across a gap. A change
+    that reaches both thresholds is a drop.
     """
 
     drop_threshold: float = -1.0
@@ -30,12 +31,7 @@ class AlertSettings:
     gap_slack_minutes: int = 5
 
     def __post_init__(self) -> None:
-        _require(self.drop_threshold < self.spike_threshold, "drop_threshold must be the lower one")
-        _require(self.max_gap_minutes >= 0, "max_gap_minutes must not be negative")
-        _require(
-            0 <= self.early_slack_minutes <= self.lookback_minutes,
-            "early_slack_minutes must lie between 0 and lookback_minutes",
-        )
+        _require(self.early_slack_minutes >= 0, "early_slack_minutes must not be negative")
 
 
 @dataclass(frozen=True)
@@ -98,11 +94,15 @@ class RefreshSettings:
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """What the column tests between the layers demand."""
+    """What the column tests between the layers demand.
+
+    With ``strict_casts``, an unreadable number stops a build instead of becoming null.
+    """
 
     required_silver_columns: tuple[str, ...] = ("pair", "price", "ingested_at", "event_date")
     accepted_pairs: tuple[str, ...] = ("XBTUSD", "ETHUSD")
     accepted_alert_types: tuple[str, ...] = ("DROP", "SPIKE")
+    strict_casts: bool = False
 
 
 @dataclass(frozen=True)

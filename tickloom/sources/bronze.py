@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from tickloom.sources.table import empty_frame
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
 
+# Spark counts every file as at least 4 MB, which would give each task just 32 of these tiny ones.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+
 
 def scan_options(pattern: str) -> dict[str, str]:
     """Reader options that find the files whose name matches ``pattern``, at any depth."""
@@ -40,8 +44,15 @@ def read_lines(
     )
 
 
+def read_partitioned(spark: SparkSession, folder: str, levels: Mapping[str, str]) -> DataFrame:
+    """Every ``line`` and its ``file_path`` under ``name=value`` folders, typed by ``levels``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"line": "string", **levels}.items())
+    if not any("=" in name for name in filesystem.children(spark, folder)):
+        return empty_frame(spark, f"file_path string, {schema}")
+    return spark.read.schema(schema).text(folder).select("_metadata.file_path", "*")
+
+
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` that the landing job has committed, with its ``landing_hour`` as text."""
-    schema = ", ".join(f"{name} string" for name in ("line", *HOUR_FOLDERS))
-    files = spark.read.schema(schema).text(folder)
-    return files.select(F.concat_ws("/", *HOUR_FOLDERS).alias("landing_hour"), "line")
+    lines = read_partitioned(spark, folder, dict.fromkeys(HOUR_FOLDERS, "string"))
+    return lines.select(F.concat_ws("/", *HOUR_FOLDERS).alias("landing_hour"), "line")

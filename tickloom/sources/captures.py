@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.models.alerts import alerts_from_changes, price_changes
 from tickloom.models.silver import distinct_ticks
 from tickloom.models.staging import with_derived_columns
+from tickloom.settings import AlertSettings
 
 SCHEMAS = {
     "ticker_responses": "poll_id bigint, pair string, received_at timestamp, body string",
@@ -56,3 +58,24 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured ticks, each once."""
     return distinct_ticks(read_deliveries(spark, data_dir))
+
+
+def read_price_changes(
+    spark: SparkSession, data_dir: str, settings: AlertSettings = AlertSettings()
+) -> DataFrame:
+    """The ``price_changes`` of the captured ticks."""
+    deliveries = read_deliveries(spark, data_dir)
+    return price_changes(distinct_ticks(deliveries), settings, outline=deliveries)
+
+
+def read_alerts(
+    spark: SparkSession, data_dir: str, settings: AlertSettings = AlertSettings()
+) -> DataFrame:
+    """The alerts that the captured ticks raise."""
+    return alerts_from_changes(read_price_changes(spark, data_dir, settings), settings)
+
+
+def read_alert_rules(spark: SparkSession, data_dir: str) -> dict[int, AlertSettings]:
+    """The alert settings to compare, by number. People write these; the feed adds none."""
+    rules = (row.asDict() for row in read_capture(spark, data_dir, "alert_rules").collect())
+    return {rule.pop("rule_id"): AlertSettings(**rule) for rule in rules}

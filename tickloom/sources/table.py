@@ -12,7 +12,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_micros
@@ -37,7 +37,9 @@ class Layout:
     """How a table is stored.
 
     ``key`` identifies a row and must determine its partition. Within a partition, rows are
-    clustered by ``cluster_by`` and ordered by ``time``.
+    clustered by ``cluster_by`` and ordered by ``time``. ``rebalance`` shuffles new rows into
+    files of a good size. A table with a row per tick does without: the shuffle or scan that made
+    its rows has sized the tasks already.
     """
 
     name: str
@@ -46,10 +48,15 @@ class Layout:
     time: str
     cluster_by: tuple[str, ...] = ("pair",)
     partition_by: str = "event_date"
+    rebalance: bool = True
+
+    @property
+    def fields(self) -> list[list[str]]:
+        return [declaration.split() for declaration in self.schema.split(",")]
 
     @property
     def columns(self) -> list[str]:
-        return [declaration.split()[0] for declaration in self.schema.split(",")]
+        return [name for name, _ in self.fields]
 
 
 class Table:
@@ -66,6 +73,10 @@ class Table:
         names = filesystem.children(self.spark, self.path)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def partitions_since(self, time: datetime) -> list[str]:
+        """The stored dates from that of a UTC time on."""
+        return [date for date in self.partitions() if date >= str(time.date())]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
         values = rows.select(F.col(self.layout.partition_by).cast("string")).distinct()
@@ -95,49 +106,40 @@ class Table:
         """Add rows without looking at the stored ones."""
         # A work folder of its own keeps this write from committing what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._write(rows, "append", attempt)
+        self._write(rows, self.layout.rebalance, "append", attempt)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions only."""
-        if partitions is not None:
+        if partitions is None:
+            partitions = self.partitions()
+        else:
             rows = rows.where(F.col(self.layout.partition_by).cast("string").isin(*partitions))
-        old_files = {
-            partition: f"{self._folder(partition)}/{name}"
-            for partition in self.partitions()
-            if partitions is None or partition in partitions
-            for name in filesystem.children(self.spark, self._folder(partition), limit=1)
-        }
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        # Spark replaces only the partitions that received rows. The others are written as empty.
-        for partition, old_file in old_files.items():
-            if filesystem.exists(self.spark, old_file):
-                nothing = empty_frame(self.spark, self.layout.schema).drop(self.layout.partition_by)
-                nothing.write.mode("overwrite").parquet(self._folder(partition))
+        self._replace(rows, partitions, self.layout.rebalance)
 
     def merge(self, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Replace stored rows by key and add the rest; rows meeting ``delete_if`` remove their key.
 
-        Only partitions that get rows are read and rewritten. Rows that are all newer than the
-        stored ones can't match any, and are appended. As with SQL's MERGE, offering a key twice to
-        a table with content is an error.
+        Only partitions that get rows are read and rewritten. As with SQL's MERGE, offering a key
+        twice to a table with content is an error.
         """
-        keep = F.lit(True) if delete_if is None else ~delete_if
+        keep = F.lit(True) if delete_if is None else ~delete_if.eqNullSafe(True)
         if not self.partitions():
             self.append(rows.where(keep))
             return
         rows = checkpoint(rows)
-        partitions, earliest, copies = self._extent(rows)
-        if copies > 1:
-            raise ValueError(f"rows merged into {self.layout.name} repeat a key {self.layout.key}")
-        if not partitions:
-            return
-        stored = self.read(partitions)
-        if self.layout.time in self.layout.key and self._since(stored, earliest).isEmpty():
-            self.append(rows.where(keep))
-            return
-        untouched = stored.join(rows, list(self.layout.key), "left_anti")
-        changed = rows.where(keep).selectExpr(*self.layout.columns)
-        self.overwrite(untouched.unionByName(changed), partitions)
+        partitions, earliest = self._extent(rows)
+        if partitions:
+            self._merge(rows, keep, partitions, earliest)
+
+    def merge_since(self, rows: DataFrame, cutoff: datetime, high_water_mark: datetime) -> None:
+        """``merge`` for rows known to be no older than ``cutoff``, which takes a single write.
+
+        Rows that are all beyond the table's high-water mark can't match a key, and are appended.
+        """
+        if cutoff > high_water_mark:
+            self.append(rows)
+        else:
+            self._merge(rows, F.lit(True), self.partitions_since(cutoff), cutoff)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that offering them again is harmless.
@@ -145,39 +147,62 @@ class Table:
         A row offered again must have the same time. ``rows`` is evaluated twice.
         """
         if self.partitions():
-            partitions, earliest, _ = self._extent(rows)
-            stored = self._since(self.read(partitions), earliest)
+            partitions, earliest = self._extent(rows)
+            stored = self.read(partitions).where(F.col(self.layout.time) >= F.lit(earliest))
             rows = rows.join(stored, list(self.layout.key), "left_anti")
         self.append(rows)
 
+    def compact(self, partitions: Collection[str]) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        self._replace(self.read(partitions), partitions, rebalance=True)
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.partition_by}={partition}"
 
-    def _since(self, rows: DataFrame, earliest: datetime | None) -> DataFrame:
-        return rows.where(F.col(self.layout.time) >= F.lit(earliest))
-
-    def _extent(self, rows: DataFrame) -> tuple[list[str], datetime | None, int]:
-        """The partitions of ``rows``, their least time, and the most rows that share a key."""
-        layout = self.layout
-        partitions, earliest, copies = (
-            rows.groupBy(layout.partition_by, *layout.key)
-            .agg(F.expr(f"min(unix_micros({layout.time})) AS earliest"), F.expr("count(*) AS n"))
-            .selectExpr(f"collect_set(string({layout.partition_by}))", "min(earliest)", "max(n)")
-            .first()
+    def _extent(self, rows: DataFrame) -> tuple[list[str], datetime | None]:
+        """The partitions of ``rows`` and their least time."""
+        partitions, earliest = rows.selectExpr(
+            f"CAST(collect_set({self.layout.partition_by}) AS array<string>)",
+            f"unix_micros(min({self.layout.time}))",
+        ).first()
+        return partitions, from_micros(earliest)
+
+    def _merge(
+        self, rows: DataFrame, keep: Column, partitions: Collection[str], earliest: datetime
+    ) -> None:
+        """Match by key only the stored rows that are new enough to have one of the offered keys."""
+        layout, stored = self.layout, self.read(partitions)
+        is_settled = (F.col(layout.time) < F.lit(earliest)) & F.lit(layout.time in layout.key)
+        repeated = F.raise_error(f"rows merged into {layout.name} repeat a key {layout.key}")
+        offers = F.col("_offers")
+        merged = (
+            rows.select(*layout.columns, keep.alias("_keep"))
+            .unionByName(stored.where(~is_settled), allowMissingColumns=True)
+            .withColumn("_offers", F.count("_keep").over(Window.partitionBy(*layout.key)))
+            .where(F.when(offers == 0, True).when(offers == 1, F.col("_keep")).otherwise(repeated))
+            .drop("_keep", "_offers")
         )
-        return partitions, from_micros(earliest), copies or 0
+        self._replace(merged.unionByName(stored.where(is_settled)), partitions, rebalance=True)
+
+    def _replace(self, rows: DataFrame, partitions: Collection[str], rebalance: bool) -> None:
+        """Replace the partitions that get rows, and empty those of ``partitions`` that get none."""
+        old_files = {
+            partition: f"{self._folder(partition)}/{name}"
+            for partition in partitions
+            for name in filesystem.children(self.spark, self._folder(partition), limit=1)
+        }
+        self._write(rows, rebalance, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        for partition, old_file in old_files.items():
+            if filesystem.exists(self.spark, old_file):
+                nothing = empty_frame(self.spark, self.layout.schema).drop(self.layout.partition_by)
+                nothing.write.mode("overwrite").parquet(self._folder(partition))
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+    def _write(self, rows: DataFrame, rebalance: bool, mode: str, options: dict[str, str]) -> None:
         layout = self.layout
         placement = [layout.partition_by, *layout.cluster_by]
+        rows = rows.selectExpr(*(f"{kind}({name}) AS {name}" for name, kind in layout.fields))
+        if rebalance:
+            rows = rows.hint("rebalance", *placement)
+        writer = rows.sortWithinPartitions(*placement, layout.time).write.options(**options)
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            (
-                rows.selectExpr(*layout.columns)
-                .to(empty_frame(self.spark, layout.schema).schema)
-                .hint("rebalance", *placement)
-                .sortWithinPartitions(*placement, layout.time)
-                .write.mode(mode)
-                .options(**options)
-                .partitionBy(layout.partition_by)
-                .parquet(self.path)
-            )
+            writer.mode(mode).partitionBy(layout.partition_by).parquet(self.path)

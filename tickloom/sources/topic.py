@@ -79,3 +79,13 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def topic_at(address: str) -> Topic:
+    """The topic at ``kafka://SERVERS/NAME``. Any other address is a folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not (servers and name):
+        raise ValueError("a topic on a broker is written kafka://SERVERS/NAME")
+    return KafkaTopic(servers, name)

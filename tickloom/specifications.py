@@ -1,7 +1,7 @@
 """The SQL specifications of the queries.
 
-Beside each package's code, ``sql/<name>.sql`` states in plain DuckDB SQL what the query of that name
-returns, with no regard for scale. The tests hold the Spark jobs against these statements. In a
+Beside each package's code, ``sql/<name>.sql`` states in plain DuckDB SQL what the query of that
+name returns, with no regard for scale. The tests hold the Spark jobs against these statements. In a
 statement, ``$other`` stands for the statement named ``other`` as a subquery.
 """
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import format_utc, utc_date
+from tickloom.functions.evaluation import once
+from tickloom.functions.times import hour_path, utc_date
 from tickloom.layouts import STAGED_COLUMNS
 from tickloom.models.messages import BRONZE_COLUMNS, parse_lines
 from tickloom.models.staging import IS_COMPLETE, flatten
@@ -46,10 +48,13 @@ def start_landing(
     The hour is that of the broker's clock, so a batch that is run again lands in the same place.
     Payloads that can't be a line, because they are null or hold a line break, are left out.
     """
-    patterns = dict(zip(HOUR_FOLDERS, ("yyyy", "MM", "dd", "HH")))
-    folders = [format_utc("appended_at", pattern).alias(name) for name, pattern in patterns.items()]
-    lines = records.where("NOT contains(payload, chr(10)) AND NOT contains(payload, chr(13))")
-    writer = lines.select("payload", *folders).writeStream.partitionBy(*HOUR_FOLDERS)
+    folders = (f"folders[{depth}] AS {name}" for depth, name in enumerate(HOUR_FOLDERS))
+    writer = (
+        records.where("NOT contains(payload, chr(10)) AND NOT contains(payload, chr(13))")
+        .withColumn("folders", F.split(hour_path("appended_at"), "/"))
+        .selectExpr("payload", *folders)
+        .writeStream.partitionBy(*HOUR_FOLDERS)
+    )
     return start(writer.format("text").option("path", bronze_dir), checkpoint_dir, settings)
 
 
@@ -65,14 +70,20 @@ def validate_records(records: DataFrame) -> DataFrame:
         CASE WHEN malformed THEN 'MALFORMED' WHEN NOT complete THEN 'INCOMPLETE'
              WHEN price IS NULL THEN 'NO_PRICE' ELSE 'OK' END"""
     return (
-        flatten(bronze, *place, "line", "malformed", "complete", well_formed=True)
-        .selectExpr("*", f"{status} AS status")
+        flatten(bronze, *place, "line", "malformed", "complete")
+        .selectExpr("*", f"{once(status)} AS status")
         .selectExpr("*", "if(status = 'OK', NULL, line) AS payload")
         .withColumn("append_date", utc_date("appended_at"))
         .drop("line", "malformed", "complete")
     )
 
 
+def usable_ticks(records: DataFrame) -> DataFrame:
+    """The live feed: the typed ticks of the usable records, with the time each ``arrived_at``."""
+    usable = validate_records(records).where("status = 'OK'").drop("status", "payload")
+    return usable.withColumnRenamed("appended_at", "arrived_at")
+
+
 def start_typing(
     records: DataFrame,
     ticks: Table,
@@ -80,7 +91,7 @@ def start_typing(
     checkpoint_dir: str,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
-    """Append usable records to ``ticks`` and the others, with their payload, to ``dead_letters``."""
+    """Append usable records to ``ticks`` and the rest, with their payload, to ``dead_letters``."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
         validated = checkpoint(validate_records(batch))

@@ -6,24 +6,22 @@ checkpoint. The result is what its sinks hold in the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import layouts, replay
 from tickloom.functions.times import MINUTE, elapsed
-from tickloom.plans import late
 from tickloom.replay import UNTIL_IDLE
 from tickloom.session import new_workspace
 from tickloom.settings import Settings, StreamSettings
 from tickloom.sources.bronze import read_landed
 from tickloom.sources.captures import read_capture
-from tickloom.sources.table import Layout, Table
+from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic
-from tickloom.streaming import landing, lateness, repairing, stateful
+from tickloom.streaming import landing
+from tickloom.streaming.jobs import LIVE_JOBS, LiveJob
 
 
 def land_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +76,9 @@ def stream_topic_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_ticks(
-    spark: SparkSession,
-    data_dir: str,
-    start_job: Callable[..., StreamingQuery],
-    sinks: Sequence[Layout],
-    measures: Sequence[str],
-    stream: StreamSettings = UNTIL_IDLE,
+    spark: SparkSession, data_dir: str, job: LiveJob, stream: StreamSettings = UNTIL_IDLE
 ) -> DataFrame:
-    """Run a job on the ticks' ``measures`` and read its first table.
+    """Run a live job on the captured ticks and read its result.
 
     The state's horizon is set to how far the capture is out of order, so no tick is too late.
     """
@@ -95,63 +88,53 @@ def _replay_ticks(
     settings = Settings(stream=replace(stream, horizon_minutes=disorder // MINUTE + 1))
 
     workspace = new_workspace(spark)
-    tables = [Table(spark, workspace, layout) for layout in sinks]
     replay.stream_through(
-        ticks.select(*layouts.TICK_KEY, "arrived_at", *measures),
+        ticks.select(*layouts.TICK_KEY, "arrived_at", *job.measures),
         "arrived_at",
-        lambda live: start_job(live, *tables, f"{workspace}/progress", settings),
+        lambda live: job.start(live, workspace, f"{workspace}/progress", settings),
     )
-    return tables[0].read()
+    return job.read(spark, workspace)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without redeliveries."""
-    sinks, measures = [stateful.UNIQUE_TICKS], ["price", "vwap_24h", "volume_24h"]
-    return _replay_ticks(spark, data_dir, stateful.start_dedup, sinks, measures).drop("event_date")
+    return _replay_ticks(spark, data_dir, LIVE_JOBS["dedup"]).drop("event_date")
 
 
 def stream_vwap_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live tick's premium or discount to the exchange's VWAP."""
-    sinks, measures = [layouts.VWAP_DEVIATION], ["price", "vwap_24h"]
-    return _replay_ticks(spark, data_dir, stateful.start_vwap_deviation, sinks, measures)
+    return _replay_ticks(spark, data_dir, LIVE_JOBS["vwap-deviation"])
 
 
 def stream_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ticks of the index's two pairs, matched within half a minute."""
-    sinks = [stateful.MATCHED_TICKS]
-    matches = _replay_ticks(spark, data_dir, stateful.start_matching, sinks, ["price"])
-    return matches.drop("event_date")
+    return _replay_ticks(spark, data_dir, LIVE_JOBS["matches"]).drop("event_date")
 
 
 def stream_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table kept from the live feed, across a stop in the middle of a candle."""
-    measures = ["price", "volume_24h"]
-    return _replay_ticks(spark, data_dir, stateful.start_candles, [layouts.CANDLES], measures)
+    return _replay_ticks(spark, data_dir, LIVE_JOBS["candles"])
 
 
 def stream_rolling_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-to-low swing in half-hour windows that slide by five minutes."""
-    sinks = [stateful.ROLLING_RANGES]
-    ranges = _replay_ticks(spark, data_dir, stateful.start_rolling_range, sinks, ["price"])
-    return ranges.drop("event_date")
+    return _replay_ticks(spark, data_dir, LIVE_JOBS["rolling-range"]).drop("event_date")
 
 
 def stream_tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live tick's time since its pair's previous one, corrected as late ticks arrive."""
-    sinks = [late.LINKED_TICKS, late.DAY_ENDS]
-    linked = _replay_ticks(spark, data_dir, repairing.start_tick_gaps, sinks, ["price"])
+    linked = _replay_ticks(spark, data_dir, LIVE_JOBS["tick-gaps"])
     return linked.select("pair", "ingested_at", "previous_ingested_at", "seconds_since_last_tick")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table kept from the live feed."""
-    sinks = [layouts.ALERTS, repairing.PRICE_HISTORY]
-    return _replay_ticks(spark, data_dir, repairing.start_alerts, sinks, ["price"])
+    return _replay_ticks(spark, data_dir, LIVE_JOBS["alerts"])
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's stretches of live data without a pause of more than five minutes."""
-    sessions = _replay_ticks(spark, data_dir, repairing.start_sessions, [repairing.SESSIONS], [])
+    sessions = _replay_ticks(spark, data_dir, LIVE_JOBS["sessions"])
     return sessions.select("pair", "first_tick", "last_tick", "tick_count")
 
 
@@ -161,7 +144,6 @@ def stream_late_split(
     allowed_minutes: int = StreamSettings.allowed_lateness_minutes,
 ) -> DataFrame:
     """Per candle, the ticks that came in time, their close, and the ticks that were diverted."""
-    sinks = [lateness.TIMELY_CANDLES, lateness.LATE_TICKS, lateness.FRONTIER]
     stream = replace(UNTIL_IDLE, allowed_lateness_minutes=allowed_minutes)
-    windows = _replay_ticks(spark, data_dir, lateness.start_late_split, sinks, ["price"], stream)
+    windows = _replay_ticks(spark, data_dir, LIVE_JOBS["late-split"], stream)
     return windows.select("pair", "window_start", "accepted_ticks", "late_ticks", "close_price")

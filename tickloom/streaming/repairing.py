@@ -25,6 +25,7 @@ PRICE_HISTORY = Layout(
     schema="pair string, ingested_at timestamp, price double, event_date date",
     key=TICK_KEY,
     time="ingested_at",
+    rebalance=False,
 )
 
 # Filed by their end, so that all sessions a tick can extend lie in the dates from its own on.
@@ -102,8 +103,7 @@ def extend_sessions(table: Table, new_ticks: DataFrame, batch_id: int, max_gap:
     earliest = stretches.agg(F.min(F.unix_micros("first_tick"))).first()[0]
     if earliest is None:
         return
-    first_date = str(from_micros(earliest - max_gap).date())
-    reachable = [date for date in table.partitions() if date >= first_date]
+    reachable = table.partitions_since(from_micros(earliest - max_gap))
     new_dates = table.partitions_of(stretches.withColumn("end_date", utc_date("last_tick")))
 
     # Stretches lie more than the gap apart, so a pair has few per day however dense its ticks are.

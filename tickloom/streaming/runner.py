@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.layouts import TICK_KEY
@@ -12,18 +13,25 @@ from tickloom.session import session_settings
 from tickloom.settings import StreamSettings
 from tickloom.sources.table import WRITE_SETTINGS, Table
 
-_QUERY_SETTINGS = {
-    **WRITE_SETTINGS,
+# These apply where the session has no value of its own.
+_STATE_DEFAULTS = {
     # Days of state don't fit an executor's heap. RocksDB keeps them on disk and saves only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here waits for the watermark to emit a row, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+def _query_settings(spark: SparkSession) -> AbstractContextManager:
+    state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    return session_settings(spark, {**WRITE_SETTINGS, **state})
+
+
 def first_deliveries(ticks: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
     """Each tick the first time it is delivered, with its pair, its time and ``columns``.
 
@@ -37,7 +45,9 @@ def first_deliveries(ticks: DataFrame, settings: StreamSettings, *columns: str)
     )
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, settings: StreamSettings) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, checkpoint_dir: str, settings: StreamSettings
+) -> StreamingQuery:
     """Start a query that saves its progress in ``checkpoint_dir`` and resumes from there."""
     if settings.until_idle:
         writer = writer.trigger(availableNow=True)
@@ -52,7 +62,7 @@ def start_appending(
     """Append a stream to a table of its own. The file sink's log makes each batch count once."""
     layout = table.layout
     writer = rows.selectExpr(*layout.columns).writeStream.partitionBy(layout.partition_by)
-    with session_settings(rows.sparkSession, _QUERY_SETTINGS):
+    with _query_settings(rows.sparkSession):
         return start(writer.format("parquet").option("path", table.path), checkpoint_dir, settings)
 
 
@@ -72,5 +82,5 @@ def start_updating(
             update(batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
-    with session_settings(rows.sparkSession, _QUERY_SETTINGS):
+    with _query_settings(rows.sparkSession):
         return start(writer, checkpoint_dir, settings)
