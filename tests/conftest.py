@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-import tickloom
+from tests.odd_capture import write_odd_capture
 from tickloom.session import get_session
 
 
@@ -19,14 +18,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests are many short jobs, for which the JVM's quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and off the full hour, so that a result that depends on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.executorEnv.PYTHONPATH": str(Path(tickloom.__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_capture(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_capture(tmp_path_factory.mktemp("odd_capture"))

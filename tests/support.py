@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
 import json
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -39,17 +37,6 @@ def capture_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    packages = ("models", "plans", "streaming", "quality", "analytics", "learning")
-    return {
-        name: function
-        for module in (import_module(f"tickloom.{package}.queries") for package in packages)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def at(minutes: float = 0, **more: float) -> datetime:
     """A time counted from the first midnight of the test week."""
     return START + timedelta(minutes=minutes, **more)
@@ -91,7 +78,10 @@ def _same(actual: object, expected: object) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
-    left, right = (collect(r) if isinstance(r, DataFrame) else _ordered(r) for r in (actual, expected))
+    left, right = (
+        collect(rows) if isinstance(rows, DataFrame) else _ordered(rows)
+        for rows in (actual, expected)
+    )
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"

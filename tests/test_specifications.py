@@ -1,17 +1,40 @@
-"""Every query that SQL can state returns exactly the rows of its statement."""
+"""Every query runs on recorded, odd and empty tables, and returns the rows of its SQL statement."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import all_queries, assert_specified, capture_dir
+from tests.odd_capture import write_capture
+from tests.support import assert_specified, capture_dir, collect
+from tickloom.queries import QUERIES
 from tickloom.specifications import has_specification
 
-QUERIES = all_queries()
-SPECIFIED = sorted(filter(has_specification, QUERIES))
+
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_capture, tmp_path_factory):
+    """The selected cases, running side by side: on so few rows one query leaves most cores idle."""
+    folders = {
+        "recorded": capture_dir("sf0.01"),
+        "odd": odd_capture,
+        "empty": write_capture(tmp_path_factory.mktemp("empty_capture"), {}),
+    }
+
+    def check(capture: str, name: str) -> None:
+        result = QUERIES[name](spark.newSession(), folders[capture])
+        if has_specification(name):
+            assert_specified(result, name, folders[capture])
+        else:
+            assert bool(collect(result)) == (capture != "empty")
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_a_recorded_capture(spark, name):
-    data_dir = capture_dir("sf0.01")
-    assert_specified(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("capture", ["recorded", "odd", "empty"])
+def test_query(request, checks, capture, name):
+    checks[request.node.name].result()
