@@ -127,13 +127,14 @@ def test_bootstrap_names_the_files_without_changing_them(spark, lake):
     assert {path for path in Path(lake.bronze_dir).rglob("*") if path.is_file()} == {file, later}
 
 
-def test_silver_with_enough_lateness_equals_a_full_build(spark, odd_capture, tmp_path):
-    deliveries = read_deliveries(spark, odd_capture)
-    table = Table(spark, str(tmp_path), layouts.SILVER)
+def test_with_enough_lateness_refreshes_equal_a_full_build(spark, odd_capture, lake):
+    deliveries, silver = read_deliveries(spark, odd_capture), lake.table(layouts.SILVER)
     patient = Settings(refresh=RefreshSettings(lateness_minutes=8 * 24 * 60))
     for run in replay.runs(deliveries, "arrived_at"):
-        incremental.update_silver(table, run.new, patient)
-    assert_rows(table.read(), to_silver(deliveries))
+        incremental.update_silver(silver, run.new, patient)
+        incremental.CANDLES.update(lake.table(layouts.CANDLES), silver.read(), patient)
+    assert_rows(silver.read(), to_silver(deliveries))
+    assert_rows(lake.table(layouts.CANDLES).read(), candles(silver.read()))
 
 
 def test_linked_runs_and_full_lookback_leave_no_seam(spark, odd_capture, tmp_path):
@@ -147,12 +148,14 @@ def test_linked_runs_and_full_lookback_leave_no_seam(spark, odd_capture, tmp_pat
     assert_rows(alerts.read(), price_alerts(ticks))
 
 
-def test_a_backfill_completes_a_candle_that_ends_after_its_last_date(spark, odd_capture):
-    ticks, settings = read_ticks(spark, odd_capture), CandleSettings(interval_minutes=7)
-    table = replay.stored(candles(ticks.where("pair = 'ETHUSD'"), settings), layouts.CANDLES)
-    next_day = data_files(f"{table.path}/event_date=2026-03-02")
-    incremental.backfill_candles(table, ticks, date(2026, 3, 1), date(2026, 3, 1), settings)
-    expected = candles(ticks, settings).where("pair = 'ETHUSD' OR event_date = '2026-03-01'")
+@pytest.mark.parametrize("model", incremental.KEYED_MODELS, ids=lambda model: model.layout.name)
+def test_a_backfill_uses_the_ticks_beyond_both_midnights(spark, odd_capture, model):
+    ticks, day = read_ticks(spark, odd_capture), date(2026, 3, 2)
+    settings = Settings(candles=CandleSettings(interval_minutes=7))
+    table = replay.stored(model.compute(ticks.where("pair = 'ETHUSD'"), settings), model.layout)
+    next_day = data_files(f"{table.path}/event_date=2026-03-03")
+    model.backfill(table, ticks, day, day, settings)
+    expected = model.compute(ticks, settings).where(f"pair = 'ETHUSD' OR event_date = '{day}'")
     assert_rows(table.read(), expected)
     assert next_day and next_day <= data_files(table.path)
 

@@ -17,7 +17,7 @@ from tickloom.sources.table import Table
 from tickloom.streaming.landing import TYPED_TICKS
 
 
-def test_from_responses_to_gold(spark, tmp_path):
+def test_from_responses_to_gold(spark, tmp_path, capsys):
     def run(command: str) -> int:
         words = f"--settings @settings.toml {command}".split()
         return main([word.replace("@", f"{tmp_path}/") for word in words], spark)
@@ -40,6 +40,9 @@ def test_from_responses_to_gold(spark, tmp_path):
     assert run(f"refresh @bronze @tables --database commands {listed}") == 0
     assert collect(spark.sql("SELECT close_price FROM commands.gold_ohlc")) == [(9,), (19,)]
 
+    Table(spark, str(tmp_path / "tables"), layouts.CANDLES).overwrite(read("tables").limit(1))
+    assert run("audit @tables") == 0
+    assert json.loads(capsys.readouterr().out)["missing_rows"] == 1
     assert run("backfill @tables 2026-03-01 2026-03-02") == 0
     assert run("compact-tables @tables 2026-03-01 2026-03-02") == 0
     assert run("live candles @topic @live @candles --until-idle") == 0

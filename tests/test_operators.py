@@ -14,7 +14,7 @@ from tests.support import assert_rows, at, collect, frame
 from tickloom.functions.times import HOUR, MINUTE, SECOND
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_series
-from tickloom.operators.medians import exact_medians
+from tickloom.operators.medians import MAX_LISTED_VALUES, exact_medians
 from tickloom.operators.series import maximum_before, runs, with_previous
 from tickloom.operators.slices import SLICE_SECONDS, slice_width
 from tickloom.operators.smoothing import with_ema
@@ -182,18 +182,18 @@ def test_throttle(rows):
 
 
 def test_medians_are_exact_for_groups_of_any_size(spark):
-    chance = random.Random(4)
-    sizes = (1, 2, 3, 998, 999, 1000, 1001, 1251, 2500, 40_000, 60_001)
+    chance, crowd = random.Random(4), MAX_LISTED_VALUES + 2
+    sizes = (1, 2, 3, 998, 999, 1000, 1001, 1251, 2500, 40_000, 60_001, crowd, crowd + 1)
     groups = [[chance.random() for _ in range(size)] for size in sizes]
-    groups += [[1.0] * 5000, [1.0] * 2500 + [2.0] * 2500]
+    groups += [[1.0] * 5000, [1.0] * 2500 + [2.0] * 2500, [1.0, 2.0] * (crowd // 2)]
     values = [(number, value) for number, group in enumerate(groups) for value in group]
-    values += [(0, None), (-1, None)]
+    values += [(0, None), (-1, None)] + [(-2, None)] * crowd
     found = exact_medians(frame(spark, values, "number int, value double"), ["number"], "value")
     expected = [
         (number, len(group), statistics.median_low(group), statistics.median(group))
         for number, group in enumerate(groups)
     ]
-    assert collect(found) == [(-1, 0, None, None), *expected]
+    assert collect(found) == [(-2, 0, None, None), (-1, 0, None, None), *expected]
 
 
 @pytest.mark.parametrize("span", [2, 26])

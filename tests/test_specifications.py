@@ -11,6 +11,8 @@ from tests.support import assert_specified, capture_dir, collect
 from tickloom.queries import QUERIES
 from tickloom.specifications import has_specification
 
+ROWS_WITHOUT_INPUT = {"approx_distinct_ticks": [("ALL", 0, 0, 0)]}
+
 
 @pytest.fixture(scope="module")
 def checks(request, spark, odd_capture, tmp_path_factory):
@@ -25,8 +27,10 @@ def checks(request, spark, odd_capture, tmp_path_factory):
         result = QUERIES[name](spark.newSession(), folders[capture])
         if has_specification(name):
             assert_specified(result, name, folders[capture])
+        elif capture == "empty":
+            assert collect(result) == ROWS_WITHOUT_INPUT.get(name, [])
         else:
-            assert bool(collect(result)) == (capture != "empty")
+            assert collect(result)
 
     cases = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

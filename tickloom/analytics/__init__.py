@@ -1,5 +1,6 @@
 """Questions asked of silver and gold: dashboard series, alert studies, and how pairs move.
 
 Arguments are named for the table they take: ``ticks`` are distinct ticks such as silver,
-``candles``, ``alerts`` and ``deviations`` the gold tables. ``deliveries`` may repeat a tick.
+``candles``, ``alerts`` and ``deviations`` the gold tables. ``deliveries`` may repeat a tick,
+and so may an ``outline``, which stands in for the ticks in steps where copies do no harm.
 """

@@ -47,19 +47,18 @@ def traded_volume(deliveries: DataFrame, interval_minutes: int = 30) -> DataFram
     )
 
 
-def hourly_liquidity(ticks: DataFrame) -> DataFrame:
+def hourly_liquidity(ticks: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Per pair and hour, the bid-ask spread in basis points and the quoted sizes."""
-    quotes = ticks.where(is_quote()).withColumns(
-        {"hour_start": window_start("ingested_at", HOUR), "spread": spread_bps()}
-    )
+    hour = window_start("ingested_at", HOUR)
     hours = exact_medians(
-        quotes,
+        ticks.where(is_quote()).withColumns({"hour_start": hour, "spread": spread_bps()}),
         ["pair", "hour_start"],
         "spread",
         F.expr("avg(spread) AS mean_spread_bps"),
         F.expr("max(spread) AS max_spread_bps"),
         F.expr("avg(ask_whole_lot_volume) AS mean_ask_lots"),
         F.expr("avg(bid_whole_lot_volume) AS mean_bid_lots"),
+        outline=(ticks if outline is None else outline).withColumn("hour_start", hour),
     )
     return hours.selectExpr(
         "pair",

@@ -16,11 +16,12 @@ from tickloom.analytics import (
     volume_sketches,
     vwap_studies,
 )
-from tickloom.models.alerts import price_changes
+from tickloom.models.alerts import alert_type, alerts_from_changes, price_changes
 from tickloom.models.candles import candles
 from tickloom.models.price_index import indexed_matches
 from tickloom.models.vwap import vwap_deviation
-from tickloom.settings import BENCHMARK_PAIR
+from tickloom.session import checkpoint
+from tickloom.settings import BENCHMARK_PAIR, AlertSettings
 from tickloom.sources.captures import (
     read_alert_rules,
     read_alerts,
@@ -132,12 +133,15 @@ def alert_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_context(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK_PAIR) -> DataFrame:
     """Each alert with its VWAP position, the candle before it and the benchmark's move."""
-    ticks = read_ticks(spark, data_dir)
+    deliveries = read_deliveries(spark, data_dir)
+    changes = price_changes(read_ticks(spark, data_dir), outline=deliveries, keep=["vwap_24h"])
+    is_alert, is_benchmark = alert_type(AlertSettings()).isNotNull(), F.col("pair") == benchmark
+    needed = checkpoint(changes.where(is_alert | is_benchmark))
     return alert_studies.with_context(
-        read_alerts(spark, data_dir),
-        vwap_deviation(ticks),
+        alerts_from_changes(needed),
+        vwap_deviation(needed.where(is_alert)),
         _price_candles(spark, data_dir),
-        price_changes(ticks.where(F.col("pair") == benchmark)),
+        needed.where(is_benchmark),
     )
 
 
@@ -163,7 +167,7 @@ def candle_traded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spreads and quoted sizes per pair and hour."""
-    return market.hourly_liquidity(read_ticks(spark, data_dir))
+    return market.hourly_liquidity(read_ticks(spark, data_dir), read_deliveries(spark, data_dir))
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

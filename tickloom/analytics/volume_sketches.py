@@ -34,12 +34,10 @@ def daily_sketches(deliveries: DataFrame) -> DataFrame:
 
 def volume_by_period(sketches: DataFrame) -> DataFrame:
     """The estimates for each date of ``sketches``, and for ALL of those dates together."""
-    return (
-        sketches.rollup("event_date")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("ticks")).alias("distinct_ticks"),
-            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("distinct_pairs"),
-        )
-        .selectExpr("coalesce(string(event_date), 'ALL') AS period_name", "* EXCEPT (event_date)")
+    estimates = (
+        F.expr("coalesce(sum(row_count), 0) AS row_count"),
+        F.expr("hll_sketch_estimate(hll_union_agg(ticks)) AS distinct_ticks"),
+        F.expr("hll_sketch_estimate(hll_union_agg(pairs)) AS distinct_pairs"),
     )
+    daily = sketches.groupBy(F.expr("string(event_date) AS period_name")).agg(*estimates)
+    return daily.unionByName(sketches.select(F.lit("ALL").alias("period_name"), *estimates))

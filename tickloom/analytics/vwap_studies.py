@@ -9,8 +9,9 @@ from tickloom.functions.prices import percent_change, percent_move
 from tickloom.functions.times import HOUR, MINUTE, elapsed, seconds_between
 from tickloom.models.candles import last_per_window
 from tickloom.operators.medians import exact_medians
-from tickloom.operators.series import runs, with_previous
+from tickloom.operators.series import earliest, runs, with_previous
 from tickloom.operators.trailing import trailing_aggregate
+from tickloom.session import checkpoint
 
 
 def trailing_vwap(ticks: DataFrame, hours: int = 24) -> DataFrame:
@@ -44,22 +45,18 @@ def crossings(deviations: DataFrame) -> DataFrame:
     """Each move of a price to the other side of its VWAP, with the stretch that it ended."""
     sided = deviations.where("price > 0 AND vwap_24h > 0 AND vwap_position <> 'AT_VWAP'")
     measured = sided.selectExpr(
-        "pair",
-        "ingested_at",
-        "vwap_position",
-        "struct(ingested_at, price) AS opening",
-        "abs(pct_from_vwap) AS peak",
+        "pair", "ingested_at", "vwap_position", "price", "abs(pct_from_vwap) AS peak"
     )
-    measures = {"opening": F.min, "peak": F.max}
+    measures = {"price": earliest, "peak": F.max}
     stretches = runs(measured, ["pair"], "ingested_at", same=["vwap_position"], measures=measures)
     return (
-        with_previous(stretches, ["pair"], "run_start", ["row_count", "peak"])
+        with_previous(checkpoint(stretches), ["pair"], "run_start", ["row_count", "peak"])
         .where("previous_run_start IS NOT NULL")
         .withColumn("prior_seconds", seconds_between("previous_run_start", "run_start"))
         .selectExpr(
             "pair",
             "run_start AS crossed_at",
-            "opening.price",
+            "price",
             "vwap_position AS new_position",
             "previous_row_count AS prior_ticks",
             "prior_seconds",
@@ -84,7 +81,7 @@ def reversion(deliveries: DataFrame, step_minutes: int = 30, widest_band: int =
         .withColumn("move", percent_move("next_price", "price"))
     )
     bands = exact_medians(
-        cases,
+        checkpoint(cases.select("deviation_band", "move", "price", "next_price")),
         ["deviation_band"],
         "move",
         F.expr("count_if(next_price > price) AS rises"),

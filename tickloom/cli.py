@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,8 +16,9 @@ from tickloom import layouts
 from tickloom.plans import catalog
 from tickloom.plans.build import BuildError, Lakehouse, refresh
 from tickloom.plans.compaction import compact
-from tickloom.plans.incremental import backfill_candles
+from tickloom.plans.incremental import KEYED_MODELS
 from tickloom.plans.publish import publish_responses
+from tickloom.plans.reconciliation import drift
 from tickloom.queries import QUERIES
 from tickloom.session import get_session, session_settings
 from tickloom.settings import Settings
@@ -46,7 +48,7 @@ _ARGUMENTS = {
     "first": {"type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
     "last": {"type": date.fromisoformat, "help": "last date, included"},
     "job": {"choices": LIVE_JOBS},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "as listed by the queries command"},
     "--listed-pairs": {"help": "Parquet table of pairs; other pairs' ticks go to the quarantine"},
     "--database": {"help": "catalog database that names the tables"},
     "database": {"help": "catalog database that names the tables"},
@@ -97,11 +99,21 @@ def _refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         catalog.declare_tables(lake, args.database)
 
 
+def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Show the dates on which a keyed gold table differs from what silver now gives."""
+    ticks = Table(spark, args.tables_dir, layouts.SILVER).read()
+    for model in KEYED_MODELS:
+        dates = drift(Table(spark, args.tables_dir, model.layout), model.compute(ticks, settings))
+        for row in dates.where("needs_backfill").orderBy("event_date").collect():
+            print(json.dumps(row.asDict(), default=str))
+
+
 def _backfill(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Recompute the candles of a range of dates from silver."""
-    table = Table(spark, args.tables_dir, layouts.CANDLES)
+    """Recompute a range of dates of the keyed gold tables from silver."""
     ticks = Table(spark, args.tables_dir, layouts.SILVER).read()
-    backfill_candles(table, ticks, args.first, args.last, settings.candles)
+    for model in KEYED_MODELS:
+        table = Table(spark, args.tables_dir, model.layout)
+        model.backfill(table, ticks, args.first, args.last, settings)
 
 
 def _compact_bronze(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -118,6 +130,12 @@ def _compact_tables(spark: SparkSession, args: Namespace, settings: Settings) ->
         table.compact([d for d in table.partitions() if str(args.first) <= d <= str(args.last)])
 
 
+def _queries(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:30}{query.__doc__}")
+
+
 def _query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run a ready-made query, with its own defaults, on a capture."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -148,11 +166,13 @@ def _parser() -> ArgumentParser:
     add("land", _land, "topic", "bronze_dir", *streamed)
     add("bootstrap", _bootstrap, *built, "database")
     add("refresh", _refresh, *built, "--database", "--full-refresh")
+    add("audit", _audit, "tables_dir")
     add("backfill", _backfill, "tables_dir", "first", "last")
     add("compact-bronze", _compact_bronze, "bronze_dir", "target_dir")
     add("compact-tables", _compact_tables, "tables_dir", "first", "last")
     add("validate", _validate, "topic", "tables_dir", *streamed)
     add("live", _live, "job", "topic", "tables_dir", *streamed)
+    add("queries", _queries)
     add("query", _query, "name", "data_dir", "--output")
     return parser
 

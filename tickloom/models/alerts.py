@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from tickloom.settings import AlertSettings
 
 
 def price_changes(
-    ticks: DataFrame, settings: AlertSettings = AlertSettings(), outline: DataFrame | None = None
+    ticks: DataFrame,
+    settings: AlertSettings = AlertSettings(),
+    outline: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every tick with its reference price and its change since then.
+    """Every tick with its reference price, its change since then, and the columns in ``keep``.
 
     The reference is the priced tick whose age in whole minutes is nearest the lookback, the latest
     on a tie. The winner is always the latest tick of its own age, so it is one of very few: the
@@ -29,7 +34,7 @@ def price_changes(
     ages = range(lookback - settings.early_slack_minutes, lookback + 1)
     finalists = {f"_finalist_{number}": age * MINUTE for number, age in enumerate(ages)}
     matched = with_latest(
-        ticks.select("pair", "ingested_at", "price"),
+        ticks.select("pair", "ingested_at", "price", *keep),
         ["pair"],
         "ingested_at",
         "price",
@@ -59,6 +64,7 @@ def price_changes(
             F.expr(f"{age} AS actual_lookback_minutes"),
             percent_change("price", "_winner.price").alias("percent_change"),
             F.expr(f"{across_gap} AS is_gap_comparison"),
+            *keep,
         )
     )
 

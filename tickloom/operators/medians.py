@@ -1,8 +1,9 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` keeps all distinct values of a group in one task's memory. Here a quantile sketch
-of bounded size first brackets the middle. For a small group the bracket is the middle itself. For a
-large one a second pass ranks just the values inside it, about a thousandth of the group.
+Spark's ``median`` keeps all distinct values of a group in one task's memory. Here the groups are
+counted first, and only those known to be small are listed and sorted. For a crowded one, a quantile
+sketch of bounded size brackets the middle, and a second pass ranks just the values inside that
+bracket, about a thousandth of the group.
 """
 
 from __future__ import annotations
@@ -12,44 +13,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 
+MAX_LISTED_VALUES = 200_000
+
 _ACCURACY = 10_000
 # Half the bracket's width as a share of the group: four times the sketch's greatest rank error.
 _MARGIN = 4 / _ACCURACY
-# Up to this size the margin and the sketch's error together stay below half a rank.
-_SMALL_GROUP = 999
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, *others: Column) -> DataFrame:
+def exact_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *others: Column,
+    outline: DataFrame | None = None,
+) -> DataFrame:
     """One row per group, with the aggregates ``others`` and the middle of its non-null values.
 
     ``value_count`` counts those values. ``lower_median`` is the lower of the middle two and
     ``median`` their mean; both are the middle value for an odd count and null without values.
+    The groups' sizes are taken from ``outline`` if given, which may have further rows.
     """
-    bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
-    groups = checkpoint(
-        rows.groupBy(*keys).agg(
-            F.count(value).alias("value_count"), bracket.alias("_middle"), *others
-        )
-    )
-    unsettled = groups.where(f"value_count > {_SMALL_GROUP} AND _middle[0] < _middle[1]")
-    if not unsettled.isEmpty():
-        ranked = _rank_inside_bracket(rows, unsettled, keys, value)
-        groups = groups.join(ranked, list(keys), "left")
-        groups = groups.withColumn("_middle", F.coalesce("_ranked", "_middle")).drop("_ranked")
+    keys = list(keys)
+
+    def summarise(part: DataFrame, middle: Column) -> DataFrame:
+        count = F.count(value).alias("value_count")
+        return part.groupBy(*keys).agg(count, middle.alias("_middle"), *others)
+
+    def by_listing(part: DataFrame) -> DataFrame:
+        places = (F.expr("int((value_count - 1) div 2)"), F.expr("int(value_count div 2)"))
+        listed = summarise(part, F.sort_array(F.collect_list(value)))
+        return listed.withColumn("_middle", F.array(*(F.get("_middle", p) for p in places)))
+
+    def by_bracketing(part: DataFrame) -> DataFrame:
+        bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _ACCURACY)
+        brackets = checkpoint(summarise(part, bracket))
+        ranked = _rank_inside(part, lookup_table(brackets), keys, value)
+        return brackets.drop("_middle").join(ranked, keys, "left")
+
+    sizes = (rows if outline is None else outline).groupBy(*keys).count()
+    crowded = sizes.where(F.col("count") > MAX_LISTED_VALUES).drop("count")
+    if crowded.isEmpty():
+        groups = by_listing(rows)
+    else:
+        crowded = lookup_table(crowded)
+        small, large = (rows.join(crowded, keys, how) for how in ("left_anti", "left_semi"))
+        groups = by_listing(small).unionByName(by_bracketing(large))
     return groups.withColumns(
         {"lower_median": F.expr("_middle[0]"), "median": F.expr("(_middle[0] + _middle[1]) / 2")}
     ).drop("_middle")
 
 
-def _rank_inside_bracket(
-    rows: DataFrame, brackets: DataFrame, keys: Sequence[str], value: str
-) -> DataFrame:
+def _rank_inside(rows: DataFrame, brackets: DataFrame, keys: list[str], value: str) -> DataFrame:
     """The two middle values of each bracketed group. Values below a bracket are only counted."""
     counts = (
         rows.select(*keys, value)
-        .join(brackets.select(*keys, "value_count", "_middle"), list(keys))
+        .join(brackets.select(*keys, "value_count", "_middle"), keys)
         .where(f"{value} <= _middle[1]")
         .withColumn(value, F.expr(f"if({value} >= _middle[0], {value}, NULL)"))
         .groupBy(*keys, "value_count", value)
@@ -61,5 +82,5 @@ def _rank_inside_bracket(
     return (
         counts.withColumn("_reached", F.sum("count").over(ascending))
         .groupBy(*keys)
-        .agg(F.array(lower, upper).alias("_ranked"))
+        .agg(F.array(lower, upper).alias("_middle"))
     )

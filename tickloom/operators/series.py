@@ -58,6 +58,11 @@ def maximum_before(rows: DataFrame, time: str, value: str, name: str) -> DataFra
     return points.join(carried, SLICE).select(time, F.greatest(within, "_carried").alias(name))
 
 
+def earliest(measure: Column | str) -> Column:
+    """The ``Combiner`` that keeps the value of a run's first row."""
+    return F.min_by(measure, "run_end")
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],

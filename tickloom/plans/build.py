@@ -185,8 +185,9 @@ def _test_silver(
     silver: Table, settings: Settings, listed_pairs: DataFrame | None, progress: _Progress | None
 ) -> ModelResult:
     """Test the dates that may have changed since silver last passed."""
-    lateness = timedelta(minutes=settings.refresh.lateness_minutes)
-    untested = progress and silver.partitions_since(progress.tested_until - lateness)
+    untested = None
+    if progress:
+        untested = silver.partitions_since(progress.tested_until - settings.refresh.lateness)
     return _tested(silver, silver_tests(settings.quality, listed_pairs), untested)
 
 

@@ -8,21 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from typing import NamedTuple
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import layouts
-from tickloom.functions.times import DAY, MINUTE
 from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
 from tickloom.models.price_index import price_index
 from tickloom.models.silver import TICK_COLUMNS, to_silver
 from tickloom.models.vwap import vwap_deviation
 from tickloom.quality.column_tests import ColumnTest, alert_tests
-from tickloom.settings import CandleSettings, Settings
+from tickloom.settings import Settings
 from tickloom.sources.table import Layout, Table
 
 # The least step in time: a cutoff this far beyond a mark takes exactly the rows after it.
@@ -42,10 +40,10 @@ def update_silver(
     if mark is None:
         table.overwrite(to_silver(staged))
         return
-    cutoff = mark + _INSTANT - timedelta(minutes=settings.refresh.lateness_minutes)
+    cutoff = mark + _INSTANT - settings.refresh.lateness
     is_pending = since(cutoff)
     ticks = staged.where(is_pending).selectExpr(*TICK_COLUMNS)
-    if settings.refresh.link_runs or settings.refresh.lateness_minutes:
+    if settings.refresh.link_runs or settings.refresh.lateness:
         stored = table.read().selectExpr(*TICK_COLUMNS)
         settled = stored.where(~is_pending).groupBy("pair")
         last_settled = settled.agg(F.max("ingested_at").alias("ingested_at"))
@@ -54,23 +52,18 @@ def update_silver(
     table.merge_since(to_silver(ticks).where(is_pending), cutoff, mark)
 
 
-class Reread(NamedTuple):
-    """How far before its mark a model recomputes rows, and how much earlier ticks those need."""
-
-    rows: timedelta
-    history: timedelta = timedelta()
-
-
 @dataclass(frozen=True)
 class GoldModel:
-    """A gold table: its layout, its rule, what a refresh reads again, and its tests.
+    """A gold table: its layout, its rule, how it is kept current, and its tests.
 
-    A model without ``reread`` is replaced as a whole on every run.
+    ``reread`` is how far before the table's mark a refresh computes rows again. A model without it
+    is replaced as a whole on every run. ``reach`` is how far from a row's time its ticks can lie.
     """
 
     layout: Layout
     compute: Callable[[DataFrame, Settings], DataFrame]
-    reread: Callable[[Settings], Reread] | None = None
+    reread: Callable[[Settings], timedelta] | None = None
+    reach: Callable[[Settings], timedelta] = lambda settings: timedelta()
     tests: Callable[[Settings], list[ColumnTest]] = lambda settings: []
 
     def update(
@@ -85,60 +78,63 @@ class GoldModel:
         if mark is None:
             table.overwrite(self.compute(ticks, settings))
             return
-        reread = self.reread(settings)
-        cutoff = mark - reread.rows
-        rows = self.compute(ticks.where(since(cutoff - reread.history)), settings)
+        cutoff = mark - self.reread(settings) - settings.refresh.lateness
+        oldest_tick = cutoff - self.reach(settings) if settings.refresh.full_lookback else cutoff
+        rows = self.compute(ticks.where(since(oldest_tick)), settings)
         table.merge_since(rows.where(since(cutoff, self.layout.time)), cutoff, mark)
 
+    def backfill(
+        self,
+        table: Table,
+        ticks: DataFrame,
+        first: date,
+        last: date,
+        settings: Settings = Settings(),
+    ) -> None:
+        """Recompute the rows dated ``first`` to ``last``. No other date's files are touched."""
+        if self.reread is None:
+            raise ValueError(f"{self.layout.name} can only be replaced as a whole")
+        dates = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
+        reach = self.reach(settings)
+        start = datetime(first.year, first.month, first.day, tzinfo=UTC)
+        end = start + timedelta(days=len(dates)) + reach
+        is_before_end = (F.col("ingested_at") < F.lit(end)) & (F.col("event_date") <= end.date())
+        needed = ticks.where(since(start - reach) & is_before_end)
+        table.overwrite(self.compute(needed, settings), dates)
+
 
-def _reread_candles(settings: Settings) -> Reread:
-    """The newest stored candle may be unfinished, and late ticks may have reached those before."""
-    interval = timedelta(minutes=settings.candles.interval_minutes)
-    return Reread(settings.candles.reread_intervals * interval)
+def _candle_length(settings: Settings) -> timedelta:
+    return timedelta(minutes=settings.candles.interval_minutes)
 
 
-def _reread_alerts(settings: Settings) -> Reread:
-    """Go back far enough for the ticks after the newest alert to find an ordinary reference."""
-    rule = settings.alerts
-    ordinary = timedelta(minutes=rule.lookback_minutes + rule.gap_slack_minutes)
-    oldest = timedelta(minutes=rule.lookback_minutes + rule.max_gap_minutes)
-    return Reread(ordinary, oldest) if settings.refresh.full_lookback else Reread(ordinary)
+def _beyond_lookback(settings: Settings, minutes: int) -> timedelta:
+    return timedelta(minutes=settings.alerts.lookback_minutes + minutes)
 
 
+# The newest stored candle may be unfinished, and late ticks may have reached those before it.
 CANDLES = GoldModel(
     layouts.CANDLES,
     compute=lambda ticks, settings: candles(ticks, settings.candles),
-    reread=_reread_candles,
+    reread=lambda settings: settings.candles.reread_intervals * _candle_length(settings),
+    reach=_candle_length,
 )
+# A refresh goes back far enough for the ticks after the newest alert to find an ordinary reference.
 ALERTS = GoldModel(
     layouts.ALERTS,
     compute=lambda ticks, settings: price_alerts(ticks, settings.alerts),
-    reread=_reread_alerts,
+    reread=lambda settings: _beyond_lookback(settings, settings.alerts.gap_slack_minutes),
+    reach=lambda settings: _beyond_lookback(settings, settings.alerts.max_gap_minutes),
     tests=lambda settings: alert_tests(settings.quality),
 )
 VWAP_DEVIATION = GoldModel(
     layouts.VWAP_DEVIATION,
     compute=lambda ticks, settings: vwap_deviation(ticks),
-    reread=lambda settings: Reread(-_INSTANT),
+    reread=lambda settings: -_INSTANT,
 )
 # The index has no key, and one late tick can change the base of every row.
 PRICE_INDEX = GoldModel(
     layouts.PRICE_INDEX, compute=lambda ticks, settings: price_index(ticks, settings.index)
 )
 
-GOLD_MODELS = (CANDLES, ALERTS, VWAP_DEVIATION, PRICE_INDEX)
-
-
-def backfill_candles(
-    table: Table,
-    ticks: DataFrame,
-    first: date,
-    last: date,
-    settings: CandleSettings = CandleSettings(),
-) -> None:
-    """Recompute the candles dated ``first`` to ``last``. No other date's files are touched."""
-    dates = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
-    ends_at_midnight = DAY % (settings.interval_minutes * MINUTE) == 0
-    overhang = timedelta() if ends_at_midnight else timedelta(1, minutes=settings.interval_minutes)
-    needed = ticks.where(F.col("event_date").between(first, last + overhang))
-    table.overwrite(candles(needed, settings), dates)
+KEYED_MODELS = (CANDLES, ALERTS, VWAP_DEVIATION)
+GOLD_MODELS = (*KEYED_MODELS, PRICE_INDEX)

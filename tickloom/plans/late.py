@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, MINUTE, slot, utc_date
 from tickloom.layouts import ALERTS, TICK_KEY
-from tickloom.models.alerts import price_alerts
+from tickloom.models.alerts import alerts_from_changes, price_changes
 from tickloom.models.silver import GAP_COLUMNS, distinct_ticks, with_gaps
 from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
@@ -87,10 +87,9 @@ def merge_late_ticks(table: Table, day_ends: Table, offered: DataFrame, run_no:
     followed = ends.selectExpr(*key, next_day).dropna().join(new, key, "left_semi")
     dates = sorted({*dates, *table.partitions_of(followed)})
 
-    in_scope = F.col("event_date").cast("string").isin(dates)
     stored = table.read(dates).withColumnRenamed("previous_ingested_at", "stored_previous")
     ticks = stored.unionByName(new, allowMissingColumns=True)
-    ticks = ticks.unionByName(ends.where(~in_scope), allowMissingColumns=True)
+    ticks = ticks.unionByName(ends.where(~table.is_in(dates)), allowMissingColumns=True)
     unchanged_since = "if(previous_ingested_at <=> stored_previous, updated_run, NULL)"
     stamps = {
         "inserted_run": F.coalesce("inserted_run", F.lit(run_no)),
@@ -100,9 +99,12 @@ def merge_late_ticks(table: Table, day_ends: Table, offered: DataFrame, run_no:
 
 
 def alert_changes(
-    alerts: Table, ticks: DataFrame, arrived: DataFrame, settings: AlertSettings = AlertSettings()
+    alerts: Table,
+    deliveries: DataFrame,
+    arrived: DataFrame,
+    settings: AlertSettings = AlertSettings(),
 ) -> DataFrame:
-    """What makes ``alerts`` equal to the alerts of ``ticks`` now that ``arrived`` are among them.
+    """What makes ``alerts`` those of all ``deliveries``, now that ``arrived`` are among them.
 
     The result has an alert's columns, its old ones for a withdrawal, and a ``change_type`` of
     INSERT, UPDATE or DELETE. A tick matters only to itself and to ticks that may take it as their
@@ -117,14 +119,15 @@ def alert_changes(
         dated = rows.withColumn("hour", slot(F.unix_micros(time), HOUR))
         return dated.join(scope, ["pair", "hour"], "left_semi").drop("hour")
 
-    nearby = ticks.where(F.col("event_date").cast("string").isin(dates))
-    recomputed = price_alerts(within(nearby, "ingested_at", hours), settings)
+    nearby = within(deliveries.where(alerts.is_in(dates)), "ingested_at", hours)
+    changes = price_changes(distinct_ticks(nearby), settings, outline=nearby)
+    recomputed = alerts_from_changes(changes, settings)
     new = within(recomputed, "alert_time", affected).selectExpr(*ALERTS.key, "struct(*) AS new")
     stored = within(alerts.read(dates), "alert_time", affected)
     old = stored.selectExpr(*ALERTS.key, "struct(*) AS old")
     change_type = """
         CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE' ELSE 'UPDATE' END"""
-    return checkpoint(
+    return (
         new.join(old, list(ALERTS.key), "full")
         .where("NOT (new.reference_time <=> old.reference_time)")
         .selectExpr(f"{change_type} AS change_type", "coalesce(new, old) AS alert")
@@ -140,13 +143,13 @@ def apply_alert_changes(alerts: Table, changes: DataFrame) -> None:
 def reconcile_alerts(
     alerts: Table,
     change_log: Table,
-    ticks: DataFrame,
+    deliveries: DataFrame,
     arrived: DataFrame,
     run_no: int,
     settings: AlertSettings = AlertSettings(),
 ) -> None:
     """Find, log and apply ``alert_changes``. The log comes first, so that none goes unrecorded."""
-    changes = alert_changes(alerts, ticks, arrived, settings)
+    changes = checkpoint(alert_changes(alerts, deliveries, arrived, settings))
     change_log.insert_missing(changes.withColumn("run_no", F.lit(run_no)))
     apply_alert_changes(alerts, changes)
 

@@ -25,7 +25,7 @@ from tickloom.plans.build import BuildError, Lakehouse, ModelResult, Status, bui
 from tickloom.plans.compaction import compact
 from tickloom.plans.incremental import GOLD_MODELS, GoldModel
 from tickloom.plans.publish import publish_responses
-from tickloom.plans.reconciliation import control_totals, pair_funnel
+from tickloom.plans.reconciliation import control_totals, drift, pair_funnel
 from tickloom.replay import CUTS, RESTORED_FILES
 from tickloom.session import new_workspace
 from tickloom.settings import BronzeSettings, Settings
@@ -194,32 +194,44 @@ def silver_incremental(
 
 def _replay_model(
     spark: SparkSession, data_dir: str, model: GoldModel, cuts: Cuts, settings: Settings
-) -> DataFrame:
+) -> Table:
     table = Table(spark, new_workspace(spark), model.layout)
     for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
         result = build_model(model, table, distinct_ticks(run.visible), settings)
         if result.status != Status.OK:
             raise BuildError([result])
-    return table.read()
+    return table
 
 
 def ohlc_incremental(
     spark: SparkSession, data_dir: str, cuts: Cuts = CUTS, settings: Settings = Settings()
 ) -> DataFrame:
     """The candle table after runs that each recompute and merge only the newest windows."""
-    return _replay_model(spark, data_dir, incremental.CANDLES, cuts, settings)
+    return _replay_model(spark, data_dir, incremental.CANDLES, cuts, settings).read()
 
 
 def alerts_incremental(
     spark: SparkSession, data_dir: str, cuts: Cuts = CUTS, settings: Settings = Settings()
 ) -> DataFrame:
     """The alert table after runs that each start shortly before its newest alert."""
-    return _replay_model(spark, data_dir, incremental.ALERTS, cuts, settings)
+    return _replay_model(spark, data_dir, incremental.ALERTS, cuts, settings).read()
 
 
 def vwap_incremental(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
     """The deviation table after runs that each add only ticks beyond its high-water mark."""
-    return _replay_model(spark, data_dir, incremental.VWAP_DEVIATION, cuts, Settings())
+    return _replay_model(spark, data_dir, incremental.VWAP_DEVIATION, cuts, Settings()).read()
+
+
+def incremental_drift(
+    spark: SparkSession, data_dir: str, cuts: Cuts = CUTS, settings: Settings = Settings()
+) -> DataFrame:
+    """The dates on which refreshed candles and alerts have drifted from a full rebuild."""
+    ticks = read_ticks(spark, data_dir)
+    reports = (
+        drift(_replay_model(spark, data_dir, model, cuts, settings), model.compute(ticks, settings))
+        for model in (incremental.CANDLES, incremental.ALERTS)
+    )
+    return reduce(DataFrame.unionByName, reports)
 
 
 def price_index_refresh(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
@@ -242,7 +254,7 @@ def ohlc_date_backfill(
     deliveries = read_deliveries(spark, data_dir)
     timely = deliveries.where(elapsed("ingested_at", "arrived_at") <= timely_minutes * MINUTE)
     table = replay.stored(candles(distinct_ticks(timely)), layouts.CANDLES)
-    incremental.backfill_candles(table, read_ticks(spark, data_dir), first, last)
+    incremental.CANDLES.backfill(table, read_ticks(spark, data_dir), first, last)
     return table.read()
 
 
@@ -262,7 +274,7 @@ def alerts_late_retraction(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS
     alerts = Table(spark, workspace, layouts.ALERTS)
     change_log = Table(spark, workspace, late.ALERT_CHANGES)
     for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
-        late.reconcile_alerts(alerts, change_log, distinct_ticks(run.visible), run.new, run.number)
+        late.reconcile_alerts(alerts, change_log, run.visible, run.new, run.number)
     return change_log.read()
 
 

@@ -1,4 +1,4 @@
-"""Control totals read from the stored tables, to compare runs and to account for every poll."""
+"""Checks on the stored tables: control totals, drift from a rebuild, and where each poll went."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tickloom import layouts
 from tickloom.models.messages import bronze_rows
 from tickloom.plans.build import Lakehouse
 from tickloom.sources.bronze import read_lines
-from tickloom.sources.table import Layout
+from tickloom.sources.table import Layout, Table
 
 # The column whose sum stands for each table's content.
 CONTROL_COLUMNS = {
@@ -37,6 +37,28 @@ def control_totals(lake: Lakehouse, tables: Sequence[Layout], *by: str) -> DataF
     return reduce(DataFrame.unionByName, map(totals, tables))
 
 
+def drift(table: Table, rebuilt: DataFrame) -> DataFrame:
+    """Per date, how a keyed table differs from the rows that a rebuild would give it.
+
+    A refresh never goes back for ticks that came too late, nor withdraws a row. This finds the
+    dates on which that has left rows missing, surplus or changed, so that they can be backfilled.
+    """
+    place = ["event_date", *table.layout.key]
+    stored = table.read().selectExpr(*place, "struct(*) AS stored")
+    due = rebuilt.select(*place, F.struct(*table.layout.columns).alias("due"))
+    return (
+        stored.join(due, place, "full")
+        .groupBy(F.lit(table.layout.name).alias("model"), "event_date")
+        .agg(
+            F.expr("count(stored) AS stored_rows"),
+            F.expr("count_if(stored IS NULL) AS missing_rows"),
+            F.expr("count_if(due IS NULL) AS surplus_rows"),
+            F.expr("count_if(stored <> due) AS changed_rows"),
+        )
+        .selectExpr("*", "missing_rows + surplus_rows + changed_rows > 0 AS needs_backfill")
+    )
+
+
 def pair_funnel(responses: DataFrame, lake: Lakehouse) -> DataFrame:
     """Per polled pair, how many rows it has at each stage from poll to gold, and its last close."""
     candles = lake.table(layouts.CANDLES).read()

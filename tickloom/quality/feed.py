@@ -1,6 +1,7 @@
 """Audits of the typed feed: is it complete, on time, alive and believable?
 
-All functions take distinct ticks with an ``event_date``, such as the silver table.
+``ticks`` are distinct ticks with an ``event_date``, such as the silver table. ``deliveries`` may
+repeat a tick, and so may an ``outline``, which stands in for the ticks where copies do no harm.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import percent_change
 from tickloom.functions.times import MINUTE, elapsed, seconds_between, window_start
 from tickloom.models.silver import with_gaps
+from tickloom.operators.lookup import lookup_table
 from tickloom.operators.medians import exact_medians
 from tickloom.operators.series import maximum_before, runs
+from tickloom.session import checkpoint
 
 DEFAULT_POLL_SECONDS = 60
 # A pair counts as silent once it has been quiet for more than this many poll intervals.
@@ -27,6 +30,10 @@ CONTRADICTIONS = {
     "today_exceeds_24h": "volume_today > volume_24h OR trades_today > trades_24h",
 }
 
+# The printable ASCII characters, and their full-width forms in the same order.
+_PLAIN_WIDTH = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+
 
 def _activity(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("pair").agg(
@@ -41,6 +48,23 @@ def unknown_pairs(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
     return _activity(ticks).join(listed_pairs, "pair", "left_anti")
 
 
+def likely_pairs(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
+    """Each unlisted name with the ``suggested_pair`` that it is a misspelling of, if just one fits.
+
+    Names are matched without regard to case, character width, spaces and slashes. Of a list of
+    names, as in a request for several pairs, the first counts.
+    """
+    first_name = F.substring_index(F.translate("pair", _FULL_WIDTH, _PLAIN_WIDTH), ",", 1)
+    plain_name = F.upper(F.translate(first_name, " /", "")).alias("plain_name")
+    only_one = F.expr("if(count(*) = 1, min(pair), NULL) AS suggested_pair")
+    return (
+        unknown_pairs(ticks, listed_pairs)
+        .select("pair", "tick_count", plain_name)
+        .join(listed_pairs.groupBy(plain_name).agg(only_one), "plain_name", "left")
+        .drop("plain_name")
+    )
+
+
 def freshness(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
     """How far each listed pair's newest tick lags behind the newest of the whole feed."""
     feed_mark = ticks.agg(F.max("ingested_at")).scalar()
@@ -59,13 +83,15 @@ def freshness(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
     )
 
 
-def outages(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
+def outages(
+    ticks: DataFrame, listed_pairs: DataFrame, outline: DataFrame | None = None
+) -> DataFrame:
     """The silences between a pair's consecutive ticks, and the polls that each one cost."""
     planned = listed_pairs.where("poll_seconds > 0").selectExpr("pair", "bigint(poll_seconds) poll")
     # Nearly all steps are too short for any pair, and are dropped before the join by pair.
     shortest_poll = F.least(planned.agg(F.min("poll")).scalar(), F.lit(DEFAULT_POLL_SECONDS))
     return (
-        with_gaps(ticks.select("pair", "ingested_at"))
+        with_gaps(ticks.select("pair", "ingested_at"), outline)
         .withColumnRenamed("seconds_since_last_tick", "gap_seconds")
         .where(F.col("gap_seconds") > SILENT_POLLS * shortest_poll)
         .join(planned, "pair", "left")
@@ -81,16 +107,20 @@ def outages(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
     )
 
 
-def lateness(ticks: DataFrame, refresh_minutes: int = 5) -> DataFrame:
+def lateness(
+    ticks: DataFrame, refresh_minutes: int = 5, outline: DataFrame | None = None
+) -> DataFrame:
     """Per pair and day, how late ticks arrive and how many a periodic refresh loses.
 
     A refresh with one high-water mark loses every tick that isn't newer than all ticks that
     earlier refreshes saw. The ticks need their ``arrived_at``.
     """
-    seen = ticks.withColumn("refresh", window_start("arrived_at", refresh_minutes * MINUTE))
-    marks = maximum_before(seen, "refresh", "ingested_at", "mark")
+    first_seen = {"refresh": window_start("arrived_at", refresh_minutes * MINUTE)}
+    arrivals = (ticks if outline is None else outline).withColumns(first_seen)
+    marks = lookup_table(maximum_before(arrivals, "refresh", "ingested_at", "mark"))
     return (
-        seen.join(marks, "refresh")
+        ticks.withColumns(first_seen)
+        .join(marks, "refresh")
         .withColumn("delay", F.greatest(seconds_between("ingested_at", "arrived_at"), F.lit(0)))
         .groupBy("pair", "event_date")
         .agg(
@@ -125,25 +155,34 @@ def frozen_runs(ticks: DataFrame, min_ticks: int = 3, min_minutes: int = 5) -> D
 
 
 def bad_prints(
-    ticks: DataFrame, window_minutes: int = 30, min_ticks: int = 5, max_deviation_pct: float = 5.0
+    deliveries: DataFrame,
+    window_minutes: int = 30,
+    min_ticks: int = 5,
+    max_deviation_pct: float = 5.0,
 ) -> DataFrame:
-    """Prices too far from the lower median of their pair's window to be believed."""
-    priced = ticks.where("price > 0").select(
+    """Prices too far from the lower median of their pair's window to be believed.
+
+    Only a window whose high and low lie that far apart can hold one, so only the ticks of those few
+    windows are deduplicated and ranked.
+    """
+    window = ["pair", "window_start"]
+    priced = deliveries.where("price > 0").select(
         "pair",
         "ingested_at",
         "price",
         window_start("ingested_at", window_minutes * MINUTE).alias("window_start"),
     )
-    window = ["pair", "window_start"]
-    extremes = [F.min("price").alias("low"), F.max("price").alias("high")]
-    widest = F.greatest(*(F.abs(percent_change(end, "lower_median")) for end in ("low", "high")))
-    suspect_windows = (
-        exact_medians(priced, window, "price", *extremes)
-        .where((F.col("value_count") >= min_ticks) & (widest > max_deviation_pct))
+    range_pct = percent_change(F.max("price"), F.min("price"))
+    ranges = priced.groupBy(*window).agg(range_pct.alias("pct"))
+    wide = lookup_table(ranges.where(F.col("pct") > max_deviation_pct).drop("pct"))
+    suspects = checkpoint(priced.join(wide, window, "left_semi").distinct())
+    medians = (
+        exact_medians(suspects, window, "price")
+        .where(F.col("value_count") >= min_ticks)
         .selectExpr(*window, "lower_median AS median_price")
     )
     return (
-        priced.join(suspect_windows, window)
+        suspects.join(medians, window)
         .withColumn("deviation_pct", percent_change("price", "median_price"))
         .where(F.abs("deviation_pct") > max_deviation_pct)
         .drop("window_start")

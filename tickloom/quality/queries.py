@@ -8,7 +8,13 @@ from tickloom import layouts, replay
 from tickloom.quality import feed, payloads
 from tickloom.quality.column_tests import alert_tests, evaluate, silver_tests
 from tickloom.settings import QualitySettings
-from tickloom.sources.captures import read_alerts, read_capture, read_finished_lines, read_ticks
+from tickloom.sources.captures import (
+    read_alerts,
+    read_capture,
+    read_deliveries,
+    read_finished_lines,
+    read_ticks,
+)
 
 
 def quality_test_report(
@@ -54,6 +60,12 @@ def unlisted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.unknown_pairs(read_ticks(spark, data_dir), listed)
 
 
+def pair_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed pair that each misspelt name most likely means, to fix the poller's requests."""
+    listed = read_capture(spark, data_dir, "listed_pairs")
+    return feed.likely_pairs(read_ticks(spark, data_dir), listed)
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed pair is fresh, stale or has never been seen."""
     listed = read_capture(spark, data_dir, "listed_pairs")
@@ -62,12 +74,13 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in each pair's feed."""
-    return feed.outages(read_ticks(spark, data_dir), read_capture(spark, data_dir, "listed_pairs"))
+    listed = read_capture(spark, data_dir, "listed_pairs")
+    return feed.outages(read_ticks(spark, data_dir), listed, read_deliveries(spark, data_dir))
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late ticks arrive, and how many the five-minute refresh loses."""
-    return feed.lateness(read_ticks(spark, data_dir))
+    return feed.lateness(read_ticks(spark, data_dir), outline=read_deliveries(spark, data_dir))
 
 
 def quote_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +95,4 @@ def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prints that would distort candles and raise false alerts."""
-    return feed.bad_prints(read_ticks(spark, data_dir))
+    return feed.bad_prints(read_deliveries(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass, fields, replace
+from datetime import timedelta
 
 BENCHMARK_PAIR = "XBTUSD"
 
@@ -77,9 +78,10 @@ class BronzeSettings:
 class RefreshSettings:
     """How a refresh treats the seam between two runs. The defaults read the least data.
 
-    ``lateness_minutes`` lets silver take ticks that far behind its high-water mark.
+    ``lateness_minutes`` lets every table take ticks that far behind its high-water mark.
     ``link_runs`` measures a pair's first gap in a run from its last stored tick; any lateness
     implies it. ``full_lookback`` lets re-evaluated alerts use prices from before the cutoff.
+    ``threads`` is how many tables are written side by side.
     """
 
     lateness_minutes: int = 0
@@ -91,6 +93,10 @@ class RefreshSettings:
         _require(self.lateness_minutes >= 0, "lateness_minutes must not be negative")
         _require(self.threads > 0, "threads must be positive")
 
+    @property
+    def lateness(self) -> timedelta:
+        return timedelta(minutes=self.lateness_minutes)
+
 
 @dataclass(frozen=True)
 class QualitySettings:

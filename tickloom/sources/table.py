@@ -79,8 +79,14 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        values = rows.select(F.col(self.layout.partition_by).cast("string")).distinct()
-        return sorted(row[0] for row in values.collect())
+        values = rows.select(self.layout.partition_by).distinct()
+        return sorted(str(row[0]) for row in values.collect())
+
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of ``partitions``."""
+        name = self.layout.partition_by
+        kind = dict(self.layout.fields)[name]
+        return F.col(name).isin([F.lit(value).cast(kind) for value in partitions])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows; none if the table is absent. Only the given partitions are listed."""
@@ -113,7 +119,7 @@ class Table:
         if partitions is None:
             partitions = self.partitions()
         else:
-            rows = rows.where(F.col(self.layout.partition_by).cast("string").isin(*partitions))
+            rows = rows.where(self.is_in(partitions))
         self._replace(rows, partitions, self.layout.rebalance)
 
     def merge(self, rows: DataFrame, delete_if: Column | None = None) -> None:

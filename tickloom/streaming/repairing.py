@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, elapsed, from_micros, utc_date
 from tickloom.layouts import TICK_KEY
-from tickloom.models.silver import distinct_ticks
 from tickloom.operators.series import runs
 from tickloom.plans.late import alert_changes, apply_alert_changes, merge_late_ticks
 from tickloom.session import checkpoint
@@ -20,6 +19,7 @@ from tickloom.settings import Settings
 from tickloom.sources.table import Layout, Table
 from tickloom.streaming.runner import first_deliveries, start_updating
 
+# The prices as delivered. Copies do no harm, so a batch that is run again is simply appended again.
 PRICE_HISTORY = Layout(
     name="price_history",
     schema="pair string, ingested_at timestamp, price double, event_date date",
@@ -66,10 +66,10 @@ def start_alerts(
     """Raise alerts at once, and correct or withdraw them when a better reference arrives late."""
 
     def reconcile(batch: DataFrame, batch_id: int) -> None:
-        history.insert_missing(distinct_ticks(batch))
+        history.append(batch)
         apply_alert_changes(alerts, alert_changes(alerts, history.read(), batch, settings.alerts))
 
-    prices = ticks.select(*TICK_KEY, "price")
+    prices = ticks.select(*TICK_KEY, "price", utc_date("ingested_at").alias("event_date"))
     return start_updating(prices, reconcile, checkpoint_dir, settings.stream)
 
 
