@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from tests.odd_capture import write_odd_capture
 from tickloom.session import get_session
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,9 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tests are many short jobs, for which the JVM's quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
+            # Thousands of different plans would fill the JVM's default cache of compiled code.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.shuffle.partitions": "3",
             # Far from UTC and off the full hour, so that a result that depends on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -35,3 +38,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def odd_capture(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_capture(tmp_path_factory.mktemp("odd_capture"))
+
+
+@pytest.fixture(scope="session")
+def threads(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    pool = ThreadPoolExecutor(6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, threads: ThreadPoolExecutor):
+    """Call a check with a session of its own and this case's parameters.
+
+    On so few rows one job leaves most cores idle, so a test's first case starts all the others too.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        for case in request.session.items:
+            if case.function is request.function and _OUTCOME not in case.stash:
+                parameters = case.callspec.params
+                case.stash[_OUTCOME] = threads.submit(check, spark.newSession(), **parameters)
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -15,6 +15,7 @@ from tests.support import assert_rows, at, collect, data_files, frame
 from tickloom import layouts, replay
 from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
+from tickloom.models.price_index import price_index
 from tickloom.models.silver import distinct_ticks, to_silver
 from tickloom.plans import catalog, incremental, late
 from tickloom.plans.build import BuildError, Lakehouse, Status, refresh
@@ -148,6 +149,16 @@ def test_linked_runs_and_full_lookback_leave_no_seam(spark, odd_capture, tmp_pat
     assert_rows(alerts.read(), price_alerts(ticks))
 
 
+def test_the_index_is_extended_without_rewriting_its_old_dates(spark, odd_capture, lake):
+    ticks, table = read_ticks(spark, odd_capture), lake.table(layouts.PRICE_INDEX)
+    first_day = []
+    for run in replay.runs(ticks, "ingested_at", [at(2880.2), at(5760), at(6500)]):
+        incremental.PRICE_INDEX.update(table, run.visible)
+        assert_rows(table.read(), price_index(run.visible))
+        first_day.append(data_files(f"{table.path}/event_date=2026-03-01"))
+    assert first_day[0] and first_day[0] == first_day[-1]
+
+
 @pytest.mark.parametrize("model", incremental.KEYED_MODELS, ids=lambda model: model.layout.name)
 def test_a_backfill_uses_the_ticks_beyond_both_midnights(spark, odd_capture, model):
     ticks, day = read_ticks(spark, odd_capture), date(2026, 3, 2)

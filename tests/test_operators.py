@@ -7,10 +7,11 @@ import statistics
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, collect, frame
+from tests.support import arrow_table, assert_rows, at, collect, frame
 from tickloom.functions.times import HOUR, MINUTE, SECOND
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import correlated_series
@@ -181,14 +182,15 @@ def test_throttle(rows):
     assert_rows(found.select("key", "time", "value", "pass_no", "suppressed"), expected)
 
 
-def test_medians_are_exact_for_groups_of_any_size(spark):
+def test_medians_are_exact_for_groups_of_any_size(spark, tmp_path):
     chance, crowd = random.Random(4), MAX_LISTED_VALUES + 2
     sizes = (1, 2, 3, 998, 999, 1000, 1001, 1251, 2500, 40_000, 60_001, crowd, crowd + 1)
     groups = [[chance.random() for _ in range(size)] for size in sizes]
     groups += [[1.0] * 5000, [1.0] * 2500 + [2.0] * 2500, [1.0, 2.0] * (crowd // 2)]
     values = [(number, value) for number, group in enumerate(groups) for value in group]
     values += [(0, None), (-1, None)] + [(-2, None)] * crowd
-    found = exact_medians(frame(spark, values, "number int, value double"), ["number"], "value")
+    pq.write_table(arrow_table(values, "number int, value double"), tmp_path / "values")
+    found = exact_medians(spark.read.parquet(str(tmp_path / "values")), ["number"], "value")
     expected = [
         (number, len(group), statistics.median_low(group), statistics.median(group))
         for number, group in enumerate(groups)

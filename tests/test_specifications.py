@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.odd_capture import write_capture
@@ -15,16 +13,16 @@ ROWS_WITHOUT_INPUT = {"approx_distinct_ticks": [("ALL", 0, 0, 0)]}
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, odd_capture, tmp_path_factory):
-    """The selected cases, running side by side: on so few rows one query leaves most cores idle."""
-    folders = {
-        "recorded": capture_dir("sf0.01"),
-        "odd": odd_capture,
-        "empty": write_capture(tmp_path_factory.mktemp("empty_capture"), {}),
-    }
-
-    def check(capture: str, name: str) -> None:
-        result = QUERIES[name](spark.newSession(), folders[capture])
+def folders(odd_capture, tmp_path_factory):
+    empty = write_capture(tmp_path_factory.mktemp("empty_capture"), {})
+    return {"recorded": capture_dir("sf0.01"), "odd": odd_capture, "empty": empty}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("capture", ["recorded", "odd", "empty"])
+def test_query(side_by_side, folders, capture, name):
+    def check(spark, capture: str, name: str) -> None:
+        result = QUERIES[name](spark, folders[capture])
         if has_specification(name):
             assert_specified(result, name, folders[capture])
         elif capture == "empty":
@@ -32,13 +30,4 @@ def checks(request, spark, odd_capture, tmp_path_factory):
         else:
             assert collect(result)
 
-    cases = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("capture", ["recorded", "odd", "empty"])
-def test_query(request, checks, capture, name):
-    checks[request.node.name].result()
+    side_by_side(check)

@@ -46,17 +46,20 @@ def dying_before_each_commit(start_job, progress: Path):
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_a_live_job_survives_dying_before_its_commits(spark, odd_capture, tmp_path, name):
-    job, progress = LIVE_JOBS[name], tmp_path / "progress"
+def test_a_live_job_survives_dying_before_its_commits(side_by_side, odd_capture, tmp_path, name):
+    def check(spark, name: str) -> None:
+        job, folder = LIVE_JOBS[name], tmp_path / name
 
-    def start(ticks):
-        return job.start(ticks, str(tmp_path), str(progress), SETTINGS)
+        def start(ticks):
+            return job.start(ticks, str(folder), str(folder / "progress"), SETTINGS)
 
-    ticks = read_capture(spark, odd_capture, "ticks")
-    replay.stream_through(ticks, "arrived_at", dying_before_each_commit(start, progress), CUTS)
-    columns = run_sql(f"DESCRIBE ({specification(SPECIFICATIONS[name])})", odd_capture)
-    result = job.read(spark, str(tmp_path)).select([column for column, *_ in columns])
-    assert_specified(result, SPECIFICATIONS[name], odd_capture)
+        dying = dying_before_each_commit(start, folder / "progress")
+        replay.stream_through(read_capture(spark, odd_capture, "ticks"), "arrived_at", dying, CUTS)
+        columns = run_sql(f"DESCRIBE ({specification(SPECIFICATIONS[name])})", odd_capture)
+        result = job.read(spark, str(folder)).select([column for column, *_ in columns])
+        assert_specified(result, SPECIFICATIONS[name], odd_capture)
+
+    side_by_side(check)
 
 
 def test_landing_survives_dying_before_its_commits(spark, odd_capture, tmp_path):

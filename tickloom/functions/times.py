@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
+def midnight(day: date) -> datetime:
+    """The first instant of a UTC date, or of the date of a UTC time."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def whole_units(duration: Column, unit: int) -> Column:
     """A duration in whole units, cut toward zero."""
     return F.call_function("div", duration, F.lit(unit))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import layouts
+from tickloom.functions.times import midnight
 from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
 from tickloom.models.price_index import price_index
@@ -32,6 +33,11 @@ def since(cutoff: datetime, time: str = "ingested_at") -> Column:
     return (F.col(time) >= F.lit(cutoff)) & (F.col("event_date") >= cutoff.date())
 
 
+def _between(start: datetime, end: datetime) -> Column:
+    is_earlier = (F.col("ingested_at") < F.lit(end)) & (F.col("event_date") <= end.date())
+    return since(start) & is_earlier
+
+
 def update_silver(
     table: Table, staged: DataFrame, settings: Settings = Settings(), full_refresh: bool = False
 ) -> None:
@@ -52,18 +58,12 @@ def update_silver(
     table.merge_since(to_silver(ticks).where(is_pending), cutoff, mark)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class GoldModel:
-    """A gold table: its layout, its rule, how it is kept current, and its tests.
-
-    ``reread`` is how far before the table's mark a refresh computes rows again. A model without it
-    is replaced as a whole on every run. ``reach`` is how far from a row's time its ticks can lie.
-    """
+    """A gold table with its rule and its tests. As such, it is replaced whole on every run."""
 
     layout: Layout
     compute: Callable[[DataFrame, Settings], DataFrame]
-    reread: Callable[[Settings], timedelta] | None = None
-    reach: Callable[[Settings], timedelta] = lambda settings: timedelta()
     tests: Callable[[Settings], list[ColumnTest]] = lambda settings: []
 
     def update(
@@ -74,10 +74,28 @@ class GoldModel:
         full_refresh: bool = False,
     ) -> None:
         """Bring ``table`` up to date with the distinct ``ticks``."""
-        mark = None if full_refresh or self.reread is None else table.high_water_mark()
+        mark = None if full_refresh else table.high_water_mark()
         if mark is None:
             table.overwrite(self.compute(ticks, settings))
-            return
+        else:
+            self._extend(table, ticks, settings, mark)
+
+    def _extend(self, table: Table, ticks: DataFrame, settings: Settings, mark: datetime) -> None:
+        table.overwrite(self.compute(ticks, settings))
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedModel(GoldModel):
+    """A gold table whose newest rows are computed again and merged in by key.
+
+    ``reread`` is how far before the table's mark that starts. ``reach`` is how far from a row's
+    time the ticks behind it can lie.
+    """
+
+    reread: Callable[[Settings], timedelta]
+    reach: Callable[[Settings], timedelta] = lambda settings: timedelta()
+
+    def _extend(self, table: Table, ticks: DataFrame, settings: Settings, mark: datetime) -> None:
         cutoff = mark - self.reread(settings) - settings.refresh.lateness
         oldest_tick = cutoff - self.reach(settings) if settings.refresh.full_lookback else cutoff
         rows = self.compute(ticks.where(since(oldest_tick)), settings)
@@ -92,17 +110,30 @@ class GoldModel:
         settings: Settings = Settings(),
     ) -> None:
         """Recompute the rows dated ``first`` to ``last``. No other date's files are touched."""
-        if self.reread is None:
-            raise ValueError(f"{self.layout.name} can only be replaced as a whole")
         dates = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
-        reach = self.reach(settings)
-        start = datetime(first.year, first.month, first.day, tzinfo=UTC)
-        end = start + timedelta(days=len(dates)) + reach
-        is_before_end = (F.col("ingested_at") < F.lit(end)) & (F.col("event_date") <= end.date())
-        needed = ticks.where(since(start - reach) & is_before_end)
+        start, end = midnight(first), midnight(last) + timedelta(days=1)
+        needed = ticks.where(_between(start - self.reach(settings), end + self.reach(settings)))
         table.overwrite(self.compute(needed, settings), dates)
 
 
+class IndexModel(GoldModel):
+    """The price index, which has no key to merge on. Its newest dates are replaced instead.
+
+    Every row depends on the first match, so the ticks around that one are read along. That is exact
+    for ticks that only grow at their newest end, as silver does. Others need a full refresh.
+    """
+
+    def _extend(self, table: Table, ticks: DataFrame, settings: Settings, mark: datetime) -> None:
+        band = timedelta(seconds=settings.index.tolerance_seconds + 1)
+        cutoff = midnight(mark - settings.refresh.lateness - band)
+        first_match = table.low_water_mark()
+        if cutoff <= first_match + band:
+            super()._extend(table, ticks, settings, mark)
+            return
+        needed = _between(first_match - band, first_match + band) | since(cutoff - band)
+        table.overwrite_since(self.compute(ticks.where(needed), settings), cutoff)
+
+
 def _candle_length(settings: Settings) -> timedelta:
     return timedelta(minutes=settings.candles.interval_minutes)
 
@@ -112,28 +143,27 @@ def _beyond_lookback(settings: Settings, minutes: int) -> timedelta:
 
 
 # The newest stored candle may be unfinished, and late ticks may have reached those before it.
-CANDLES = GoldModel(
-    layouts.CANDLES,
+CANDLES = KeyedModel(
+    layout=layouts.CANDLES,
     compute=lambda ticks, settings: candles(ticks, settings.candles),
     reread=lambda settings: settings.candles.reread_intervals * _candle_length(settings),
     reach=_candle_length,
 )
 # A refresh goes back far enough for the ticks after the newest alert to find an ordinary reference.
-ALERTS = GoldModel(
-    layouts.ALERTS,
+ALERTS = KeyedModel(
+    layout=layouts.ALERTS,
     compute=lambda ticks, settings: price_alerts(ticks, settings.alerts),
     reread=lambda settings: _beyond_lookback(settings, settings.alerts.gap_slack_minutes),
     reach=lambda settings: _beyond_lookback(settings, settings.alerts.max_gap_minutes),
     tests=lambda settings: alert_tests(settings.quality),
 )
-VWAP_DEVIATION = GoldModel(
-    layouts.VWAP_DEVIATION,
+VWAP_DEVIATION = KeyedModel(
+    layout=layouts.VWAP_DEVIATION,
     compute=lambda ticks, settings: vwap_deviation(ticks),
     reread=lambda settings: -_INSTANT,
 )
-# The index has no key, and one late tick can change the base of every row.
-PRICE_INDEX = GoldModel(
-    layouts.PRICE_INDEX, compute=lambda ticks, settings: price_index(ticks, settings.index)
+PRICE_INDEX = IndexModel(
+    layout=layouts.PRICE_INDEX, compute=lambda ticks, settings: price_index(ticks, settings.index)
 )
 
 KEYED_MODELS = (CANDLES, ALERTS, VWAP_DEVIATION)

@@ -73,18 +73,16 @@ def merge_late_ticks(table: Table, day_ends: Table, offered: DataFrame, run_no:
     own_columns = [name for name in table.layout.columns if name not in bookkeeping]
     known = table.read(table.partitions_of(offered))
     new = checkpoint(distinct_ticks(offered.selectExpr(*own_columns)).join(known, key, "left_anti"))
-    dates = table.partitions_of(new)
+    new_ends = checkpoint(_day_ends(new))
+    dates = table.partitions_of(new_ends)
     if not dates:
         return
-
-    candidates = new.select(*DAY_ENDS.columns).unionByName(day_ends.read(dates))
-    last_tick = F.max("ingested_at").alias("ingested_at")
-    day_ends.overwrite(candidates.groupBy(*DAY_ENDS.key).agg(last_tick), dates)
+    day_ends.overwrite(_day_ends(new_ends.unionByName(day_ends.read(dates))), dates)
 
     # A new tick that ends its day also precedes the first tick of the pair's next active day.
     ends = day_ends.read()
     next_day = "lead(event_date) OVER (PARTITION BY pair ORDER BY event_date) AS event_date"
-    followed = ends.selectExpr(*key, next_day).dropna().join(new, key, "left_semi")
+    followed = ends.selectExpr(*key, next_day).dropna().join(new_ends, key, "left_semi")
     dates = sorted({*dates, *table.partitions_of(followed)})
 
     stored = table.read(dates).withColumnRenamed("previous_ingested_at", "stored_previous")
@@ -98,6 +96,10 @@ def merge_late_ticks(table: Table, day_ends: Table, offered: DataFrame, run_no:
     table.overwrite(with_gaps(ticks).withColumns(stamps), dates)
 
 
+def _day_ends(ticks: DataFrame) -> DataFrame:
+    return ticks.groupBy(*DAY_ENDS.key).agg(F.max("ingested_at").alias("ingested_at"))
+
+
 def alert_changes(
     alerts: Table,
     deliveries: DataFrame,

@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -164,7 +163,7 @@ def refresh_resume_after_failure(
             fault = spark.range(1).where("raise_error(concat('recovery drill ', id)) IS NULL")
             return model.compute(ticks, settings).unionByName(fault, allowMissingColumns=True)
 
-        return replace(model, compute=compute, reread=None)
+        return GoldModel(layout=model.layout, compute=compute)
 
     models = [model if model is incremental.CANDLES else dying(model) for model in GOLD_MODELS]
     return _replay_refreshes(spark, data_dir, cuts, {failing_run: models})
@@ -235,10 +234,10 @@ def incremental_drift(
 
 
 def price_index_refresh(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
-    """The index table as it stands after each run has replaced it."""
+    """The index table after each run has replaced it, as one late tick can change every row."""
     table, history = Table(spark, new_workspace(spark), layouts.PRICE_INDEX), replay.History()
     for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
-        incremental.PRICE_INDEX.update(table, distinct_ticks(run.visible))
+        incremental.PRICE_INDEX.update(table, distinct_ticks(run.visible), full_refresh=True)
         history.record(table.read())
     return history.rows()
 

@@ -8,7 +8,7 @@ A table takes one writer at a time, and the commit itself moves one partition af
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -102,11 +102,11 @@ class Table:
 
     def high_water_mark(self) -> datetime | None:
         """The greatest time in a table partitioned by that time's date, from its newest rows."""
-        for partition in reversed(self.partitions()):
-            newest = self.read([partition]).agg(F.max(F.unix_micros(self.layout.time))).first()[0]
-            if newest is not None:
-                return from_micros(newest)
-        return None
+        return self._outermost(reversed(self.partitions()), F.max)
+
+    def low_water_mark(self) -> datetime | None:
+        """The least time in such a table, from its oldest rows."""
+        return self._outermost(self.partitions(), F.min)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
@@ -122,6 +122,11 @@ class Table:
             rows = rows.where(self.is_in(partitions))
         self._replace(rows, partitions, self.layout.rebalance)
 
+    def overwrite_since(self, rows: DataFrame, time: datetime) -> None:
+        """``overwrite`` for the date of a UTC time and all later dates."""
+        newest = rows.where(F.col(self.layout.partition_by) >= time.date())
+        self._replace(newest, self.partitions_since(time), self.layout.rebalance)
+
     def merge(self, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Replace stored rows by key and add the rest; rows meeting ``delete_if`` remove their key.
 
@@ -165,6 +170,14 @@ class Table:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.partition_by}={partition}"
 
+    def _outermost(self, partitions: Iterable[str], extreme: Callable) -> datetime | None:
+        """The extreme time in the first of ``partitions`` that has rows."""
+        for partition in partitions:
+            micros = self.read([partition]).agg(F.unix_micros(extreme(self.layout.time))).first()[0]
+            if micros is not None:
+                return from_micros(micros)
+        return None
+
     def _extent(self, rows: DataFrame) -> tuple[list[str], datetime | None]:
         """The partitions of ``rows`` and their least time."""
         partitions, earliest = rows.selectExpr(
