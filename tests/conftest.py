@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # Thousands of different plans would fill the JVM's default cache of compiled code.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "3",
             # Far from UTC and off the full hour, so that a result that depends on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -49,7 +49,7 @@ def test_from_responses_to_gold(spark, tmp_path, capsys):
     assert_rows(read("live"), read("tables"))
 
     assert run("validate @topic @live @validation --until-idle") == 0
-    assert run("compact-bronze @bronze @compacted") == 0
+    assert run("compact-bronze @bronze @compacted 2000-01-01 2999-01-01") == 0
     assert run("query poll_outcomes @ --output @outcomes") == 0
     assert read("live", TYPED_TICKS).count() == 19
     assert read_lines(spark, str(tmp_path / "compacted")).count() == 19

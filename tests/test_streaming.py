@@ -95,6 +95,7 @@ def test_every_record_is_typed_or_dead_lettered_once(spark, odd_capture, tmp_pat
 
 def test_topic_addresses():
     assert topic_at("kafka://one:9092,two:9092/ticks") == KafkaTopic("one:9092,two:9092", "ticks")
+    assert topic_at("kafka://one/t?maxOffsetsPerTrigger=9").options == {"maxOffsetsPerTrigger": "9"}
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     with pytest.raises(ValueError, match="kafka://SERVERS/NAME"):
         topic_at("kafka://one:9092")

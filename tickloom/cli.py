@@ -7,12 +7,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import layouts
+from tickloom.functions.times import midnight
 from tickloom.plans import catalog
 from tickloom.plans.build import BuildError, Lakehouse, refresh
 from tickloom.plans.compaction import compact
@@ -117,8 +118,9 @@ def _backfill(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 
 def _compact_bronze(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Copy the many small bronze files into a few large ones per day."""
-    lines = read_lines(spark, args.bronze_dir, settings.bronze.file_pattern)
+    """Copy the many small bronze files of a range of dates into a few large ones per day."""
+    lines = read_lines(spark, args.bronze_dir, settings.bronze.file_pattern, midnight(args.first))
+    lines = lines.where(lines.flushed_at < midnight(args.last) + timedelta(days=1))
     with session_settings(spark, SCAN_SETTINGS):
         compact(lines, args.target_dir, settings.bronze.compacted_file_bytes).show()
 
@@ -168,7 +170,7 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, *built, "--database", "--full-refresh")
     add("audit", _audit, "tables_dir")
     add("backfill", _backfill, "tables_dir", "first", "last")
-    add("compact-bronze", _compact_bronze, "bronze_dir", "target_dir")
+    add("compact-bronze", _compact_bronze, "bronze_dir", "target_dir", "first", "last")
     add("compact-tables", _compact_tables, "tables_dir", "first", "last")
     add("validate", _validate, "topic", "tables_dir", *streamed)
     add("live", _live, "job", "topic", "tables_dir", *streamed)

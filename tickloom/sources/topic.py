@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,10 +83,10 @@ Topic = KafkaTopic | FolderTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://SERVERS/NAME``. Any other address is a folder."""
+    """The topic at ``kafka://SERVERS/NAME[?OPTION=VALUE&...]``. Any other address is a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not (servers and name):
+    _, servers, path, options, _ = urlsplit(address)
+    if not (servers and path.strip("/")):
         raise ValueError("a topic on a broker is written kafka://SERVERS/NAME")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, path.strip("/"), dict(parse_qsl(options)))
