@@ -110,10 +110,12 @@ def test_planted_regimes_are_recovered_at_any_level_of_volatility(spark):
     for pair, level in (("QUIET", 0.002), ("WILD", 0.03)):
         for step in (*range(400), *range(405, 500), 600):
             regime = planted[pair, at(30 * step)] = regimes.REGIMES[step // 25 % 3]
-            size, directness = shapes[regime]
+            size, body = shapes[regime]
             width = level * size * chance.lognormvariate(0, 0.3)
-            close = 1 + width * min(1, abs(chance.gauss(directness, 0.12)))
-            rows.append((pair, at(30 * step), 1.0, 1 + width, 1.0, close))
+            ends = [1.0, 1 + width * min(1, abs(chance.gauss(body, 0.12)))]
+            if regime != "TRENDING":
+                chance.shuffle(ends)
+            rows.append((pair, at(30 * step), ends[0], 1 + width, 1.0, ends[1]))
     schema = """pair string, window_start timestamp, open_price double, high_price double,
                 low_price double, close_price double"""
     stretches = regimes.candle_stretches(frame(spark, rows, schema))
@@ -122,6 +124,15 @@ def test_planted_regimes_are_recovered_at_any_level_of_volatility(spark):
     assert np.mean([planted[row[:2]] == row[2] for row in labelled]) > 0.95
 
 
+def test_regimes_of_a_recorded_feed_are_what_their_names_say(spark):
+    labelled = queries.learn_market_regimes(spark, capture_dir("sf0.1")).toPandas()
+    phases = labelled.assign(alerted=labelled.alert_count > 0).groupby("regime")
+    assert list(phases.alerted.mean().sort_values().index) == ["CALM", "TRENDING", "TURBULENT"]
+    assert phases.activity.mean().idxmax() == "TURBULENT"
+    assert phases.directness.mean().idxmax() == "TRENDING"
+    assert phases.size().min() > 0.1 * len(labelled)
+
+
 def test_anomalies_are_judged_against_their_own_pair(spark):
     chance, rows = random.Random(9), []
     for pair, usual_move in (("QUIET", 0.0002), ("WILD", 0.01), ("PEGGED", 0.0)):

@@ -78,9 +78,9 @@ def suggest_thresholds(
 ) -> DataFrame:
     """Per pair, the thresholds that each would fire on ``alert_share`` of its ``price_changes``.
 
-    They come from a quantile sketch that is off by at most 0.1 percent of the pair's ticks.
+    They come from a quantile sketch that is off by at most 0.05 percent of the pair's ticks.
     """
-    tails = F.percentile_approx("percent_change", [alert_share, 1 - alert_share], 1000)
+    tails = F.percentile_approx("percent_change", [alert_share, 1 - alert_share], 2000)
     return (
         changes.where("percent_change IS NOT NULL AND NOT is_gap_comparison")
         .groupBy("pair")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "first": {"type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
     "last": {"type": date.fromisoformat, "help": "last date, included"},
     "job": {"choices": LIVE_JOBS},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "as listed by the queries command"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
     "--listed-pairs": {"help": "Parquet table of pairs; other pairs' ticks go to the quarantine"},
     "--database": {"help": "catalog database that names the tables"},
     "database": {"help": "catalog database that names the tables"},
@@ -132,12 +132,6 @@ def _compact_tables(spark: SparkSession, args: Namespace, settings: Settings) ->
         table.compact([d for d in table.partitions() if str(args.first) <= d <= str(args.last)])
 
 
-def _queries(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:30}{query.__doc__}")
-
-
 def _query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run a ready-made query, with its own defaults, on a capture."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -156,11 +150,12 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--settings", type=Path, help="TOML file that overrides default settings")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *arguments: str) -> None:
+    def add(name: str, run: Callable, *arguments: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, until_idle=False)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        return command
 
     streamed = ("checkpoint_dir", "--until-idle")
     built = ("bronze_dir", "tables_dir", "--listed-pairs")
@@ -174,8 +169,9 @@ def _parser() -> ArgumentParser:
     add("compact-tables", _compact_tables, "tables_dir", "first", "last")
     add("validate", _validate, "topic", "tables_dir", *streamed)
     add("live", _live, "job", "topic", "tables_dir", *streamed)
-    add("queries", _queries)
-    add("query", _query, "name", "data_dir", "--output")
+    query = add("query", _query, "name", "data_dir", "--output")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

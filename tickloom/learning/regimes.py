@@ -26,7 +26,9 @@ REGIMES = ("CALM", "TRENDING", "TURBULENT")
 _LONGEST_STRETCH = 7 * DAY
 # Added to every range, so that a pegged pair's flat candles have a finite logarithm.
 _FLAT_RANGE = 1e-4
-# No state may shrink onto one repeated value, and no transition may become impossible.
+# A trend is judged from a candle and this many on either side of it.
+_TREND_NEIGHBOURS = 2
+# The states may not shrink onto repeated values, and no transition may become impossible.
 _MIN_VARIANCE = 0.01
 _PRIOR_COUNT = 1.0
 
@@ -34,7 +36,11 @@ _COUNTS_SCHEMA = "cell long, expected double"
 
 
 class RegimeModel(NamedTuple):
-    """State probabilities, and per state a Gaussian over activity and over directness."""
+    """State probabilities, and per state a Gaussian over activity and over directness.
+
+    The states share their variances. Given its own, the turbulent state grows wide enough to claim
+    every unusual candle, the flattest ones too.
+    """
 
     initial: np.ndarray
     transitions: np.ndarray
@@ -45,8 +51,8 @@ class RegimeModel(NamedTuple):
 _FIRST_GUESS = RegimeModel(
     initial=np.full(3, 1 / 3),
     transitions=np.full((3, 3), 0.1) + 0.7 * np.eye(3),
-    means=np.array([[-0.5, 0.3], [0.0, 0.8], [1.0, 0.3]]),
-    variances=np.array([[0.25, 0.05]] * 3),
+    means=np.array([[-0.3, 0.25], [0.0, 0.65], [0.6, 0.25]]),
+    variances=np.array([0.25, 0.03]),
 )
 
 
@@ -54,21 +60,24 @@ def candle_stretches(candles: DataFrame, settings: CandleSettings = CandleSettin
     """One row per stretch of a pair's adjacent candles, with their features as arrays.
 
     ``activity`` is the logarithm of a candle's range over its pair's median range. ``directness``
-    is the share of that range between open and close. Prices must be positive.
+    is 0 where the moves of the candles around it cancel out, and 1 where they are all the same.
+    Prices must be positive.
     """
     micros = F.unix_micros("window_start")
-    in_order = Window.partitionBy("pair").orderBy("window_start")
+    in_order = Window.partitionBy("pair").orderBy("number")
     usual = F.percentile_approx("size", 0.5).over(Window.partitionBy("pair"))
+    move = F.log(F.col("close_price") / F.col("open_price"))
+    around = in_order.rangeBetween(-_TREND_NEIGHBOURS, _TREND_NEIGHBOURS)
+    if_all_alike = F.sqrt((2 * _TREND_NEIGHBOURS + 1) * F.sum(move * move).over(around))
     features = {
         "activity": F.greatest(F.least(F.col("size") - usual, F.lit(2.0)), F.lit(-2.0)),
-        "directness": F.expr(
-            "coalesce(try_divide(abs(close_price - open_price), high_price - low_price), 0)"
-        ),
-        "stretch": slot(micros, settings.interval_minutes * MINUTE) - F.row_number().over(in_order),
+        "directness": F.zeroifnull(F.try_divide(F.abs(F.sum(move).over(around)), if_all_alike)),
+        "stretch": F.col("number") - F.row_number().over(in_order),
     }
     steps = F.sort_array(F.collect_list(F.struct("window_start", "activity", "directness")))
     return checkpoint(
         candles.withColumn("size", F.expr(f"ln(ln(high_price / low_price) + {_FLAT_RANGE})"))
+        .withColumn("number", slot(micros, settings.interval_minutes * MINUTE))
         .withColumns(features)
         .groupBy("pair", "stretch", slot(micros, _LONGEST_STRETCH))
         .agg(steps.alias("steps"))
@@ -120,7 +129,7 @@ def _reestimate(counts: np.ndarray) -> RegimeModel:
         starts.ravel() / starts.sum(),
         moves / moves.sum(1, keepdims=True),
         means,
-        np.maximum(variances, _MIN_VARIANCE),
+        np.maximum(np.average(variances, axis=0, weights=weights), _MIN_VARIANCE),
     )
 
 
@@ -140,8 +149,8 @@ def fit_regimes(stretches: DataFrame, max_passes: int = 15, tolerance: float = 0
     trending = model.means[:, 1].argmax()
     calm, turbulent = (state for state in model.means[:, 0].argsort() if state != trending)
     order = [calm, trending, turbulent]
-    by_row = RegimeModel(*(parameter[order] for parameter in model))
-    return by_row._replace(transitions=by_row.transitions[:, order])
+    transitions = model.transitions[np.ix_(order, order)]
+    return RegimeModel(model.initial[order], transitions, model.means[order], model.variances)
 
 
 def label_regimes(stretches: DataFrame, model: RegimeModel) -> DataFrame:
