@@ -48,6 +48,10 @@ def test_from_responses_to_gold(spark, tmp_path, capsys):
     assert run("live candles @topic @live @candles --until-idle") == 0
     assert_rows(read("live"), read("tables"))
 
+    chart = "--set pair='SOLUSD' --set first=2026-03-01 --set last=2026-03-01"
+    assert run(f"report candle_chart @tables {chart}") == 0
+    assert capsys.readouterr().out.count("UP") == 2
+
     assert run("validate @topic @live @validation --until-idle") == 0
     assert run("compact-bronze @bronze @compacted 2000-01-01 2999-01-01") == 0
     assert run("query poll_outcomes @ --output @outcomes") == 0

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+import tomllib
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -21,6 +22,7 @@ from tickloom.plans.incremental import KEYED_MODELS
 from tickloom.plans.publish import publish_responses
 from tickloom.plans.reconciliation import drift
 from tickloom.queries import QUERIES
+from tickloom.reports import REPORTS, run_report
 from tickloom.session import get_session, session_settings
 from tickloom.settings import Settings
 from tickloom.sources.bronze import SCAN_SETTINGS, read_lines
@@ -49,12 +51,14 @@ _ARGUMENTS = {
     "first": {"type": date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
     "last": {"type": date.fromisoformat, "help": "last date, included"},
     "job": {"choices": LIVE_JOBS},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of those listed below"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "one of those listed below"},
     "--listed-pairs": {"help": "Parquet table of pairs; other pairs' ticks go to the quarantine"},
     "--database": {"help": "catalog database that names the tables"},
     "database": {"help": "catalog database that names the tables"},
     "--full-refresh": {"action": "store_true", "help": "rebuild every table from all files"},
     "--until-idle": {"action": "store_true", "help": "work off what is there, then stop"},
+    "--set": {"action": "append", "default": [], "help": "an argument in TOML, such as count=5"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
 }
 
@@ -132,30 +136,51 @@ def _compact_tables(spark: SparkSession, args: Namespace, settings: Settings) ->
         table.compact([d for d in table.partitions() if str(args.first) <= d <= str(args.last)])
 
 
+def _report(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Serve a dashboard series, a study or a feed audit from the stored tables."""
+    options = tomllib.loads("\n".join(args.set))
+    if args.listed_pairs:
+        options["listed_pairs"] = _read(spark, args.listed_pairs, "listed_pairs")
+    _deliver(run_report(spark, args.report, args.tables_dir, settings, **options), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Run a ready-made query, with its own defaults, on a capture."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a ready-made query on a capture. It has its own defaults and takes no settings file."""
+    options = tomllib.loads("\n".join(args.set))
+    _deliver(QUERIES[args.query](spark, args.data_dir, **options), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame | None:
     return spark.read.schema(SCHEMAS[table]).parquet(path) if path else None
 
 
+def _listing(functions: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name:30}{run.__doc__.splitlines()[0]}" for name, run in functions.items())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description="Market-tick analytics on Spark.")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides default settings")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *arguments: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *arguments: str, menu: Mapping | None = None) -> None:
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=menu and _listing(menu),
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run, until_idle=False)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        return command
 
     streamed = ("checkpoint_dir", "--until-idle")
     built = ("bronze_dir", "tables_dir", "--listed-pairs")
@@ -169,9 +194,9 @@ def _parser() -> ArgumentParser:
     add("compact-tables", _compact_tables, "tables_dir", "first", "last")
     add("validate", _validate, "topic", "tables_dir", *streamed)
     add("live", _live, "job", "topic", "tables_dir", *streamed)
-    query = add("query", _query, "name", "data_dir", "--output")
-    query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
+    result = ("--set", "--output")
+    add("report", _report, "report", "tables_dir", "--listed-pairs", *result, menu=REPORTS)
+    add("query", _query, "query", "data_dir", *result, menu=QUERIES)
     return parser
 
 
