@@ -20,6 +20,8 @@ from tickloom.settings import BENCHMARK_PAIR
 # A correlation over fewer windows than this, one hour's worth, isn't reported.
 MIN_WINDOWS = 12
 
+_SERIES = ("log_return", "market")
+
 
 def priced_in_benchmark(
     ticks: DataFrame, benchmark: str = BENCHMARK_PAIR, tolerance_seconds: int = 30
@@ -43,30 +45,25 @@ def _beside_benchmark(returns: DataFrame, benchmark: str) -> DataFrame:
     return returns.where(~is_benchmark).join(market, "window_start")
 
 
-def _moments(frame: WindowSpec | None = None) -> list[Column]:
-    """Spark centres these as it goes, so a constant series has a variance of exactly zero."""
-    moments = {
-        "window_count": F.count("*"),
-        "covariance": F.covar_pop("log_return", "market"),
-        "own_variance": F.var_pop("log_return"),
-        "market_variance": F.var_pop("market"),
-    }
-    return [(m if frame is None else m.over(frame)).alias(name) for name, m in moments.items()]
-
-
-_CORRELATION = "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation"
+def _correlation(covariance: Column, own_variance: Column, market_variance: Column) -> Column:
+    """Pearson's correlation, and null where Spark's own would fail on a variance of zero."""
+    return F.try_divide(covariance, F.sqrt(own_variance * market_variance)).alias("correlation")
 
 
 def betas(returns: DataFrame, benchmark: str = BENCHMARK_PAIR) -> DataFrame:
     """How strongly and how closely each pair has followed the benchmark."""
+    # Merging partial variances leaves rounding noise, so a constant series is told by its range.
+    own, market = (F.when(F.min(name) < F.max(name), F.var_pop(name)) for name in _SERIES)
+    covariance = F.covar_pop(*_SERIES)
     return (
         _beside_benchmark(returns, benchmark)
         .groupBy("pair")
-        .agg(*_moments())
-        .where(F.col("window_count") >= MIN_WINDOWS)
-        .selectExpr(
-            "pair", "window_count", "try_divide(covariance, market_variance) AS beta", _CORRELATION
+        .agg(
+            F.count("*").alias("window_count"),
+            F.try_divide(covariance, market).alias("beta"),
+            _correlation(covariance, own, market),
         )
+        .where(F.col("window_count") >= MIN_WINDOWS)
     )
 
 
@@ -75,11 +72,18 @@ def trailing_correlation(
 ) -> DataFrame:
     """Each pair's correlation with the benchmark over the hours up to each window."""
     in_order = Window.partitionBy("pair").orderBy(F.unix_micros("window_start"))
+    trail = in_order.rangeBetween(1 - hours * HOUR, 0)
+    # A frame is aggregated row by row, which gives a constant series a variance of exactly zero.
+    moments = (F.covar_pop(*_SERIES), *map(F.var_pop, _SERIES))
     return (
         _beside_benchmark(returns, benchmark)
-        .select("pair", "window_start", *_moments(in_order.rangeBetween(1 - hours * HOUR, 0)))
+        .select(
+            "pair",
+            "window_start",
+            F.count("*").over(trail).alias("window_count"),
+            _correlation(*(moment.over(trail) for moment in moments)),
+        )
         .where(F.col("window_count") >= MIN_WINDOWS)
-        .selectExpr("pair", "window_start", "window_count", _CORRELATION)
     )
 
 
