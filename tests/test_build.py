@@ -118,14 +118,14 @@ def test_one_broken_gold_model_stops_no_other(lake):
     assert "missing" in str(raised.value.__cause__)
 
 
-def test_bootstrap_names_the_files_without_changing_them(spark, lake):
-    file = land(lake, ("XBTUSD", 0, 100))
+def test_bootstrap_may_come_before_any_file_and_never_changes_one(spark, lake):
     catalog.bootstrap(lake, "market")
-    later = land(lake, ("XBTUSD", 1500, 101))
+    assert spark.table("market.staging").isEmpty() and spark.table("market.gold_ohlc").isEmpty()
+    files = {land(lake, ("XBTUSD", 0, 100)), land(lake, ("XBTUSD", 1500, 101))}
     catalog.bootstrap(lake, "market")
     for name in ("bronze", "staging", "silver_prices", "gold_ohlc"):
         assert spark.table(f"market.{name}").count() == 2
-    assert {path for path in Path(lake.bronze_dir).rglob("*") if path.is_file()} == {file, later}
+    assert {path for path in Path(lake.bronze_dir).rglob("*") if path.is_file()} == files
 
 
 def test_with_enough_lateness_refreshes_equal_a_full_build(spark, odd_capture, lake):

@@ -39,6 +39,7 @@ def test_from_responses_to_gold(spark, tmp_path, capsys):
     assert run(f"bootstrap @bronze @tables commands {listed}") == 0
     assert run(f"refresh @bronze @tables --database commands {listed}") == 0
     assert collect(spark.sql("SELECT close_price FROM commands.gold_ohlc")) == [(9,), (19,)]
+    assert spark.table("commands.staging").count() == 19
 
     Table(spark, str(tmp_path / "tables"), layouts.CANDLES).overwrite(read("tables").limit(1))
     assert run("audit @tables") == 0

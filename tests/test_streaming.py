@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, assert_specified, at, collect, run_sql
+from tests.support import assert_rows, assert_specified, at, collect, frame, run_sql
 from tickloom import replay
 from tickloom.settings import Settings, StreamSettings
 from tickloom.sources.bronze import read_landed, read_lines
-from tickloom.sources.captures import read_capture
+from tickloom.sources.captures import SCHEMAS, read_capture
 from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic, KafkaTopic, topic_at
 from tickloom.specifications import specification
@@ -78,6 +78,15 @@ def test_landing_survives_dying_before_its_commits(spark, odd_capture, tmp_path)
     assert read_lines(spark, bronze).count() == len(expected)
 
 
+def test_a_parent_folder_holds_both_landed_and_uploaded_files(spark, tmp_path):
+    topic, bronze = FolderTopic(str(tmp_path / "topic")), tmp_path / "bronze"
+    topic.publish(frame(spark, [(0, 0, at(), "landed")], SCHEMAS["topic_records"]))
+    live, progress = str(bronze / "live"), str(tmp_path / "progress")
+    landing.start_landing(topic.stream(spark), live, progress, SETTINGS.stream).awaitTermination()
+    (bronze / "earlier.jsonl").write_text("uploaded\n")
+    assert collect(read_lines(spark, str(bronze)).select("line")) == [("landed",), ("uploaded",)]
+
+
 def test_every_record_is_typed_or_dead_lettered_once(spark, odd_capture, tmp_path):
     ticks = Table(spark, str(tmp_path), landing.TYPED_TICKS)
     dead_letters = Table(spark, str(tmp_path), landing.DEAD_LETTERS)

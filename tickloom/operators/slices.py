@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, slot_sql
@@ -21,27 +21,35 @@ SLICE_SECONDS = "spark.tickloom.sliceSeconds"
 _SHORTEST, _LONGEST = MINUTE, 3 * HOUR
 # The hottest key is taken to have one row in this many.
 _HOT_KEY_RATIO = 3
+_PARTITION_SETTINGS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
 
 
 def slice_width(rows: DataFrame, keys: Sequence[str]) -> int:
     """The length of a slice, which no result depends on.
 
-    It shrinks as the session's shuffle partitions grow. Even in a job on a single day, a slice of
-    the hottest key is then no more than one partition's fair share. Without keys, a slice takes
-    all rows and is cut finer. For a feed that comes in bursts, set ``SLICE_SECONDS`` instead.
+    It shrinks as the session's parallelism grows. Even in a job on a single day, a slice of the
+    hottest key is then no more than one task's fair share. Without keys, a slice takes all rows
+    and is cut finer. For a feed that comes in bursts, set ``SLICE_SECONDS`` instead.
     """
-    conf = rows.sparkSession.conf
-    if seconds := conf.get(SLICE_SECONDS, None):
+    spark = rows.sparkSession
+    if seconds := spark.conf.get(SLICE_SECONDS, None):
         if int(seconds) <= 0:
             raise ValueError(f"{SLICE_SECONDS} must be positive")
         width = int(seconds) * SECOND
     else:
-        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
-        width = min(max(_HOT_KEY_RATIO * DAY // partitions, _SHORTEST), _LONGEST)
+        width = min(max(_HOT_KEY_RATIO * DAY // _parallelism(spark), _SHORTEST), _LONGEST)
     return width if keys else width // _HOT_KEY_RATIO
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """The shuffle partitions if someone has sized them, and otherwise the cores."""
+    chosen = filter(None, (spark.conf.get(name, None) for name in _PARTITION_SETTINGS))
+    return int(next(chosen, spark.sparkContext.defaultParallelism))
+
+
 def with_slice(rows: DataFrame, time: str, width: int) -> DataFrame:
     """``rows`` with the number of the slice that each lies in."""
     return rows.selectExpr("*", f"{slot_sql(f'unix_micros({time})', width)} AS {SLICE}")
