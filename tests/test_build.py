@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_capture import message, ticker
-from tests.support import assert_rows, at, collect, data_files, frame
+from tests.support import assert_rows, at, collect, data_files, frame, run_sql
 from tickloom import layouts, replay
 from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
@@ -195,3 +195,8 @@ def test_compaction_keeps_every_line_and_replaces_its_earlier_output(spark, odd_
     assert all(day.files_after <= day.files_before for day in small)
     assert max(day.files_after for day in small) > max(day.files_after for day in large) == 1
     assert_rows(read_lines(spark, str(tmp_path)).select("line"), lines.select("line"))
+    account = """
+        SELECT flushed_at::DATE, count(DISTINCT file_path), count(*), count(DISTINCT line),
+               sum(strlen(line)), 1
+        FROM bronze_lines WHERE ends_with(file_path, '.jsonl') GROUP BY 1"""
+    assert_rows(large, run_sql(account, odd_capture))

@@ -43,18 +43,20 @@ def test_alert_risk_scores_each_later_candle_that_follows_another(spark, odd_cap
 
 
 def test_the_range_forecast_beats_the_training_median(spark):
-    data_dir = capture_dir("sf0.1")
-    ((usual_range,),) = run_sql(
-        f"""WITH ranges AS (
-                SELECT pair, time_bucket(INTERVAL 30 MINUTE, ingested_at) AS start,
-                       (max(price) / min(price) - 1) * 100 AS range_pct
-                FROM ticks WHERE price > 0 GROUP BY ALL)
-            SELECT median(range_pct) FROM ranges
-            WHERE start < '{TRAINING_END}'
-              AND (pair, start - INTERVAL 30 MINUTE) IN (SELECT (pair, start) FROM ranges)""",
-        data_dir,
+    all_cases = run_sql(
+        """WITH ranges AS (
+               SELECT pair, time_bucket(INTERVAL 30 MINUTE, ingested_at) AS start,
+                      (max(price) / min(price) - 1) * 100
+               FROM ticks WHERE price > 0 GROUP BY ALL)
+           FROM ranges
+           WHERE (pair, start - INTERVAL 30 MINUTE) IN (SELECT (pair, start) FROM ranges)""",
+        capture_dir("sf0.1"),
     )
-    cases = queries.learn_range_forecast(spark, data_dir).toPandas()
+    usual_range = np.median([size for _, start, size in all_cases if start < TRAINING_END])
+    scored = queries.learn_range_forecast(spark, capture_dir("sf0.1"))
+    assert_rows(scored.drop("forecast_pct"), [row for row in all_cases if row[1] >= TRAINING_END])
+
+    cases = scored.toPandas()
     assert cases.forecast_pct.between(0, math.inf, inclusive="left").all()
     error = (cases.range_pct - cases.forecast_pct).abs().median()
     assert error <= 0.9 * (cases.range_pct - usual_range).abs().median()
@@ -85,6 +87,18 @@ def test_forecasts_without_anything_to_learn_from(spark, odd_capture, tmp_path):
     assert {row[-1] for row in collect(forecasts.range_forecast(built, at(), unused))} == {0.0}
 
 
+def test_pair_traits(spark, odd_capture):
+    expected = """
+        SELECT pair, avg(ln(ask_price / bid_price - 1)), avg(ln(price * volume_24h)),
+               avg(ln(high_24h / low_24h))
+        FROM (SELECT DISTINCT * FROM ticks)
+        WHERE price > 0 AND volume_24h > 0 AND low_24h > 0 AND high_24h > 0 AND bid_price > 0
+          AND ask_price > bid_price
+        GROUP BY pair HAVING count(*) >= 10"""
+    clustered = queries.learn_pair_clusters(spark, odd_capture)
+    assert_rows(clustered.drop("cluster_id"), run_sql(expected, odd_capture))
+
+
 def test_pair_clusters_are_compact_and_settled(spark):
     pairs = queries.learn_pair_clusters(spark, capture_dir("sf0.1")).toPandas()
     traits = pairs[list(clusters.TRAITS)].to_numpy()

@@ -18,7 +18,9 @@ from tickloom.models.silver import to_silver, with_gaps
 from tickloom.models.staging import stage
 from tickloom.operators.lookup import lookup_table
 from tickloom.plans.incremental import GOLD_MODELS, since
+from tickloom.queries import QUERIES
 from tickloom.session import session_settings
+from tickloom.settings import Settings
 from tickloom.sources.captures import read_capture, read_deliveries, read_ticks
 
 
@@ -39,7 +41,7 @@ def silver(spark, odd_capture):
 
 @pytest.mark.parametrize("model", GOLD_MODELS, ids=lambda model: model.layout.name)
 def test_gold_models_read_few_columns_and_need_no_nested_loop_or_python(silver, plan_of, model):
-    plan = plan_of(model.compute(silver, replay.RESTORED_FILES))
+    plan = plan_of(model.compute(silver, Settings()))
     assert not re.search("Cartesian|NestedLoop|Python|ask_price", plan)
 
 
@@ -71,6 +73,14 @@ def test_copies_are_thinned_before_they_are_shuffled(spark, odd_capture, plan_of
     assert "1, Partial" in plan_of(to_silver(read_deliveries(spark, odd_capture)))
 
 
+@pytest.mark.parametrize("name", ["alert_frequency", "daily_market_summary", "trailing_vwap_24h"])
+def test_ticks_that_are_used_twice_are_deduplicated_once(spark, odd_capture, plan_of, name):
+    result = QUERIES[name](spark, odd_capture)
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*ingested_at#", executed)) == 1
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of):
     def join_with(max_bytes: int) -> str:
         return plan_of(spark.range(10**9).join(lookup_table(spark.range(100), max_bytes), "id"))

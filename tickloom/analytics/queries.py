@@ -16,9 +16,11 @@ from tickloom.analytics import (
     volume_sketches,
     vwap_studies,
 )
+from tickloom.functions.times import utc_date
 from tickloom.models.alerts import alert_type, alerts_from_changes, price_changes
 from tickloom.models.candles import candles
 from tickloom.models.price_index import indexed_matches
+from tickloom.models.silver import HAS_KEY
 from tickloom.models.vwap import vwap_deviation
 from tickloom.session import checkpoint
 from tickloom.settings import BENCHMARK_PAIR, AlertSettings
@@ -32,6 +34,13 @@ from tickloom.sources.captures import (
 )
 
 
+def _shared_ticks(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """Distinct ticks whose columns can't be pruned, so that all their uses share one shuffle."""
+    deliveries = read_deliveries(spark, data_dir).where(HAS_KEY)
+    ticks = deliveries.select(*layouts.TICK_KEY, *measures).distinct()
+    return ticks.withColumn("event_date", utc_date("ingested_at"))
+
+
 def _price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles without their tick count, the only column for which copies must be removed."""
     return candles(read_deliveries(spark, data_dir)).drop("tick_count")
@@ -53,7 +62,9 @@ def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's bars of alerts per pair and hour."""
-    return dashboard.alerts_per_hour(read_ticks(spark, data_dir), read_alerts(spark, data_dir))
+    ticks = _shared_ticks(spark, data_dir, "price")
+    changes = price_changes(ticks, outline=read_deliveries(spark, data_dir))
+    return dashboard.alerts_per_hour(ticks, alerts_from_changes(changes))
 
 
 def candle_series(
@@ -90,7 +101,8 @@ def top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles, alerts and VWAP positions in one daily row per pair."""
-    ticks, alerts = read_ticks(spark, data_dir), read_alerts(spark, data_dir)
+    ticks = _shared_ticks(spark, data_dir, "price", "vwap_24h", "volume_24h")
+    alerts = alerts_from_changes(price_changes(ticks, outline=read_deliveries(spark, data_dir)))
     return dashboard.daily_summary(candles(ticks), alerts, vwap_deviation(ticks))
 
 
@@ -147,7 +159,8 @@ def alert_context(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
 
 def trailing_vwap_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 24-hour VWAP and plain average from the observed trades, beside the exchange's VWAP."""
-    return vwap_studies.trailing_vwap(read_ticks(spark, data_dir))
+    ticks = _shared_ticks(spark, data_dir, "price", "last_trade_volume", "vwap_24h")
+    return vwap_studies.trailing_vwap(ticks)
 
 
 def vwap_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

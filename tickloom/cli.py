@@ -115,10 +115,10 @@ def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Recompute a range of dates of the keyed gold tables from silver."""
-    ticks = Table(spark, args.tables_dir, layouts.SILVER).read()
+    silver = Table(spark, args.tables_dir, layouts.SILVER)
     for model in KEYED_MODELS:
         table = Table(spark, args.tables_dir, model.layout)
-        model.backfill(table, ticks, args.first, args.last, settings)
+        model.backfill(table, silver, args.first, args.last, settings)
 
 
 def _compact_bronze(spark: SparkSession, args: Namespace, settings: Settings) -> None:

@@ -14,12 +14,13 @@ GAP_COLUMNS = ("previous_ingested_at", "seconds_since_last_tick")
 TICK_COLUMNS = tuple(name for name in SILVER.columns if name not in GAP_COLUMNS)
 _MEASURES = tuple(field.column for field in TICKER_FIELDS if field.column in TICK_COLUMNS)
 
+# Joins would add this filter to some uses of distinct ticks, which then couldn't share a shuffle.
+HAS_KEY = "pair IS NOT NULL AND ingested_at IS NOT NULL"
+
 
 def distinct_ticks(deliveries: DataFrame) -> DataFrame:
     """Each tick once, where all rows with the same pair and time are copies of one message."""
-    # Joins would add this filter to some uses of the result, which then couldn't share the shuffle.
-    ticks = deliveries.where("pair IS NOT NULL AND ingested_at IS NOT NULL")
-    ticks = ticks.dropDuplicates(list(TICK_KEY))
+    ticks = deliveries.where(HAS_KEY).dropDuplicates(list(TICK_KEY))
     # Derived from the key anew, so that a filter on the date still reaches the scan.
     return ticks.withColumn("event_date", utc_date("ingested_at"))
 

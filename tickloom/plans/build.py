@@ -18,7 +18,7 @@ from tickloom import layouts
 from tickloom.functions.times import from_micros
 from tickloom.models.messages import bronze_rows
 from tickloom.models.staging import stage
-from tickloom.plans.incremental import GOLD_MODELS, GoldModel, update_silver
+from tickloom.plans.incremental import GOLD_MODELS, GoldModel, Ticks, update_silver
 from tickloom.quality.column_tests import ColumnTest, failed_tests, silver_tests
 from tickloom.session import checkpoint, session_settings
 from tickloom.settings import Settings
@@ -109,9 +109,8 @@ def refresh(
 
         results = [_test_silver(silver, settings, listed_pairs, progress)]
         if results[0].status == Status.OK:
-            ticks = silver.read()
             jobs = [
-                submit(build_model, model, lake.table(model.layout), ticks, settings, full_refresh)
+                submit(build_model, model, lake.table(model.layout), silver, settings, full_refresh)
                 for model in models
             ]
             _record_progress(lake, staged, progress)
@@ -126,7 +125,7 @@ def refresh(
 
 
 def build_model(
-    model: GoldModel, table: Table, ticks: DataFrame, settings: Settings, full_refresh: bool = False
+    model: GoldModel, table: Table, ticks: Ticks, settings: Settings, full_refresh: bool = False
 ) -> ModelResult:
     """Update one gold table and run its tests."""
     model.update(table, ticks, settings, full_refresh)

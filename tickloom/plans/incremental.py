@@ -24,6 +24,9 @@ from tickloom.quality.column_tests import ColumnTest, alert_tests
 from tickloom.settings import Settings
 from tickloom.sources.table import Layout, Table
 
+# Distinct ticks. Given as a stored table, only the files of the needed dates are even listed.
+Ticks = DataFrame | Table
+
 # The least step in time: a cutoff this far beyond a mark takes exactly the rows after it.
 _INSTANT = timedelta(microseconds=1)
 
@@ -33,9 +36,16 @@ def since(cutoff: datetime, time: str = "ingested_at") -> Column:
     return (F.col(time) >= F.lit(cutoff)) & (F.col("event_date") >= cutoff.date())
 
 
-def _between(start: datetime, end: datetime) -> Column:
-    is_earlier = (F.col("ingested_at") < F.lit(end)) & (F.col("event_date") <= end.date())
-    return since(start) & is_earlier
+def _read(ticks: Ticks, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """All ticks, or those from ``start`` on and before any ``end``."""
+    if start is None:
+        return ticks.read() if isinstance(ticks, Table) else ticks
+    if isinstance(ticks, Table):
+        dates = ticks.partitions_since(start)
+        ticks = ticks.read([day for day in dates if end is None or day <= str(end.date())])
+    if end is not None:
+        ticks = ticks.where((ticks.ingested_at < F.lit(end)) & (ticks.event_date <= end.date()))
+    return ticks.where(since(start))
 
 
 def update_silver(
@@ -69,19 +79,19 @@ class GoldModel:
     def update(
         self,
         table: Table,
-        ticks: DataFrame,
+        ticks: Ticks,
         settings: Settings = Settings(),
         full_refresh: bool = False,
     ) -> None:
-        """Bring ``table`` up to date with the distinct ``ticks``."""
+        """Bring ``table`` up to date with ``ticks``."""
         mark = None if full_refresh else table.high_water_mark()
         if mark is None:
-            table.overwrite(self.compute(ticks, settings))
+            table.overwrite(self.compute(_read(ticks), settings))
         else:
             self._extend(table, ticks, settings, mark)
 
-    def _extend(self, table: Table, ticks: DataFrame, settings: Settings, mark: datetime) -> None:
-        table.overwrite(self.compute(ticks, settings))
+    def _extend(self, table: Table, ticks: Ticks, settings: Settings, mark: datetime) -> None:
+        table.overwrite(self.compute(_read(ticks), settings))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -95,16 +105,16 @@ class KeyedModel(GoldModel):
     reread: Callable[[Settings], timedelta]
     reach: Callable[[Settings], timedelta] = lambda settings: timedelta()
 
-    def _extend(self, table: Table, ticks: DataFrame, settings: Settings, mark: datetime) -> None:
+    def _extend(self, table: Table, ticks: Ticks, settings: Settings, mark: datetime) -> None:
         cutoff = mark - self.reread(settings) - settings.refresh.lateness
         oldest_tick = cutoff - self.reach(settings) if settings.refresh.full_lookback else cutoff
-        rows = self.compute(ticks.where(since(oldest_tick)), settings)
+        rows = self.compute(_read(ticks, oldest_tick), settings)
         table.merge_since(rows.where(since(cutoff, self.layout.time)), cutoff, mark)
 
     def backfill(
         self,
         table: Table,
-        ticks: DataFrame,
+        ticks: Ticks,
         first: date,
         last: date,
         settings: Settings = Settings(),
@@ -112,7 +122,7 @@ class KeyedModel(GoldModel):
         """Recompute the rows dated ``first`` to ``last``. No other date's files are touched."""
         dates = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
         start, end = midnight(first), midnight(last) + timedelta(days=1)
-        needed = ticks.where(_between(start - self.reach(settings), end + self.reach(settings)))
+        needed = _read(ticks, start - self.reach(settings), end + self.reach(settings))
         table.overwrite(self.compute(needed, settings), dates)
 
 
@@ -123,15 +133,16 @@ class IndexModel(GoldModel):
     for ticks that only grow at their newest end, as silver does. Others need a full refresh.
     """
 
-    def _extend(self, table: Table, ticks: DataFrame, settings: Settings, mark: datetime) -> None:
+    def _extend(self, table: Table, ticks: Ticks, settings: Settings, mark: datetime) -> None:
         band = timedelta(seconds=settings.index.tolerance_seconds + 1)
         cutoff = midnight(mark - settings.refresh.lateness - band)
         first_match = table.low_water_mark()
-        if cutoff <= first_match + band:
+        if cutoff - band <= first_match + band:
             super()._extend(table, ticks, settings, mark)
             return
-        needed = _between(first_match - band, first_match + band) | since(cutoff - band)
-        table.overwrite_since(self.compute(ticks.where(needed), settings), cutoff)
+        around_first = _read(ticks, first_match - band, first_match + band)
+        needed = around_first.unionByName(_read(ticks, cutoff - band))
+        table.overwrite_since(self.compute(needed, settings), cutoff)
 
 
 def _candle_length(settings: Settings) -> timedelta:

@@ -79,9 +79,9 @@ class RefreshSettings:
     """How a refresh treats the seam between two runs. The defaults read the least data.
 
     ``lateness_minutes`` lets every table take ticks that far behind its high-water mark.
-    ``link_runs`` measures a pair's first gap in a run from its last stored tick; any lateness
-    implies it. ``full_lookback`` lets re-evaluated alerts use prices from before the cutoff.
-    ``threads`` is how many tables are written side by side.
+    ``link_runs`` measures a pair's first gap in a run from its last stored tick, which takes a scan
+    of all of silver's keys; any lateness implies it. ``full_lookback`` lets re-evaluated alerts use
+    prices from before the cutoff. ``threads`` is how many tables are written side by side.
     """
 
     lateness_minutes: int = 0
