@@ -36,7 +36,7 @@ from tickloom.sources.captures import (
 
 def _shared_ticks(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     """Distinct ticks whose columns can't be pruned, so that all their uses share one shuffle."""
-    deliveries = read_deliveries(spark, data_dir).where(HAS_KEY)
+    deliveries = read_deliveries(spark, data_dir).where(f"{HAS_KEY} AND event_date IS NOT NULL")
     ticks = deliveries.select(*layouts.TICK_KEY, *measures).distinct()
     return ticks.withColumn("event_date", utc_date("ingested_at"))
 
