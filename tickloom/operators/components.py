@@ -25,7 +25,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    # Taking the key from an aggregate makes a join shuffle this side anew. Adaptive execution
+    # splits the edges of a hub over several tasks only between two fresh shuffles.
+    least = edges.groupBy("high").agg(F.max("high").alias("node"), F.min("low").alias("least"))
+    return least.select(F.col("node").alias(name), "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

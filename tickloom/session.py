@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results depend on none of these; they are what the jobs run best with.
 SESSION_DEFAULTS = {
@@ -69,7 +70,15 @@ def new_workspace(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tickloom-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
+def checkpoint(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
+
+    ``release_shuffles`` has Spark free the shuffle files behind them at once, and not at its next
+    garbage collection, so that the steps of a long job don't add up on the executors' disks.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if not release_shuffles:
+        return rows.checkpoint()
+    with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        # Spark reads the setting when a DataFrame is made.
+        return rows.select("*").checkpoint()
