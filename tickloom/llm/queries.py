@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import bpe
 from tickloom.llm.corpus import default_tokenizer, in_fold, read_table
+from tickloom.llm.decontamination import benchmark_items, find_leaks
+from tickloom.llm.embedding_dedup import embedding_classes
 from tickloom.llm.language import fit_language_model, identify_language
+from tickloom.llm.minhash import near_duplicate_classes
+from tickloom.llm.pii import find_pii, fit_pii_model
+from tickloom.llm.pii_examples import example_table
+from tickloom.llm.pii_patterns import PATTERN_KINDS
 from tickloom.llm.quality import fit_quality_model, score_quality
-from tickloom.llm.toxicity import fit_lexicon, score_toxicity
+from tickloom.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +29,50 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' matches, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    model = fit_pii_model(example_table(spark))
+    return find_pii(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(written(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        written(F.col("pii")).alias("spans"),
+    )
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9, and the group that they connect it to."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and how closely the best of them matches."""
+    items = benchmark_items(read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_table(spark, data_dir, "documents"), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        *(
+            F.coalesce(F.array_max(f"leaks.{measure}"), F.lit(0.0)).alias(measure)
+            for measure in ("score", "question_overlap", "answer_overlap")
+        ),
+    )
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, by a network that never saw the held-out quarter."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
@@ -34,11 +84,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The lexicon that a corpus's labels teach, with a fifth of them held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return fit_lexicon(read_table(spark, data_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon learnt without the labels of the held-out fifth."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
-    lexicon = fit_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(score_toxicity(docs, lexicon), held_out, F.col("toxicity.score"), 0.5)
+    docs, lexicon = read_table(spark, data_dir, "documents"), corpus_lexicon(spark, data_dir)
+    return _predictions(score_toxicity(docs, lexicon), in_fold(0, 5), F.col("toxicity.score"), 0.5)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

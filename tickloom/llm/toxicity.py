@@ -65,8 +65,10 @@ _LOOK_ALIKES = {
 # Digits and signs that are written for letters. A 1 stays, as it may stand for an i or an l.
 _DIGITS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 _SIGNS = {"@": "a", "$": "s", "!": "i"}
-# The soft hyphen, zero-width spaces and joiners.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+    "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
+)
 
 _SPACE = ord(" ")
 _MAX_AMBIGUOUS_LETTERS = 6
