@@ -55,6 +55,13 @@ def test_alerts_of_one_instant_are_listed_in_utf8_order(spark):
 
 def test_a_name_that_fits_two_listed_pairs_gets_no_suggestion(spark):
     listed = frame(spark, [("ETHUSD",), ("AB/C",), ("A/BC",)], "pair string")
-    names = [(name, at()) for name in (" ｅｔｈ/usd,XBTUSD", "abc", "", "ETHUSD")]
+    names = [(name, at()) for name in (" ｅｔｈ/usd", "abc", "", "ETHUSD")]
     found = feed.likely_pairs(frame(spark, names, "pair string, ingested_at timestamp"), listed)
-    assert_rows(found, [(" ｅｔｈ/usd,XBTUSD", 1, "ETHUSD"), ("abc", 1, None), ("", 1, None)])
+    assert_rows(found, [(" ｅｔｈ/usd", 1, "ETHUSD"), ("abc", 1, None), ("", 1, None)])
+
+
+def test_a_list_of_names_gets_a_suggestion_only_if_they_agree(spark):
+    listed = frame(spark, [("ETHUSD",), ("XBTUSD",)], "pair string")
+    names = [("ETHUSD,XBTUSD,junk", at()), ("ETHUSD,eth/usd,", at())]
+    found = feed.likely_pairs(frame(spark, names, "pair string, ingested_at timestamp"), listed)
+    assert [row[-1] for row in collect(found)] == [None, "ETHUSD"]

@@ -62,6 +62,16 @@ def test_the_range_forecast_beats_the_training_median(spark):
     assert error <= 0.9 * (cases.range_pct - usual_range).abs().median()
 
 
+def test_the_range_forecast_also_beats_it_on_a_far_wilder_market(spark, tmp_path):
+    ticks = read_ticks(spark, capture_dir("sf0.1")).where("price > 0")
+    wild = candles(ticks.withColumn("price", F.pow("price", 20)))
+    training = wild.where(F.col("window_start") < F.lit(TRAINING_END))
+    usual_range = training.selectExpr("median((high_price / low_price - 1) * 100)").first()[0]
+    cases = forecasts.range_forecast(wild, TRAINING_END, str(tmp_path / "model")).toPandas()
+    error = (cases.range_pct - cases.forecast_pct).abs().median()
+    assert usual_range > 10 and error <= 0.9 * (cases.range_pct - usual_range).abs().median()
+
+
 def test_a_forecast_never_sees_its_own_candle(spark, odd_capture, tmp_path):
     def forecast(ticks, folder):
         built = candles(ticks)
@@ -133,6 +143,7 @@ def test_planted_regimes_are_recovered_at_any_level_of_volatility(spark):
     schema = """pair string, window_start timestamp, open_price double, high_price double,
                 low_price double, close_price double"""
     stretches = regimes.candle_stretches(frame(spark, rows, schema))
+    assert sorted(len(row.activity) for row in stretches.collect()) == [1, 1, 95, 95, 400, 400]
     labelled = collect(regimes.label_regimes(stretches, regimes.fit_regimes(stretches)))
     assert [row[:2] for row in labelled] == sorted(planted)
     assert np.mean([planted[row[:2]] == row[2] for row in labelled]) > 0.95

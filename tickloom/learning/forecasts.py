@@ -20,15 +20,22 @@ from tickloom.functions.times import MINUTE, window_start
 from tickloom.session import checkpoint
 from tickloom.settings import CandleSettings
 
-# Moves enter on a log scale between these percentages. Flat candles and bad prints lie beyond.
-_SMALLEST_MOVE, _LARGEST_MOVE = 0.01, 5.0
+# Moves enter on a log scale. This percentage is added, so that a flat candle has a logarithm.
+_SMALLEST_MOVE = 0.01
+_LOG_OF_LARGEST_DOUBLE = 709.0
+# A log range further than this from its forecast counts by its distance, not by the square.
+_HUBER_DISTANCE = 0.5
+_REWEIGHTINGS = 2
 # Each signal becomes three features: its mean over this many of the preceding candles.
 _MEMORIES = (1, 4, 48)
 
 
 def _log_size(percent: Column) -> Column:
-    size = F.least(F.coalesce(F.abs(percent), F.lit(0.0)), F.lit(_LARGEST_MOVE))
-    return F.log(size + _SMALLEST_MOVE)
+    return _finite(F.log(F.coalesce(F.abs(percent), F.lit(0.0)) + _SMALLEST_MOVE))
+
+
+def _finite(logarithm: Column) -> Column:
+    return F.least(logarithm, F.lit(_LOG_OF_LARGEST_DOUBLE))
 
 
 def _price_signals() -> dict[str, Column]:
@@ -87,11 +94,22 @@ def alert_risk(
     return scored.select("pair", "window_start", had_alert, probability.alias("alert_probability"))
 
 
+def _robust_fit(cases: DataFrame) -> LinearRegressionModel:
+    """Huber regression by reweighted least squares, which takes one pass for each step."""
+    regression = LinearRegression(regParam=0.01, solver="normal", weightCol="weight")
+    model = regression.fit(cases.withColumn("weight", F.lit(1.0)))
+    miss = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_HUBER_DISTANCE))
+    for _ in range(_REWEIGHTINGS):
+        weighted = model.transform(cases).withColumn("weight", _HUBER_DISTANCE / miss)
+        model = regression.fit(weighted.drop("prediction"))
+    return model
+
+
 def range_forecast(candles: DataFrame, split: datetime, model_dir: str) -> DataFrame:
     """The actual and the forecast range of each candle from ``split`` on. Prices must be positive.
 
-    The regression is on the logarithm of the range, so it aims at a typical candle and not at a
-    mean that a few wild ones dominate. Without training cases the forecast is 0.
+    The regression is on the logarithm of the range and has Huber's loss, so it aims at a typical
+    candle of any market, and bad prints hardly move it. Without training cases the forecast is 0.
     """
     outcomes = [
         percent_move("high_price", "low_price").alias("range_pct"),
@@ -100,8 +118,7 @@ def range_forecast(candles: DataFrame, split: datetime, model_dir: str) -> DataF
     training, scored = _split_cases(candles, _price_signals(), outcomes, split)
     forecast = F.lit(0.0)
     if not training.isEmpty():
-        LinearRegression(regParam=0.01, solver="normal").fit(training).save(model_dir)
+        _robust_fit(training).save(model_dir)
         scored = LinearRegressionModel.load(model_dir).transform(scored)
-        size = F.least(F.exp("prediction") - _SMALLEST_MOVE, F.lit(_LARGEST_MOVE))
-        forecast = F.greatest(size, forecast)
+        forecast = F.greatest(F.exp(_finite(F.col("prediction"))) - _SMALLEST_MOVE, forecast)
     return scored.select("pair", "window_start", "range_pct", forecast.alias("forecast_pct"))

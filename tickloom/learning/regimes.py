@@ -7,6 +7,7 @@ their own stretches of candles, Spark sums the expected counts, and only those s
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -16,14 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, MINUTE, slot, window_start
+from tickloom.functions.times import MINUTE, slot, window_start
 from tickloom.session import checkpoint
 from tickloom.settings import CandleSettings
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("CALM", "TRENDING", "TURBULENT")
 
-# A stretch of adjacent candles is cut after this long, which bounds what one row holds.
-_LONGEST_STRETCH = 7 * DAY
 # Added to every range, so that a pegged pair's flat candles have a finite logarithm.
 _FLAT_RANGE = 1e-4
 # A trend is judged from a candle and this many on either side of it.
@@ -61,7 +62,8 @@ def candle_stretches(candles: DataFrame, settings: CandleSettings = CandleSettin
 
     ``activity`` is the logarithm of a candle's range over its pair's median range. ``directness``
     is 0 where the moves of the candles around it cancel out, and 1 where they are all the same.
-    Prices must be positive.
+    Prices must be positive. A stretch is never cut: a year of half hours takes 0.4 MB, however many
+    ticks lie behind them.
     """
     micros = F.unix_micros("window_start")
     in_order = Window.partitionBy("pair").orderBy("number")
@@ -79,7 +81,7 @@ def candle_stretches(candles: DataFrame, settings: CandleSettings = CandleSettin
         candles.withColumn("size", F.expr(f"ln(ln(high_price / low_price) + {_FLAT_RANGE})"))
         .withColumn("number", slot(micros, settings.interval_minutes * MINUTE))
         .withColumns(features)
-        .groupBy("pair", "stretch", slot(micros, _LONGEST_STRETCH))
+        .groupBy("pair", "stretch")
         .agg(steps.alias("steps"))
         .select("pair", "steps.window_start", "steps.activity", "steps.directness")
     )
@@ -111,8 +113,13 @@ def _forward_backward(model: RegimeModel, activity: pd.Series, directness: pd.Se
     return seen, forward * backward, moves
 
 
+def _of_like_length(stretches: pd.DataFrame) -> list[pd.DataFrame]:
+    """Groups in which padding to the longest stretch multiplies the size by eight at most."""
+    return [alike for _, alike in stretches.groupby(np.log2(stretches["activity"].map(len)) // 3)]
+
+
 def _expected_counts(model: RegimeModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in (alike for mixed in batches for alike in _of_like_length(mixed)):
         seen, states, moves = _forward_backward(model, batch["activity"], batch["directness"])
         moments = (np.einsum("stk,stf->kf", states, seen**power) for power in (0, 1, 2))
         counts = np.column_stack([states[:, 0].sum(0), moves, *moments]).ravel()
@@ -133,7 +140,7 @@ def _reestimate(counts: np.ndarray) -> RegimeModel:
     )
 
 
-def fit_regimes(stretches: DataFrame, max_passes: int = 15, tolerance: float = 0.01) -> RegimeModel:
+def fit_regimes(stretches: DataFrame, max_passes: int = 99, tolerance: float = 0.01) -> RegimeModel:
     """Fit until no parameter moves by ``tolerance``. States are ordered as ``REGIMES``."""
     model = _FIRST_GUESS
     features = stretches.select("activity", "directness")
@@ -145,6 +152,8 @@ def fit_regimes(stretches: DataFrame, max_passes: int = 15, tolerance: float = 0
         before, model = model, _reestimate(np.array([total for _, total in totals]))
         if max(np.abs(new - old).max() for new, old in zip(model, before)) < tolerance:
             break
+    else:
+        log.warning("the regimes had not settled after %d passes", max_passes)
 
     trending = model.means[:, 1].argmax()
     calm, turbulent = (state for state in model.means[:, 0].argsort() if state != trending)
@@ -156,13 +165,16 @@ def fit_regimes(stretches: DataFrame, max_passes: int = 15, tolerance: float = 0
 def label_regimes(stretches: DataFrame, model: RegimeModel) -> DataFrame:
     """Each candle's most probable ``regime`` given its whole stretch, and that probability."""
 
+    def decode_alike(alike: pd.DataFrame) -> pd.DataFrame:
+        _, states, _ = _forward_backward(model, alike["activity"], alike["directness"])
+        own = [padded[: len(real)] for padded, real in zip(states, alike["activity"])]
+        best, confidence = [s.argmax(1) for s in own], [s.max(1).clip(0, 1) for s in own]
+        return pd.DataFrame({"state": best, "confidence": confidence}, alike.index)
+
     @F.pandas_udf("state array<int>, confidence array<double>")
     def decode(activity: pd.Series, directness: pd.Series) -> pd.DataFrame:
-        _, states, _ = _forward_backward(model, activity, directness)
-        own = [padded[: len(real)] for padded, real in zip(states, activity)]
-        return pd.DataFrame(
-            {"state": [s.argmax(1) for s in own], "confidence": [s.max(1).clip(0, 1) for s in own]}
-        )
+        mixed = pd.DataFrame({"activity": activity, "directness": directness})
+        return pd.concat(map(decode_alike, _of_like_length(mixed))).sort_index()
 
     per_candle = ("window_start", "state", "confidence", "activity", "directness")
     return (

@@ -51,11 +51,13 @@ def unknown_pairs(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
 def likely_pairs(ticks: DataFrame, listed_pairs: DataFrame) -> DataFrame:
     """Each unlisted name with the ``suggested_pair`` that it is a misspelling of, if just one fits.
 
-    Names are matched without regard to case, character width, spaces and slashes. Of a list of
-    names, as in a request for several pairs, the first counts.
+    Names are matched without regard to case, character width, spaces and slashes. A list of
+    names gets a suggestion only if they all agree.
     """
-    first_name = F.substring_index(F.translate("pair", _FULL_WIDTH, _PLAIN_WIDTH), ",", 1)
-    plain_name = F.upper(F.translate(first_name, " /", "")).alias("plain_name")
+    narrow = F.translate("pair", _FULL_WIDTH, _PLAIN_WIDTH)
+    parts = F.split(F.upper(F.translate(narrow, " /", "")), ",")
+    names = F.array_distinct(F.array_remove(parts, ""))
+    plain_name = F.when(F.size(names) == 1, names[0]).alias("plain_name")
     only_one = F.expr("if(count(*) = 1, min(pair), NULL) AS suggested_pair")
     return (
         unknown_pairs(ticks, listed_pairs)

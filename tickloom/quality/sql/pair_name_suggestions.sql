@@ -7,7 +7,9 @@ WITH names AS (
                                FOR c IN string_split(pair, '')], '') AS name
     FROM names
 ), plain AS (
-    SELECT * REPLACE (upper(regexp_replace(name, '(?s),.*|[ /]', '', 'g')) AS name) FROM narrowed
+    SELECT * REPLACE (if(len(parts) = 1, parts[1], NULL) AS name)
+    FROM (SELECT *, list_distinct(regexp_extract_all(upper(translate(name, ' /', '')), '[^,]+')) AS parts
+          FROM narrowed)
 )
 SELECT pair, tick_count,
        (SELECT if(count(*) = 1, min(listed.pair), NULL) FROM plain listed
