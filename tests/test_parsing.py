@@ -144,3 +144,9 @@ def test_a_published_message_reads_back_as_it_was_polled(spark):
     assert not any("\n" in text for text in payloads)
     read_back = bronze_rows(records.withColumnRenamed("payload", "line")).drop("data")
     assert_rows(read_back, [(pair, time) for pair, _, time in sent])
+
+
+@pytest.mark.parametrize("data", ['{"c":[1e400,-0.1234567890123456789],"1\\"2":"3.0"}', "1E+400"])
+def test_numbers_are_published_as_they_were_sent(spark, data):
+    responses = frame(spark, [('{"result": {"X": ' + data + "}}",)], "body string")
+    assert unwrap_responses(responses).first().data == data

@@ -12,6 +12,7 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
+_NUMBER_TAG = "number-7f3c9a51d2e84b60:"
 _NUMBER_SHAPES = {
     "double": r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z",
     "bigint": r"^ *+[+-]?+\d++ *+\z",
@@ -60,6 +61,17 @@ def unmark(marked_string: str) -> str:
     return f"""replace(substring({marked_string}, 2), '" ', '"')"""
 
 
+def shield_numbers(text: str) -> str:
+    """Well-formed ``text`` with its numbers as tagged strings, which the parser can't round."""
+    up_to_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
+    return f"""regexp_replace({text}, r'{up_to_number}', '$1"{_NUMBER_TAG}$2"')"""
+
+
+def unshield_numbers(value: str) -> str:
+    """A value parsed as text from the output of ``shield_numbers``, with its numbers as sent."""
+    return rf"""regexp_replace({value}, r'"?{_NUMBER_TAG}([-+.\deE]++)"?', '$1')"""
+
+
 def kind(marked_value: str) -> str:
     """The JSON kind of a value that was parsed as text from the output of ``mark_strings``."""
     return (

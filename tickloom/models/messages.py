@@ -31,7 +31,8 @@ _USUAL_MESSAGE = '{"pair": "*", "data": ' + USUAL_TICKER + ', "ingestion_time":
 def _read_response(body: str) -> str:
     """SQL for a struct of a response's ``outcome`` and its ticker as ``data``."""
     marked_ticker = "get(map_values(marked.` result`), 0)"
-    ticker = f"get(map_values(from_json({body}, 'result map<string, string>').result), 0)"
+    result = f"from_json({json.shield_numbers(body)}, 'result map<string, string>').result"
+    ticker = json.unshield_numbers(f"get(map_values({result}), 0)")
     outcome = f"""
         CASE WHEN {body} IS NULL THEN 'NO_ANSWER'
              WHEN marked IS NULL THEN 'MALFORMED'
