@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, assert_rows, at, collect, frame
 from tickloom.functions.times import HOUR, MINUTE, SECOND
 from tickloom.operators.components import connected_components
-from tickloom.operators.correlation import correlated_series
+from tickloom.operators.correlation import block_count, correlated_series
 from tickloom.operators.medians import MAX_LISTED_VALUES, exact_medians
 from tickloom.operators.series import maximum_before, runs, with_previous
 from tickloom.operators.slices import SLICE_SECONDS, slice_width
@@ -62,6 +62,10 @@ def test_slices_shrink_as_the_cluster_grows(spark):
     assert [width(8), width(432), width(50_000)] == [3 * HOUR, 10 * MINUTE, MINUTE]
 
 
+def test_correlation_blocks_follow_the_cores_and_the_series():
+    assert [block_count(*size) for size in ((10, 8), (108, 8), (15_001, 8))] == [1, 4, 15]
+
+
 def test_previous_row(rows):
     expected = [
         (key, *point, *before)

@@ -8,15 +8,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import at, collect
 from tickloom import layouts, replay
 from tickloom.analytics import alert_studies, comovement, dashboard, vwap_studies
+from tickloom.functions.times import HOUR, MINUTE
 from tickloom.models.alerts import price_changes
 from tickloom.models.candles import candles
 from tickloom.models.messages import bronze_rows
 from tickloom.models.silver import to_silver, with_gaps
 from tickloom.models.staging import stage
 from tickloom.operators.lookup import lookup_table
+from tickloom.operators.slices import WIDTH, widths_by_density
 from tickloom.plans.incremental import GOLD_MODELS, since
 from tickloom.queries import QUERIES
 from tickloom.session import session_settings
@@ -109,3 +111,17 @@ def test_a_single_pair_is_spread_over_the_tasks(spark, job):
     with session_settings(spark, cluster):
         tasks = job(ticks).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert tasks.value_counts(normalize=True).max() < 0.06
+
+
+def test_on_a_large_cluster_only_dense_pairs_get_narrow_slices(spark):
+    ticks = spark.range(30_000).selectExpr(
+        "if(id % 120 = 0, 'SPARSE', 'DENSE') AS pair",
+        "timestamp_seconds(id) AS ingested_at",
+        "double(id % 97) AS price",
+    )
+    expected = [collect(job(ticks)) for job in (with_gaps, price_changes)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4320"}):
+        sized = widths_by_density(ticks, ["pair"], "ingested_at")(ticks)
+        widths = dict(sized.select("pair", WIDTH).distinct().collect())
+        assert [collect(job(ticks)) for job in (with_gaps, price_changes)] == expected
+    assert widths["DENSE"] < 3 * MINUTE and widths["SPARSE"] == 3 * HOUR

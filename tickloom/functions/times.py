@@ -57,7 +57,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return whole_units(elapsed(start, end), SECOND)
 
 
-def slot_sql(micros: str, width: int) -> str:
+def slot_sql(micros: str, width: int | str) -> str:
     """SQL for ``slot``."""
     return f"(({micros} - pmod({micros}, {width})) div {width})"
 

@@ -2,30 +2,43 @@
 
 Two series are compared only where both have a value, so any couple may qualify on a short overlap
 and no index or signature can rule one out. What can be avoided is shuffling a row per couple.
-Series are hashed into blocks, each task gets two blocks and finds all their correlations with a few
-matrix products, and only qualifying couples leave it.
+Series are dealt into blocks, and each two blocks make a tile. A task walks through a tile's history
+one segment at a time, keeps running moments of all its couples, and returns those that qualify.
+So neither its memory nor the number of copies of a reading grows with the history.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 
 # Series travel as arrays of at most this many steps.
 _SEGMENT_STEPS = 512
-# Blocks are sized to keep both a block's value matrix and a tile's result matrices small.
+# A tile holds a few matrices with this many rows and columns at most.
 MAX_BLOCK_SERIES = 1024
-_MAX_BLOCK_CELLS = 4_000_000
+_MIN_BLOCK_SERIES = 16
 # A variance this small beside the sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
 
 
+def block_count(series: int, cores: int, block_series: int = MAX_BLOCK_SERIES) -> int:
+    """Enough blocks to bound their size and give each core a tile. A reading is copied so often."""
+    for_cores = min(math.ceil(math.sqrt(2 * cores)), series // _MIN_BLOCK_SERIES)
+    return max(1, for_cores, math.ceil(series / block_series))
+
+
 def correlated_series(
     rows: DataFrame,
     key: str,
@@ -46,74 +59,101 @@ def correlated_series(
         .agg(F.collect_list(F.struct(step, value)).alias("points"))
         .selectExpr("key", "part", f"points.{step} AS steps", f"points.{value} AS readings")
     )
-    series, parts = segments.agg(F.count_distinct("key"), F.count_distinct("part")).first()
-    fitting = _MAX_BLOCK_CELLS // (max(parts, 1) * _SEGMENT_STEPS)
-    blocks = max(1, math.ceil(series / max(1, min(block_series, fitting))))
-
-    def search(tile: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        return _search_tile(members, *tile, min_overlap, min_correlation)
+    keys = segments.select("key").distinct()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = block_count(keys.count(), cores, block_series)
+    dealt = keys.withColumn("block", F.pmod(F.hash("key"), F.lit(blocks)))
+    seat = F.row_number().over(Window.partitionBy("block").orderBy("key")) - 1
+    seats = lookup_table(dealt.withColumn("seat", seat))
+    size = seats.agg(F.max("seat") + 1).first()[0]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        members = (member for batch in batches for member in batch.itertuples())
+        for (low, high), tile in groupby(members, attrgetter("low", "high")):
+            yield _search_tile(tile, low, high, size, min_overlap, min_correlation)
 
     return (
-        segments.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+        segments.join(seats, "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .selectExpr(
-            "least(block, other) AS left_block",
-            "greatest(block, other) AS right_block",
-            "block",
-            "key",
-            "steps",
-            "readings",
-        )
-        .groupBy("left_block", "right_block")
-        .applyInPandas(search, "one string, other string, overlap long, correlation double")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartitionById(math.comb(blocks + 1, 2), F.expr("int(high * (high + 1) div 2 + low)"))
+        .sortWithinPartitions("low", "high", "part")
+        .mapInPandas(search, "one string, other string, overlap long, correlation double")
         .selectExpr(
             "least(one, other) AS key_a", "greatest(one, other) AS key_b", "overlap", "correlation"
         )
     )
 
 
-def _matrices(block: pd.DataFrame, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's keys, its values (0 where missing) and its presence mask, a row per key."""
-    keys, owners = np.unique(block["key"].to_numpy(), return_inverse=True)
-    values = np.zeros((len(keys), len(steps)))
-    present = np.zeros_like(values)
-    for owner, own_steps, readings in zip(owners, block["steps"], block["readings"]):
-        places = np.searchsorted(steps, own_steps)
-        values[owner, places] = readings
-        present[owner, places] = 1.0
-    return keys, values, present
+class _Moments(NamedTuple):
+    """For each couple, over their shared steps: count, means, and sums of centred products."""
+
+    overlap: np.ndarray
+    mean_x: np.ndarray
+    mean_y: np.ndarray
+    xx: np.ndarray
+    yy: np.ndarray
+    xy: np.ndarray
+
+    def merged(self, other: _Moments) -> _Moments:
+        """The moments over the steps of both (Chan, Golub and LeVeque, 1979)."""
+        overlap = self.overlap + other.overlap
+        share = other.overlap / np.maximum(overlap, 1)
+        weight = self.overlap * share
+        dx, dy = other.mean_x - self.mean_x, other.mean_y - self.mean_y
+        return _Moments(
+            overlap,
+            self.mean_x + dx * share,
+            self.mean_y + dy * share,
+            self.xx + other.xx + dx * dx * weight,
+            self.yy + other.yy + dy * dy * weight,
+            self.xy + other.xy + dx * dy * weight,
+        )
 
 
-def _search_tile(
-    members: pd.DataFrame, left: int, right: int, min_overlap: int, min_correlation: float
-) -> pd.DataFrame:
-    steps = np.unique(np.concatenate(members["steps"].to_list()))
-    x_keys, x, has_x = _matrices(members[members["block"] == left], steps)
-    y_keys, y, has_y = _matrices(members[members["block"] == right], steps)
-
+def _segment_moments(
+    x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray
+) -> _Moments:
+    """The moments of all couples of rows. Values are 0 where their mask says they are missing."""
     overlap = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
+    mean_x, mean_y = x @ has_y.T / np.maximum(overlap, 1), has_x @ y.T / np.maximum(overlap, 1)
     squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    eligible = (overlap >= min_overlap) & (squares_x > 0) & (squares_y > 0)
-    if left == right:
-        eligible = np.triu(eligible, 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x = squares_x - sum_x**2 / overlap
-        spread_y = squares_y - sum_y**2 / overlap
-        correlation = (x @ y.T - sum_x * sum_y / overlap) / np.sqrt(spread_x * spread_y)
-
-    doubtful = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
-    for i, j in zip(*np.nonzero(eligible & doubtful)):
+    xx, yy = squares_x - overlap * mean_x**2, squares_y - overlap * mean_y**2
+    xy = x @ y.T - overlap * mean_x * mean_y
+
+    doubtful = (xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y)
+    for i, j in zip(*np.nonzero(doubtful & (overlap > 1))):
         shared = has_x[i] * has_y[j] > 0
         a, b = x[i, shared], y[j, shared]
-        correlation[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
-
-    i, j = np.nonzero(eligible & (correlation >= min_correlation))
-    return pd.DataFrame(
-        {
-            "one": x_keys[i],
-            "other": y_keys[j],
-            "overlap": overlap[i, j].astype("int64"),
-            "correlation": np.clip(correlation[i, j], -1.0, 1.0),
-        }
-    )
+        mean_x[i, j], mean_y[i, j] = a[0] + np.mean(a - a[0]), b[0] + np.mean(b - b[0])
+        a, b = a - mean_x[i, j], b - mean_y[i, j]
+        xx[i, j], yy[i, j], xy[i, j] = a @ a, b @ b, a @ b
+    return _Moments(overlap, mean_x, mean_y, xx, yy, xy)
+
+
+def _search_tile(
+    members: Iterable, low: int, high: int, size: int, min_overlap: int, min_correlation: float
+) -> pd.DataFrame:
+    keys = {block: np.empty(size, object) for block in (low, high)}
+
+    def moments(segment: Iterable) -> _Moments:
+        matrices = {block: np.zeros((2, size, _SEGMENT_STEPS)) for block in keys}
+        for member in segment:
+            keys[member.block][member.seat] = member.key
+            values, present = matrices[member.block][:, member.seat]
+            values[member.steps % _SEGMENT_STEPS] = member.readings
+            present[member.steps % _SEGMENT_STEPS] = 1
+        return _segment_moments(*matrices[low], *matrices[high])
+
+    segments = (moments(segment) for _, segment in groupby(members, attrgetter("part")))
+    total = reduce(_Moments.merged, segments)
+    eligible = (total.overlap >= min_overlap) & (total.xx > 0) & (total.yy > 0)
+    i, j = np.nonzero(np.triu(eligible, 1) if low == high else eligible)
+    correlation = total.xy[i, j] / np.sqrt(total.xx[i, j] * total.yy[i, j])
+    couples = {
+        "one": keys[low][i],
+        "other": keys[high][j],
+        "overlap": total.overlap[i, j].astype("int64"),
+        "correlation": np.clip(correlation, -1.0, 1.0),
+    }
+    return pd.DataFrame(couples)[correlation >= min_correlation]

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import elapsed
-from tickloom.operators.slices import SLICE, in_cell, slice_width, with_cell, with_slice
+from tickloom.operators.slices import (
+    SLICE,
+    WIDTH,
+    in_cell,
+    slice_width,
+    widths_by_density,
+    with_cell,
+    with_slice,
+)
 
 # An aggregate that gives the same result when applied to its own partial results: sum, min, max.
 Combiner = Callable[[Column | str], Column]
@@ -27,16 +35,17 @@ def with_previous(
     however far back that is. Finding those last rows is a second pass. It reads ``outline`` if
     given: the same series in a form that is cheaper to compute and may have copies.
     """
-    names, width = [time, *columns], slice_width(rows, keys)
+    names, outline = [time, *columns], rows if outline is None else outline
+    sized = widths_by_density(outline, keys, time)
     next_slice = F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE))
     carried = (
-        with_slice(rows if outline is None else outline, time, width)
+        with_slice(sized(outline), time, WIDTH)
         .groupBy(*keys, SLICE)
         .agg(F.max(time).alias(time), *(F.max_by(name, time).alias(name) for name in columns))
         .select(*keys, *names, next_slice.alias(SLICE), F.lit(True).alias("_carried"))
         .where(f"{SLICE} IS NOT NULL")
     )
-    timeline = with_slice(rows, time, width).unionByName(carried, allowMissingColumns=True)
+    timeline = with_slice(sized(rows), time, WIDTH).unionByName(carried, allowMissingColumns=True)
     in_order = in_cell(keys).orderBy(time)
     previous = {f"previous_{name}": F.lag(name).over(in_order) for name in names}
     linked = with_cell(timeline, keys).withColumns(previous)

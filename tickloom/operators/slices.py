@@ -7,20 +7,25 @@ key, which grows with the covered time and not with how dense the key is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, slot_sql
+from tickloom.operators.lookup import lookup_table
+from tickloom.session import checkpoint
 
 SLICE = "_slice"
 CELL = "_cell"
+WIDTH = "_width"
 SLICE_SECONDS = "spark.tickloom.sliceSeconds"
 
 _SHORTEST, _LONGEST = MINUTE, 3 * HOUR
 # The hottest key is taken to have one row in this many.
 _HOT_KEY_RATIO = 3
+# Below this many rows, a slice costs more in rows handed on than it gains in balance.
+_FEWEST_ROWS = 128
 _PARTITION_SETTINGS = (
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
     "spark.sql.shuffle.partitions",
@@ -44,14 +49,35 @@ def slice_width(rows: DataFrame, keys: Sequence[str]) -> int:
     return width if keys else width // _HOT_KEY_RATIO
 
 
+def widths_by_density(
+    rows: DataFrame, keys: Sequence[str], time: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each key's own slice ``WIDTH`` to rows of this series.
+
+    Where ``slice_width`` is narrow, as on a large cluster, a sparse key would have a slice for
+    every row. So the series is counted first, and a key's slices are narrowed only as far as its
+    busiest hours need to stay within half of a task's share.
+    """
+    spark, narrowest = rows.sparkSession, slice_width(rows, keys)
+    if not keys or narrowest >= _LONGEST or spark.conf.get(SLICE_SECONDS, None):
+        return lambda series: series.withColumn(WIDTH, F.lit(narrowest).cast("long"))
+
+    counts = with_slice(rows, time, _LONGEST).groupBy(*keys, SLICE).count().groupBy(*keys)
+    sizes = checkpoint(counts.agg(F.sum("count").alias("total"), F.max("count").alias("busiest")))
+    share = max((sizes.agg(F.sum("total")).first()[0] or 0) / _parallelism(spark) / 2, _FEWEST_ROWS)
+    width = F.greatest(F.floor(_LONGEST * float(share) / F.col("busiest")), F.lit(narrowest))
+    dense = lookup_table(sizes.where(F.col("busiest") > share).select(*keys, width.alias(WIDTH)))
+    return lambda series: series.join(dense, list(keys), "left").fillna({WIDTH: _LONGEST})
+
+
 def _parallelism(spark: SparkSession) -> int:
     """The shuffle partitions if someone has sized them, and otherwise the cores."""
     chosen = filter(None, (spark.conf.get(name, None) for name in _PARTITION_SETTINGS))
     return int(next(chosen, spark.sparkContext.defaultParallelism))
 
 
-def with_slice(rows: DataFrame, time: str, width: int) -> DataFrame:
-    """``rows`` with the number of the slice that each lies in."""
+def with_slice(rows: DataFrame, time: str, width: int | str) -> DataFrame:
+    """``rows`` with the number of the slice that each lies in. ``width`` may name a column."""
     return rows.selectExpr("*", f"{slot_sql(f'unix_micros({time})', width)} AS {SLICE}")
 
 

@@ -6,14 +6,20 @@ slice and the match is carried along the sort, so the work is linear however den
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import elapsed, slot, slot_sql
-from tickloom.operators.slices import SLICE, in_cell, slice_width, with_cell
+from tickloom.operators.slices import (
+    SLICE,
+    WIDTH,
+    in_cell,
+    slice_width,
+    widths_by_density,
+    with_cell,
+)
 
 _AT = "_at"
 _TIME = "_time"
@@ -23,7 +29,7 @@ _FACT = "_fact"
 _CHEAP_OVERLAP = 0.25
 
 
-def _slots_between(start: str, end: str, width: int) -> str:
+def _slots_between(start: str, end: str, width: int | str) -> str:
     return f"sequence({slot_sql(start, width)}, {slot_sql(end, width)})"
 
 
@@ -53,29 +59,31 @@ def with_latest(
     after those need only one row from a slice. A second pass finds these, reading ``outline`` if
     given: the same series in a form that is cheaper to compute and may have copies.
     """
-    width = slice_width(rows, keys)
+    outline = rows if outline is None else outline
+    narrowest, sized = slice_width(rows, keys), widths_by_density(outline, keys, time)
     sign = "-" if forward else ""
     position = f"{sign}unix_micros({time}) AS {_AT}"
     nearest, farthest = min(distances.values()), max(distances.values())
-    if tolerance - farthest <= _CHEAP_OVERLAP * width:
+    if tolerance - farthest <= _CHEAP_OVERLAP * narrowest:
         farthest = max(farthest, tolerance)
 
-    own_slice = slot_sql(_AT, width)
-    in_view = _slots_between(f"{_AT} + {nearest}", f"{_AT} + {farthest}", width)
+    own_slice = slot_sql(_AT, WIDTH)
+    in_view = _slots_between(f"{_AT} + {nearest}", f"{_AT} + {farthest}", WIDTH)
     timeline = (
-        rows.selectExpr("*", position)
+        sized(rows)
+        .selectExpr("*", position)
         .selectExpr("*", f"posexplode(array_prepend({in_view}, {own_slice})) AS (_copy, {SLICE})")
         .where(f"_copy = 0 OR {value} IS NOT NULL AND {SLICE} <> {own_slice}")
     )
     if tolerance > farthest:
         last_of_slice = (
-            (rows if outline is None else outline)
+            sized(outline)
             .where(f"{value} IS NOT NULL")
-            .selectExpr(*keys, time, value, position)
-            .groupBy(*keys, F.expr(f"{slot_sql(f'{_AT} + {farthest}', width)} AS {SLICE}"))
+            .selectExpr(*keys, WIDTH, time, value, position)
+            .groupBy(*keys, WIDTH, F.expr(f"{slot_sql(f'{_AT} + {farthest}', WIDTH)} AS {SLICE}"))
             .agg(*(F.expr(f"max_by({name}, {_AT}) AS {name}") for name in (_AT, time, value)))
         )
-        carried = _hand_on(last_of_slice, keys, math.ceil((tolerance - farthest) / width))
+        carried = _hand_on(last_of_slice, keys, tolerance - farthest, narrowest)
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
 
     order = in_cell(keys).orderBy(_AT)
@@ -95,10 +103,10 @@ def with_latest(
     )
 
 
-def _hand_on(last_of_slice: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
-    """Copy each row to the next ``slices``; if those are many, only up to a newer row."""
-    until = F.col(SLICE) + slices
-    if keys and slices > 2:
+def _hand_on(last_of_slice: DataFrame, keys: Sequence[str], span: int, narrowest: int) -> DataFrame:
+    """Copy each row to the slices of the next ``span``; if they are many, only up to a newer one."""
+    until = F.expr(f"{SLICE} + ({span} + {WIDTH} - 1) div {WIDTH}")
+    if keys and span > 2 * narrowest:
         until = F.least(until, F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
     following = F.expr(f"explode(sequence({SLICE} + 1, _until))")
     return last_of_slice.withColumn("_until", until).withColumn(SLICE, following).drop("_until")
@@ -131,7 +139,7 @@ def asof_join(
         distances={name: 0},
         tolerance=tolerance,
         forward=forward,
-        outline=packed,
+        outline=both,
     )
     return matched.where(f"{_FACT} IS NULL").select(*probes.columns, name)
 
