@@ -18,11 +18,11 @@ from tickloom.models.candles import candles
 from tickloom.models.price_index import price_index
 from tickloom.models.silver import distinct_ticks, to_silver
 from tickloom.plans import catalog, incremental, late
-from tickloom.plans.build import BuildError, Lakehouse, Status, refresh
+from tickloom.plans.build import BuildError, Lakehouse, Status, recover, refresh
 from tickloom.plans.compaction import compact
 from tickloom.plans.reconciliation import control_totals
 from tickloom.settings import CandleSettings, RefreshSettings, Settings
-from tickloom.sources.bronze import read_lines
+from tickloom.sources.bronze import changed_folders, read_lines
 from tickloom.sources.captures import read_deliveries, read_finished_lines, read_ticks
 from tickloom.sources.table import Table
 
@@ -37,9 +37,9 @@ def listed(spark):
     return frame(spark, [("XBTUSD",), ("ETHUSD",)], "pair string")
 
 
-def land(lake: Lakehouse, *ticks: tuple, suffix: str = ".jsonl") -> Path:
+def land(lake: Lakehouse, *ticks: tuple, suffix: str = ".jsonl", hour: str = "2026/03/01/00"):
     """Land one file with a message for each (pair, minute, price)."""
-    file = Path(lake.bronze_dir, "2026/03/01/00", uuid.uuid4().hex + suffix)
+    file = Path(lake.bronze_dir, hour, uuid.uuid4().hex + suffix)
     file.parent.mkdir(parents=True, exist_ok=True)
     lines = (message(pair, ticker(price) if price else {}, at(m)) for pair, m, price in ticks)
     file.write_text("\n".join(lines))
@@ -68,14 +68,65 @@ def test_refreshes_extend_every_table_and_one_with_nothing_new_changes_nothing(l
     assert data_files(lake.table(layouts.SILVER).path) == silver_files
 
 
-def test_a_refresh_opens_no_old_file_but_a_full_refresh_does(lake):
-    land(lake, ("XBTUSD", 0, 100))
+def test_a_refresh_opens_every_file_once_whatever_its_time(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "it's 100% [bronze]+"), str(tmp_path / "tables"))
+    first = land(lake, ("XBTUSD", 0, 100))
+    os.utime(first, (4e9, 4e9))
     refresh(lake, models=())
-    os.utime(land(lake, ("XBTUSD", 1, 100)), (0, 0))
+    first.write_text(message("XBTUSD", ticker(999), at(9)))
+    os.utime(land(lake, ("XBTUSD", 1, 101)), (0, 0))
+    land(lake, ("XBTUSD", 2, 102), hour="2020/01/01/00")
     refresh(lake, models=())
-    assert lake.table(layouts.SILVER).read().count() == 1
+    assert collect(lake.table(layouts.SILVER).read().select("price")) == [(100,), (101,), (102,)]
     refresh(lake, models=(), full_refresh=True)
-    assert lake.table(layouts.SILVER).read().count() == 2
+    assert collect(lake.table(layouts.SILVER).read().select("price")) == [(101,), (102,), (999,)]
+
+
+def test_only_folders_that_have_changed_are_listed_again(spark, lake):
+    for hour in ("2026/03/01/00", "2026/03/01/01", "2026/03/02/00"):
+        os.utime(land(lake, hour=hour).parent, (1, 1))
+    first = changed_folders(spark, lake.bronze_dir, {})
+    assert first.paths == [lake.bronze_dir]
+    assert changed_folders(spark, lake.bronze_dir, first.folders) == ([], first.folders)
+    straggler, loose = land(lake, hour="2026/03/01/01"), land(lake, hour="2026")
+    paths, _ = changed_folders(spark, lake.bronze_dir, first.folders)
+    assert set(paths) == {str(straggler.parent), str(loose)}
+
+
+def test_a_patient_refresh_reads_no_old_date(lake):
+    patient = Settings(refresh=RefreshSettings(lateness_minutes=60))
+    land(lake, ("ETHUSD", 0, 10), ("ETHUSD", 30, 20), ("XBTUSD", 5000, 1), ("XBTUSD", 5040, 2))
+    land(lake, ("XBTUSD", 4500, 1), ("XBTUSD", 4530, 2))
+    for _ in range(2):
+        refresh(lake, patient, models=[incremental.ALERTS])
+    silver, alerts = lake.table(layouts.SILVER), lake.table(layouts.ALERTS)
+    for table in (silver, alerts):
+        (file,) = data_files(f"{table.path}/event_date=2026-03-01")
+        file.write_text("deliberately corrupted for this test")
+
+    land(lake, ("XBTUSD", 5010, 2), ("ETHUSD", 5041, 20))
+    refresh(lake, patient, models=[incremental.ALERTS])
+    newest = silver.read(["2026-03-04"]).where("pair = 'ETHUSD'")
+    assert collect(newest.select("previous_ingested_at")) == [(at(30),)]
+    assert collect(alerts.read(["2026-03-04"]).select("alert_time")) == [(at(4530),)]
+
+
+def test_recovery_moves_offending_rows_and_lets_refreshes_go_on(lake):
+    days = (("XBTUSD", 0, 1), ("XBTUSD", 1500, None), ("XBTUSD", 3000, 1), ("XBTUSD", 4500, 1))
+    land(lake, *days, ("DOGE", 9000, None))
+    with pytest.raises(BuildError):
+        refresh(lake)
+    silver = lake.table(layouts.SILVER)
+    before = data_files(silver.path)
+    for _ in range(2):
+        recover(lake)
+    refresh(lake)
+    assert {file.parent.name[-2:] for file in before & data_files(silver.path)} == {"01", "04"}
+    assert collect(silver.read().select("previous_ingested_at")) == [(None,), (at(),), (at(3000),)]
+    assert collect(lake.table(layouts.QUARANTINE).read().select("reason")) == [
+        ("not_null(price)",),
+        ("not_null(price) accepted_values(pair)",),
+    ]
 
 
 def test_a_full_refresh_leaves_nothing_of_older_tables(lake, listed, tmp_path):
@@ -122,6 +173,7 @@ def test_bootstrap_may_come_before_any_file_and_never_changes_one(spark, lake):
     catalog.bootstrap(lake, "market")
     assert spark.table("market.staging").isEmpty() and spark.table("market.gold_ohlc").isEmpty()
     files = {land(lake, ("XBTUSD", 0, 100)), land(lake, ("XBTUSD", 1500, 101))}
+    assert spark.table("market.staging").count() == 2
     catalog.bootstrap(lake, "market")
     for name in ("bronze", "staging", "silver_prices", "gold_ohlc"):
         assert spark.table(f"market.{name}").count() == 2
@@ -171,21 +223,24 @@ def test_a_backfill_uses_the_ticks_beyond_both_midnights(spark, odd_capture, mod
     assert next_day and next_day <= data_files(table.path)
 
 
-def test_a_late_tick_rewrites_only_its_own_date_and_that_of_its_successor(spark, tmp_path):
-    table, day_ends = (Table(spark, str(tmp_path), t) for t in (late.LINKED_TICKS, late.DAY_ENDS))
+def test_only_the_hours_of_a_corrected_tick_are_rewritten(spark, tmp_path):
+    table, ends = (Table(spark, str(tmp_path), t) for t in (late.LINKED_TICKS, late.PARTITION_ENDS))
 
-    def offer(run_no: int, *days: float) -> set[str]:
+    def rewritten_by(run_no: int, *hours: float) -> set[str]:
         before = data_files(table.path)
-        ticks = [("A", at(days=day), 1.0) for day in days]
+        ticks = [("A", at(hours=hour), 1.0) for hour in hours]
         offered = frame(spark, ticks, "pair string, ingested_at timestamp, price double")
-        late.merge_late_ticks(table, day_ends, distinct_ticks(offered), run_no)
-        return {file.parent.name[-2:] for file in data_files(table.path) - before}
-
-    offer(1, 0, 1, 4, 5)
-    assert offer(2, 1.5) == {"02", "05"}
-    assert offer(3, 1.5, 5) == set()
+        late.merge_late_ticks(table, ends, distinct_ticks(offered), run_no)
+        return {str(file.parent)[-12:] for file in before - data_files(table.path)}
+
+    rewritten_by(1, 0, 4, 8, 100)
+    assert rewritten_by(2, 101, 130) == set()
+    assert rewritten_by(3, 3.5) == {"01/period=03"}
+    assert rewritten_by(4, 30) == {"05/period=03"}
+    assert rewritten_by(5, 30, 4) == set()
     runs = collect(table.read().select("ingested_at", "inserted_run", "updated_run"))
-    assert [row[1:] for row in runs] == [(1, 1), (1, 1), (2, 2), (1, 2), (1, 1)]
+    assert [row[1] for row in runs] == [1, 3, 1, 1, 4, 1, 2, 2]
+    assert [row[2] for row in runs] == [1, 3, 3, 1, 4, 4, 2, 2]
 
 
 def test_compaction_keeps_every_line_and_replaces_its_earlier_output(spark, odd_capture, tmp_path):

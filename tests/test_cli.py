@@ -6,14 +6,15 @@ import json
 
 import pytest
 
-from tests.odd_capture import ticker, write_capture
-from tests.support import assert_rows, at, collect
+from tests.odd_capture import message, ticker, write_capture
+from tests.support import assert_rows, at, collect, frame
 from tickloom import layouts
 from tickloom.cli import main
 from tickloom.settings import Settings
 from tickloom.sources.bronze import read_lines
-from tickloom.sources.captures import capture_path
+from tickloom.sources.captures import SCHEMAS, capture_path
 from tickloom.sources.table import Table
+from tickloom.sources.topic import FolderTopic
 from tickloom.streaming.landing import TYPED_TICKS
 
 
@@ -61,6 +62,19 @@ def test_from_responses_to_gold(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "outcomes")).first().polls == 19
 
 
+def test_a_live_job_counts_unpriced_and_very_late_ticks_and_can_be_compacted(spark, tmp_path):
+    topic, tables = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/tables"
+    for batch in ([(0, 1), (30 * 1440, 5)], [(1, 2), (0, 1), (2, None)]):
+        sent = [(0, m, at(m), message("A", ticker(p) if p else {}, at(m))) for m, p in batch]
+        topic.publish(frame(spark, sent, SCHEMAS["topic_records"]))
+        live = ["live", "candles", topic.path, tables, f"{tmp_path}/progress", "--until-idle"]
+        assert main(live, spark) == 0
+        assert main(["compact-tables", tables, "2026-03-01", "2026-03-31"], spark) == 0
+    candles = Table(spark, tables, layouts.CANDLES).read()
+    shown = candles.select("tick_count", "close_price", "direction")
+    assert collect(shown) == [(1, 5.0, "FLAT"), (3, None, "FLAT")]
+
+
 def test_a_settings_file_overrides_only_what_it_names():
     settings = Settings.from_toml('[quality]\naccepted_pairs = ["SOLUSD"]')
     assert settings.quality.accepted_pairs == ("SOLUSD",)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tests.odd_capture import message, ticker, write_capture
 from tests.support import assert_rows, assert_specified, at, collect, frame, run_sql
 from tickloom import replay
 from tickloom.settings import Settings, StreamSettings
@@ -14,10 +18,11 @@ from tickloom.sources.captures import SCHEMAS, read_capture
 from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic, KafkaTopic, topic_at
 from tickloom.specifications import specification
-from tickloom.streaming import landing
+from tickloom.streaming import chain, landing
 from tickloom.streaming.jobs import LIVE_JOBS
+from tickloom.streaming.queries import compact_live_table
 
-SETTINGS = Settings(stream=StreamSettings(until_idle=True, horizon_minutes=8 * 24 * 60))
+SETTINGS = Settings(stream=StreamSettings(until_idle=True))
 CUTS = (at(1445), at(5750))
 SPECIFICATIONS = {
     "dedup": "stream_dedup",
@@ -45,23 +50,73 @@ def dying_before_each_commit(start_job, progress: Path):
     return start_twice
 
 
+@pytest.fixture(scope="module")
+def captures(odd_capture, tmp_path_factory):
+    """The odd capture, and a feed whose ticks lie weeks before and after their arrival."""
+    # Minute of the stamp, minute of arrival, price.
+    punctual = [(minute, minute, 100.0 + minute % 7) for minute in range(0, 9000, 140)]
+    stray = [(30 * 1440, 5, 50.0), (-10 * 1440, 6000, 60.0), (6030, 6030, None), (6050, 6050, 9.0)]
+    ticks = [
+        (pair, at(stamp), at(arrival), price)
+        for pair in ("XBTUSD", "ETHUSD")
+        for stamp, arrival, price in punctual + stray
+    ]
+    unruly = write_capture(tmp_path_factory.mktemp("unruly"), {"ticks": ticks})
+    return {"odd": odd_capture, "unruly": unruly}
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_a_live_job_survives_dying_before_its_commits(side_by_side, odd_capture, tmp_path, name):
-    def check(spark, name: str) -> None:
-        job, folder = LIVE_JOBS[name], tmp_path / name
+@pytest.mark.parametrize("feed", ["odd", "unruly"])
+def test_a_live_job_survives_dying_before_its_commits(side_by_side, captures, tmp_path, feed, name):
+    def check(spark, feed: str, name: str) -> None:
+        job, folder, capture = LIVE_JOBS[name], tmp_path / feed / name, captures[feed]
 
         def start(ticks):
             return job.start(ticks, str(folder), str(folder / "progress"), SETTINGS)
 
+        ticks = read_capture(spark, capture, "ticks")
+        ten_days_later = F.col("arrived_at") + F.expr("INTERVAL 240 HOURS")
+        deliveries = ticks.withColumn("clock", ticks.arrived_at).union(
+            ticks.withColumn("clock", ten_days_later).where(F.lit(feed == "unruly"))
+        )
         dying = dying_before_each_commit(start, folder / "progress")
-        replay.stream_through(read_capture(spark, odd_capture, "ticks"), "arrived_at", dying, CUTS)
-        columns = run_sql(f"DESCRIBE ({specification(SPECIFICATIONS[name])})", odd_capture)
+        replay.stream_through(deliveries, "clock", dying, CUTS)
+        columns = run_sql(f"DESCRIBE ({specification(SPECIFICATIONS[name])})", capture)
         result = job.read(spark, str(folder)).select([column for column, *_ in columns])
-        assert_specified(result, SPECIFICATIONS[name], odd_capture)
+        assert_specified(result, SPECIFICATIONS[name], capture)
 
     side_by_side(check)
 
 
+def test_the_chain_replaces_a_tick_whose_survivor_comes_last(spark, tmp_path):
+    # Minute of the stamp, minute of arrival, price.
+    sent = [(0, 0, 200), (30, 30, 100), (61, 61, 150), (30 * 1440, 62, 1), (0, 9000, 100)]
+    records = [
+        (0, offset, at(arrival), message("XBTUSD", ticker(price), at(stamp)))
+        for offset, (stamp, arrival, price) in enumerate(sent)
+    ]
+    capture = write_capture(tmp_path, {"topic_records": [*records, (1, 0, at(), "{cut off")]})
+    tables, progress = str(tmp_path / "tables"), tmp_path / "progress"
+    dying = dying_before_each_commit(
+        lambda stream: chain.start_chain(stream, tables, str(progress), SETTINGS), progress
+    )
+    replay.stream_through(read_capture(spark, capture, "topic_records"), "appended_at", dying)
+    assert_specified(chain.candle_overview(spark, tables), "stream_topic_to_gold", capture)
+    dead_letters = Table(spark, tables, landing.DEAD_LETTERS).read()
+    assert collect(dead_letters.select("status", "payload")) == [("MALFORMED", "{cut off")]
+
+
+def test_a_live_table_is_compacted_between_two_starts(spark, odd_capture):
+    stages = compact_live_table(spark, odd_capture)
+    expected = f"""
+        SELECT event_date, count(*), count(DISTINCT pair), count_if(vwap_position = 'ABOVE_VWAP'),
+               coalesce(sum(price), 0), 1
+        FROM ({specification("gold_vwap_deviation")}) GROUP BY 1"""
+    before, after, last = (stages.where(f"stage_no = {n}").drop("stage_no") for n in (1, 2, 4))
+    assert_rows(after, before.withColumn("file_count", F.lit(1)))
+    assert_rows(last, run_sql(expected, odd_capture))
+
+
 def test_landing_survives_dying_before_its_commits(spark, odd_capture, tmp_path):
     bronze, progress = str(tmp_path / "bronze"), tmp_path / "progress"
 
@@ -102,6 +157,26 @@ def test_every_record_is_typed_or_dead_lettered_once(spark, odd_capture, tmp_pat
     assert ticks.read().count() + len(collect(unusable)) == records.count()
 
 
+def test_what_is_asked_of_a_broker(spark, monkeypatch):
+    topic, sent = KafkaTopic("one:9092", "ticks", {"kafka.acks": "1"}), {}
+    shared = {"kafka.bootstrap.servers": "one:9092", "kafka.acks": "1"}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda it, to: sent.update(to=to) or it)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda it, **more: sent.update(more) or it)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda it: sent.update(it._df.first().asDict()))
+    topic.publish(frame(spark, [(3, 7, at(), "é")], SCHEMAS["topic_records"]))
+    written = {"to": "kafka", "topic": "ticks", "kafka.retries": "5", "value": "é".encode()}
+    assert sent == shared | written
+
+    reader = Mock()
+    wire = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    delivered = frame(spark, [(None, "é".encode(), "ticks", 3, 7, at())], wire)
+    reader.format.return_value.options.return_value.load.return_value = delivered
+    assert collect(topic.stream(Mock(readStream=reader))) == [(3, 7, at(), "é")]
+    reader.format.assert_called_once_with("kafka")
+    options = reader.format.return_value.options
+    options.assert_called_once_with(**shared, subscribe="ticks", startingOffsets="earliest")
+
+
 def test_topic_addresses():
     assert topic_at("kafka://one:9092,two:9092/ticks") == KafkaTopic("one:9092,two:9092", "ticks")
     assert topic_at("kafka://one/t?maxOffsetsPerTrigger=9").options == {"maxOffsetsPerTrigger": "9"}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, collect, data_files, frame
 from tickloom.functions.times import utc_date
+from tickloom.plans.drills import DyingTable, WriterDied
 from tickloom.sources.table import Layout, Table
 
 PRICES = Layout(
@@ -94,6 +95,36 @@ def test_a_failed_write_never_shows(spark, tmp_path, table, write):
     assert content(table) == [*STORED, ("Z", at(), 9.0)]
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.merge, Table.overwrite])
+def test_a_change_shows_whole_after_its_writer_dies_and_the_next_finishes_it(spark, table, write):
+    offered = [("A", at(1), 5.0), ("A", at(days=1), 6.0), ("A", at(days=2), 7.0)]
+    undisturbed = Table(spark, f"{table.root}/undisturbed", PRICES)
+    undisturbed.append(table.read())
+    write(undisturbed, rows(spark, *offered))
+    with pytest.raises(WriterDied):
+        write(DyingTable(spark, table.root, PRICES), rows(spark, *offered))
+    assert content(table) == content(undisturbed)
+    assert collect(spark.read.parquet(table.path)) != collect(undisturbed.read())
+
+    for either in (table, undisturbed):
+        either.insert_missing(rows(spark, *offered, ("Z", at(), 9.0)))
+    assert collect(spark.read.parquet(table.path)) == collect(undisturbed.read())
+
+
+def test_a_merge_that_changes_no_stored_row_rewrites_no_file(spark, table):
+    before = data_files(table.path)
+    table.merge(rows(spark, *STORED, ("C", at(), 4.0)))
+    assert before < data_files(table.path)
+    assert content(table) == [*STORED, ("C", at(), 4.0)]
+
+
+def test_appends_leave_only_a_few_spare_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(PRICES, period_hours=3, spare_files=2))
+    for minute in range(5):
+        table.append(rows(spark, ("A", at(minute), 1.0)))
+    assert len(data_files(table.path)) == 2 and len(content(table)) == 5
+
+
 def test_compaction_leaves_one_file_clustered_by_pair(spark, table):
     for minute, pair in enumerate("CBCA", start=1):
         table.append(rows(spark, (pair, at(minute), 0.0)))
@@ -102,3 +133,5 @@ def test_compaction_leaves_one_file_clustered_by_pair(spark, table):
     (file,) = data_files(f"{table.path}/event_date=2026-03-01")
     assert pq.read_table(file)["pair"].to_pylist() == list("AABCC")
     assert content(table) == before
+    table.compact(["2026-03-01"])
+    assert file.exists()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import layouts
 from tickloom.functions.times import midnight
 from tickloom.plans import catalog
-from tickloom.plans.build import BuildError, Lakehouse, refresh
+from tickloom.plans.build import BuildError, Lakehouse, backfill, recover, refresh
 from tickloom.plans.compaction import compact
 from tickloom.plans.incremental import KEYED_MODELS
 from tickloom.plans.publish import publish_responses
@@ -29,6 +29,7 @@ from tickloom.sources.bronze import SCAN_SETTINGS, read_lines
 from tickloom.sources.captures import SCHEMAS
 from tickloom.sources.table import Table
 from tickloom.sources.topic import topic_at
+from tickloom.streaming.chain import start_chain
 from tickloom.streaming.jobs import LIVE_JOBS
 from tickloom.streaming.landing import (
     DEAD_LETTERS,
@@ -87,6 +88,12 @@ def _live(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     job.start(ticks, args.tables_dir, args.checkpoint_dir, settings).awaitTermination()
 
 
+def _live_chain(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Keep silver, candles, alerts, deviations and dead letters straight from the topic."""
+    records = args.topic.stream(spark)
+    start_chain(records, args.tables_dir, args.checkpoint_dir, settings).awaitTermination()
+
+
 def _bootstrap(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Create the database and its names where absent, and run a full build."""
     lake = Lakehouse(spark, args.bronze_dir, args.tables_dir)
@@ -104,6 +111,12 @@ def _refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         catalog.declare_tables(lake, args.database)
 
 
+def _recover(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Move the rows that fail silver's tests to the quarantine, and rebuild gold."""
+    listed = _read(spark, args.listed_pairs, "listed_pairs")
+    recover(Lakehouse(spark, args.bronze_dir, args.tables_dir), settings, listed)
+
+
 def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Show the dates on which a keyed gold table differs from what silver now gives."""
     ticks = Table(spark, args.tables_dir, layouts.SILVER).read()
@@ -118,22 +131,25 @@ def _backfill(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     silver = Table(spark, args.tables_dir, layouts.SILVER)
     for model in KEYED_MODELS:
         table = Table(spark, args.tables_dir, model.layout)
-        model.backfill(table, silver, args.first, args.last, settings)
+        backfill(model, table, silver, args.first, args.last, settings)
 
 
 def _compact_bronze(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Copy the many small bronze files of a range of dates into a few large ones per day."""
-    lines = read_lines(spark, args.bronze_dir, settings.bronze.file_pattern, midnight(args.first))
+    lines = read_lines(spark, args.bronze_dir, settings.bronze.file_pattern)
+    lines = lines.where(lines.flushed_at >= midnight(args.first))
     lines = lines.where(lines.flushed_at < midnight(args.last) + timedelta(days=1))
     with session_settings(spark, SCAN_SETTINGS):
         compact(lines, args.target_dir, settings.bronze.compacted_file_bytes).show()
 
 
 def _compact_tables(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Rewrite a range of dates of all built tables in large files."""
+    """Rewrite a range of dates of silver and gold in large files. Stop their writer first."""
     for layout in catalog.TABLES:
         table = Table(spark, args.tables_dir, layout)
-        table.compact([d for d in table.partitions() if str(args.first) <= d <= str(args.last)])
+        dates = [day for day in table.partitions() if str(args.first) <= day <= str(args.last)]
+        live = Table(spark, args.tables_dir, layouts.live(layout))
+        (live if live.partitions(dates) else table).compact(dates)
 
 
 def _report(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -188,12 +204,14 @@ def _parser() -> ArgumentParser:
     add("land", _land, "topic", "bronze_dir", *streamed)
     add("bootstrap", _bootstrap, *built, "database")
     add("refresh", _refresh, *built, "--database", "--full-refresh")
+    add("recover", _recover, *built)
     add("audit", _audit, "tables_dir")
     add("backfill", _backfill, "tables_dir", "first", "last")
     add("compact-bronze", _compact_bronze, "bronze_dir", "target_dir", "first", "last")
     add("compact-tables", _compact_tables, "tables_dir", "first", "last")
     add("validate", _validate, "topic", "tables_dir", *streamed)
     add("live", _live, "job", "topic", "tables_dir", *streamed)
+    add("live-chain", _live_chain, "topic", "tables_dir", *streamed)
     result = ("--set", "--output")
     add("report", _report, "report", "tables_dir", "--listed-pairs", *result, menu=REPORTS)
     add("query", _query, "query", "data_dir", *result, menu=QUERIES)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tickloom.sources.table import Layout
 
 TICK_KEY = ("pair", "ingested_at")
+SPARE_FILES = 16
 
 _TICK_COLUMNS = """
     pair string, price double, last_trade_volume double, volume_today double, volume_24h double,
@@ -71,14 +74,27 @@ PRICE_INDEX = Layout(
     rebalance=False,
 )
 
-# How far the last run that passed the silver tests came: its newest bronze file and newest tick.
-# It only saves work. Without it, a run reads all files and tests all of silver.
-PROGRESS = Layout(
-    name="build_progress",
-    schema="newest_flush timestamp, tested_until timestamp, model string",
-    key=("model",),
-    time="newest_flush",
+# The bronze files whose ticks have been offered to silver, so that none is opened twice.
+LOADED_FILES = Layout(
+    name="loaded_files",
+    schema="file_path string, flushed_at timestamp, flush_date date",
+    key=("file_path",),
+    time="flushed_at",
+    cluster_by=(),
+    partition_by="flush_date",
+    spare_files=SPARE_FILES,
+)
+
+# Each pair's last silver tick of each settled date, so that a predecessor is found without them.
+SILVER_DAY_ENDS = Layout(
+    name="silver_day_ends",
+    schema="pair string, ingested_at timestamp, event_date date",
+    key=("pair", "event_date"),
+    time="ingested_at",
     cluster_by=(),
-    partition_by="model",
-    rebalance=False,
 )
+
+
+def live(layout: Layout) -> Layout:
+    """A layout for a table of many rows that is looked into and changed in every small batch."""
+    return replace(layout, period_hours=3, spare_files=SPARE_FILES, rebalance=True)

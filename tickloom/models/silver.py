@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import seconds_between, utc_date
@@ -25,13 +25,14 @@ def distinct_ticks(deliveries: DataFrame) -> DataFrame:
     return ticks.withColumn("event_date", utc_date("ingested_at"))
 
 
-def resolve_conflicts(staged: DataFrame) -> DataFrame:
+def resolve_conflicts(staged: DataFrame, *then_by: str) -> DataFrame:
     """One whole row per pair and time, where rows of one key may disagree.
 
     The lowest row by its measures survives, with null above every number, so the choice never
     depends on row order. Spark picks a winner per input partition before it shuffles.
     """
-    lowest_first = Window.partitionBy(*TICK_KEY).orderBy(*map(F.asc_nulls_last, _MEASURES))
+    order = [name for name in (*_MEASURES, *then_by) if name in staged.columns]
+    lowest_first = Window.partitionBy(*TICK_KEY).orderBy(*map(F.asc_nulls_last, order))
     ranked = staged.withColumn("_rank", F.row_number().over(lowest_first))
     return ranked.where("_rank = 1").drop("_rank")
 
@@ -43,6 +44,12 @@ def with_gaps(ticks: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     )
 
 
+def last_ticks(ticks: DataFrame, *per: str | Column) -> DataFrame:
+    """The time and date of each pair's last tick, overall or in each of some groups."""
+    latest = ticks.groupBy("pair", *per).agg(F.max("ingested_at").alias("ingested_at"))
+    return latest.select(*TICK_KEY, utc_date("ingested_at").alias("event_date"))
+
+
 def to_silver(staged: DataFrame) -> DataFrame:
     """The silver rows of staged ticks."""
     return with_gaps(resolve_conflicts(staged.selectExpr(*TICK_COLUMNS)), outline=staged)

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from datetime import date, datetime
 from enum import StrEnum
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import layouts
-from tickloom.functions.times import from_micros
+from tickloom.functions.times import midnight, utc_date
 from tickloom.models.messages import bronze_rows
+from tickloom.models.silver import last_ticks, with_gaps
 from tickloom.models.staging import stage
-from tickloom.plans.incremental import GOLD_MODELS, GoldModel, Ticks, update_silver
-from tickloom.quality.column_tests import ColumnTest, failed_tests, silver_tests
+from tickloom.plans.incremental import GOLD_MODELS, GoldModel, KeyedModel, Ticks, update_silver
+from tickloom.quality.column_tests import ColumnTest, failed_tests, silver_tests, with_failures
 from tickloom.session import checkpoint, session_settings
 from tickloom.settings import Settings
-from tickloom.sources.bronze import SCAN_SETTINGS, read_lines
-from tickloom.sources.table import WRITE_SETTINGS, Layout, Table
+from tickloom.sources import filesystem
+from tickloom.sources.bronze import SCAN_SETTINGS, changed_folders, read_lines
+from tickloom.sources.table import WRITE_SETTINGS, Layout, Table, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +61,7 @@ class ModelResult:
     status: Status
     failed_tests: tuple[str, ...] = ()
     error: BaseException | None = None
+    tested_until: datetime | None = None
 
     def __str__(self) -> str:
         return " ".join([self.layout.name, self.status, *self.failed_tests])
@@ -70,9 +75,28 @@ class BuildError(RuntimeError):
         self.results = list(results)
 
 
-class _Progress(NamedTuple):
-    newest_flush: datetime
-    tested_until: datetime
+@dataclass
+class _Progress:
+    """What lets a run list and test less. Without it, all folders are listed and all dates tested.
+
+    ``folders`` are the bronze folders whose files are all loaded, and ``tested_until`` has each
+    table's high-water mark when it last passed its tests.
+    """
+
+    folders: dict[str, int] = field(default_factory=dict)
+    tested_until: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, lake: Lakehouse) -> _Progress:
+        saved = filesystem.read_line(lake.spark, f"{lake.tables_dir}/_progress")
+        return cls(**json.loads(saved or "{}"))
+
+    def save(self, lake: Lakehouse) -> None:
+        filesystem.write_line(lake.spark, f"{lake.tables_dir}/_progress", json.dumps(asdict(self)))
+
+    def mark(self, layout: Layout) -> datetime | None:
+        mark = self.tested_until.get(layout.name)
+        return datetime.fromisoformat(mark) if mark else None
 
 
 def refresh(
@@ -85,82 +109,163 @@ def refresh(
 ) -> list[ModelResult]:
     """Bring silver and the gold tables up to date. A scheduler calls this every five minutes.
 
-    Absent tables are created and the others continue from their own high-water marks;
-    ``full_refresh`` rebuilds all of them. With ``listed_pairs``, ticks of other pairs and ticks
-    without a price go to the quarantine. Without, they reach silver and fail its tests.
+    Every bronze file is read once, whatever its folder or time. Absent tables are created and the
+    others continue from their own high-water marks; ``full_refresh`` rebuilds all of them. With
+    ``listed_pairs``, ticks of other pairs and ticks without a price go to the quarantine. Without,
+    they reach silver and fail its tests until ``recover`` moves them.
 
     Gold is built from the written silver table, and only if that passes its tests. Gold tables
     don't depend on each other, so they are built side by side and one's failure stops no other.
     Raises ``BuildError`` unless every table is OK.
     """
-    silver = lake.table(layouts.SILVER)
-    pool = ThreadPoolExecutor(settings.refresh.threads)
-
-    def submit(job: Callable, *arguments: object) -> Future:
-        return pool.submit(inheritable_thread_target(lake.spark)(job), *arguments)
-
-    # Applied once around the threads, so that none of them takes the settings from another.
-    with session_settings(lake.spark, WRITE_SETTINGS), pool:
-        progress = _resume(lake, full_refresh)
-        staged = _stage_files(lake, settings, listed_pairs, progress)
+    silver, ledger = lake.table(layouts.SILVER), lake.table(layouts.LOADED_FILES)
+    with _side_by_side(lake, settings) as submit:
+        silver.settle()
+        if full_refresh or not silver.partitions():
+            _Progress().save(lake)
+            ledger.clear()
+        progress = _Progress.load(lake)
+        paths, progress.folders = changed_folders(lake.spark, lake.bronze_dir, progress.folders)
+        staged = _stage_files(lake, paths, settings, listed_pairs)
         set_aside = submit(_quarantine, lake, staged.where("reason IS NOT NULL"), full_refresh)
         update_silver(silver, staged.where("reason IS NULL"), settings, full_refresh)
         set_aside.result()
 
-        results = [_test_silver(silver, settings, listed_pairs, progress)]
-        if results[0].status == Status.OK:
-            jobs = [
-                submit(build_model, model, lake.table(model.layout), silver, settings, full_refresh)
-                for model in models
-            ]
-            _record_progress(lake, staged, progress)
-            results += [_outcome(model.layout, job) for model, job in zip(models, jobs)]
-        else:
-            results += [ModelResult(model.layout, Status.SKIPPED) for model in models]
+        loaded = staged.select("file_path", "flushed_at").distinct()
+        noted = submit(ledger.append, loaded.withColumn("flush_date", utc_date("flushed_at")))
+        results = _build_gold(lake, settings, listed_pairs, progress, models, full_refresh, submit)
+        noted.result()
+    return _conclude(lake, progress, results)
 
-    log.info("build finished: %s", "; ".join(map(str, results)))
-    if any(result.status != Status.OK for result in results):
-        raise BuildError(results) from next((r.error for r in results if r.error), None)
-    return results
+
+def recover(
+    lake: Lakehouse, settings: Settings = Settings(), listed_pairs: DataFrame | None = None
+) -> list[ModelResult]:
+    """Unblock a build that silver's tests have stopped, without reading bronze again.
+
+    The offending rows move to the quarantine, with the tests they failed as their ``reason``, and
+    the ticks after them are linked anew. Other dates keep their files. Then silver is tested again
+    and gold is rebuilt. Raises ``BuildError`` unless every table is OK.
+    """
+    silver, key = lake.table(layouts.SILVER), list(layouts.TICK_KEY)
+    with _side_by_side(lake, settings) as submit:
+        silver.settle()
+        tests = silver_tests(settings.quality, listed_pairs)
+        offending = checkpoint(with_failures(silver.read(), tests, "reason").where("reason <> ''"))
+        following = silver.read().join(
+            offending.selectExpr("pair", "ingested_at AS previous_ingested_at"),
+            ["pair", "previous_ingested_at"],
+            "left_semi",
+        )
+        if dates := silver.partitions_of(offending.drop("reason").unionByName(following)):
+            blank = empty_frame(lake.spark, layouts.QUARANTINE.schema)
+            removed = offending.withColumn("file_path", F.lit(silver.layout.name))
+            _quarantine(lake, removed.unionByName(blank, allowMissingColumns=True), False)
+            lake.table(layouts.SILVER_DAY_ENDS).clear(dates)
+            elsewhere = last_ticks(silver.read().where(~silver.is_in(dates)), "event_date")
+            remaining = silver.read(dates).join(offending, key, "left_anti")
+            linked = with_gaps(remaining.unionByName(elsewhere, allowMissingColumns=True))
+            silver.overwrite(linked, dates)
+        progress = _Progress(folders=_Progress.load(lake).folders)
+        results = _build_gold(lake, settings, listed_pairs, progress, GOLD_MODELS, True, submit)
+    return _conclude(lake, progress, results)
 
 
 def build_model(
-    model: GoldModel, table: Table, ticks: Ticks, settings: Settings, full_refresh: bool = False
+    model: GoldModel,
+    table: Table,
+    ticks: Ticks,
+    settings: Settings,
+    full_refresh: bool = False,
+    tested_until: datetime | None = None,
 ) -> ModelResult:
-    """Update one gold table and run its tests."""
+    """Update one gold table, and test the dates that may have changed since it last passed."""
     model.update(table, ticks, settings, full_refresh)
-    return _tested(table, model.tests(settings))
+    oldest_change = tested_until and model.oldest_change(settings, tested_until)
+    return run_tests(table, model.tests(settings), oldest_change)
+
+
+def backfill(
+    model: KeyedModel,
+    table: Table,
+    ticks: Ticks,
+    first: date,
+    last: date,
+    settings: Settings = Settings(),
+) -> None:
+    """Recompute a range of dates of one gold table, and raise ``BuildError`` if its tests fail."""
+    model.backfill(table, ticks, first, last, settings)
+    result = run_tests(table, model.tests(settings), midnight(first))
+    if result.status != Status.OK:
+        raise BuildError([result])
+
+
+def run_tests(
+    table: Table, tests: Sequence[ColumnTest], start: datetime | None = None
+) -> ModelResult:
+    """Test a table: all of it, or its dates from that of ``start`` on."""
+    if not tests:
+        return ModelResult(table.layout, Status.OK)
+    if failed := failed_tests(table.read(start and table.partitions_since(start)), tests):
+        return ModelResult(table.layout, Status.FAILED, failed)
+    return ModelResult(table.layout, Status.OK, tested_until=table.high_water_mark())
+
+
+@contextmanager
+def _side_by_side(lake: Lakehouse, settings: Settings) -> Iterator[Callable[..., Future]]:
+    """A function that starts a job in a thread of its own."""
+    pool = ThreadPoolExecutor(settings.refresh.threads)
+
+    def submit(job: Callable, *arguments: object) -> Future:
+        return pool.submit(inheritable_thread_target(lake.spark)(job), *arguments)
 
+    # Applied once around the threads, so that none of them takes the settings from another.
+    with session_settings(lake.spark, WRITE_SETTINGS), pool:
+        yield submit
 
-def _resume(lake: Lakehouse, full_refresh: bool) -> _Progress | None:
-    """The recorded progress. If silver is about to be built anew, that record is voided first."""
-    table = lake.table(layouts.PROGRESS)
-    if not table.partitions():
-        return None
-    if full_refresh or not lake.table(layouts.SILVER).partitions():
-        table.overwrite(table.read().limit(0))
-        return None
-    marks = table.read().dropna().select(*map(F.unix_micros, _Progress._fields)).first()
-    return marks and _Progress(*map(from_micros, marks))
 
+def _build_gold(
+    lake: Lakehouse,
+    settings: Settings,
+    listed_pairs: DataFrame | None,
+    progress: _Progress,
+    models: Sequence[GoldModel],
+    full_refresh: bool,
+    submit: Callable[..., Future],
+) -> list[ModelResult]:
+    """Test silver and, if it passes, update the gold tables from it."""
+    silver, mark = lake.table(layouts.SILVER), progress.mark(layouts.SILVER)
+    tests = silver_tests(settings.quality, listed_pairs)
+    gate = run_tests(silver, tests, mark and mark - settings.refresh.lateness)
+    if gate.status != Status.OK:
+        return [gate, *(ModelResult(model.layout, Status.SKIPPED) for model in models)]
 
-def _record_progress(lake: Lakehouse, staged: DataFrame, before: _Progress | None) -> None:
-    flushed_before, tested_before = map(F.lit, before or (None, None))
-    newest_tick = F.expr("max(ingested_at) FILTER (WHERE reason IS NULL)")
-    reached = staged.agg(
-        F.greatest(F.max("flushed_at"), flushed_before).alias("newest_flush"),
-        F.greatest(newest_tick, tested_before).alias("tested_until"),
-        F.lit(layouts.SILVER.name).alias("model"),
-    )
-    lake.table(layouts.PROGRESS).overwrite(reached)
+    def build(model: GoldModel) -> ModelResult:
+        table, tested_until = lake.table(model.layout), progress.mark(model.layout)
+        return build_model(model, table, silver, settings, full_refresh, tested_until)
+
+    jobs = [submit(build, model) for model in models]
+    return [gate, *(_outcome(model.layout, job) for model, job in zip(models, jobs, strict=True))]
+
+
+def _conclude(
+    lake: Lakehouse, progress: _Progress, results: list[ModelResult]
+) -> list[ModelResult]:
+    for result in results:
+        if result.tested_until:
+            progress.tested_until[result.layout.name] = result.tested_until.isoformat()
+    progress.save(lake)
+    log.info("build finished: %s", "; ".join(map(str, results)))
+    if any(result.status != Status.OK for result in results):
+        raise BuildError(results) from next((r.error for r in results if r.error), None)
+    return results
 
 
 def _stage_files(
-    lake: Lakehouse, settings: Settings, listed_pairs: DataFrame | None, progress: _Progress | None
+    lake: Lakehouse, paths: list[str], settings: Settings, listed_pairs: DataFrame | None
 ) -> DataFrame:
-    """The ticks of the files that may be new, parsed once, with any ``reason`` to set one aside."""
-    since = progress and progress.newest_flush - timedelta(minutes=settings.bronze.reread_minutes)
-    lines = read_lines(lake.spark, lake.bronze_dir, settings.bronze.file_pattern, since)
+    """The ticks of the files not loaded yet, parsed once, with any ``reason`` to set one aside."""
+    lines = read_lines(lake.spark, paths, settings.bronze.file_pattern, _loaded_under(lake, paths))
     origin = ("file_path", "flushed_at")
     staged = stage(bronze_rows(lines, *origin), *origin, strict=settings.quality.strict_casts)
     reason = "string(NULL)"
@@ -172,6 +277,17 @@ def _stage_files(
         return checkpoint(staged.withColumn("reason", F.expr(reason)))
 
 
+def _loaded_under(lake: Lakehouse, paths: list[str]) -> list[str]:
+    """The loaded files under these paths. They are no more than Spark is about to list there."""
+    ledger = lake.table(layouts.LOADED_FILES)
+    if not (paths and ledger.partitions()):
+        return []
+    inner = (re.escape(path.removeprefix(lake.bronze_dir)) for path in paths)
+    plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    loaded = ledger.read().where(plain_path.rlike("|".join(inner))).select("file_path")
+    return loaded.toArrow()["file_path"].to_pylist()
+
+
 def _quarantine(lake: Lakehouse, rejected: DataFrame, full_refresh: bool) -> None:
     table = lake.table(layouts.QUARANTINE)
     if full_refresh:
@@ -180,23 +296,6 @@ def _quarantine(lake: Lakehouse, rejected: DataFrame, full_refresh: bool) -> Non
         table.insert_missing(rejected)
 
 
-def _test_silver(
-    silver: Table, settings: Settings, listed_pairs: DataFrame | None, progress: _Progress | None
-) -> ModelResult:
-    """Test the dates that may have changed since silver last passed."""
-    untested = None
-    if progress:
-        untested = silver.partitions_since(progress.tested_until - settings.refresh.lateness)
-    return _tested(silver, silver_tests(settings.quality, listed_pairs), untested)
-
-
-def _tested(
-    table: Table, tests: Sequence[ColumnTest], dates: list[str] | None = None
-) -> ModelResult:
-    failed = failed_tests(table.read(dates), tests) if tests else ()
-    return ModelResult(table.layout, Status.FAILED if failed else Status.OK, failed)
-
-
 def _outcome(layout: Layout, job: Future) -> ModelResult:
     error = job.exception()
     return job.result() if error is None else ModelResult(layout, Status.ERROR, error=error)

@@ -11,15 +11,12 @@ from tickloom.plans.build import Lakehouse, ModelResult, refresh
 from tickloom.plans.incremental import GOLD_MODELS
 from tickloom.settings import Settings
 from tickloom.sources import filesystem
-from tickloom.sources.bronze import scan_options
+from tickloom.sources.bronze import scan_options, sql_text
 
 TABLES = (layouts.QUARANTINE, layouts.SILVER, *(model.layout for model in GOLD_MODELS))
+OBJECTS = ("bronze", "staging", *(layout.name for layout in TABLES))
 
-# The names offered, by where their rows live: in the landed files, nowhere, or in a built table.
-# Spark's JSON tables would turn broken lines into rows, so bronze is declared in two parts: an
-# external text table over the files, and its name for the strictly parsed lines of that table.
-OBJECT_KINDS = {"bronze": "EXTERNAL", "staging": "VIEW", **{t.name: "TABLE" for t in TABLES}}
-_BRONZE_LINES = "bronze_lines"
+_EXTERNAL_FILES = "tickloom.externalFiles"
 
 
 def sql_name(*parts: str) -> str:
@@ -28,32 +25,47 @@ def sql_name(*parts: str) -> str:
 
 
 def _location(spark: SparkSession, path: str) -> str:
-    escaped = filesystem.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {sql_text(filesystem.qualified(spark, path))}"
 
 
-def existing_objects(spark: SparkSession, database: str) -> set[str]:
-    """Which of ``OBJECT_KINDS`` the database has."""
+def object_kinds(spark: SparkSession, database: str) -> dict[str, str]:
+    """The ``OBJECTS`` that a database has, by where the catalog says their rows live.
+
+    EXTERNAL ones read files that others write, a VIEW stores nothing, and a TABLE is built.
+    """
     if not spark.catalog.databaseExists(sql_name(database)):
-        return set()
-    return {name for name in OBJECT_KINDS if spark.catalog.tableExists(sql_name(database, name))}
+        return {}
+
+    def kind(name: str) -> str:
+        if spark.catalog.getTable(name).tableType != "VIEW":
+            return "TABLE"
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        return "EXTERNAL" if _EXTERNAL_FILES in properties else "VIEW"
+
+    names = {name: sql_name(database, name) for name in OBJECTS}
+    return {name: kind(full) for name, full in names.items() if spark.catalog.tableExists(full)}
 
 
 def declare_sources(lake: Lakehouse, database: str, settings: Settings = Settings()) -> None:
-    """Create the database, bronze and staging where they are absent. No file is copied."""
+    """Create the database, bronze and staging where they are absent. No file is copied.
+
+    Bronze is declared over its folder's path, which Spark lists anew for every query. A catalog
+    table would keep its first listing for the whole session, and would take broken lines for rows.
+    """
     spark = lake.spark
-    lines, bronze = sql_name(database, _BRONZE_LINES), sql_name(database, "bronze")
-    staging = sql_name(database, "staging")
+    bronze, staging = sql_name(database, "bronze"), sql_name(database, "staging")
     location = _location(spark, lake.tables_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} {location}")
-    if spark.catalog.tableExists(lines):
-        spark.catalog.refreshTable(lines)
-    else:
-        files = filesystem.qualified(spark, lake.bronze_dir)
-        schema = spark.sql("SELECT string(NULL) AS line").schema
-        options = scan_options(settings.bronze.file_pattern)
-        spark.catalog.createTable(lines, files, "text", schema, **options)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {bronze} AS {bronze_view_sql(lines)}")
+    filesystem.make_folder(spark, lake.bronze_dir)
+    folder = filesystem.qualified(spark, lake.bronze_dir)
+    options = scan_options(settings.bronze.file_pattern).items()
+    lines = f"""{sql_name("text", filesystem.literal(folder))}
+                WITH ({", ".join(f"{name} = {sql_text(value)}" for name, value in options)})"""
+    spark.sql(
+        f"""CREATE VIEW IF NOT EXISTS {bronze}
+            TBLPROPERTIES ('{_EXTERNAL_FILES}' = {sql_text(folder)})
+            AS {bronze_view_sql(f"(SELECT value AS line FROM {lines})")}"""
+    )
     spark.sql(f"CREATE VIEW IF NOT EXISTS {staging} AS {staging_view_sql(bronze)}")
 
 

@@ -1,7 +1,7 @@
 """Bringing a stored table up to date from its own high-water mark.
 
-Each update reads its mark from the table it writes and keeps no other state. It can be repeated,
-and it catches up by itself after a run that failed.
+Each update reads its mark from the table it writes. It can be repeated, and it catches up by
+itself after a run that failed.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from tickloom.functions.times import midnight
 from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
 from tickloom.models.price_index import price_index
-from tickloom.models.silver import TICK_COLUMNS, to_silver
+from tickloom.models.silver import TICK_COLUMNS, last_ticks, to_silver
 from tickloom.models.vwap import vwap_deviation
+from tickloom.plans.late import apply_changes, differences
 from tickloom.quality.column_tests import ColumnTest, alert_tests
 from tickloom.settings import Settings
 from tickloom.sources.table import Layout, Table
@@ -52,22 +53,34 @@ def update_silver(
     table: Table, staged: DataFrame, settings: Settings = Settings(), full_refresh: bool = False
 ) -> None:
     """Merge in the staged ticks that are newer than the table's newest; all, if it has none."""
+    day_ends = Table(table.spark, table.root, layouts.SILVER_DAY_ENDS)
     mark = None if full_refresh else table.high_water_mark()
     if mark is None:
+        day_ends.clear()
         table.overwrite(to_silver(staged))
         return
     cutoff = mark + _INSTANT - settings.refresh.lateness
+    day_ends.clear(day_ends.partitions_since(cutoff))
     is_pending = since(cutoff)
     ticks = staged.where(is_pending).selectExpr(*TICK_COLUMNS)
     if settings.refresh.link_runs or settings.refresh.lateness:
-        stored = table.read().selectExpr(*TICK_COLUMNS)
-        settled = stored.where(~is_pending).groupBy("pair")
-        last_settled = settled.agg(F.max("ingested_at").alias("ingested_at"))
-        ticks = ticks.unionByName(stored.where(is_pending))
-        ticks = ticks.unionByName(last_settled, allowMissingColumns=True)
+        recent = table.read(table.partitions_since(cutoff)).selectExpr(*TICK_COLUMNS)
+        settled = last_ticks(recent.where(~is_pending)).union(_day_ends(table, day_ends, cutoff))
+        ticks = ticks.unionByName(recent.where(is_pending))
+        ticks = ticks.unionByName(last_ticks(settled), allowMissingColumns=True)
     table.merge_since(to_silver(ticks).where(is_pending), cutoff, mark)
 
 
+def _day_ends(silver: Table, day_ends: Table, cutoff: datetime) -> DataFrame:
+    """Each pair's last tick of each date before the cutoff's. Each date is read only once."""
+    day_ends.settle()
+    known = {day for day in day_ends.partitions() if day_ends.files_and_bytes(day)[0]}
+    missing = [day for day in silver.partitions() if day < str(cutoff.date()) and day not in known]
+    if missing:
+        day_ends.append(last_ticks(silver.read(missing), "event_date"))
+    return day_ends.read()
+
+
 @dataclass(frozen=True, kw_only=True)
 class GoldModel:
     """A gold table with its rule and its tests. As such, it is replaced whole on every run."""
@@ -84,12 +97,17 @@ class GoldModel:
         full_refresh: bool = False,
     ) -> None:
         """Bring ``table`` up to date with ``ticks``."""
+        table.settle()
         mark = None if full_refresh else table.high_water_mark()
         if mark is None:
             table.overwrite(self.compute(_read(ticks), settings))
         else:
             self._extend(table, ticks, settings, mark)
 
+    def oldest_change(self, settings: Settings, mark: datetime) -> datetime | None:
+        """How far back updates can reach once the table has this mark; None if all the way."""
+        return None
+
     def _extend(self, table: Table, ticks: Ticks, settings: Settings, mark: datetime) -> None:
         table.overwrite(self.compute(_read(ticks), settings))
 
@@ -105,11 +123,19 @@ class KeyedModel(GoldModel):
     reread: Callable[[Settings], timedelta]
     reach: Callable[[Settings], timedelta] = lambda settings: timedelta()
 
+    def oldest_change(self, settings: Settings, mark: datetime) -> datetime:
+        return mark - self.reread(settings) - settings.refresh.lateness
+
     def _extend(self, table: Table, ticks: Ticks, settings: Settings, mark: datetime) -> None:
-        cutoff = mark - self.reread(settings) - settings.refresh.lateness
-        oldest_tick = cutoff - self.reach(settings) if settings.refresh.full_lookback else cutoff
-        rows = self.compute(_read(ticks, oldest_tick), settings)
-        table.merge_since(rows.where(since(cutoff, self.layout.time)), cutoff, mark)
+        cutoff = self.oldest_change(settings, mark)
+        is_exact = settings.refresh.full_lookback or settings.refresh.lateness
+        rows = self.compute(_read(ticks, cutoff - self.reach(settings) * bool(is_exact)), settings)
+        is_pending = since(cutoff, self.layout.time)
+        if is_exact and cutoff <= mark:
+            stored = table.read(table.partitions_since(cutoff)).where(is_pending)
+            apply_changes(table, differences(stored, rows.where(is_pending), self.layout))
+        else:
+            table.merge_since(rows.where(is_pending), cutoff, mark)
 
     def backfill(
         self,

@@ -1,43 +1,51 @@
 """Updates that take ticks however late they are, and repair what those ticks change.
 
 A high-water mark is cheap but loses late ticks. These updates are offered the ticks that have newly
-arrived instead, and read and rewrite only the dates that those can affect. Offering the same ticks
+arrived instead, and read and rewrite only the hours that those can affect. Offering the same ticks
 again changes nothing, so a failed run is simply repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MINUTE, slot, utc_date
-from tickloom.layouts import ALERTS, TICK_KEY
+from tickloom.functions.ranges import in_ranges, ranges_around
+from tickloom.functions.times import HOUR, MINUTE, slot
+from tickloom.layouts import ALERTS, SILVER_DAY_ENDS, TICK_KEY, live
 from tickloom.models.alerts import alerts_from_changes, price_changes
-from tickloom.models.silver import GAP_COLUMNS, distinct_ticks, with_gaps
+from tickloom.models.silver import (
+    GAP_COLUMNS,
+    HAS_KEY,
+    distinct_ticks,
+    last_ticks,
+    resolve_conflicts,
+    with_gaps,
+)
 from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 from tickloom.settings import AlertSettings
 from tickloom.sources.table import Layout, Table
 
-LINKED_TICKS = Layout(
-    name="linked_ticks",
-    schema="""
-        pair string, ingested_at timestamp, price double, event_date date,
-        previous_ingested_at timestamp, seconds_since_last_tick bigint, inserted_run int,
-        updated_run int""",
-    key=TICK_KEY,
-    time="ingested_at",
-    rebalance=False,
+LINKED_TICKS = live(
+    Layout(
+        name="linked_ticks",
+        schema="""
+            pair string, ingested_at timestamp, price double, event_date date,
+            previous_ingested_at timestamp, seconds_since_last_tick bigint, inserted_run int,
+            updated_run int""",
+        key=TICK_KEY,
+        time="ingested_at",
+    )
 )
 
-# Each pair's last tick of each date. With it, a predecessor is found without reading old dates.
-DAY_ENDS = Layout(
-    name="day_ends",
-    schema="pair string, ingested_at timestamp, event_date date",
-    key=("pair", "event_date"),
-    time="ingested_at",
-    cluster_by=(),
-)
+# Each pair's last tick in each partition of a table of linked ticks. With it, a tick's neighbours
+# are found without reading other partitions.
+PARTITION_ENDS = replace(SILVER_DAY_ENDS, name="partition_ends", key=TICK_KEY)
+
+LIVE_ALERTS = live(ALERTS)
 
 ALERT_CHANGES = Layout(
     name="alert_changes",
@@ -62,47 +70,63 @@ LATEST_QUOTES = Layout(
 )
 
 
-def merge_late_ticks(table: Table, day_ends: Table, offered: DataFrame, run_no: int) -> None:
+def merge_late_ticks(table: Table, ends: Table, offered: DataFrame, run_no: int) -> None:
     """Insert the offered ticks that aren't stored, and re-link the stored ticks that follow them.
 
-    ``table`` has the columns of ``LINKED_TICKS`` and any further tick columns. ``inserted_run`` and
-    ``updated_run`` record the runs that added a row and that last changed its predecessor.
+    Where rows of one key disagree, silver's survivor stays, whichever came first. Ticks beyond
+    their pair's stored end are appended. A partition is rewritten only if one of its rows changes.
+
+    ``table`` has tick columns and the gap columns. If it has ``inserted_run`` and ``updated_run``,
+    they record the runs that added a row and that last changed its predecessor.
     """
-    key = list(TICK_KEY)
-    bookkeeping = (*GAP_COLUMNS, "inserted_run", "updated_run")
-    own_columns = [name for name in table.layout.columns if name not in bookkeeping]
-    known = table.read(table.partitions_of(offered))
-    new = checkpoint(distinct_ticks(offered.selectExpr(*own_columns)).join(known, key, "left_anti"))
-    new_ends = checkpoint(_day_ends(new))
-    dates = table.partitions_of(new_ends)
+    key, stamps = list(TICK_KEY), ("inserted_run", "updated_run")
+    own_columns = [name for name in table.layout.columns if name not in (*GAP_COLUMNS, *stamps)]
+    offered = offered.where(HAS_KEY).select(*own_columns)
+    known = table.read_ranges(ranges_around(offered, "ingested_at")).join(offered, key, "left_semi")
+    contenders = offered.unionByName(
+        known.select(*own_columns, F.lit(True).alias("_known")), allowMissingColumns=True
+    )
+    new = checkpoint(resolve_conflicts(contenders, "_known").where("_known IS NULL").drop("_known"))
+    dates = ends.partitions_of(new)
     if not dates:
         return
-    day_ends.overwrite(_day_ends(new_ends.unionByName(day_ends.read(dates))), dates)
 
-    # A new tick that ends its day also precedes the first tick of the pair's next active day.
-    ends = day_ends.read()
-    next_day = "lead(event_date) OVER (PARTITION BY pair ORDER BY event_date) AS event_date"
-    followed = ends.selectExpr(*key, next_day).dropna().join(new_ends, key, "left_semi")
-    dates = sorted({*dates, *table.partitions_of(followed)})
-
-    stored = table.read(dates).withColumnRenamed("previous_ingested_at", "stored_previous")
-    ticks = stored.unionByName(new, allowMissingColumns=True)
-    ticks = ticks.unionByName(ends.where(~table.is_in(dates)), allowMissingColumns=True)
-    unchanged_since = "if(previous_ingested_at <=> stored_previous, updated_run, NULL)"
-    stamps = {
-        "inserted_run": F.coalesce("inserted_run", F.lit(run_no)),
-        "updated_run": F.coalesce(F.expr(unchanged_since), F.lit(run_no)),
-    }
-    table.overwrite(with_gaps(ticks).withColumns(stamps), dates)
-
-
-def _day_ends(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy(*DAY_ENDS.key).agg(F.max("ingested_at").alias("ingested_at"))
+    stored_ends = checkpoint(ends.read().join(new, "pair", "left_semi"))
+    replaced = _partitions_with_successors(table, new, stored_ends)
+    # Ends that are ahead of the table only make a repeated run rewrite more, so they go first.
+    both = new.select(*ends.layout.columns).union(ends.read(dates))
+    ends.overwrite(last_ticks(both, table.layout.partition), dates)
+
+    stored = table.read(replaced).withColumnRenamed("previous_ingested_at", "stored_previous")
+    predecessors = stored_ends.where(~table.is_in(replaced)).withColumn("_outside", F.lit(True))
+    linked = with_gaps(
+        stored.join(new, key, "left_anti")
+        .unionByName(new, allowMissingColumns=True)
+        .unionByName(predecessors, allowMissingColumns=True)
+    ).where("_outside IS NULL")
+    if stamps[0] in linked.columns:
+        unchanged_since = F.expr("if(previous_ingested_at <=> stored_previous, updated_run, NULL)")
+        linked = linked.withColumn("updated_run", unchanged_since).fillna(run_no, stamps)
+    table.change(linked, replaced)
+
+
+def _partitions_with_successors(table: Table, new: DataFrame, stored_ends: DataFrame) -> list[str]:
+    """The partitions that hold the first stored tick at or after a new one."""
+    spans = new.groupBy("pair", table.layout.partition).agg(
+        F.array(F.min("ingested_at"), F.max("ingested_at")).alias("times")
+    )
+    marks = spans.select("pair", F.explode("times").alias("ingested_at"), F.lit(True).alias("new"))
+    in_order = Window.partitionBy("pair").orderBy("ingested_at", F.desc("new"))
+    return table.partitions_of(
+        marks.unionByName(stored_ends, allowMissingColumns=True)
+        .withColumn("follows_new", F.lag("new").over(in_order))
+        .where("new IS NULL AND follows_new")
+    )
 
 
 def alert_changes(
     alerts: Table,
-    deliveries: DataFrame,
+    deliveries: DataFrame | Table,
     arrived: DataFrame,
     settings: AlertSettings = AlertSettings(),
 ) -> DataFrame:
@@ -110,36 +134,46 @@ def alert_changes(
 
     The result has an alert's columns, its old ones for a withdrawal, and a ``change_type`` of
     INSERT, UPDATE or DELETE. A tick matters only to itself and to ticks that may take it as their
-    reference, so only those hours of its pair are evaluated again.
+    reference, so only those hours of its pair are read and evaluated again.
     """
     reach = (settings.lookback_minutes + settings.max_gap_minutes) * MINUTE
     hours = lookup_table(_hours_around(arrived, reach))
     affected = hours.where("is_affected")
-    dates = alerts.partitions_of(hours)
+    ranges = [(n * HOUR, (n + 1) * HOUR - 1) for (n,) in hours.select("hour").distinct().collect()]
+    if isinstance(deliveries, Table):
+        deliveries = deliveries.read_ranges(ranges)
 
     def within(rows: DataFrame, time: str, scope: DataFrame) -> DataFrame:
-        dated = rows.withColumn("hour", slot(F.unix_micros(time), HOUR))
-        return dated.join(scope, ["pair", "hour"], "left_semi").drop("hour")
+        timed = rows.where(in_ranges(time, ranges))
+        timed = timed.withColumn("hour", slot(F.unix_micros(time), HOUR))
+        return timed.join(scope, ["pair", "hour"], "left_semi").drop("hour")
 
-    nearby = within(deliveries.where(alerts.is_in(dates)), "ingested_at", hours)
+    nearby = within(deliveries.select(*TICK_KEY, "price"), "ingested_at", hours)
     changes = price_changes(distinct_ticks(nearby), settings, outline=nearby)
-    recomputed = alerts_from_changes(changes, settings)
-    new = within(recomputed, "alert_time", affected).selectExpr(*ALERTS.key, "struct(*) AS new")
-    stored = within(alerts.read(dates), "alert_time", affected)
-    old = stored.selectExpr(*ALERTS.key, "struct(*) AS old")
+    recomputed = within(alerts_from_changes(changes, settings), "alert_time", affected)
+    stored = within(alerts.read_ranges(ranges), "alert_time", affected)
+    return differences(stored, recomputed, alerts.layout)
+
+
+def differences(stored: DataFrame, due: DataFrame, layout: Layout) -> DataFrame:
+    """The rows by which ``due`` differs from ``stored``, each with its ``change_type``."""
+    old, new = (
+        rows.select(*layout.key, F.struct(*layout.columns).alias(name))
+        for rows, name in ((stored, "old"), (due, "new"))
+    )
     change_type = """
         CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE' ELSE 'UPDATE' END"""
     return (
-        new.join(old, list(ALERTS.key), "full")
-        .where("NOT (new.reference_time <=> old.reference_time)")
-        .selectExpr(f"{change_type} AS change_type", "coalesce(new, old) AS alert")
-        .selectExpr("change_type", "alert.*")
+        new.join(old, list(layout.key), "full")
+        .where("NOT (new <=> old)")
+        .selectExpr(f"{change_type} AS change_type", "coalesce(new, old) AS changed")
+        .selectExpr("change_type", "changed.*")
     )
 
 
-def apply_alert_changes(alerts: Table, changes: DataFrame) -> None:
-    """Carry out ``alert_changes``. Dates without a change keep their files."""
-    alerts.merge(changes, delete_if=F.col("change_type") == "DELETE")
+def apply_changes(table: Table, changes: DataFrame) -> None:
+    """Carry out ``differences``. Partitions that only gain rows keep their files."""
+    table.merge(changes, delete_if=F.col("change_type") == "DELETE")
 
 
 def reconcile_alerts(
@@ -153,7 +187,7 @@ def reconcile_alerts(
     """Find, log and apply ``alert_changes``. The log comes first, so that none goes unrecorded."""
     changes = checkpoint(alert_changes(alerts, deliveries, arrived, settings))
     change_log.insert_missing(changes.withColumn("run_no", F.lit(run_no)))
-    apply_alert_changes(alerts, changes)
+    apply_changes(alerts, changes)
 
 
 def _hours_around(arrived: DataFrame, reach: int) -> DataFrame:
@@ -166,7 +200,6 @@ def _hours_around(arrived: DataFrame, reach: int) -> DataFrame:
         .withColumn("hour", F.explode(F.sequence(first_needed, "last_affected")))
         .groupBy("pair", "hour")
         .agg(F.expr("bool_or(hour >= own_hour) AS is_affected"))
-        .withColumn("event_date", utc_date(f"timestamp_micros(hour * {HOUR})"))
     )
 
 

@@ -9,25 +9,38 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import layouts, replay
 from tickloom.functions.times import MINUTE, elapsed
+from tickloom.models.alerts import price_alerts
 from tickloom.models.candles import candles
 from tickloom.models.silver import distinct_ticks
+from tickloom.operators.lookup import lookup_table
 from tickloom.plans import catalog, incremental, late
-from tickloom.plans.build import BuildError, Lakehouse, ModelResult, Status, build_model, refresh
+from tickloom.plans.build import (
+    BuildError,
+    Lakehouse,
+    ModelResult,
+    Status,
+    backfill,
+    build_model,
+    recover,
+    refresh,
+)
 from tickloom.plans.compaction import compact
+from tickloom.plans.drills import interrupt_and_retry
 from tickloom.plans.incremental import GOLD_MODELS, GoldModel
 from tickloom.plans.publish import publish_responses
 from tickloom.plans.reconciliation import control_totals, drift, pair_funnel
 from tickloom.replay import CUTS, RESTORED_FILES
 from tickloom.session import new_workspace
-from tickloom.settings import BronzeSettings, Settings
+from tickloom.settings import BronzeSettings, QualitySettings, RefreshSettings, Settings
 from tickloom.sources.captures import read_capture, read_deliveries, read_finished_lines, read_ticks
 from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic
@@ -83,16 +96,20 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(lake, catalog.TABLES, "event_date")
 
 
-def build_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build without a quarantine, so that the column tests decide whether gold is built."""
-    lake = _restored_lakehouse(spark, data_dir)
+def _gated_build(lake: Lakehouse, settings: Settings = RESTORED_FILES) -> list[ModelResult]:
     try:
-        results = refresh(lake, RESTORED_FILES, full_refresh=True)
+        return refresh(lake, settings, full_refresh=True)
     except BuildError as failure:
         if any(result.status == Status.ERROR for result in failure.results):
             raise
         log.warning("the tests stopped the build: %s", failure)
-        results = failure.results
+        return failure.results
+
+
+def build_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build without a quarantine, so that the column tests decide whether gold is built."""
+    lake = _restored_lakehouse(spark, data_dir)
+    results = _gated_build(lake)
 
     def describe(result: ModelResult) -> DataFrame:
         built = F.lit(result.status != Status.SKIPPED)
@@ -107,6 +124,64 @@ def build_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, results))
 
 
+def gate_failure_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    accepted_pairs: Sequence[str] = QualitySettings.accepted_pairs,
+) -> DataFrame:
+    """Let the tests stop a build, quarantine the offending rows and resume; each table's fate."""
+    settings = replace(RESTORED_FILES, quality=QualitySettings(accepted_pairs=(*accepted_pairs,)))
+    lake = _restored_lakehouse(spark, data_dir)
+
+    def status(results: list[ModelResult]) -> Column:
+        names, values = [r.layout.name for r in results], [r.status.value for r in results]
+        return F.map_from_arrays(F.lit(names), F.lit(values))[F.col("model")]
+
+    first, final = status(_gated_build(lake, settings)), status(recover(lake, settings))
+    return control_totals(lake, catalog.TABLES, with_details=True).select(
+        "model",
+        first.alias("first_status"),
+        final.alias("final_status"),
+        "row_count",
+        "value_sum",
+        F.when(F.col("model") == layouts.SILVER.name, F.col("detail_sum")).alias("gap_seconds"),
+    )
+
+
+def catalog_follows_files(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
+    """Declare bronze and staging once, and read them by name while files land and expire."""
+    lake, database = _empty_lakehouse(spark), f"ticks_{uuid.uuid4().hex}"
+    catalog.declare_sources(lake, database, RESTORED_FILES)
+    lines = read_capture(spark, data_dir, "bronze_lines")
+    opened = lines.groupBy("file_path").agg(F.min("flushed_at").alias("opened_at"))
+    dated = lines.join(lookup_table(opened), "file_path")
+    early, middle, recent = (run.new for run in replay.runs(dated, "opened_at", cuts))
+    history = replay.History("step_no")
+
+    def describe(name: str, time: str, price_sum: str) -> DataFrame:
+        return spark.table(catalog.sql_name(database, name)).selectExpr(
+            f"'{name}' AS object_name",
+            "count(*) AS row_count",
+            "count(DISTINCT pair) AS pair_count",
+            f"min({time}) AS first_time",
+            f"max({time}) AS last_time",
+            f"double({price_sum}) AS price_sum",
+        )
+
+    def look() -> None:
+        staging = describe("staging", "ingested_at", "coalesce(sum(price), 0)")
+        history.record(describe("bronze", "ingestion_time", "NULL").union(staging))
+
+    look()
+    replay.restore_bronze_files(middle, lake.bronze_dir)
+    look()
+    replay.restore_bronze_files(recent, lake.bronze_dir)
+    with replay.bronze_files_for_a_while(early, lake.bronze_dir):
+        look()
+    look()
+    return history.rows()
+
+
 def bootstrap_lakehouse(spark: SparkSession, data_dir: str, database: str = "") -> DataFrame:
     """Set up a new database twice, showing per object whether it was there and how many rows."""
     database = database or f"ticks_{uuid.uuid4().hex}"
@@ -114,7 +189,7 @@ def bootstrap_lakehouse(spark: SparkSession, data_dir: str, database: str = "")
     listed = read_capture(spark, data_dir, "listed_pairs")
     history = replay.History("call_no")
     for _ in range(2):
-        found = catalog.existing_objects(spark, database)
+        found = catalog.object_kinds(spark, database)
         catalog.bootstrap(lake, database, RESTORED_FILES, listed)
         objects = (
             spark.table(catalog.sql_name(database, name)).select(
@@ -123,7 +198,7 @@ def bootstrap_lakehouse(spark: SparkSession, data_dir: str, database: str = "")
                 F.lit(name in found).alias("existed_before"),
                 F.count("*").alias("row_count"),
             )
-            for name, kind in catalog.OBJECT_KINDS.items()
+            for name, kind in catalog.object_kinds(spark, database).items()
         )
         history.record(reduce(DataFrame.unionByName, objects))
     return history.rows()
@@ -153,6 +228,41 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) ->
     return _replay_refreshes(spark, data_dir, cuts, {})
 
 
+def refresh_with_lateness(
+    spark: SparkSession, data_dir: str, cuts: Cuts = CUTS, lateness_minutes: int = 60
+) -> DataFrame:
+    """Refresh with an allowed lateness and no seams; each table's daily totals after each run."""
+    settings = replace(RESTORED_FILES, refresh=RefreshSettings(lateness_minutes))
+    lake, history = _empty_lakehouse(spark), replay.History()
+    for run in replay.runs(read_capture(spark, data_dir, "bronze_lines"), "flushed_at", cuts):
+        replay.restore_bronze_files(run.new, lake.bronze_dir)
+        refresh(lake, settings, read_capture(spark, data_dir, "listed_pairs"))
+        history.record(control_totals(lake, _REFRESHED_TABLES, "event_date", with_details=True))
+    return history.rows()
+
+
+def atomic_merge_recovery(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
+    """A drill in which merges die inside their commit; each date before, between and after."""
+    lake, history = _empty_lakehouse(spark), replay.History()
+
+    def drill(run: replay.Run) -> DataFrame:
+        merges = {
+            layouts.SILVER: lambda table: incremental.update_silver(table, run.visible),
+            layouts.ALERTS: lambda table: late.apply_changes(
+                table, late.alert_changes(table, run.visible, run.new)
+            ),
+        }
+        accounts = (
+            interrupt_and_retry(lake, layout, merge, dies=run.number > 1)
+            for layout, merge in merges.items()
+        )
+        return reduce(DataFrame.unionByName, accounts)
+
+    for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
+        history.record(drill(run))
+    return history.rows()
+
+
 def refresh_resume_after_failure(
     spark: SparkSession, data_dir: str, cuts: Cuts = CUTS, failing_run: int = 2
 ) -> DataFrame:
@@ -195,8 +305,10 @@ def _replay_model(
     spark: SparkSession, data_dir: str, model: GoldModel, cuts: Cuts, settings: Settings
 ) -> Table:
     table = Table(spark, new_workspace(spark), model.layout)
+    result = ModelResult(model.layout, Status.SKIPPED)
     for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
-        result = build_model(model, table, distinct_ticks(run.visible), settings)
+        ticks = distinct_ticks(run.visible)
+        result = build_model(model, table, ticks, settings, tested_until=result.tested_until)
         if result.status != Status.OK:
             raise BuildError([result])
     return table
@@ -257,20 +369,35 @@ def ohlc_date_backfill(
     return table.read()
 
 
+def alerts_date_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2026, 3, 3),
+    last: date = date(2026, 3, 5),
+    timely_minutes: int = 5,
+) -> DataFrame:
+    """Alerts raised from the ticks that came in time, then rebuilt from all for some dates."""
+    deliveries = read_deliveries(spark, data_dir)
+    timely = deliveries.where(elapsed("ingested_at", "arrived_at") <= timely_minutes * MINUTE)
+    table = replay.stored(price_alerts(distinct_ticks(timely)), layouts.ALERTS)
+    backfill(incremental.ALERTS, table, read_ticks(spark, data_dir), first, last)
+    return table.read()
+
+
 def silver_late_merge(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
     """Ticks and their gaps after runs that merge in late ticks and repair the ticks after them."""
     workspace = new_workspace(spark)
     table = Table(spark, workspace, late.LINKED_TICKS)
-    day_ends = Table(spark, workspace, late.DAY_ENDS)
+    ends = Table(spark, workspace, late.PARTITION_ENDS)
     for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
-        late.merge_late_ticks(table, day_ends, run.new, run.number)
+        late.merge_late_ticks(table, ends, run.new, run.number)
     return table.read()
 
 
 def alerts_late_retraction(spark: SparkSession, data_dir: str, cuts: Cuts = CUTS) -> DataFrame:
     """The log of alerts added, corrected and withdrawn to keep up with late ticks."""
     workspace = new_workspace(spark)
-    alerts = Table(spark, workspace, layouts.ALERTS)
+    alerts = Table(spark, workspace, late.LIVE_ALERTS)
     change_log = Table(spark, workspace, late.ALERT_CHANGES)
     for run in replay.runs(read_deliveries(spark, data_dir), "arrived_at", cuts):
         late.reconcile_alerts(alerts, change_log, run.visible, run.new, run.number)

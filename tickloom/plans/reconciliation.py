@@ -23,15 +23,27 @@ CONTROL_COLUMNS = {
     layouts.VWAP_DEVIATION: "vwap_24h",
     layouts.PRICE_INDEX: "eth_price",
 }
+# The columns that depend on a row's neighbours, whose sums show a seam between two runs.
+DETAIL_COLUMNS = {
+    layouts.SILVER: "seconds_since_last_tick",
+    layouts.CANDLES: "tick_count",
+    layouts.ALERTS: "actual_lookback_minutes",
+}
+
 
+def control_totals(
+    lake: Lakehouse, tables: Sequence[Layout], *by: str, with_details: bool = False
+) -> DataFrame:
+    """The ``row_count`` and ``value_sum`` of each table as ``model``, whole or per group.
 
-def control_totals(lake: Lakehouse, tables: Sequence[Layout], *by: str) -> DataFrame:
-    """The ``row_count`` and ``value_sum`` of each table as ``model``, whole or per group."""
+    ``with_details`` adds a ``detail_sum``, which is 0 for a table without such a column.
+    """
 
     def totals(layout: Layout) -> DataFrame:
         value_sum = F.expr(f"coalesce(sum({CONTROL_COLUMNS[layout]}), 0) AS value_sum")
-        groups = lake.table(layout).read().groupBy(*by)
-        counted = groups.agg(F.expr("count(*) AS row_count"), value_sum)
+        detail_sum = F.expr(f"coalesce(sum({DETAIL_COLUMNS.get(layout, 0)}), 0) AS detail_sum")
+        sums = [value_sum, detail_sum] if with_details else [value_sum]
+        counted = lake.table(layout).read().groupBy(*by).agg(F.expr("count(*) AS row_count"), *sums)
         return counted.selectExpr(f"'{layout.name}' AS model", "*")
 
     return reduce(DataFrame.unionByName, map(totals, tables))

@@ -1,17 +1,7 @@
 -- The totals after each of three refreshes. Alerts, deviations and the index change only in
 -- the "finished_runs".
-WITH all_lines AS (
-    WITH lines AS (SELECT * FROM bronze_lines WHERE ends_with(file_path, '.jsonl'))
-    SELECT *, CASE WHEN flushed_at < TIMESTAMPTZ '2026-03-03 00:10:00+00' THEN 1
-                   WHEN flushed_at < TIMESTAMPTZ '2026-03-05 12:10:00+00' THEN 2 ELSE 3 END AS first_run
-    FROM $parsed_lines
-), screened AS (
-    (WITH bronze_raw AS (FROM all_lines WHERE first_run = 1) SELECT *, 1 AS first_run FROM $screened_ticks)
-    UNION ALL
-    (WITH bronze_raw AS (FROM all_lines WHERE first_run = 2) SELECT *, 2 AS first_run FROM $screened_ticks)
-    UNION ALL
-    (WITH bronze_raw AS (FROM all_lines WHERE first_run = 3) SELECT *, 3 AS first_run FROM $screened_ticks)
-), silver AS (
+WITH screened AS $screened_by_run,
+silver AS (
     WITH arrivals AS (FROM screened WHERE NOT is_rejected) SELECT * FROM $silver_by_run
 ), arrivals AS (FROM silver),
 runs AS (

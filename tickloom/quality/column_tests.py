@@ -92,3 +92,12 @@ def failed_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> tuple[str, ...
         rows = test.flag_failures(rows, flag)
     outcomes = rows.selectExpr(*(f"bool_or({flag})" for flag in flags)).first()
     return tuple(f"{test.name}({test.column})" for test, fails in zip(tests, outcomes) if fails)
+
+
+def with_failures(rows: DataFrame, tests: Sequence[ColumnTest], column: str) -> DataFrame:
+    """Add the names of the tests that each row fails, separated by spaces; empty if none."""
+    flags = {f"_fails_{number}": test for number, test in enumerate(tests)}
+    for flag, test in flags.items():
+        rows = test.flag_failures(rows, flag)
+    names = (F.when(F.col(flag), f"{test.name}({test.column})") for flag, test in flags.items())
+    return rows.withColumn(column, F.concat_ws(" ", *names)).drop(*flags)

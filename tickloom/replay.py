@@ -6,17 +6,12 @@ changes no row. It cuts the capture by its arrival clock and restores its files
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial, reduce
-from itertools import groupby
+from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote
 
-from pyarrow import RecordBatch
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +26,9 @@ from tickloom.sources.table import Layout, Table
 # Where a replay pauses by default. Both lie inside a candle, so that work spans the seams.
 CUTS = (datetime(2026, 3, 3, 0, 10, tzinfo=UTC), datetime(2026, 3, 5, 12, 10, tzinfo=UTC))
 
-# Restored files are complete before a run starts, so no run has to look back for slow uploads.
-RESTORED_FILES = Settings(bronze=BronzeSettings(f"*{FINISHED_SUFFIX}", reread_minutes=0))
+RESTORED_FILES = Settings(bronze=BronzeSettings(f"*{FINISHED_SUFFIX}"))
 UNTIL_IDLE = StreamSettings(until_idle=True)
 
-_BUFFER_BYTES = 1024 * 1024
-
 
 class Run(NamedTuple):
     """One run of a replay: its number, what has arrived so far, and what of that is new."""
@@ -76,47 +68,63 @@ def stored(rows: DataFrame, layout: Layout) -> Table:
     return table
 
 
-def stream_through(
+def stream_in_runs(
     rows: DataFrame,
     clock: str,
     start_job: Callable[[DataFrame], StreamingQuery],
-    cuts: Sequence[datetime] = CUTS[:1],
-) -> None:
-    """Feed ``rows`` to a streaming job that stops when idle, restarting it after each cut."""
+    cuts: Sequence[datetime],
+) -> Iterator[Run]:
+    """Feed each run's new ``rows`` to a streaming job that stops when idle, and pause after it."""
     spark = rows.sparkSession
     inbox = new_workspace(spark)
     for run in runs(rows, clock, cuts):
         run.new.write.mode("append").parquet(inbox)
         start_job(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        yield run
+
+
+def stream_through(
+    rows: DataFrame,
+    clock: str,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    cuts: Sequence[datetime] = CUTS[:1],
+) -> None:
+    """Feed all ``rows`` to a streaming job that stops when idle, restarting it after each cut."""
+    list(stream_in_runs(rows, clock, start_job, cuts))
 
 
 def restore_bronze_files(lines: DataFrame, folder: str) -> None:
     """Write captured bronze lines back as text files under ``YYYY/MM/DD/HH`` folders.
 
     An hour's lines come back in few files, each with the extension of the files its lines were in.
-    That extension tells a finished upload from an unfinished one. Spark's writers choose their own
-    names, so tasks write these files themselves.
+    That extension tells a finished upload from an unfinished one.
     """
-    placed = lines.select(
-        hour_path("flushed_at").alias("hour"),
-        F.regexp_extract("file_path", r"\.\w{1,16}\z", 0).alias("extension"),
-        F.expr("binary(concat(line, chr(10))) AS content"),
-    )
-    root = filesystem.qualified(lines.sparkSession, folder)
-    write = partial(_write_files, root, f"ticks-{uuid.uuid4().hex}")
-    in_order = placed.hint("rebalance", "hour").sortWithinPartitions("hour", "extension")
-    in_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
-
-
-def _write_files(root: str, stem: str, batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
-    """Write each file under a hidden name first, so that a retried task replaces it as a whole."""
-    store, base = FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (hour, extension), lines in groupby(rows, key=lambda row: row[:2]):
-        unfinished = f"{base}/{hour}/.{uuid.uuid4().hex}"
-        finished = f"{base}/{hour}/{stem}-{TaskContext.get().partitionId()}{extension}"
-        store.create_dir(f"{base}/{hour}")
-        with store.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as stream:
-            stream.writelines(content for _, _, content in lines)
-        store.move(unfinished, finished)
-        yield RecordBatch.from_pydict({"path": [finished]})
+    spark = lines.sparkSession
+    with filesystem.work_folder(spark, folder) as work:
+        for written, named in _write_lines(lines, work, folder).items():
+            filesystem.move(spark, written, named)
+
+
+@contextmanager
+def bronze_files_for_a_while(lines: DataFrame, folder: str) -> Iterator[None]:
+    """``restore_bronze_files``, but the files expire at the end of the block."""
+    spark = lines.sparkSession
+    with filesystem.lent(spark, _write_lines(lines, new_workspace(spark), folder)):
+        yield
+
+
+def _write_lines(lines: DataFrame, work: str, folder: str) -> dict[str, str]:
+    """Write files under the names that Spark gives them, and say what each should be called."""
+    spark, work = lines.sparkSession, f"{work}/lines"
+    hour = F.replace(hour_path("flushed_at"), F.lit("/"), F.lit("-"))
+    place = F.concat(hour, F.regexp_extract("file_path", r"\.\w{1,16}\z", 0))
+    placed = lines.select(place.alias("place"), "line").hint("rebalance", "place")
+    placed.write.partitionBy("place").text(work)
+
+    names = {}
+    for partition in filesystem.children(spark, work):
+        hour, dot, extension = partition.removeprefix("place=").partition(".")
+        for file in filesystem.children(spark, f"{work}/{partition}"):
+            name = f"ticks-{file.partition('.')[0]}{dot}{extension}"
+            names[f"{work}/{partition}/{file}"] = f"{folder}/{hour.replace('-', '/')}/{name}"
+    return names

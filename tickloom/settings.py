@@ -65,12 +65,10 @@ class BronzeSettings:
     """Which landed files are read.
 
     The default pattern takes finished uploads and the files that the landing and compaction jobs
-    write. A refresh skips files last modified more than ``reread_minutes`` before the newest file
-    it has loaded, so that value must exceed the time an upload can take to become visible.
+    write. A file is read once, so it must be complete when it gets a name that matches.
     """
 
     file_pattern: str = "{*.jsonl,part-*.txt}"
-    reread_minutes: int = 60
     compacted_file_bytes: int = 256 * 1024 * 1024
 
 
@@ -78,10 +76,10 @@ class BronzeSettings:
 class RefreshSettings:
     """How a refresh treats the seam between two runs. The defaults read the least data.
 
-    ``lateness_minutes`` lets every table take ticks that far behind its high-water mark.
-    ``link_runs`` measures a pair's first gap in a run from its last stored tick, which takes a scan
-    of all of silver's keys; any lateness implies it. ``full_lookback`` lets re-evaluated alerts use
-    prices from before the cutoff. ``threads`` is how many tables are written side by side.
+    ``link_runs`` measures a pair's first gap in a run from its last stored tick. ``full_lookback``
+    lets re-evaluated alerts use prices from before the cutoff, and withdraws those that no longer
+    hold. ``lateness_minutes`` lets every table take ticks that far behind its high-water mark; any
+    lateness implies the other two. ``threads`` is how many tables are written side by side.
     """
 
     lateness_minutes: int = 0
@@ -116,19 +114,15 @@ class StreamSettings:
     """How the streaming jobs run.
 
     A job flushes every ``flush_seconds``; with ``until_idle`` it works off what is there and
-    stops. ``horizon_minutes`` is how long state is kept for late ticks and redeliveries, and must
-    exceed the feed's greatest delay. ``allowed_lateness_minutes`` is where the late-tick split
-    draws its line.
+    stops. ``allowed_lateness_minutes`` is where the late-tick split draws its line.
     """
 
     flush_seconds: int = 30
     until_idle: bool = False
-    horizon_minutes: int = 7 * 24 * 60
     allowed_lateness_minutes: int = 60
 
     def __post_init__(self) -> None:
         _require(self.flush_seconds > 0, "flush_seconds must be positive")
-        _require(self.horizon_minutes > 0, "horizon_minutes must be positive")
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+import time
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ HOUR_FOLDERS = ("year", "month", "day", "hour")
 # Spark counts every file as at least 4 MB, which would give each task just 32 of these tiny ones.
 SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
+# A folder that changed this recently could change again without getting another time.
+_SETTLING_SECONDS = 2
+
 
 def scan_options(pattern: str) -> dict[str, str]:
     """Reader options that find the files whose name matches ``pattern``, at any depth."""
@@ -25,25 +29,67 @@ def scan_options(pattern: str) -> dict[str, str]:
 
 def read_lines(
     spark: SparkSession,
-    folder: str,
+    folder: str | Sequence[str],
     pattern: str = BronzeSettings.file_pattern,
-    flushed_since: datetime | None = None,
+    skipping: Collection[str] = (),
 ) -> DataFrame:
-    """Every ``line`` under ``folder``, with its ``file_path`` and that file's ``flushed_at``.
+    """Every ``line`` under one or more paths, with its ``file_path`` and the file's ``flushed_at``.
 
-    Files older than ``flushed_since`` aren't opened. In a folder written by the landing job, only
-    the files that it has committed are seen.
+    Files whose path is in ``skipping``, or that a filter on those two columns rules out, aren't
+    opened. In a folder written by the landing job, only the files that it has committed are seen.
     """
-    if not filesystem.exists(spark, folder):
+    paths = [folder] if isinstance(folder, str) else folder
+    paths = [filesystem.literal(path) for path in paths if filesystem.exists(spark, path)]
+    if not paths:
         return empty_frame(spark, "file_path string, flushed_at timestamp, line string")
-    files = spark.read.schema("line string").options(**scan_options(pattern)).text(folder)
-    if flushed_since is not None:
-        files = files.where(F.col("_metadata.file_modification_time") >= F.lit(flushed_since))
+    files = spark.read.schema("line string").options(**scan_options(pattern)).text(paths)
+    if skipping:
+        files = files.where(f"_metadata.file_path NOT IN ({', '.join(map(sql_text, skipping))})")
     return files.selectExpr(
         "_metadata.file_path", "_metadata.file_modification_time AS flushed_at", "line"
     )
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class Listing(NamedTuple):
+    """The ``paths`` under which files may be new, and when each innermost folder last changed."""
+
+    paths: list[str]
+    folders: dict[str, int]
+
+
+def changed_folders(spark: SparkSession, root: str, before: Mapping[str, int]) -> Listing:
+    """Where files may have landed since the listing that found the folders ``before``.
+
+    A new file changes its folder's time, whatever its own. So an innermost folder that has kept its
+    time isn't listed again. Stores whose folders have no lasting time are always listed in full,
+    and for the landing job's own folder its log of committed files is read instead.
+    """
+    if filesystem.exists(spark, f"{root}/_spark_metadata"):
+        return Listing([root], {})
+    folders, recent = {}, 1000 * (time.time() - _SETTLING_SECONDS)
+
+    def visit(folder: str, modified: int) -> list[str]:
+        inside = [] if before.get(folder) == modified else filesystem.entries(spark, folder)
+        if all(entry.modified is None for entry in inside):
+            if 0 < modified < recent:
+                folders[folder] = modified
+            return [] if before.get(folder) == modified else [folder]
+        own = [f"{folder}/{entry.name}" for entry in inside]
+        changed = [
+            found
+            for path, entry in zip(own, inside, strict=True)
+            for found in ([path] if entry.modified is None else visit(path, entry.modified))
+        ]
+        return [folder] if changed == own else changed
+
+    return Listing(visit(root, 0), folders)
+
+
 def read_partitioned(spark: SparkSession, folder: str, levels: Mapping[str, str]) -> DataFrame:
     """Every ``line`` and its ``file_path`` under ``name=value`` folders, typed by ``levels``."""
     schema = ", ".join(f"{name} {kind}" for name, kind in {"line": "string", **levels}.items())

@@ -1,13 +1,55 @@
-"""Read-only questions about paths, on whichever file system Spark itself would use for them."""
+"""Paths and small files, on whichever file system Spark itself would use for them."""
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import lru_cache
+from operator import attrgetter
+from typing import NamedTuple
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_SCHEME_AND_AUTHORITY = re.compile(r"([A-Za-z][\w+.-]*:(//[^/]*)?)?")
+
+
+class Entry(NamedTuple):
+    """A file or folder. A folder's ``modified`` is in epoch milliseconds; a file has none."""
+
+    name: str
+    modified: int | None
+
+
+@lru_cache
+def _java(context: SparkContext, name: str):
+    """A Java class or static method. Looking it up anew would cost more than most calls."""
+    return attrgetter(name)(context._jvm)
+
+
+@lru_cache
+def _filesystem(context: SparkContext, root: str):
+    location = _java(context, "org.apache.hadoop.fs.Path")(root)
+    return location.getFileSystem(context._jsc.hadoopConfiguration())
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    context, root = spark.sparkContext, _SCHEME_AND_AUTHORITY.match(path)[0] + "/"
+    return _filesystem(context, root), _java(context, "org.apache.hadoop.fs.Path")(path)
+
+
+def _listing(spark: SparkSession, folder: str) -> tuple[dict[str, int], Sequence]:
+    """The visible names in a folder, each with its place among the folder's statuses."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return {}, ()
+    statuses, context = filesystem.listStatus(location), spark.sparkContext
+    paths = _java(context, "org.apache.hadoop.fs.FileUtil.stat2Paths")(statuses)
+    joined = _java(context, "org.apache.commons.lang3.StringUtils.join")(paths, "\0\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0\0"))
+    return {name: n for n, name in enumerate(names) if name and name[0] not in "._"}, statuses
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,10 +64,87 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def children(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
-    """The names in a folder, or the first ``limit`` of them; none if it doesn't exist."""
+def literal(path: str) -> str:
+    """``path`` for a reader that would otherwise take some of its characters as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark doesn't treat as hidden; none if it doesn't exist."""
+    return list(_listing(spark, folder)[0])
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """The ``children`` of a folder, with the time at which each subfolder last changed."""
+    places, statuses = _listing(spark, folder)
+    found = ((name, statuses[place]) for name, place in places.items())
+    return [Entry(name, s.getModificationTime() if s.isDirectory() else None) for name, s in found]
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files lie under a folder, and their size."""
     filesystem, location = _resolve(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_line(spark: SparkSession, path: str) -> str:
+    """What ``write_line`` wrote; empty if the file is absent or its writer died halfway."""
+    filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
-        return []
-    entries = filesystem.listStatus(location)
-    return [entries[place].getPath().getName() for place in range(len(entries))[:limit]]
+        return ""
+    stream = filesystem.open(location)
+    try:
+        content = bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+    return content[:-1].decode() if content.endswith(b"\n") else ""
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make one line of text the content of a file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(f"{line}\n".encode())
+    finally:
+        stream.close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents where they are absent."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    filesystem, location = _resolve(spark, target)
+    if filesystem.exists(location):
+        raise FileExistsError(target)
+    filesystem.mkdirs(location.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder, which is removed again unless the block fails."""
+    folder = f"{parent}/_work-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    yield folder
+    filesystem.delete(location, True)
+
+
+@contextmanager
+def lent(spark: SparkSession, targets: Mapping[str, str]) -> Iterator[None]:
+    """Copy each file to its target, which must be free, and remove those copies afterwards."""
+    copy, made = _java(spark.sparkContext, "org.apache.hadoop.fs.FileUtil.copy"), []
+    configuration = spark._jsc.hadoopConfiguration()
+    for source, target in targets.items():
+        copy(*_resolve(spark, source), *_resolve(spark, target), False, False, configuration)
+        made.append(_resolve(spark, target))
+    yield
+    for filesystem, location in made:
+        filesystem.delete(location, False)

@@ -1,21 +1,25 @@
-"""Partitioned, clustered Parquet tables with keyed merges.
+"""Partitioned, clustered Parquet tables with keyed merges that survive a dying writer.
 
-Tables are plain ``column=value`` folders that any engine can read, and every change is one Spark
-write. Output becomes visible when that write commits, so a failed job leaves a table as it was.
-A table takes one writer at a time, and the commit itself moves one partition after another.
+Tables are plain ``column=value`` folders that any engine can read. A change is first written to a
+hidden folder. A one-line note of intent then commits it, and only after that is it put in place.
+While the note stands, reading takes the changed partitions from the hidden folder, and the next
+writer finishes the job. So a table shows all of a change or none. It takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Callable, Collection, Iterable
+import json
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import from_micros
+from tickloom.functions.ranges import Range, in_ranges
+from tickloom.functions.times import DAY, EPOCH, HOUR, from_micros
 from tickloom.session import checkpoint, session_settings
 from tickloom.sources import filesystem
 
@@ -25,6 +29,11 @@ WRITE_SETTINGS = {
     # Needed to split a hot pair over several files and to join small ones.
     "spark.sql.adaptive.enabled": "true",
 }
+FILE_BYTES = 128 * 1024 * 1024
+PERIOD = "period"
+
+_LAST_DAY = date.max.toordinal()
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -40,6 +49,10 @@ class Layout:
     clustered by ``cluster_by`` and ordered by ``time``. ``rebalance`` shuffles new rows into
     files of a good size. A table with a row per tick does without: the shuffle or scan that made
     its rows has sized the tasks already.
+
+    ``period_hours`` cuts each date into partitions such as ``2026-03-01/period=06``, so that a
+    correction rewrites only its own hours. With ``spare_files``, a partition is compacted as soon
+    as appends have given it that many more files than its size calls for.
     """
 
     name: str
@@ -49,6 +62,8 @@ class Layout:
     cluster_by: tuple[str, ...] = ("pair",)
     partition_by: str = "event_date"
     rebalance: bool = True
+    period_hours: int | None = None
+    spare_files: int | None = None
 
     @property
     def fields(self) -> list[list[str]]:
@@ -58,47 +73,80 @@ class Layout:
     def columns(self) -> list[str]:
         return [name for name, _ in self.fields]
 
+    @property
+    def levels(self) -> list[str]:
+        """The names of the nested folders."""
+        return [self.partition_by, PERIOD] if self.period_hours else [self.partition_by]
+
+    @property
+    def period(self) -> Column:
+        """The first hour of a row's period, in two digits."""
+        hours = self.period_hours or 24
+        first = f"pmod(unix_micros({self.time}), {DAY}) div {hours * HOUR} * {hours}"
+        return F.expr(f"lpad(string({first}), 2, '0')")
+
+    @property
+    def partition(self) -> Column:
+        """The name of a row's partition."""
+        value = F.col(self.partition_by).cast("string")
+        return F.concat(value, F.lit(f"/{PERIOD}="), self.period) if self.period_hours else value
+
+
+class Intent(NamedTuple):
+    """A committed change: its hidden folder, and the partitions that it doesn't just add to."""
+
+    folder: str
+    replaced: list[str]
+
 
 class Table:
     """The table with the given layout in its own folder under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout) -> None:
         self.spark = spark
+        self.root = root.rstrip("/")
         self.layout = layout
-        self.path = f"{root.rstrip('/')}/{layout.name}"
+        self.path = f"{self.root}/{layout.name}"
 
-    def partitions(self) -> list[str]:
-        """The values of the stored partitions as text, in ascending order."""
-        prefix = f"{self.layout.partition_by}="
-        names = filesystem.children(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    def partitions(self, among: Collection[str] | None = None) -> list[str]:
+        """The stored partitions in ascending order; all, or those ``among`` some dates or names."""
+        found = self._in_place(among)
+        if intent := self._intent():
+            found |= self._staged(intent.folder)._in_place(among)
+        return sorted(found)
 
     def partitions_since(self, time: datetime) -> list[str]:
-        """The stored dates from that of a UTC time on."""
-        return [date for date in self.partitions() if date >= str(time.date())]
+        """The stored partitions from the date of a UTC time on."""
+        return [name for name in self.partitions() if name >= str(time.date())]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        values = rows.select(self.layout.partition_by).distinct()
-        return sorted(str(row[0]) for row in values.collect())
+        return sorted(row[0] for row in rows.select(self.layout.partition).distinct().collect())
 
     def is_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs in one of ``partitions``."""
+        if self.layout.period_hours:
+            return self.layout.partition.isin(list(partitions))
         name = self.layout.partition_by
         kind = dict(self.layout.fields)[name]
         return F.col(name).isin([F.lit(value).cast(kind) for value in partitions])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows; none if the table is absent. Only the given partitions are listed."""
-        wanted = [name for name in self.partitions() if partitions is None or name in partitions]
-        if not wanted:
-            return empty_frame(self.spark, self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema)
-        if partitions is None:
-            rows = reader.parquet(self.path)
-        else:
-            rows = reader.option("basePath", self.path).parquet(*map(self._folder, wanted))
-        return rows.selectExpr(*self.layout.columns)
+        if not (intent := self._intent()):
+            return self._scan(self._in_place(partitions))
+        staged = self._staged(intent.folder)
+        unchanged = self._scan(self._in_place(partitions) - set(intent.replaced))
+        return unchanged.union(staged._scan(staged._in_place(partitions)))
+
+    def read_ranges(self, ranges: Sequence[Range]) -> DataFrame:
+        """At least the rows within some ranges of time, of a table partitioned by that time."""
+        hours, names = self.layout.period_hours, set()
+        for start, end in ranges:
+            for hour in range(start // HOUR, end // HOUR + 1):
+                day = date.fromordinal(min(max(EPOCH.toordinal() + hour // 24, 1), _LAST_DAY))
+                names.add(f"{day}/{PERIOD}={hour % 24 // hours * hours:02}" if hours else str(day))
+        return self.read(names).where(in_ranges(self.layout.time, ranges))
 
     def high_water_mark(self) -> datetime | None:
         """The greatest time in a table partitioned by that time's date, from its newest rows."""
@@ -108,68 +156,156 @@ class Table:
         """The least time in such a table, from its oldest rows."""
         return self._outermost(self.partitions(), F.min)
 
+    def files_and_bytes(self, partition: str) -> tuple[int, int]:
+        """How many data files a partition has in place, and their size."""
+        return filesystem.files_and_bytes(self.spark, self._folder(partition))
+
+    def change(self, rows: DataFrame, replacing: Collection[str]) -> None:
+        """In one commit, add ``rows`` and drop what the partitions in ``replacing`` held before."""
+        self._change(rows, replacing, self.layout.rebalance)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        # A work folder of its own keeps this write from committing what a killed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._write(rows, self.layout.rebalance, "append", attempt)
+        self.change(rows, ())
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions only."""
         if partitions is None:
-            partitions = self.partitions()
+            self.change(rows, self.partitions())
         else:
-            rows = rows.where(self.is_in(partitions))
-        self._replace(rows, partitions, self.layout.rebalance)
+            self.change(rows.where(self.is_in(partitions)), partitions)
 
     def overwrite_since(self, rows: DataFrame, time: datetime) -> None:
         """``overwrite`` for the date of a UTC time and all later dates."""
         newest = rows.where(F.col(self.layout.partition_by) >= time.date())
-        self._replace(newest, self.partitions_since(time), self.layout.rebalance)
+        self.change(newest, self.partitions_since(time))
+
+    def clear(self, partitions: Collection[str] | None = None) -> None:
+        """Drop all rows, or those of the given partitions."""
+        if stored := self.partitions(partitions):
+            self.change(empty_frame(self.spark, self.layout.schema), stored)
 
     def merge(self, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Replace stored rows by key and add the rest; rows meeting ``delete_if`` remove their key.
 
-        Only partitions that get rows are read and rewritten. As with SQL's MERGE, offering a key
-        twice to a table with content is an error.
+        Only partitions in which a stored row really changes are rewritten. As with SQL's MERGE,
+        offering a key twice to a table with content is an error.
         """
+        layout, key = self.layout, list(self.layout.key)
         keep = F.lit(True) if delete_if is None else ~delete_if.eqNullSafe(True)
-        if not self.partitions():
+        if self._is_absent():
             self.append(rows.where(keep))
             return
-        rows = checkpoint(rows)
-        partitions, earliest = self._extent(rows)
-        if partitions:
-            self._merge(rows, keep, partitions, earliest)
+        rows = checkpoint(rows.select(*self._typed(), keep.alias("_keep")))
+        self.settle()
+        stored = self._read_near(rows, by_time=layout.time in key)
+        differs = ~F.when(F.col("_keep"), F.struct(*layout.columns)).eqNullSafe(F.col("_stored"))
+        changes = checkpoint(
+            rows.withColumn("_offers", F.count("*").over(Window.partitionBy(*key)))
+            .join(stored.select(*key, F.struct("*").alias("_stored")), key, "left")
+            .where(F.when(F.col("_offers") == 1, differs).otherwise(self._repeated_key()))
+        )
+        touched = changes.groupBy(layout.partition).agg(F.count("_stored")).collect()
+        if touched:
+            replaced = [name for name, stored_rows in touched if stored_rows]
+            others = self.read(replaced).join(changes, key, "left_anti")
+            merged = changes.where("_keep").select(*layout.columns).unionByName(others)
+            self._change(merged, replaced, rebalance=True)
 
     def merge_since(self, rows: DataFrame, cutoff: datetime, high_water_mark: datetime) -> None:
-        """``merge`` for rows known to be no older than ``cutoff``, which takes a single write.
+        """``merge`` for rows known to be no older than ``cutoff``, without comparing them first.
 
         Rows that are all beyond the table's high-water mark can't match a key, and are appended.
         """
         if cutoff > high_water_mark:
             self.append(rows)
-        else:
-            self._merge(rows, F.lit(True), self.partitions_since(cutoff), cutoff)
+            return
+        layout, partitions = self.layout, self.partitions_since(cutoff)
+        stored, is_settled = self.read(partitions), F.col(layout.time) < F.lit(cutoff)
+        offers = F.col("_offers")
+        survives = F.when(offers == 0, True).when(offers == 1, F.col("_offered"))
+        merged = (
+            rows.select(*layout.columns, F.lit(True).alias("_offered"))
+            .unionByName(stored.where(~is_settled), allowMissingColumns=True)
+            .withColumn("_offers", F.count("_offered").over(Window.partitionBy(*layout.key)))
+            .where(survives.otherwise(self._repeated_key()))
+            .drop("_offered", "_offers")
+        )
+        self._change(merged.unionByName(stored.where(is_settled)), partitions, rebalance=True)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that offering them again is harmless.
 
         A row offered again must have the same time. ``rows`` is evaluated twice.
         """
-        if self.partitions():
-            partitions, earliest = self._extent(rows)
-            stored = self.read(partitions).where(F.col(self.layout.time) >= F.lit(earliest))
-            rows = rows.join(stored, list(self.layout.key), "left_anti")
+        if not self._is_absent():
+            rows = rows.join(self._read_near(rows), list(self.layout.key), "left_anti")
         self.append(rows)
 
-    def compact(self, partitions: Collection[str]) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        self._replace(self.read(partitions), partitions, rebalance=True)
+    def compact(
+        self, partitions: Collection[str], file_bytes: int = FILE_BYTES, spare_files: int = 0
+    ) -> None:
+        """Rewrite in files of up to about ``file_bytes`` the partitions that have too many.
+
+        One file is enough for a partition that fits it. A larger one may have twice as many as it
+        needs, so that one compaction doesn't call for the next.
+        """
+        self.settle()
+        needed = {}
+        for name in self.partitions(partitions):
+            files, size = self.files_and_bytes(name)
+            if files - spare_files >= 2 * (fewest := max(math.ceil(size / file_bytes), 1)):
+                needed[name] = fewest
+        whole_files = {
+            "spark.sql.files.maxPartitionBytes": str(4 * file_bytes),
+            "spark.sql.files.minPartitionNum": "1",
+        }
+        for name, files in needed.items():
+            order = (*self.layout.cluster_by, self.layout.time)
+            with session_settings(self.spark, whole_files):
+                self._commit(self.read([name]).repartitionByRange(files, *order), [name], False)
+
+    def settle(self) -> None:
+        """Put in place a change whose writer died after committing it."""
+        if intent := self._intent():
+            self._put_in_place(intent, self._staged(intent.folder)._in_place() | {*intent.replaced})
+            self._note(None)
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.partition_by}={partition}"
 
+    def _is_absent(self) -> bool:
+        return not filesystem.exists(self.spark, self.path)
+
+    def _in_place(self, among: Collection[str] | None = None) -> set[str]:
+        """The partitions that have a folder."""
+        if among is None:
+            prefix = f"{self.layout.partition_by}="
+            names = filesystem.children(self.spark, self.path)
+            found = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        else:
+            found = {name for name in among if filesystem.exists(self.spark, self._folder(name))}
+        for day in [name for name in found if self.layout.period_hours and "/" not in name]:
+            periods = filesystem.children(self.spark, self._folder(day))
+            found.remove(day)
+            found.update(f"{day}/{name}" for name in periods if name.startswith(f"{PERIOD}="))
+        return found
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        if not partitions:
+            return empty_frame(self.spark, self.layout.schema)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, sorted(partitions)))
+        return rows.selectExpr(*self.layout.columns)
+
+    def _read_near(self, rows: DataFrame, by_time: bool = True) -> DataFrame:
+        """The stored rows in the partitions of ``rows``, and there within the times they span."""
+        micros = F.unix_micros(self.layout.time)
+        spans = rows.groupBy(self.layout.partition).agg(F.min(micros), F.max(micros)).collect()
+        stored = self.read([name for name, *_ in spans])
+        ranges = [(start, end) for _, start, end in spans if start is not None]
+        return stored.where(in_ranges(self.layout.time, ranges)) if by_time else stored
+
     def _outermost(self, partitions: Iterable[str], extreme: Callable) -> datetime | None:
         """The extreme time in the first of ``partitions`` that has rows."""
         for partition in partitions:
@@ -178,50 +314,72 @@ class Table:
                 return from_micros(micros)
         return None
 
-    def _extent(self, rows: DataFrame) -> tuple[list[str], datetime | None]:
-        """The partitions of ``rows`` and their least time."""
-        partitions, earliest = rows.selectExpr(
-            f"CAST(collect_set({self.layout.partition_by}) AS array<string>)",
-            f"unix_micros(min({self.layout.time}))",
-        ).first()
-        return partitions, from_micros(earliest)
-
-    def _merge(
-        self, rows: DataFrame, keep: Column, partitions: Collection[str], earliest: datetime
-    ) -> None:
-        """Match by key only the stored rows that are new enough to have one of the offered keys."""
-        layout, stored = self.layout, self.read(partitions)
-        is_settled = (F.col(layout.time) < F.lit(earliest)) & F.lit(layout.time in layout.key)
-        repeated = F.raise_error(f"rows merged into {layout.name} repeat a key {layout.key}")
-        offers = F.col("_offers")
-        merged = (
-            rows.select(*layout.columns, keep.alias("_keep"))
-            .unionByName(stored.where(~is_settled), allowMissingColumns=True)
-            .withColumn("_offers", F.count("_keep").over(Window.partitionBy(*layout.key)))
-            .where(F.when(offers == 0, True).when(offers == 1, F.col("_keep")).otherwise(repeated))
-            .drop("_keep", "_offers")
-        )
-        self._replace(merged.unionByName(stored.where(is_settled)), partitions, rebalance=True)
-
-    def _replace(self, rows: DataFrame, partitions: Collection[str], rebalance: bool) -> None:
-        """Replace the partitions that get rows, and empty those of ``partitions`` that get none."""
-        old_files = {
-            partition: f"{self._folder(partition)}/{name}"
-            for partition in partitions
-            for name in filesystem.children(self.spark, self._folder(partition), limit=1)
-        }
-        self._write(rows, rebalance, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        for partition, old_file in old_files.items():
-            if filesystem.exists(self.spark, old_file):
-                nothing = empty_frame(self.spark, self.layout.schema).drop(self.layout.partition_by)
-                nothing.write.mode("overwrite").parquet(self._folder(partition))
-
-    def _write(self, rows: DataFrame, rebalance: bool, mode: str, options: dict[str, str]) -> None:
+    def _typed(self) -> list[Column]:
+        return [F.expr(f"{kind}({name}) AS {name}") for name, kind in self.layout.fields]
+
+    def _repeated_key(self) -> Column:
+        return F.raise_error(f"rows merged into {self.layout.name} repeat a key {self.layout.key}")
+
+    def _intent(self) -> Intent | None:
+        note = filesystem.read_line(self.spark, f"{self.path}/_intent")
+        return Intent(*json.loads(note)) if note else None
+
+    def _note(self, intent: Intent | None) -> None:
+        note = json.dumps(intent) if intent else ""
+        filesystem.write_line(self.spark, f"{self.path}/_intent", note)
+
+    def _staged(self, folder: str) -> Table:
+        return Table(self.spark, f"{self.path}/{folder}", self.layout)
+
+    def _change(self, rows: DataFrame, replacing: Collection[str], rebalance: bool) -> None:
+        written = self._commit(rows, replacing, rebalance)
+        if self.layout.spare_files is not None:
+            self.compact(written - set(replacing), spare_files=self.layout.spare_files)
+
+    def _commit(self, rows: DataFrame, replacing: Collection[str], rebalance: bool) -> set[str]:
+        """Stage, commit and apply a change. Returns the partitions that got rows."""
+        if self._intent():
+            # The rows may be read from files that are about to move.
+            rows = checkpoint(rows)
+            self.settle()
+        with filesystem.work_folder(self.spark, self.path) as folder:
+            intent = Intent(folder.rpartition("/")[2], sorted(self._in_place(replacing)))
+            staged = self._staged(intent.folder)
+            staged._write(rows, rebalance, "static")
+            written = staged._in_place()
+            if written or intent.replaced:
+                self._note(intent)
+                self._put_in_place(intent, written | {*intent.replaced})
+                self._note(None)
+        return written
+
+    def _put_in_place(self, intent: Intent, partitions: set[str]) -> None:
+        """Apply a committed change to some partitions. Every step of this can be repeated."""
+        staged = self._staged(intent.folder)
+        for name in sorted(partitions - {*intent.replaced}):
+            source, target = staged._folder(name), self._folder(name)
+            if not filesystem.exists(self.spark, target):
+                filesystem.move(self.spark, source, target)
+                continue
+            for file in filesystem.children(self.spark, source):
+                filesystem.move(self.spark, f"{source}/{file}", f"{target}/{file}")
+
+        replaced = partitions & {*intent.replaced}
+        if refilled := staged._in_place(replaced):
+            self._write(staged._scan(refilled), False, "dynamic")
+        for name in replaced - refilled:
+            nothing = empty_frame(self.spark, self.layout.schema)
+            self._write(nothing, False, "static", self._folder(name))
+
+    def _write(self, rows: DataFrame, rebalance: bool, overwrite: str, folder: str = "") -> None:
         layout = self.layout
-        placement = [layout.partition_by, *layout.cluster_by]
-        rows = rows.selectExpr(*(f"{kind}({name}) AS {name}" for name, kind in layout.fields))
+        placement = [*layout.levels, *layout.cluster_by]
+        rows = rows.select(*self._typed())
+        if layout.period_hours:
+            rows = rows.withColumn(PERIOD, layout.period)
         if rebalance:
             rows = rows.hint("rebalance", *placement)
+        options = {"partitionOverwriteMode": overwrite, _MARK_SUCCESS: "false"}
         writer = rows.sortWithinPartitions(*placement, layout.time).write.options(**options)
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer.mode(mode).partitionBy(layout.partition_by).parquet(self.path)
+            writer.mode("overwrite").partitionBy(*layout.levels).parquet(folder or self.path)

@@ -1,20 +1,29 @@
-"""Live models that Spark's own stateful operators can express: their rows are never withdrawn."""
+"""Live models whose rows are added or updated, but never withdrawn."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import percent_change
-from tickloom.functions.times import MINUTE, seconds_between, utc_date
-from tickloom.layouts import TICK_KEY
-from tickloom.models.candles import candle_measures, finish_candles
+from tickloom.functions.ranges import ranges_around
+from tickloom.functions.times import MINUTE, SECOND, seconds_between, utc_date, window_start
+from tickloom.layouts import CANDLES, SPARE_FILES, TICK_KEY, VWAP_DEVIATION, live
+from tickloom.models.candles import candles
 from tickloom.models.price_index import matched_ticks
+from tickloom.models.silver import distinct_ticks
 from tickloom.models.vwap import vwap_deviation
-from tickloom.settings import Settings
+from tickloom.operators.lookup import lookup_table
+from tickloom.session import checkpoint
+from tickloom.settings import CandleSettings, Settings
 from tickloom.sources.table import Layout, Table
-from tickloom.streaming.runner import first_deliveries, start_appending, start_updating
+from tickloom.streaming.runner import start_updating
+
+LIVE_CANDLES = replace(CANDLES, spare_files=SPARE_FILES)
+LIVE_DEVIATIONS = replace(VWAP_DEVIATION, spare_files=SPARE_FILES)
 
 UNIQUE_TICKS = Layout(
     name="unique_ticks",
@@ -23,6 +32,10 @@ UNIQUE_TICKS = Layout(
         volume_24h double, event_date date""",
     key=TICK_KEY,
     time="ingested_at",
+    # In time order, so that looking for a batch's keys skips the rest of their date.
+    cluster_by=(),
+    rebalance=False,
+    spare_files=SPARE_FILES,
 )
 
 MATCHED_TICKS = Layout(
@@ -33,67 +46,118 @@ MATCHED_TICKS = Layout(
     key=("btc_time", "eth_time"),
     time="btc_time",
     cluster_by=(),
+    spare_files=SPARE_FILES,
 )
 
-ROLLING_RANGES = Layout(
-    name="rolling_ranges",
-    schema="""
-        pair string, window_start timestamp, window_end timestamp, tick_count bigint,
-        low_price double, high_price double, range_pct double, is_swing boolean, event_date date""",
-    key=("pair", "window_start"),
-    time="window_start",
+ROLLING_RANGES = live(
+    Layout(
+        name="rolling_ranges",
+        schema="""
+            pair string, window_start timestamp, window_end timestamp, tick_count bigint,
+            low_price double, high_price double, range_pct double, is_swing boolean,
+            event_date date""",
+        key=("pair", "window_start"),
+        time="window_start",
+    )
 )
 
+# The ticks as delivered. Copies do no harm, so a batch that is run again is simply appended again.
+PRICE_HISTORY = replace(
+    UNIQUE_TICKS,
+    name="price_history",
+    schema="pair string, ingested_at timestamp, price double, event_date date",
+)
+CANDLE_HISTORY = replace(
+    UNIQUE_TICKS, name="candle_history", schema=f"volume_24h double, {PRICE_HISTORY.schema}"
+)
+
+
+def _dated(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("event_date", utc_date("ingested_at"))
+
 
 def start_dedup(
     ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Append each tick once, however often it is delivered."""
-    others = [name for name in table.layout.columns if name not in (*TICK_KEY, "event_date")]
-    unique = first_deliveries(ticks, settings.stream, *others)
-    dated = unique.withColumn("event_date", utc_date("ingested_at"))
-    return start_appending(dated, table, checkpoint_dir, settings.stream)
+    """Append each tick once, however often and however late it is delivered."""
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        table.insert_missing(distinct_ticks(batch))
+
+    own = _dated(ticks).select(*table.layout.columns)
+    return start_updating(own, insert, checkpoint_dir, settings.stream)
 
 
 def start_vwap_deviation(
     ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
 ) -> StreamingQuery:
     """Append each tick's premium or discount to the exchange's VWAP."""
-    unique = first_deliveries(ticks, settings.stream, "price", "vwap_24h")
-    return start_appending(vwap_deviation(unique), table, checkpoint_dir, settings.stream)
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        table.insert_missing(vwap_deviation(distinct_ticks(batch)))
+
+    prices = ticks.select(*TICK_KEY, "price", "vwap_24h")
+    return start_updating(prices, insert, checkpoint_dir, settings.stream)
 
 
 def start_matching(
-    ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
+    ticks: DataFrame,
+    table: Table,
+    history: Table,
+    checkpoint_dir: str,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Append each match of the index's two pairs as soon as both its ticks have arrived."""
+    band = (settings.index.tolerance_seconds + 1) * SECOND
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        history.append(batch)
+        nearby = distinct_ticks(history.read_ranges(ranges_around(batch, "ingested_at", band)))
+        derived = {
+            "seconds_apart": seconds_between("eth_time", "btc_time"),
+            "event_date": utc_date("btc_time"),
+        }
+        table.insert_missing(checkpoint(matched_ticks(nearby, settings.index).withColumns(derived)))
+
     both = ticks.where(F.col("pair").isin(settings.index.btc_pair, settings.index.eth_pair))
-    matches = matched_ticks(first_deliveries(both, settings.stream, "price"), settings.index)
-    derived = {
-        "seconds_apart": seconds_between("eth_time", "btc_time"),
-        "event_date": utc_date("btc_time"),
-    }
-    return start_appending(matches.withColumns(derived), table, checkpoint_dir, settings.stream)
+    prices = _dated(both.select(*TICK_KEY, "price"))
+    return start_updating(prices, match, checkpoint_dir, settings.stream)
+
+
+def update_candles(
+    table: Table, ticks: Table, arrived: DataFrame, settings: CandleSettings
+) -> None:
+    """Recompute from the stored ``ticks`` the candles that the ``arrived`` ones fall into."""
+    length = settings.interval_minutes * MINUTE
+    window = window_start("ingested_at", length).alias("window_start")
+    touched = lookup_table(arrived.select("pair", window).distinct())
+    ranges = [(start, end + length - 1) for start, end in ranges_around(touched, "window_start")]
+    nearby = ticks.read_ranges(ranges).select(*TICK_KEY, "price", "volume_24h", window)
+    own = nearby.join(touched, ["pair", "window_start"], "left_semi").drop("window_start")
+    table.merge(candles(distinct_ticks(own), settings))
 
 
 def start_candles(
-    ticks: DataFrame, table: Table, checkpoint_dir: str, settings: Settings = Settings()
+    ticks: DataFrame,
+    table: Table,
+    history: Table,
+    checkpoint_dir: str,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Keep the candle table current, unfinished candles included, by upserting changed ones."""
-    minutes = settings.candles.interval_minutes
-    measured = (
-        first_deliveries(ticks, settings.stream, "price", "volume_24h")
-        .groupBy("pair", F.window("ingested_at", f"{minutes} minutes"))
-        .agg(*candle_measures())
-        .withColumn("window_start", F.col("window.start"))
-    )
-    changed = finish_candles(measured, minutes * MINUTE)
-    return _start_upserting(changed, table, checkpoint_dir, settings)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        history.append(batch)
+        update_candles(table, history, batch, settings.candles)
+
+    own = _dated(ticks).select(*history.layout.columns)
+    return start_updating(own, upsert, checkpoint_dir, settings.stream)
 
 
 def start_rolling_range(
     ticks: DataFrame,
     table: Table,
+    history: Table,
     checkpoint_dir: str,
     settings: Settings = Settings(),
     slide_minutes: int = 5,
@@ -102,28 +166,27 @@ def start_rolling_range(
 
     This catches a move that has reversed by the time a point-to-point alert would see it.
     """
-    length = f"{settings.alerts.lookback_minutes} minutes"
-    ranges = (
-        first_deliveries(ticks.where("price > 0"), settings.stream, "price")
-        .groupBy("pair", F.window("ingested_at", length, f"{slide_minutes} minutes"))
-        .agg(
-            F.count("*").alias("tick_count"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-        )
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-        .withColumn("range_pct", percent_change("high_price", "low_price"))
-        .withColumn("is_swing", F.col("range_pct") >= settings.alerts.spike_threshold)
-        .withColumn("event_date", utc_date("window_start"))
-        .drop("window")
-    )
-    return _start_upserting(ranges, table, checkpoint_dir, settings)
-
+    minutes = settings.alerts.lookback_minutes
+    window = F.window("ingested_at", f"{minutes} minutes", f"{slide_minutes} minutes")
 
-def _start_upserting(
-    rows: DataFrame, table: Table, checkpoint_dir: str, settings: Settings
-) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        history.append(batch)
+        nearby = history.read_ranges(ranges_around(batch, "ingested_at", minutes * MINUTE))
+        table.merge(
+            distinct_ticks(nearby)
+            .select("pair", "price", window)
+            .join(lookup_table(batch.select("pair", window).distinct()), ["pair", "window"])
+            .groupBy("pair", "window")
+            .agg(
+                F.count("*").alias("tick_count"),
+                F.min("price").alias("low_price"),
+                F.max("price").alias("high_price"),
+            )
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+            .withColumn("range_pct", percent_change("high_price", "low_price"))
+            .withColumn("is_swing", F.col("range_pct") >= settings.alerts.spike_threshold)
+            .withColumn("event_date", utc_date("window_start"))
+        )
 
-    return start_updating(rows, upsert, checkpoint_dir, settings.stream)
+    prices = _dated(ticks.where("price > 0").select(*TICK_KEY, "price"))
+    return start_updating(prices, upsert, checkpoint_dir, settings.stream)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import layouts
 from tickloom.plans import late
 from tickloom.settings import Settings
 from tickloom.sources.table import Layout, Table
-from tickloom.streaming import lateness, repairing, stateful
+from tickloom.streaming import growing, lateness, repairing
+from tickloom.streaming.runner import SEEN_TICKS
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,9 @@ class LiveJob:
         self, ticks: DataFrame, tables_dir: str, checkpoint_dir: str, settings: Settings
     ) -> StreamingQuery:
         """Start or resume the job. No other job may write to its tables in ``tables_dir``."""
-        tables = (Table(ticks.sparkSession, tables_dir, layout) for layout in self.tables)
+        tables = [Table(ticks.sparkSession, tables_dir, layout) for layout in self.tables]
+        for table in tables:
+            table.settle()
         return self.starter(ticks, *tables, checkpoint_dir, settings)
 
     def read(self, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,20 +37,43 @@ class LiveJob:
         return Table(spark, tables_dir, self.tables[0]).read()
 
 
+def _own(layout: Layout, job: str) -> Layout:
+    """A job's private table, named so that jobs can share a folder."""
+    return replace(layout, name=f"{job}_{layout.name}")
+
+
 LIVE_JOBS = {
     "dedup": LiveJob(
-        stateful.start_dedup, (stateful.UNIQUE_TICKS,), ("price", "vwap_24h", "volume_24h")
+        growing.start_dedup, (growing.UNIQUE_TICKS,), ("price", "vwap_24h", "volume_24h")
     ),
     "vwap-deviation": LiveJob(
-        stateful.start_vwap_deviation, (layouts.VWAP_DEVIATION,), ("price", "vwap_24h")
-    ),
-    "matches": LiveJob(stateful.start_matching, (stateful.MATCHED_TICKS,)),
-    "candles": LiveJob(stateful.start_candles, (layouts.CANDLES,), ("price", "volume_24h")),
-    "rolling-range": LiveJob(stateful.start_rolling_range, (stateful.ROLLING_RANGES,)),
-    "tick-gaps": LiveJob(repairing.start_tick_gaps, (late.LINKED_TICKS, late.DAY_ENDS)),
-    "alerts": LiveJob(repairing.start_alerts, (layouts.ALERTS, repairing.PRICE_HISTORY)),
-    "sessions": LiveJob(repairing.start_sessions, (repairing.SESSIONS,), ()),
+        growing.start_vwap_deviation, (growing.LIVE_DEVIATIONS,), ("price", "vwap_24h")
+    ),
+    "matches": LiveJob(
+        growing.start_matching, (growing.MATCHED_TICKS, _own(growing.PRICE_HISTORY, "matches"))
+    ),
+    "candles": LiveJob(
+        growing.start_candles,
+        (growing.LIVE_CANDLES, growing.CANDLE_HISTORY),
+        ("price", "volume_24h"),
+    ),
+    "rolling-range": LiveJob(
+        growing.start_rolling_range, (growing.ROLLING_RANGES, _own(growing.PRICE_HISTORY, "ranges"))
+    ),
+    "tick-gaps": LiveJob(repairing.start_tick_gaps, (late.LINKED_TICKS, late.PARTITION_ENDS)),
+    "alerts": LiveJob(
+        repairing.start_alerts, (late.LIVE_ALERTS, _own(growing.PRICE_HISTORY, "alerts"))
+    ),
+    "sessions": LiveJob(
+        repairing.start_sessions, (repairing.SESSIONS, _own(SEEN_TICKS, "sessions")), ()
+    ),
     "late-split": LiveJob(
-        lateness.start_late_split, (lateness.TIMELY_CANDLES, lateness.LATE_TICKS, lateness.FRONTIER)
+        lateness.start_late_split,
+        (
+            lateness.TIMELY_CANDLES,
+            lateness.LATE_TICKS,
+            lateness.FRONTIER,
+            _own(SEEN_TICKS, "split"),
+        ),
     ),
 }

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.evaluation import once
 from tickloom.functions.times import hour_path, utc_date
-from tickloom.layouts import STAGED_COLUMNS
+from tickloom.layouts import SPARE_FILES, STAGED_COLUMNS
 from tickloom.models.messages import BRONZE_COLUMNS, parse_lines
 from tickloom.models.staging import IS_COMPLETE, flatten
 from tickloom.session import checkpoint
@@ -17,6 +17,8 @@ from tickloom.sources.bronze import HOUR_FOLDERS
 from tickloom.sources.table import Layout, Table
 from tickloom.streaming.runner import start, start_updating
 
+IS_TICK = "status IN ('OK', 'NO_PRICE')"
+
 _RECORD_KEY = ("topic_partition", "record_offset")
 _RECORD_COLUMNS = "topic_partition bigint, record_offset bigint, appended_at timestamp"
 
@@ -25,6 +27,7 @@ TYPED_TICKS = Layout(
     schema=f"{_RECORD_COLUMNS}, {STAGED_COLUMNS}",
     key=_RECORD_KEY,
     time="appended_at",
+    spare_files=SPARE_FILES,
 )
 
 DEAD_LETTERS = Layout(
@@ -34,6 +37,7 @@ DEAD_LETTERS = Layout(
     time="appended_at",
     cluster_by=("status",),
     partition_by="append_date",
+    spare_files=SPARE_FILES,
 )
 
 
@@ -79,8 +83,8 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 
 def usable_ticks(records: DataFrame) -> DataFrame:
-    """The live feed: the typed ticks of the usable records, with the time each ``arrived_at``."""
-    usable = validate_records(records).where("status = 'OK'").drop("status", "payload")
+    """The live feed: every tick, with or without a price, and the time that it ``arrived_at``."""
+    usable = validate_records(records).where(IS_TICK).drop("status", "payload")
     return usable.withColumnRenamed("appended_at", "arrived_at")
 
 

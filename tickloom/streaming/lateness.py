@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, elapsed, utc_date, window_start
-from tickloom.layouts import TICK_KEY
+from tickloom.layouts import SPARE_FILES, TICK_KEY
 from tickloom.operators.series import maximum_before
 from tickloom.session import checkpoint
 from tickloom.settings import Settings
@@ -32,7 +32,8 @@ LATE_TICKS = Layout(
     schema="""
         pair string, ingested_at timestamp, arrived_at timestamp, price double, event_date date""",
     key=TICK_KEY,
-    time="arrived_at",
+    time="ingested_at",
+    spare_files=SPARE_FILES,
 )
 
 # How far event time had come at the last arrival time, and before it. Batches take turns in two
@@ -52,6 +53,7 @@ def start_late_split(
     candles: Table,
     late_ticks: Table,
     frontier: Table,
+    seen: Table,
     checkpoint_dir: str,
     settings: Settings = Settings(),
 ) -> StreamingQuery:
@@ -59,12 +61,12 @@ def start_late_split(
     allowed = settings.stream.allowed_lateness_minutes * MINUTE
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        judged = _judge(checkpoint(batch), batch_id, frontier, allowed)
+        judged = _judge(first_deliveries(seen, batch, batch_id), batch_id, frontier, allowed)
         late_ticks.insert_missing(judged.where("is_late"))
         _count_into(candles, judged, batch_id, settings.candles.interval_minutes * MINUTE)
 
-    unique = first_deliveries(ticks, settings.stream, "arrived_at", "price")
-    return start_updating(unique, split, checkpoint_dir, settings.stream)
+    prices = ticks.select(*TICK_KEY, "arrived_at", "price")
+    return start_updating(prices, split, checkpoint_dir, settings.stream)
 
 
 def _judge(ticks: DataFrame, batch_id: int, frontier: Table, allowed: int) -> DataFrame:

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import layouts, replay
-from tickloom.functions.times import MINUTE, elapsed
 from tickloom.replay import UNTIL_IDLE
 from tickloom.session import new_workspace
 from tickloom.settings import Settings, StreamSettings
 from tickloom.sources.bronze import read_landed
 from tickloom.sources.captures import read_capture
-from tickloom.sources.table import Table
+from tickloom.sources.table import FILE_BYTES, Table
 from tickloom.sources.topic import FolderTopic
-from tickloom.streaming import landing
+from tickloom.streaming import chain, landing
 from tickloom.streaming.jobs import LIVE_JOBS, LiveJob
 
 
@@ -75,27 +74,71 @@ def stream_topic_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.unionByName(unusable, allowMissingColumns=True)
 
 
-def _replay_ticks(
-    spark: SparkSession, data_dir: str, job: LiveJob, stream: StreamSettings = UNTIL_IDLE
-) -> DataFrame:
-    """Run a live job on the captured ticks and read its result.
+def stream_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep silver and gold live from the raw topic; each candle with the other tables' figures."""
+    workspace = new_workspace(spark)
+    topic, progress = FolderTopic(f"{workspace}/topic"), f"{workspace}/progress"
+    captured = read_capture(spark, data_dir, "topic_records")
+    for run in replay.runs(captured, "appended_at", replay.CUTS[:1]):
+        topic.publish(run.new)
+        settings = Settings(stream=UNTIL_IDLE)
+        chain.start_chain(topic.stream(spark), workspace, progress, settings).awaitTermination()
+    return chain.candle_overview(spark, workspace)
 
-    The state's horizon is set to how far the capture is out of order, so no tick is too late.
-    """
+
+def _captured_ticks(spark: SparkSession, data_dir: str, job: LiveJob) -> DataFrame:
     ticks = read_capture(spark, data_dir, "ticks")
-    delay = elapsed("ingested_at", "arrived_at")
-    disorder = ticks.agg(F.max(delay) - F.min(delay)).first()[0] or 0
-    settings = Settings(stream=replace(stream, horizon_minutes=disorder // MINUTE + 1))
+    return ticks.select(*layouts.TICK_KEY, "arrived_at", *job.measures)
+
 
+def _replay_ticks(
+    spark: SparkSession, data_dir: str, job: LiveJob, stream: StreamSettings = UNTIL_IDLE
+) -> DataFrame:
+    """Run a live job on the captured ticks and read its result."""
     workspace = new_workspace(spark)
     replay.stream_through(
-        ticks.select(*layouts.TICK_KEY, "arrived_at", *job.measures),
+        _captured_ticks(spark, data_dir, job),
         "arrived_at",
-        lambda live: job.start(live, workspace, f"{workspace}/progress", settings),
+        lambda live: job.start(live, workspace, f"{workspace}/progress", Settings(stream=stream)),
     )
     return job.read(spark, workspace)
 
 
+def compact_live_table(
+    spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Stop a live job, compact its table, resume it and compact again; each date after each."""
+    job, workspace = LIVE_JOBS["vwap-deviation"], new_workspace(spark)
+    table, history = Table(spark, workspace, job.tables[0]), replay.History("stage_no")
+    settings = Settings(stream=UNTIL_IDLE)
+
+    def record() -> None:
+        history.record(
+            table.read()
+            .withColumn("file", F.input_file_name())
+            .groupBy("event_date")
+            .agg(
+                F.expr("count(*) AS row_count"),
+                F.expr("count(DISTINCT pair) AS pair_count"),
+                F.expr("count_if(vwap_position = 'ABOVE_VWAP') AS above_vwap"),
+                F.expr("coalesce(sum(price), 0) AS price_sum"),
+                F.expr("count(DISTINCT file) AS file_count"),
+            )
+        )
+
+    for run in replay.stream_in_runs(
+        _captured_ticks(spark, data_dir, job),
+        "arrived_at",
+        lambda live: job.start(live, workspace, f"{workspace}/progress", settings),
+        replay.CUTS,
+    ):
+        if run.number >= len(replay.CUTS):
+            record()
+            table.compact(table.partitions(), file_bytes)
+            record()
+    return history.rows()
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without redeliveries."""
     return _replay_ticks(spark, data_dir, LIVE_JOBS["dedup"]).drop("event_date")

@@ -1,7 +1,7 @@
 """Live models in which a late tick corrects or withdraws rows that are already stored.
 
 Spark's stateful operators can't take a row back, and state keyed by pair would put a hot pair on
-one core. So these jobs keep their state in their tables, and repair the affected dates per batch.
+one core. So these jobs keep their state in their tables, and repair the affected hours per batch.
 """
 
 from __future__ import annotations
@@ -13,21 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import MINUTE, elapsed, from_micros, utc_date
 from tickloom.layouts import TICK_KEY
 from tickloom.operators.series import runs
-from tickloom.plans.late import alert_changes, apply_alert_changes, merge_late_ticks
+from tickloom.plans.late import alert_changes, apply_changes, merge_late_ticks
 from tickloom.session import checkpoint
 from tickloom.settings import Settings
 from tickloom.sources.table import Layout, Table
 from tickloom.streaming.runner import first_deliveries, start_updating
 
-# The prices as delivered. Copies do no harm, so a batch that is run again is simply appended again.
-PRICE_HISTORY = Layout(
-    name="price_history",
-    schema="pair string, ingested_at timestamp, price double, event_date date",
-    key=TICK_KEY,
-    time="ingested_at",
-    rebalance=False,
-)
-
 # Filed by their end, so that all sessions a tick can extend lie in the dates from its own on.
 SESSIONS = Layout(
     name="feed_sessions",
@@ -43,14 +34,14 @@ SESSIONS = Layout(
 def start_tick_gaps(
     ticks: DataFrame,
     table: Table,
-    day_ends: Table,
+    ends: Table,
     checkpoint_dir: str,
     settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Keep every tick's gap to its predecessor, whichever batch that comes in."""
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        merge_late_ticks(table, day_ends, batch, run_no=batch_id + 1)
+        merge_late_ticks(table, ends, batch, run_no=batch_id + 1)
 
     dated = ticks.withColumn("event_date", utc_date("ingested_at"))
     return start_updating(dated, link, checkpoint_dir, settings.stream)
@@ -67,7 +58,7 @@ def start_alerts(
 
     def reconcile(batch: DataFrame, batch_id: int) -> None:
         history.append(batch)
-        apply_alert_changes(alerts, alert_changes(alerts, history.read(), batch, settings.alerts))
+        apply_changes(alerts, alert_changes(alerts, history, batch, settings.alerts))
 
     prices = ticks.select(*TICK_KEY, "price", utc_date("ingested_at").alias("event_date"))
     return start_updating(prices, reconcile, checkpoint_dir, settings.stream)
@@ -76,6 +67,7 @@ def start_alerts(
 def start_sessions(
     ticks: DataFrame,
     table: Table,
+    seen: Table,
     checkpoint_dir: str,
     settings: Settings = Settings(),
     max_gap_minutes: int = 5,
@@ -83,10 +75,10 @@ def start_sessions(
     """Keep each pair's unbroken stretches of ticks, the open ones included."""
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        extend_sessions(table, batch, batch_id, max_gap_minutes * MINUTE)
+        new_ticks = first_deliveries(seen, batch, batch_id)
+        extend_sessions(table, new_ticks, batch_id, max_gap_minutes * MINUTE)
 
-    unique = first_deliveries(ticks, settings.stream)
-    return start_updating(unique, extend, checkpoint_dir, settings.stream)
+    return start_updating(ticks.select(*TICK_KEY), extend, checkpoint_dir, settings.stream)
 
 
 def extend_sessions(table: Table, new_ticks: DataFrame, batch_id: int, max_gap: int) -> None:

@@ -1,48 +1,44 @@
-"""What the streaming jobs share: triggers, state settings, deduplication and the two sinks."""
+"""What the streaming jobs share: their triggers, and how they take a batch.
+
+No job has a watermark, since Spark would drop the ticks behind it without a trace. What a job must
+remember stands in tables cut by time, and a batch looks only into the hours that its ticks touch.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.layouts import TICK_KEY
-from tickloom.session import session_settings
+from tickloom.functions.ranges import ranges_around
+from tickloom.layouts import TICK_KEY, live
+from tickloom.models.silver import distinct_ticks
+from tickloom.session import checkpoint, session_settings
 from tickloom.settings import StreamSettings
-from tickloom.sources.table import WRITE_SETTINGS, Table
-
-# These apply where the session has no value of its own.
-_STATE_DEFAULTS = {
-    # Days of state don't fit an executor's heap. RocksDB keeps them on disk and saves only changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows costs a second lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here waits for the watermark to emit a row, so a batch without data has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-def _query_settings(spark: SparkSession) -> AbstractContextManager:
-    state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-    return session_settings(spark, {**WRITE_SETTINGS, **state})
-
+from tickloom.sources.table import WRITE_SETTINGS, Layout, Table
+
+SEEN_TICKS = live(
+    Layout(
+        name="seen_ticks",
+        schema="pair string, ingested_at timestamp, batch_id bigint, event_date date",
+        key=TICK_KEY,
+        time="ingested_at",
+    )
+)
 
-def first_deliveries(ticks: DataFrame, settings: StreamSettings, *columns: str) -> DataFrame:
-    """Each tick the first time it is delivered, with its pair, its time and ``columns``.
 
-    A key is remembered for ``settings.horizon_minutes``. The same watermark expires the state of
-    the windows and joins that follow.
-    """
-    return (
-        ticks.select(*TICK_KEY, *columns)
-        .withWatermark("ingested_at", f"{settings.horizon_minutes} minutes")
-        .dropDuplicates(list(TICK_KEY))
+def first_deliveries(seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The ticks of a batch that no earlier batch had. A batch that is run again gets the same."""
+    earlier = seen.read_ranges(ranges_around(batch, "ingested_at")).drop("event_date")
+    first = checkpoint(
+        distinct_ticks(batch)
+        .join(earlier, list(TICK_KEY), "left")
+        .where(f"batch_id IS NULL OR batch_id = {batch_id}")
     )
+    seen.append(first.where("batch_id IS NULL").withColumn("batch_id", F.lit(batch_id)))
+    return first.drop("batch_id")
 
 
 def start(
@@ -56,23 +52,13 @@ def start(
     return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
-def start_appending(
-    rows: DataFrame, table: Table, checkpoint_dir: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Append a stream to a table of its own. The file sink's log makes each batch count once."""
-    layout = table.layout
-    writer = rows.selectExpr(*layout.columns).writeStream.partitionBy(layout.partition_by)
-    with _query_settings(rows.sparkSession):
-        return start(writer.format("parquet").option("path", table.path), checkpoint_dir, settings)
-
-
 def start_updating(
     rows: DataFrame,
     update: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``update``, with the batch's number.
+    """Hand each batch of rows to ``update``, with the batch's number.
 
     After a failure the last batch comes again, so ``update`` must be idempotent.
     """
@@ -81,6 +67,4 @@ def start_updating(
         with session_settings(batch.sparkSession, WRITE_SETTINGS):
             update(batch, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
-    with _query_settings(rows.sparkSession):
-        return start(writer, checkpoint_dir, settings)
+    return start(rows.writeStream.foreachBatch(run_batch), checkpoint_dir, settings)
