@@ -93,6 +93,10 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+def _escaped(turn: Column, template: ChatTemplate) -> Column:
+    return F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text")))
+
+
 def _merged(turns: Column) -> Column:
     """Sorted turns as messages: each run of one role, with its texts."""
 
@@ -103,7 +107,8 @@ def _merged(turns: Column) -> Column:
         continued = F.array_append(F.slice(messages, 1, F.size(messages) - 1), longer)
         return F.when(last.role == turn.role, continued).otherwise(F.array_append(messages, new))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
+    none = F.array().cast("array<struct<role string, texts array<string>>>")
+    return F.aggregate(turns, none, add)
 
 
 def _segments(message: Column, template: ChatTemplate) -> Column:
@@ -130,8 +135,8 @@ def _loss_spans(segments: Column) -> Column:
             F.when(segment.trained, more).otherwise(state.spans).alias("spans"),
         )
 
-    none = F.array().cast("array<struct<start int, end int>>")
-    return F.aggregate(segments, F.struct(F.lit(0).alias("written"), none.alias("spans")), add).spans
+    none = F.array().cast("array<struct<start int, end int>>").alias("spans")
+    return F.aggregate(segments, F.struct(F.lit(0).alias("written"), none), add).spans
 
 
 def format_chats(
@@ -160,11 +165,8 @@ def format_chats(
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    escaped = F.transform(
-        "turns",
-        lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text"))),
-    )
-    segments = F.flatten(F.transform(_merged(escaped), lambda message: _segments(message, template)))
+    messages = _merged(F.transform("turns", lambda turn: _escaped(turn, template)))
+    segments = F.flatten(F.transform(messages, lambda message: _segments(message, template)))
     pieces = F.transform("segments", lambda piece: F.concat(piece.before, piece.text, piece.after))
     return (
         _with_parts(rows, turns_per_part)
@@ -198,7 +200,7 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 
 def loss_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    masked = F.transform(spans, lambda span: formatted.substr(span.start + 1, span.end - span.start))
+    masked = F.transform(spans, lambda own: formatted.substr(own.start + 1, own.end - own.start))
     return F.array_join(F.transform(masked, template.unescape), "")
 
 

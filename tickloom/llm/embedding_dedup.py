@@ -7,7 +7,7 @@ pair, and the candidates are verified in double precision.
 
 A block's space is cut into a grid. A vector lives in one cell and visits the later cells that its
 range reaches. Crowded cells are cut into tiles. A pair belongs to the first block in which it is
-close, so it is counted once, and a tile returns only link counts and a spanning forest, never pairs.
+close, so it is counted once, and a tile returns link counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -155,8 +155,9 @@ def _link_tile(
 def _vector_digest(vector: Column) -> Column:
     """A 128-bit name that a vector's copies share; null if it has no direction."""
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    has_direction = is_finite & F.exists(vector, lambda value: value != 0)
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), vector)), 16, "0") for seed in (1, 2))
-    return F.when(is_finite & F.exists(vector, lambda value: value != 0), F.unhex(F.concat(*halves)))
+    return F.when(has_direction, F.unhex(F.concat(*halves)))
 
 
 def embedding_classes(

@@ -36,7 +36,7 @@ def linked_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``nodes`` (node, first_id, copies) that have a copy or a link, each with its class.
 
     A node is one distinct text or vector. A class holds all nodes that ``links`` (node, other)
-    connect. ``class_id`` is its least id, ``class_node`` has that id, and ``class_size`` is in rows.
+    connect. ``class_id`` is its least id, held by ``class_node``, and ``class_size`` is in rows.
     """
     grouped = (
         nodes.join(connected_components(links, "node", "other"), "node", "left")

@@ -140,8 +140,9 @@ def near_duplicate_classes(
     """
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     named, classes = _text_classes(rows, settings)
+    by_node = lookup_table(classes.select("node", "class_id", "class_size"))
     class_id = F.coalesce("class_id", "id")
-    return named.join(lookup_table(classes["node", "class_id", "class_size"]), "node", "left").select(
+    return named.join(by_node, "node", "left").select(
         F.col("id").alias(id_col),
         class_id.alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),

@@ -56,7 +56,7 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True, eq=False)
 class PiiModel:
-    """The learnt kinds and their field. Kind ``n`` begins with label ``2n + 1``, then ``2n + 2``."""
+    """The learnt kinds and their field. Kind ``n`` has the labels ``2n + 1``, then ``2n + 2``."""
 
     kinds: tuple[str, ...]
     field: crf.Crf
@@ -174,7 +174,8 @@ class _Finder:
         """The new texts; null where nothing changes, which saves sending them back."""
         plain = texts.to_pylist()
         pairs = zip(plain, self.spans(plain), strict=True)
-        return pa.array([_redact(text, spans) if spans else None for text, spans in pairs], "string")
+        changed = [_redact(text, spans) if spans else None for text, spans in pairs]
+        return pa.array(changed, pa.string())
 
 
 def _uncovered(spans: list[Span], others: list[Span]) -> list[Span]:
@@ -201,7 +202,8 @@ def find_pii(
 
     All matches of the patterns come first. The model's kinds follow in alphabetical order, without
     spans that lie inside a match. Spans of one kind are sorted, and those of different kinds may
-    overlap. A null or empty text has none, repeated rows get equal results, and nothing is shuffled.
+    overlap. A null or empty text has none, and repeated rows get equal results. Nothing is
+    shuffled.
     """
     result_type = "array<struct<kind: string, start: int, end: int>>"
     spans = map_portions(text_of(text_col), lambda: _Finder(model).listed, result_type)

@@ -40,7 +40,7 @@ _TEMPLATES = {
         "«~(at)~.net»",
         "«~.~ (at) ~ (dot) com»",
     ),
-    "national_id": ("«###-##-####»", "SSN: «###-##-####»", "SSN «#########»", "passport «#########»"),
+    "national_id": ("«###-##-####»", "SSN: «###-##-####»", "passport «#########»"),
     "secret": ('token = "«¤»"', "password: «¤»", "key=«¤»", "Bearer «¤»", "SECRET = '«¤»'"),
 }
 _HARMLESS = (

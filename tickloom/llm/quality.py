@@ -1,9 +1,9 @@
 """A quality classifier on supervised subword embeddings.
 
-Words, word pairs and character n-grams are hashed into one table of learnt vectors. A text is the
-mean of its vectors, and a softmax layer turns that into probabilities (Joulin et al., "Bag of
-Tricks for Efficient Text Classification", 2017). The character n-grams keep case and punctuation,
-and run across words, since that is where much junk shows.
+Words, pairs of nearby words and character n-grams are hashed into one table of learnt vectors. A
+text is the mean of its vectors, and a softmax layer turns that into probabilities (Joulin et al.,
+"Bag of Tricks for Efficient Text Classification", 2017). The character n-grams keep case and
+punctuation, and run across words, since that is where much junk shows.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import mix, owners, pack, row_sums, unpack
+from tickloom.llm.arrays import mix, owners, pack, row_sums
 from tickloom.llm.text import code_points, map_portions, text_of, words
 from tickloom.llm.training import labelled_sample, softmax
 
 _LONGEST_NGRAM = 3
+_PAIR_DISTANCE = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BAG_ENTRY = np.dtype([("bucket", "<u4"), ("share", "<f4")])
 
@@ -47,11 +48,13 @@ def _features(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield hashes >> np.uint32(32 - bits), offsets - padding
 
     hashes, offsets = words(texts)
-    previous = np.concatenate((np.zeros(1, np.uint64), hashes))
-    previous[offsets] = 0
     yield hashes >> np.uint64(64 - bits), offsets
-    # Pairs are hashed by their difference, so that all words said twice share a bucket.
-    yield mix(hashes - previous[:-1]) >> np.uint64(64 - bits), offsets
+    earlier = hashes
+    for _ in range(_PAIR_DISTANCE):
+        earlier = np.concatenate((np.zeros(1, np.uint64), earlier[: len(hashes)]))
+        earlier[offsets] = 0
+        # Pairs are hashed by their difference, so that all words said twice share a bucket.
+        yield mix(hashes - earlier[:-1]) >> np.uint64(64 - bits), offsets
 
 
 def _bags(texts: pa.Array, bits: int) -> pa.Array:

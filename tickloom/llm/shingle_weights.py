@@ -125,7 +125,8 @@ def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSet
     may_match = shared_weight >= (settings.threshold - ROUNDING) * weight
     chosen = np.flatnonzero(is_shared & may_match[text])
     chosen = chosen[np.argsort(text[chosen], kind="stable")]
-    elements = np.rec.fromarrays((hashes[places[chosen]], weights[chosen]), ELEMENT).view(np.ndarray)
+    elements = np.empty(len(chosen), ELEMENT)
+    elements["shingle"], elements["weight"] = hashes[places[chosen]], weights[chosen]
 
     sample = ConsistentSampler(settings.bands * settings.band_samples)
     cuts, profiles = run_offsets(text[chosen]), []

@@ -16,7 +16,7 @@ from tickloom.session import checkpoint
 ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _INTERVALS_PER_PERIOD = 16
 
 
@@ -25,7 +25,7 @@ def _labels(url: Column) -> Column:
 
 
 def _segments(url: Column) -> Column:
-    path = F.regexp_extract(F.lower(url), _URL, 2)
+    path = F.rtrim(F.regexp_extract(F.lower(url), _URL, 2))
     decoded = F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b"))))
     return F.aggregate(
         F.split(F.coalesce(decoded, path), "/"),
@@ -139,9 +139,8 @@ def judge_urls(
         .select("capture", "capture.at", F.explode_outer("scopes").alias("scope"))
     )
     blocked = F.col("action") == "block"
-    verdict = F.struct(
-        blocked.alias("blocked"), "action", "list_name", F.col("scope").alias("pattern"), "valid_from"
-    )
+    pattern = F.col("scope").alias("pattern")
+    verdict = F.struct(blocked.alias("blocked"), "action", "list_name", pattern, "valid_from")
     deciding = F.min(F.struct(-labels, -segments, ~blocked, verdict.alias("verdict")))
     verdicts = (
         _active_entries(probes, intervals).groupBy("capture").agg(deciding.verdict.alias("verdict"))

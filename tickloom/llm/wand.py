@@ -1,7 +1,7 @@
 """An inverted index that answers many threshold queries at once by block-max WAND.
 
-Entries are cut into blocks of eight, and each term keeps its greatest impact in each block (Ding and
-Suel, 2011; with blocks aligned across terms as in Dimopoulos et al., 2013). A query skips every
+Entries are cut into blocks of eight, and each term keeps its greatest impact in each block (Ding
+and Suel, 2011; with blocks aligned across terms as in Dimopoulos et al., 2013). A query skips every
 block whose maxima add up to less than the threshold. In the others, its cursors jump from pivot to
 pivot. The cursors of all queries move in step, so that NumPy does the work.
 """
