@@ -25,7 +25,7 @@ _SMALLEST_MOVE = 0.01
 _LOG_OF_LARGEST_DOUBLE = 709.0
 # A log range further than this from its forecast counts by its distance, not by the square.
 _HUBER_DISTANCE = 0.5
-_REWEIGHTINGS = 2
+_REWEIGHTINGS = 5
 # Each signal becomes three features: its mean over this many of the preceding candles.
 _MEMORIES = (1, 4, 48)
 

@@ -104,7 +104,7 @@ def with_latest(
 
 
 def _hand_on(last_of_slice: DataFrame, keys: Sequence[str], span: int, narrowest: int) -> DataFrame:
-    """Copy each row to the slices of the next ``span``; if they are many, only up to a newer one."""
+    """Copy each row to the slices of the next ``span``; if they are many, up to a newer row."""
     until = F.expr(f"{SLICE} + ({span} + {WIDTH} - 1) div {WIDTH}")
     if keys and span > 2 * narrowest:
         until = F.least(until, F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))

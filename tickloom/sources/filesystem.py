@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import lru_cache
 from operator import attrgetter
@@ -40,16 +40,12 @@ def _resolve(spark: SparkSession, path: str):
     return _filesystem(context, root), _java(context, "org.apache.hadoop.fs.Path")(path)
 
 
-def _listing(spark: SparkSession, folder: str) -> tuple[dict[str, int], Sequence]:
-    """The visible names in a folder, each with its place among the folder's statuses."""
+def _statuses(spark: SparkSession, folder: str) -> dict:
+    """The status of each visible name in a folder."""
     filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return {}, ()
-    statuses, context = filesystem.listStatus(location), spark.sparkContext
-    paths = _java(context, "org.apache.hadoop.fs.FileUtil.stat2Paths")(statuses)
-    joined = _java(context, "org.apache.commons.lang3.StringUtils.join")(paths, "\0\0")
-    names = (path.rpartition("/")[2] for path in joined.split("\0\0"))
-    return {name: n for n, name in enumerate(names) if name and name[0] not in "._"}, statuses
+    listed = filesystem.listStatus(location) if filesystem.exists(location) else ()
+    named = ((status.getPath().getName(), status) for status in listed)
+    return {name: status for name, status in named if name[0] not in "._"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -71,14 +67,15 @@ def literal(path: str) -> str:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder that Spark doesn't treat as hidden; none if it doesn't exist."""
-    return list(_listing(spark, folder)[0])
+    return list(_statuses(spark, folder))
 
 
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     """The ``children`` of a folder, with the time at which each subfolder last changed."""
-    places, statuses = _listing(spark, folder)
-    found = ((name, statuses[place]) for name, place in places.items())
-    return [Entry(name, s.getModificationTime() if s.isDirectory() else None) for name, s in found]
+    return [
+        Entry(name, status.getModificationTime() if status.isDirectory() else None)
+        for name, status in _statuses(spark, folder).items()
+    ]
 
 
 def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
