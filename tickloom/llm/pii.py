@@ -210,10 +210,18 @@ def find_pii(
     return docs.withColumn(output_col, spans)
 
 
-def redact_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
+def redact_pii(
+    docs: DataFrame, model: PiiModel, text_col: str = "text", length_col: str | None = None
+) -> DataFrame:
     """Replace every span of ``find_pii`` by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one, named after the first. A text without any, or a null, stays as is.
+    Overlapping spans become one, named after the first. A ``length_col`` gets the new number of
+    characters. A row without any span, or with a null text, stays exactly as it is.
     """
     redacted = map_portions(text_of(text_col), lambda: _Finder(model).redacted, "string")
-    return docs.withColumn(text_col, F.coalesce(redacted, text_col))
+    row = F.col("row")
+    for name, value in ((text_col, F.col("redacted")), (length_col, F.length("redacted"))):
+        if name:
+            row = row.withField(name, F.coalesce(value, F.col("row")[name]))
+    rows = docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
+    return rows.select(row.alias("row")).select("row.*")

@@ -79,6 +79,9 @@ _HARMLESS = (
     "at ^ ^",
     "down the road",
     "call ~",
+    "### ms ~ ~",
+    "miss ~",
+    "ms dr ~",
     "https://~.com/~/####",
     "~.##@~#.~.com",
     "~ | ~ | ~",
