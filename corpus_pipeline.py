@@ -2,6 +2,10 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus's
 folder. Run ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR``, or call ``run``.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Repeated
+rows share their fate, except that only one survives as a near duplicate. Other columns, whatever
+their names or nulls, pass unchanged through all stages but the last.
 """
 
 from __future__ import annotations
@@ -9,7 +13,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.llm import bpe
 from tickloom.llm.corpus import default_tokenizer, read_table
@@ -28,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies. Null and empty texts are one group."""
+    """Keep the least id of each group of near copies. Null and empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -38,9 +41,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count ``n_chars`` anew. A null text stays null."""
-    redacted = redact_pii(docs, fit_pii_model(example_table(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by its kind, and correct any ``n_chars``. A null text stays null."""
+    length_col = "n_chars" if "n_chars" in docs.columns else None
+    return redact_pii(docs, fit_pii_model(example_table(spark)), length_col=length_col)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus's documents, storing each result in the shared folder.
-
-    An empty table passes through all of them, and extra columns reach all but the last.
-    """
+    """Apply the stages to a corpus's documents, storing each result in the shared folder."""
     docs, workspace = read_table(spark, sf_dir, "documents"), new_workspace(spark)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
