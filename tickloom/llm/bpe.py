@@ -14,6 +14,7 @@ import os
 import string
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,28 +26,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import pack, unpack
-from tickloom.llm.text import map_portions, text_of
+from tickloom.llm.arrays import offsets_of, pack, unpack
+from tickloom.llm.text import map_portions, portioned, text_of
 
 TOKEN_ID = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _FIRST_WINDOW_CHARS = 64
 _AGREEING_TOKENS = 3
-_REMEMBERED_BYTES = 8 << 20
-_PORTION_BYTES = 2 << 20
-_ENCODINGS_AT_ONCE = 2048
-
-# Sets of bytes. No white space begins with a visible byte in UTF-8.
-_BLANK, _STOP, _LETTER, _VISIBLE = (
-    np.isin(np.arange(256), list(members))
-    for members in (
-        b" \n",
-        b",.;:!?",
-        string.ascii_letters.encode(),
-        [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)],
-    )
-)
+_SHARED_WORDS_BYTES = 32 << 20
+_LIBRARY_BYTES = 4096
+
+# The kinds of byte. No white space begins with a visible one in UTF-8.
+_BLANK, _VISIBLE, _LETTER, _STOP = 1, 2, 3, 4
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[[*b" \n"]] = _BLANK
+_BYTE_KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _VISIBLE
+_BYTE_KINDS[[*string.ascii_letters.encode()]] = _LETTER
+_BYTE_KINDS[[*b",.;:!?"]] = _STOP
 _PROBE = "It's one of the  best, isn't it?\n\nYes.No:\n  1234 Éé 漢字 (x) ... 'll a.\nb \t c!'s"
 
 
@@ -66,45 +63,44 @@ class LeafEncoder:
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = [" x ".join([_PROBE, *added, ""])]
-        self._words_apart = self._by_words(pa.array(probe)).to_pylist() == self._whole(probe)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._words_apart:
-            return self._by_words(texts)
-        return pa.array(self._whole(texts.to_pylist()), pa.binary())
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for start in range(0, len(texts), _ENCODINGS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODINGS_AT_ONCE], add_special_tokens=False
-            )
-        ]
-
-    def _by_words(self, texts: pa.Array) -> pa.Array:
-        data, text_offsets = unpack(texts, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _BLANK[data[:-1]] & _VISIBLE[data[1:]]
-        is_cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = pack(data, cuts).dictionary_encode()
-        words = coded.dictionary.cast(pa.string()).to_pylist()
-
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._whole(new), strict=True))
-        self._known_bytes += sum(map(len, new))
-
-        encoded = pa.array([self._known[word] for word in words], pa.binary())
-        ids, word_offsets = unpack(encoded.take(coded.indices), TOKEN_ID)
-        return pack(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
+        probe = pa.array([" x ".join([_PROBE, *added, ""])])
+        self._words_apart = [*self._by_words(probe)] == [*self._whole(probe)]
+
+    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The packed ids of the texts, a portion at a time."""
+        for portion in portioned(texts, _SHARED_WORDS_BYTES):
+            yield from self._by_words(portion) if self._words_apart else self._whole(portion)
+
+    def _whole(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for portion in portioned(texts, _LIBRARY_BYTES):
+            found = self._tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)
+            rows = [encoding.ids for encoding in found]
+            yield pack(np.fromiter(chain(*rows), TOKEN_ID), offsets_of([*map(len, rows)]))
+
+    def _by_words(self, texts: pa.Array) -> Iterator[pa.Array]:
+        words, first_words = zip(*map(_cut_into_words, portioned(texts)), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode()
+        del words
+        encoded = pa.concat_arrays([*self._whole(coded.chunk(0).dictionary.cast(pa.string()))])
+        for portion, firsts in zip(coded.chunks, first_words, strict=True):
+            ids, offsets = unpack(encoded.take(portion.indices), TOKEN_ID)
+            yield pack(ids, offsets[firsts])
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, with their spaces, and where each text's words start.
+
+    An empty word comes first, because Arrow would drop a portion that has none.
+    """
+    data, text_offsets = unpack(texts, np.uint8)
+    kinds = _BYTE_KINDS.take(data)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (kinds[:-1] == _BLANK) & (kinds[1:] >= _VISIBLE)
+    is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, np.append(0, cuts)), np.searchsorted(cuts, text_offsets) + 1
 
 
 class Encoded(NamedTuple):
@@ -178,68 +174,78 @@ def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.argmax(np.append(one[:length] != other[:length], True)))
 
 
+class _Decoder:
+    """Decodes packed ids. A tokenizer that has no decoder joins its tokens with spaces."""
+
+    def __init__(self, tokenizer: Broadcast) -> None:
+        size = max(tokenizer.value.get_vocab().values()) + 1
+        self._tokens = pa.array(map(tokenizer.value.id_to_token, range(size)), pa.string())
+        self._tokenizer = tokenizer
+
+    def __call__(self, packed: pa.Array) -> pa.Array:
+        tokenizer, (ids, offsets) = self._tokenizer.value, unpack(packed, TOKEN_ID)
+        all_known = not self._tokens.null_count and ids.max(initial=0) < len(self._tokens)
+        if tokenizer.decoder is None and all_known:
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), " ")
+        rows = np.split(ids, offsets[1:-1])
+        return pa.array([tokenizer.decode(row.tolist(), False) for row in rows], pa.string())
+
+
 def encode(
     docs: DataFrame,
     tokenizer_path: str,
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_bytes: int = 1 << 15,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Each row's id and packed ``token_ids``, as a ``tokenizers`` JSON file encodes the whole text.
 
     No special tokens are added, and nothing is truncated or padded. A text of up to ``leaf_bytes``
     is its own leaf and is never shuffled. A null or empty text has no ids. Rows with a null or
     repeated id each get their own result, and other columns are left out.
+
+    ``round_trip`` adds the ``decoded`` column of ``decode``, without a second worker for each task.
     """
     shared = _broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    decoder = _Decoder(shared) if round_trip else None
+    result_type = "token_ids binary, decoded string" if round_trip else "token_ids binary"
 
-    def leaf_ids() -> Column:
-        return map_portions(
-            text_of("text"), lambda: LeafEncoder(shared.value), "binary", _PORTION_BYTES
-        )
+    def result(ids: pa.Array) -> pa.Array:
+        columns = {"token_ids": ids, "decoded": decoder(ids)} if decoder else {"token_ids": ids}
+        return pa.record_batch(columns).to_struct_array()
 
-    def halved(texts: pa.Array) -> pa.Array:
-        return pa.array([halve(text, leaf_bytes) for text in texts.to_pylist()])
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return chain.from_iterable(map(LeafEncoder(shared.value), batches))
+
+    def finished(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(result, encoded(batches))
 
-    @F.arrow_udf("binary")
     def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for tree in (tree.as_py() for batch in batches for tree in batch):
             leaves = [Encoded(leaf["text"], np.frombuffer(leaf["ids"], TOKEN_ID)) for leaf in tree]
-            yield pa.array([concatenate(shared.value, leaves).ids.tobytes()], pa.binary())
+            yield result(pa.array([concatenate(shared.value, leaves).ids.tobytes()], pa.binary()))
+
+    def halved(texts: pa.Array) -> pa.Array:
+        return pa.array([halve(text, leaf_bytes) for text in texts.to_pylist()])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     is_leaf = F.octet_length("text") <= leaf_bytes
+    short = texts.where(is_leaf).select("id", F.arrow_udf(finished, result_type)(text_of("text")))
     leaves = map_portions(text_of("text"), lambda: halved, "array<string>")
-    trees = (
+    long = (
         texts.where(~is_leaf)
         .select("id", F.sha2("text", 256).alias("digest"), leaves.alias("leaves"))
         .select("id", "digest", F.posexplode("leaves").alias("place", "text"))
         .groupBy("id", "digest", "place", "text")
         .agg(F.count("*").alias("copies"))
-        .withColumn("ids", leaf_ids())
+        .withColumn("ids", F.arrow_udf(encoded, "binary")("text"))
         .groupBy("id", "digest", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
-        .select("id", concatenated("leaves").alias("ids"), "copies")
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-        .drop("copies")
+        .withColumn("result", F.arrow_udf(concatenated, result_type)("leaves"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return texts.where(is_leaf).select("id", leaf_ids()).union(trees).toDF(id_col, "token_ids")
-
-
-class _Decoder:
-    """Decodes packed ids. A tokenizer that has no decoder joins its tokens with spaces."""
-
-    def __init__(self, tokenizer: Tokenizer, tokens: pa.Array) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._tokens = tokenizer, tokens
-
-    def __call__(self, packed: pa.Array) -> pa.Array:
-        ids, offsets = unpack(packed, TOKEN_ID)
-        all_known = not self._tokens.null_count and ids.max(initial=0) < len(self._tokens)
-        if self._tokenizer.decoder is None and all_known:
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), " ")
-        rows = [row.tolist() for row in np.split(ids, offsets[1:-1])]
-        return pa.array(self._tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
+    return long.select("id", "result").union(short).select(F.col("id").alias(id_col), "result.*")
 
 
 def decode(
@@ -249,15 +255,8 @@ def decode(
 
     Null or no ids give an empty text, and ids that the tokenizer doesn't have are skipped.
     """
-    shared = _broadcast_tokenizer(rows.sparkSession, tokenizer_path)
-    size = max(shared.value.get_vocab().values()) + 1
-    tokens = pa.array(map(shared.value.id_to_token, range(size)), pa.string())
-    text = map_portions(
-        F.coalesce(ids_col, F.lit(b"")),
-        lambda: _Decoder(shared.value, tokens),
-        "string",
-        _PORTION_BYTES,
-    )
+    decoder = _Decoder(_broadcast_tokenizer(rows.sparkSession, tokenizer_path))
+    text = map_portions(F.coalesce(ids_col, F.lit(b"")), lambda: decoder, "string")
     return rows.withColumn(output_col, text)
 
 

@@ -20,8 +20,8 @@ from tickloom.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), default_tokenizer())
-    return bpe.decode(encoded, default_tokenizer()).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, default_tokenizer(), round_trip=True).select(
         "doc_id",
         bpe.token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -30,7 +30,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the patterns' matches, and all spans."""
+    """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("pii", lambda span: span.kind.isin(*kinds))
