@@ -52,7 +52,7 @@ def test_spellings_and_odd_rows(spark):
         ("http://notbad.example", at(11), False),
         ("http://bad.example@good.example/bad.example", at(11), False),
         ("http://[2001:db8::1]:80/a%20b/c", at(11), True),
-        (f"http://{'x.' * 20_000}bad.example{'/y' * 2_000}", at(11), True),
+        (f"http://{'x.' * 20_000}bad.example{'/y' * 200_000}", at(11), True),
         (None, at(11), False),
         ("", None, False),
     ]

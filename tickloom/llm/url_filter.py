@@ -27,15 +27,18 @@ def _labels(url: Column) -> Column:
 def _segments(url: Column) -> Column:
     path = F.rtrim(F.regexp_extract(F.lower(url), _URL, 2))
     decoded = F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b"))))
-    return F.aggregate(
-        F.split(F.coalesce(decoded, path), "/"),
-        F.array().cast("array<string>"),
-        lambda kept, segment: (
-            F.when(segment.isin("", "."), kept)
-            .when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
-            .otherwise(F.array_append(kept, segment))
-        ),
-    )
+    named = F.filter(F.split(F.coalesce(decoded, path), "/"), lambda part: ~part.isin("", "."))
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    def resolved(segments: Column) -> Column:
+        walked = F.aggregate(segments, F.array().cast("array<string>"), step)
+        return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
+    # A lambda's argument is evaluated once, however often it is used.
+    return F.transform(F.array(named), resolved)[0]
 
 
 def _scope(labels: Column, segments: Column) -> Column:
