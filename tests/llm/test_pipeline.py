@@ -39,7 +39,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monk
     others = [(300, f"{text()} {item} {text()}"), (None, "Write to jo@example.com soon.")]
     corpus = write_corpus(
         tmp_path,
-        documents=clean + toxic + copies + others,
+        documents=[
+            (key, text, None if text is None else len(text))
+            for key, text in clean + toxic + copies + others
+        ],
         labels=[(n, None, int(n >= 100)) for n, _ in clean + toxic[:-3]],
         benchmark=[(0, item)],
     )

@@ -260,9 +260,14 @@ def decode(
     return rows.withColumn(output_col, text)
 
 
-def token_count(packed: str | Column) -> Column:
-    """The number of packed ids."""
-    return (F.octet_length(packed) / TOKEN_ID.itemsize).cast("long")
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Swap a round trip's ``decoded`` text for ``n_tokens`` and SHA-256 digests of ids and text."""
+    digests = {
+        "n_tokens": (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long"),
+        "ids_sha256": F.sha2("token_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return encoded.withColumns(digests).drop("decoded")
 
 
 def id_array(packed: str | Column) -> Column:

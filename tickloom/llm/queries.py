@@ -21,12 +21,8 @@ from tickloom.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents")
-    return bpe.encode(docs, default_tokenizer(), round_trip=True).select(
-        "doc_id",
-        bpe.token_count("token_ids").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(docs, default_tokenizer(), round_trip=True)
+    return bpe.with_digests(encoded).drop("token_ids")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
