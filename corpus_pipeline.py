@@ -47,10 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id, ``n_tokens`` and packed ``token_ids``. A null text has no tokens."""
-    return bpe.encode(docs, default_tokenizer()).select(
-        "doc_id", bpe.token_count("token_ids").alias("n_tokens"), "token_ids"
-    )
+    """Each document's packed ``token_ids``, with digests to audit them. A null text has none."""
+    return bpe.with_digests(bpe.encode(docs, default_tokenizer(), round_trip=True))
 
 
 STAGES = [
