@@ -20,6 +20,7 @@ from tickloom.models.silver import distinct_ticks, to_silver
 from tickloom.plans import catalog, incremental, late
 from tickloom.plans.build import BuildError, Lakehouse, Status, recover, refresh
 from tickloom.plans.compaction import compact
+from tickloom.plans.drills import DyingTable, WriterDied
 from tickloom.plans.reconciliation import control_totals
 from tickloom.settings import CandleSettings, RefreshSettings, Settings
 from tickloom.sources.bronze import changed_folders, read_lines
@@ -111,6 +112,18 @@ def test_a_patient_refresh_reads_no_old_date(lake):
     assert collect(alerts.read(["2026-03-04"]).select("alert_time")) == [(at(4530),)]
 
 
+def test_a_plain_refresh_finishes_a_commit_whose_writer_died(lake, monkeypatch):
+    land(lake, ("XBTUSD", 0, 100))
+    refresh(lake, models=())
+    land(lake, ("XBTUSD", 1, 100), ("XBTUSD", 1500, 100), ("XBTUSD", 3000, 100))
+    with monkeypatch.context() as patch, pytest.raises(WriterDied):
+        patch.setattr("tickloom.plans.build.Table", DyingTable)
+        refresh(lake, models=())
+    refresh(lake, models=[incremental.VWAP_DEVIATION])
+    for layout in (layouts.SILVER, layouts.VWAP_DEVIATION):
+        assert lake.spark.read.parquet(lake.table(layout).path).count() == 4
+
+
 def test_recovery_moves_offending_rows_and_lets_refreshes_go_on(lake):
     days = (("XBTUSD", 0, 1), ("XBTUSD", 1500, None), ("XBTUSD", 3000, 1), ("XBTUSD", 4500, 1))
     land(lake, *days, ("DOGE", 9000, None))

@@ -52,7 +52,8 @@ class Layout:
 
     ``period_hours`` cuts each date into partitions such as ``2026-03-01/period=06``, so that a
     correction rewrites only its own hours. With ``spare_files``, a partition is compacted as soon
-    as appends have given it that many more files than its size calls for.
+    as appends have left that many spare files for each one that its size calls for. An appended
+    file thus costs a bounded amount of rewriting, however large the partition is.
     """
 
     name: str
@@ -254,7 +255,8 @@ class Table:
         needed = {}
         for name in self.partitions(partitions):
             files, size = self.files_and_bytes(name)
-            if files - spare_files >= 2 * (fewest := max(math.ceil(size / file_bytes), 1)):
+            fewest = max(math.ceil(size / file_bytes), 1)
+            if files >= (2 + spare_files) * fewest:
                 needed[name] = fewest
         whole_files = {
             "spark.sql.files.maxPartitionBytes": str(4 * file_bytes),
