@@ -256,6 +256,16 @@ def test_only_the_hours_of_a_corrected_tick_are_rewritten(spark, tmp_path):
     assert [row[2] for row in runs] == [1, 3, 3, 1, 4, 4, 2, 2]
 
 
+def test_a_late_tick_leaves_the_links_of_other_pairs_intact(spark, tmp_path):
+    table, ends = (Table(spark, str(tmp_path), t) for t in (late.LINKED_TICKS, late.PARTITION_ENDS))
+    runs = [[("A", at(300)), ("B", at(0)), ("B", at(300))], [("A", at(299))]]
+    for run_no, ticks in enumerate(runs, start=1):
+        offered = frame(spark, ticks, "pair string, ingested_at timestamp, price double")
+        late.merge_late_ticks(table, ends, distinct_ticks(offered), run_no)
+    others = table.read().where("pair = 'B'").select("previous_ingested_at", "updated_run")
+    assert collect(others) == [(None, 1), (at(0), 1)]
+
+
 def test_compaction_keeps_every_line_and_replaces_its_earlier_output(spark, odd_capture, tmp_path):
     lines = read_finished_lines(spark, odd_capture)
     small = compact(lines, str(tmp_path), file_bytes=20_000).collect()

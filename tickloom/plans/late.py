@@ -91,7 +91,7 @@ def merge_late_ticks(table: Table, ends: Table, offered: DataFrame, run_no: int)
     if not dates:
         return
 
-    stored_ends = checkpoint(ends.read().join(new, "pair", "left_semi"))
+    stored_ends = checkpoint(ends.read())
     replaced = _partitions_with_successors(table, new, stored_ends)
     # Ends that are ahead of the table only make a repeated run rewrite more, so they go first.
     both = new.select(*ends.layout.columns).union(ends.read(dates))
