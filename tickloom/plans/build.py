@@ -22,7 +22,7 @@ from tickloom.models.messages import bronze_rows
 from tickloom.models.silver import last_ticks, with_gaps
 from tickloom.models.staging import stage
 from tickloom.plans.incremental import GOLD_MODELS, GoldModel, KeyedModel, Ticks, update_silver
-from tickloom.quality.column_tests import ColumnTest, failed_tests, silver_tests, with_failures
+from tickloom.quality.column_tests import ColumnTest, failures_until, silver_tests, with_failures
 from tickloom.session import checkpoint, session_settings
 from tickloom.settings import Settings
 from tickloom.sources import filesystem
@@ -206,9 +206,11 @@ def run_tests(
     """Test a table: all of it, or its dates from that of ``start`` on."""
     if not tests:
         return ModelResult(table.layout, Status.OK)
-    if failed := failed_tests(table.read(start and table.partitions_since(start)), tests):
+    rows = table.read(start and table.partitions_since(start))
+    failed, newest = failures_until(rows, tests, table.layout.time)
+    if failed:
         return ModelResult(table.layout, Status.FAILED, failed)
-    return ModelResult(table.layout, Status.OK, tested_until=table.high_water_mark())
+    return ModelResult(table.layout, Status.OK, tested_until=newest)
 
 
 @contextmanager

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import from_micros
 from tickloom.settings import QualitySettings
 
 
@@ -85,13 +87,17 @@ def evaluate(model: str, rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFr
     )
 
 
-def failed_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> tuple[str, ...]:
-    """Run the tests now and name those that fail, such as ``not_null(price)``."""
+def failures_until(
+    rows: DataFrame, tests: Sequence[ColumnTest], time: str
+) -> tuple[tuple[str, ...], datetime | None]:
+    """Run the tests now: those that fail, such as ``not_null(price)``, and the newest time seen."""
     flags = [f"_fails_{number}" for number in range(len(tests))]
     for test, flag in zip(tests, flags):
         rows = test.flag_failures(rows, flag)
-    outcomes = rows.selectExpr(*(f"bool_or({flag})" for flag in flags)).first()
-    return tuple(f"{test.name}({test.column})" for test, fails in zip(tests, outcomes) if fails)
+    any_fails = (f"bool_or({flag})" for flag in flags)
+    newest, *outcomes = rows.selectExpr(f"unix_micros(max({time}))", *any_fails).first()
+    failed = (f"{test.name}({test.column})" for test, fails in zip(tests, outcomes) if fails)
+    return tuple(failed), from_micros(newest)
 
 
 def with_failures(rows: DataFrame, tests: Sequence[ColumnTest], column: str) -> DataFrame:
