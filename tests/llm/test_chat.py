@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     assert chat_digests(format_chats(frame(spark, [], TURNS))).collect() == []
 
 
-def test_a_long_conversation_is_cut_into_parts_but_digested_whole(spark):
+def test_a_long_conversation_is_cut_into_parts_but_digested_whole(spark, without_broadcasts):
     rows = [(1, 1000 * n, ("user", "assistant")[n % 2], f"text {n}") for n in range(100)]
     turns = frame(spark, [*rows, (2, 0, "user", ""), (2, 10**12, "user", "")], TURNS)
     chats = format_chats(turns, turns_per_part=10)

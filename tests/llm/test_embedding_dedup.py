@@ -41,7 +41,7 @@ def test_no_link_is_missed_or_counted_twice(spark, length, threshold, options):
     assert_rows(found, by_all_pairs(vectors, threshold))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, without_broadcasts):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]
     rows = [*enumerate(unusable), *usable, (None, [2, 2.1]), (23, [1, 1, 0]), (24, [-1, -1])]

@@ -62,7 +62,7 @@ def test_spellings_and_odd_rows(spark):
     assert_native(result)
 
 
-def test_long_histories_agree_with_replaying_the_log(spark):
+def test_long_histories_agree_with_replaying_the_log(spark, without_broadcasts):
     chance, patterns = random.Random(1), ["a.example", "a.example/x", "w.a.example"]
     entries = [
         (chance.choice("pq"), chance.choice(patterns), chance.choice(ACTIONS), at(minute))
