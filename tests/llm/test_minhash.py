@@ -49,7 +49,8 @@ def test_samples_agree_as_often_as_the_sets_are_similar(spread):
     assert np.mean(sample(one) == sample(other)) == pytest.approx(similarity, abs=0.05)
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [1, 256], ids=["by rare shingles", "by bands"])
+def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, crowded):
     chance, texts = random.Random(2), []
     for _ in range(3):
         original = prose(chance, 150)
@@ -66,6 +67,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
     chance.shuffle(texts)
 
     monkeypatch.setattr(minhash, "_TILE_ROWS", 3)
+    monkeypatch.setattr(minhash, "_CROWDED", crowded)
     small_blocks = MinHashSettings(block_bytes=9000)
     found = near_duplicate_classes(documents(spark, texts), settings=small_blocks)
     expected = classes_by_all_pairs(texts)
@@ -73,7 +75,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert column(found, "class_id") == expected
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, without_broadcasts):
     long = prose(random.Random(3), 60_000)
     rows = [
         (1, None, 1),

@@ -4,13 +4,14 @@ Texts whose consistent samples agree in a whole band share a bucket, and are lin
 weighted Jaccard similarity reaches the threshold. The classes are those that verifying every pair
 of every bucket would give, but a bucket's pairs are never listed. Each text is first compared with
 one leader, which settles a group of copies of any size in as many comparisons. Only texts that this
-leaves outside their bucket's main group are compared with the others, in bounded tiles.
+leaves outside their bucket's main group are compared with the others, in bounded tiles. A bucket
+that is still crowded is first regrouped by its texts' rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.grouping import linked_classes, tiled
@@ -21,6 +22,7 @@ from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 
 _TILE_ROWS = 1024
+_CROWDED = 256
 
 
 def _similarities(ones: pa.Array, others: pa.Array, weights: pa.Array) -> pa.Array:
@@ -48,45 +50,78 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
     )
 
 
-def _bucket_members(profiles: DataFrame, threshold: float) -> DataFrame:
-    """The members of every bucket in which they could have a partner, with its ``leader``.
+def _reach(common_weight: str, threshold: float) -> Column:
+    """The most that a similar text can weigh, if the two have no more than this in common."""
+    both = F.col(common_weight) * (1 + 1 / (threshold - 2 * ROUNDING))
+    return (both - F.col("weight")).alias("reach")
 
-    Only shared weight can be common to two texts, so none is similar to a text that weighs more
-    than its ``reach``. The leader is the text with the commonest shingles: among altered copies,
-    the original.
-    """
-    reach = F.col("shared_weight") * (1 + 1 / (threshold - 2 * ROUNDING)) - F.col("weight")
-    members = checkpoint(
-        profiles.select("node", "weight", reach.alias("reach"), "rarity", "buckets")
-    ).select("node", "weight", "reach", "rarity", F.explode("buckets").alias("bucket"))
+
+def _within_reach(members: DataFrame, *summaries: Column) -> DataFrame:
+    """The members that could have a partner in their bucket, with ``summaries`` of that bucket."""
     buckets = members.groupBy("bucket").agg(
-        F.min(F.struct("rarity", "node")).alias("leader"),
         F.min("weight").alias("least_weight"),
         F.max("reach").alias("most_reach"),
         F.count("*").alias("size"),
+        *summaries,
     )
     return checkpoint(
         members.join(lookup_table(buckets.where("size > 1")), "bucket")
         .where("reach >= least_weight AND weight <= most_reach")
-        .select("bucket", "node", "weight", "reach", "leader"),
+        .drop("least_weight", "most_reach", "size"),
         release_shuffles=True,
     )
 
 
-def _unsettled_pairs(members: DataFrame, followers: DataFrame) -> DataFrame:
-    """The pairs that share a bucket, could be similar, and don't follow the same leader."""
-    members = members.join(lookup_table(followers), "node", "left").select(
-        "bucket", "node", "weight", "reach", F.coalesce("other", "node").alias("home")
-    )
+def _band_members(profiles: DataFrame, threshold: float) -> DataFrame:
+    """The members of the bands' buckets, each with its bucket's ``leader``.
+
+    The leader is the text with the commonest shingles: among altered copies, the original.
+    """
+    reach = _reach("shared_weight", threshold)
+    narrow = checkpoint(profiles.select("node", "weight", reach, "rarity", "buckets"))
+    members = narrow.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    return _within_reach(members, F.min(F.struct("rarity", "node")).alias("leader"))
+
+
+def _prefix_members(crowd: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """Texts (node, home) in one bucket for each of their rarest shingles.
+
+    Two similar texts meet in the bucket of the rarest shingle they share (Bayardo et al., 2007).
+    """
+    entries = F.inline(F.arrays_zip(F.col("prefix").alias("bucket"), "remaining"))
+    members = crowd.join(profiles, "node").select("node", "home", "weight", entries)
+    reach = _reach("remaining", threshold)
+    return _within_reach(checkpoint(members.select("bucket", "node", "weight", reach, "home")))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several homes. Those not of the largest home are ``stray``."""
     mixed = (
         members.groupBy("bucket", "home")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "home"))["home"].alias("main"), F.count("*").alias("homes"))
-        .where("homes > 1")
+        .agg(F.max(F.struct("count", "home")).alias("main"), F.sum("count").alias("size"))
+        .where("size > main.count")
+    )
+    marked = members.join(lookup_table(mixed), "bucket")
+    return checkpoint(marked.withColumn("stray", F.expr("home <> main.home")).drop("main"))
+
+
+def _unsettled_pairs(
+    members: DataFrame, followers: DataFrame, profiles: DataFrame, threshold: float
+) -> DataFrame:
+    """The pairs that share a bucket, could be similar, and don't follow the same leader."""
+    marked = _in_mixed_buckets(
+        members.join(lookup_table(followers), "node", "left").select(
+            "bucket", "node", "weight", "reach", F.coalesce("other", "node").alias("home")
+        )
     )
-    marked = members.join(lookup_table(mixed), "bucket").withColumn("stray", F.expr("home <> main"))
-    tiles = tiled(marked, "bucket", "stray", _TILE_ROWS)
+    is_crowded = F.col("size") > _CROWDED
+    if not marked.where(is_crowded).isEmpty():
+        crowd = marked.where(is_crowded).select("node", "home").distinct()
+        regrouped = _in_mixed_buckets(_prefix_members(crowd, profiles, threshold))
+        marked = marked.where(~is_crowded).unionByName(regrouped)
+    tiles = tiled(marked.drop("size"), "bucket", "stray", _TILE_ROWS)
     return (
         tiles.where("chunk = low")
         .alias("a")
@@ -106,10 +141,11 @@ def _text_classes(rows: DataFrame, settings: MinHashSettings) -> tuple[DataFrame
     profiles = checkpoint(
         shingle_profiles(rows.select("text"), count, total_bytes, settings), release_shuffles=True
     )
-    members = _bucket_members(profiles, settings.threshold)
+    members = _band_members(profiles, settings.threshold)
     with_leader = members.groupBy("node").agg(F.min("leader")["node"].alias("other"))
     followers = _verified(with_leader.where("node <> other"), profiles, settings.threshold)
-    others = _verified(_unsettled_pairs(members, followers), profiles, settings.threshold)
+    unsettled = _unsettled_pairs(members, followers, profiles, settings.threshold)
+    others = _verified(unsettled, profiles, settings.threshold)
 
     first = F.min(F.struct(F.isnull("id"), "id", "count"))
     nodes = (

@@ -31,11 +31,13 @@ _PROFILE = pa.schema(
         "shared_weight": pa.float64(),
         "rarity": pa.float64(),
         "buckets": pa.list_(pa.int64()),
+        "prefix": pa.list_(pa.int64()),
+        "remaining": pa.list_(pa.float32()),
     }
 )
 _PROFILE_COLUMNS = """
     node binary, elements binary, weight double, shared_weight double, rarity double,
-    buckets array<bigint>"""
+    buckets array<bigint>, prefix array<bigint>, remaining array<float>"""
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,14 @@ def _corpus_counts(shard: pa.Table) -> pa.Table:
     return pa.table(answers).filter(np.diff(cuts) > 0)
 
 
+def _prefix(elements: np.ndarray, frequencies: np.ndarray, needed: float) -> tuple[np.ndarray, ...]:
+    """The rarest shingles, for as long as the weight from each on could still be enough."""
+    rarest_first = elements[np.argsort(frequencies, kind="stable")]
+    remaining = np.cumsum(rarest_first["weight"][::-1], dtype=np.float64)[::-1]
+    enough = remaining >= needed
+    return rarest_first["shingle"][enough].view(np.int64), remaining[enough].astype(np.float32)
+
+
 def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSettings) -> pa.Table:
     texts = block["text"].combine_chunks()
     hashes, places, text, counts = _postings(texts, settings.shingle_words)
@@ -122,8 +132,8 @@ def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSet
     weight, shared_weight, length = (
         np.bincount(text, values, len(texts)) for values in (weights, weights * is_shared, counts)
     )
-    may_match = shared_weight >= (settings.threshold - ROUNDING) * weight
-    chosen = np.flatnonzero(is_shared & may_match[text])
+    needed = (settings.threshold - ROUNDING) * weight
+    chosen = np.flatnonzero(is_shared & (shared_weight >= needed)[text])
     chosen = chosen[np.argsort(text[chosen], kind="stable")]
     elements = np.empty(len(chosen), ELEMENT)
     elements["shingle"], elements["weight"] = hashes[places[chosen]], weights[chosen]
@@ -137,8 +147,9 @@ def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSet
             # Shingles that no other text has can never agree, so one element stands for them all.
             whole = np.append(shared, np.array((int.from_bytes(node[:8]), private), ELEMENT))
         buckets = sample(whole).reshape(settings.bands, -1).sum(axis=1).view(np.int64)
+        prefix = _prefix(shared, frequencies[places[chosen[start:end]]], needed[own])
         values = node, shared.tobytes(), weight[own], shared_weight[own], weight[own] / length[own]
-        profiles.append(dict(zip(_PROFILE.names, (*values, buckets), strict=True)))
+        profiles.append(dict(zip(_PROFILE.names, (*values, buckets, *prefix), strict=True)))
     return pa.Table.from_pylist(profiles, _PROFILE)
 
 
@@ -149,7 +160,8 @@ def shingle_profiles(
 
     A shingle weighs ``count * (1 + ln((1 + rows) / (1 + distinct texts that have it)))``. A text's
     ``elements`` are its shingles that occur elsewhere too, its ``rarity`` is the mean weight of an
-    occurrence, and it has one of its ``buckets`` for each band.
+    occurrence, and it has one of its ``buckets`` for each band. Its ``prefix`` is its rarest
+    elements, of which a near duplicate must have one, with the weight ``remaining`` from each on.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     count = max(cores, -(-total_bytes // settings.block_bytes))
