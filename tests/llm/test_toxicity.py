@@ -59,6 +59,28 @@ def test_the_lexicon_is_learnt_from_labels_and_not_from_copies(spark):
     assert [int(score >= 0.5) for score in scores] == [mark for _, mark in marks]
 
 
+def test_edited_copies_of_a_toxic_text_do_not_condemn_its_other_words(spark):
+    chance = random.Random(2)
+    clean = [prose(chance, 100) for _ in range(300)]
+    toxic = [prose(chance, 100) + ["grobnak"] * 3 for _ in range(30)]
+    toxic += [[*toxic[0][:n], f"edit{n}", *toxic[0][n + 1 :]] for n in range(100)]
+    docs = documents(spark, [*map(" ".join, clean + toxic), None, "", "?!"])
+    marks = [(n, int(300 <= n < 430)) for n in range(433)]
+    assert list(fit_lexicon(docs, frame(spark, marks, LABELS)).weights) == ["grobnak"]
+
+
+def test_labels_decide_how_much_harmless_text_dilutes_abuse(spark):
+    chance = random.Random(3)
+    # Words, insults and label. By insults per word, the last kind is milder than the second.
+    kinds = [(50, 0, 0)] * 200 + [(50, 1, 0)] * 10 + [(50, 4, 1)] * 20 + [(1000, 6, 1)] * 20
+    texts = [prose(chance, 20) + ["fine"] * words + ["grobnak"] * n for words, n, _ in kinds]
+    docs, marks = documents(spark, map(" ".join, texts)), [label for *_, label in kinds]
+    lexicon = fit_lexicon(docs, frame(spark, enumerate(marks), LABELS))
+    scores = column(score_toxicity(docs, lexicon), "toxicity.score")
+    assert lexicon.length_power < 1
+    assert [int(score >= 0.5) for score in scores] == marks
+
+
 def test_empty_tables(spark):
     lexicon = fit_lexicon(documents(spark, ["idiot"]), frame(spark, [], LABELS))
     assert drop_toxic(documents(spark, ["idiot"]), lexicon).count() == 1

@@ -3,7 +3,7 @@
 Texts and terms are folded alike: case, look-alike letters, invisible characters, and digits or
 signs written for letters. One Aho-Corasick automaton then finds all terms and exception phrases in
 a single pass. A term inside an exception doesn't count. The score is a logistic function of the
-matched weight per word.
+matched weight, normalised by the text's length.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.text import WORD_CHARACTERS, code_points, map_portions, text_of
-from tickloom.llm.training import labelled_sample
+from tickloom.llm.training import independent_texts, labelled_sample
 from tickloom.session import checkpoint
 
 # Harmless phrases that contain a word which is also used as an insult.
@@ -72,15 +72,18 @@ _INVISIBLE = (
 
 _SPACE = ord(" ")
 _MAX_AMBIGUOUS_LETTERS = 6
-_RESULT = "struct<score: double, density: double, terms: array<string>>"
+_LENGTH_POWERS = (1.0, 0.75, 0.5)
+_RESULT = "struct<score: double, density: double, words: bigint, terms: array<string>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted words or phrases, their exceptions, and the curve from density to score.
 
-    The density is the matched weight per 100 words. Every text counts as ``padding_words`` longer
-    than it is, so that one stray word doesn't condemn a short text.
+    The density is the matched weight over the length in hundreds of words, raised to
+    ``length_power``. Below 1, harmless text dilutes an abusive passage less than in proportion.
+    Every text counts as ``padding_words`` longer than it is, so that one stray word doesn't condemn
+    a short text.
     """
 
     weights: Mapping[str, float]
@@ -88,6 +91,11 @@ class Lexicon:
     padding_words: float = 100.0
     bias: float = -4.0
     slope: float = 5.0
+    length_power: float = 1.0
+
+    def dilution(self, words: np.ndarray) -> np.ndarray:
+        """What the matched weight is divided by in texts of these lengths."""
+        return (np.maximum(words + self.padding_words, 1) / 100) ** self.length_power
 
 
 def _folding_table() -> np.ndarray:
@@ -160,11 +168,12 @@ class Matcher:
         lexicon, folded = self._lexicon, fold(texts.to_pylist())
         found = [self._terms(text) for text in folded]
         weights = np.array([sum(map(lexicon.weights.get, terms)) for terms in found], float)
-        lengths = np.array([text.count(" ") - 1 for text in folded]) + lexicon.padding_words
-        density = 100 * weights / np.maximum(lengths, 1)
+        words = np.array([text.count(" ") - 1 for text in folded], np.int64)
+        density = weights / lexicon.dilution(words)
         score = _logistic(lexicon.bias + lexicon.slope * density)
         terms = pa.array([sorted(set(terms)) for terms in found], pa.list_(pa.string()))
-        return pa.StructArray.from_arrays([score, density, terms], ["score", "density", "terms"])
+        columns = {"score": score, "density": density, "words": words, "terms": terms}
+        return pa.record_batch(columns).to_struct_array()
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
@@ -174,10 +183,10 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
 def score_toxicity(
     docs: DataFrame, lexicon: Lexicon, text_col: str = "text", output_col: str = "toxicity"
 ) -> DataFrame:
-    """Add a struct of the ``score`` from 0 to 1, the ``density`` and the different ``terms`` found.
+    """Add a struct: ``score`` (0 to 1), ``density``, number of ``words`` and ``terms`` found.
 
-    Terms match whole words anywhere in a text, however long, and nothing is shuffled. A null or
-    empty text scores like any other without a match. Repeated rows get equal results.
+    Terms match anywhere in a text, however long, and nothing is shuffled. A null or empty text
+    scores like any other without a match. Repeated rows get equal results.
     """
     toxicity = map_portions(text_of(text_col), lambda: Matcher(lexicon), _RESULT)
     return docs.withColumn(output_col, toxicity)
@@ -201,11 +210,11 @@ def fit_lexicon(
     max_rows: int = 12000,
     max_terms: int = 5000,
 ) -> Lexicon:
-    """Add to ``start`` the words that mark toxic texts, and fit the curve from density to score.
+    """Add to ``start`` the words that mark toxic texts, and fit the length power and the curve.
 
-    Both are learnt from at most ``max_rows`` whole texts that ``labels`` marks as toxic (1) or not
-    (0). Copies of a text count once and null labels are ignored. Without texts of both kinds,
-    ``start`` is returned.
+    All are learnt from at most ``max_rows`` whole texts that ``labels`` marks as toxic (1) or not
+    (0). Copies of a text count once, and so do near copies as evidence for a term. Null labels are
+    ignored. Without texts of both kinds, ``start`` is returned.
     """
     marks = labels.select(id_col, (F.col(label_col).cast("int") > 0).alias(label_col))
     sample = labelled_sample(docs, marks, label_col, id_col, text_col, max_rows)
@@ -214,15 +223,20 @@ def fit_lexicon(
     if len(sizes) < 2:
         return start
 
-    learnt = _telling_words(texts, sizes[True], sizes[False], max_terms)
+    learnt = _telling_words(checkpoint(independent_texts(texts)), max_terms)
     lexicon = replace(start, weights={**learnt, **start.weights})
-    scored = sorted(score_toxicity(texts, lexicon).select("label", "toxicity.density").collect())
-    toxic, density = np.array(scored, float).T
+    undiluted = score_toxicity(texts, replace(lexicon, length_power=0.0))
+    scored = sorted(undiluted.select("label", "toxicity.density", "toxicity.words").collect())
+    toxic, matched, words = np.array(scored, float).T
     stands_for = np.array([sample.totals[row.label] / sizes[row.label] for row in scored])
-    return _calibrated(lexicon, density, toxic, stands_for / stands_for.mean())
+    fits = [
+        _calibrated(option, matched / option.dilution(words), toxic, stands_for / stands_for.mean())
+        for option in (replace(lexicon, length_power=power) for power in _LENGTH_POWERS)
+    ]
+    return min(fits, key=lambda fit: fit[1])[0]
 
 
-def _telling_words(texts: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[str, float]:
+def _telling_words(texts: DataFrame, max_terms: int) -> dict[str, float]:
     """The words that are far more common in toxic texts, by more than chance would explain.
 
     A word's weight is the share of its use that toxicity accounts for, shrunk if it is rare.
@@ -232,6 +246,7 @@ def _telling_words(texts: DataFrame, toxic: int, clean: int, max_terms: int) ->
         found = [list(set(text.split())) for text in fold(batch.to_pylist())]
         return pa.array(found, pa.list_(pa.string()))
 
+    toxic, clean = texts.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     words = map_portions(F.col("text"), lambda: different_words, "array<string>")
     in_toxic, in_clean = F.count_if("label"), F.count_if(~F.col("label"))
     log_likelihood_ratio = sum(
@@ -258,8 +273,11 @@ def _telling_words(texts: DataFrame, toxic: int, clean: int, max_terms: int) ->
 
 def _calibrated(
     lexicon: Lexicon, density: np.ndarray, toxic: np.ndarray, weights: np.ndarray
-) -> Lexicon:
-    """Logistic regression by damped Newton steps, drawn weakly towards the present curve."""
+) -> tuple[Lexicon, float]:
+    """The lexicon with a fitted curve, and its log loss.
+
+    This is logistic regression by damped Newton steps, drawn weakly towards the present curve.
+    """
     inputs = np.column_stack((np.ones(len(density)), density))
     prior, pull = np.array([lexicon.bias, lexicon.slope]), 0.1
     curve = prior.copy()
@@ -269,4 +287,5 @@ def _calibrated(
         curvature = (inputs.T * (weights * scores * (1 - scores))) @ inputs + pull * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve -= step / max(1.0, 2 * np.abs(step).max())
-    return replace(lexicon, bias=float(curve[0]), slope=float(curve[1]))
+    loss = weights @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve))
+    return replace(lexicon, bias=float(curve[0]), slope=float(curve[1])), float(loss)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import text_of
+from tickloom.llm.text import map_portions, shingles, text_of, words
+from tickloom.llm.weighted_sets import ELEMENT, ConsistentSampler
+
+# Texts with two thirds of their shingles in common share one of these bands 996 times in 1,000.
+_SHINGLE_WORDS, _BANDS, _BAND_SAMPLES = 5, 16, 3
 
 
 class Sample(NamedTuple):
@@ -51,6 +56,37 @@ def labelled_sample(
     return Sample(texts, totals)
 
 
+def _sketcher() -> Callable[[pa.Array], pa.Array]:
+    sample = ConsistentSampler(_BANDS * _BAND_SAMPLES)
+
+    def bands(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingles(*words(texts.to_pylist()), _SHINGLE_WORDS)
+        elements = np.ones(len(hashes), ELEMENT)
+        elements["shingle"] = hashes
+        samples = np.array([sample(own) for own in np.split(elements, offsets[1:-1])])
+        return pa.array([*samples.reshape(len(texts), _BANDS, -1).sum(axis=2).view(np.int64)])
+
+    return bands
+
+
+def independent_texts(sampled: DataFrame) -> DataFrame:
+    """A bounded sample of distinct texts (label, text), without those that echo another.
+
+    Edited copies of one text would otherwise pass for many witnesses to each of its words.
+    """
+    named = sampled.withColumn("name", F.xxhash64("label", "text"))
+    echoes = (
+        named.select("label", "name", map_portions(F.col("text"), _sketcher, "array<bigint>"))
+        .toDF("label", "name", "bands")
+        .select("label", "name", F.explode("bands").alias("band"))
+        .withColumn("first", F.min("name").over(Window.partitionBy("label", "band")))
+        .where("name > first")
+        .select("name")
+        .distinct()
+    )
+    return named.join(F.broadcast(echoes), "name", "left_anti").drop("name")
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
     odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
