@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import assert_native
 from tests.support import collect, frame
 from tickloom.llm.chat import ChatTemplate, chat_digests, format_chats, loss_text, parse_turns
+from tickloom.session import session_settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 BRIEF = ChatTemplate("<b>", "<:>", "<+>", "<e>", reserved=("</s>",))
@@ -69,6 +70,20 @@ def test_a_long_conversation_is_cut_into_parts_but_digested_whole(spark, without
     assert (digest.n_turns, digest.turns_sha256) == (100, sha256(transcript.encode()).hexdigest())
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[*range(199), 2**63 - 1], [7] * 200, [None, 1] * 100],
+    ids=["one far off", "all tied", "half null"],
+)
+def test_parts_stay_small_whatever_the_turn_numbers(spark, numbers):
+    rows = [(None, turn, "user", f"text {min(n, 99):02}") for n, turn in enumerate(numbers)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chats = format_chats(frame(spark, rows, TURNS).repartition(4), turns_per_part=16)
+    parts = sorted(chats.select("part", parse_turns(F.col("formatted")).text).collect())
+    texts = [text for *_, text in sorted(rows, key=lambda row: row[1] is None)]
+    assert parts == [(part, texts[16 * part : 16 * (part + 1)]) for part in range(13)]
+
+
 @pytest.mark.parametrize("control", ["<", "<<SYS>>", "<\\x>", "<|im_"])
 def test_an_ambiguous_template_is_refused(control):
     with pytest.raises(ValueError):

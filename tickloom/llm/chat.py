@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import lookup_table
+from tickloom.session import checkpoint
 
 
 def _quoted(text: str) -> str:
@@ -74,23 +75,35 @@ class ChatTemplate:
         return self._replaced(text, "+", r"\\", "$1")
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the ranges of turns into which a long conversation is cut. Others are ``whole``."""
-    long = lookup_table(
-        turns.groupBy(F.col("id").alias("long_id"))
-        .agg(
-            F.ceil(F.count("*") / turns_per_part).alias("parts"),
-            F.min("turn").cast("double").alias("first"),
-            F.max("turn").cast("double").alias("last"),
-        )
-        .where("parts > 1")
-    )
-    bucket = F.width_bucket(F.col("turn").cast("double"), "first", F.col("last") + 1, "parts")
-    return turns.join(long, F.col("id").eqNullSafe(F.col("long_id")), "left").select(
-        *turns.columns,
-        F.coalesce(bucket - 1, "parts", F.lit(0)).alias("part"),
-        F.isnull("parts").alias("whole"),
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn's ``place`` in its conversation, by a sort that spreads one over many tasks.
+
+    Every task numbers its own rows, and only the tasks' counts meet. ``source`` splits equal rows.
+    """
+    in_order = turns.orderBy("id", F.asc_nulls_last("turn"), "role", "text", "source")
+    serials = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    counted = checkpoint(in_order.withColumns(serials), release_shuffles=True)
+    counted = counted.withColumn("stretch", F.struct("id", "task"))
+    so_far = F.sum("turns").over(Window.partitionBy("stretch.id").orderBy("stretch.task"))
+    shifts = (
+        counted.groupBy("stretch")
+        .agg(F.count("*").alias("turns"), F.max("serial").alias("last"))
+        .select("stretch", (so_far - 1 - F.col("last")).alias("shift"))
     )
+    return counted.join(lookup_table(shifts), "stretch").selectExpr("*", "serial + shift AS place")
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number the parts into which a long conversation is cut. Others are ``whole``."""
+    sizes = turns.groupBy(F.col("id").alias("long_id")).count()
+    long = lookup_table(sizes.where(F.col("count") > turns_per_part).drop("count"))
+    as_one = turns.selectExpr("*", "0L AS part", "true AS whole")
+    if long.isEmpty():
+        return as_one
+    is_long = F.col("id").eqNullSafe(F.col("long_id"))
+    cut = _numbered(turns.withColumn("source", F.spark_partition_id()).join(long, is_long, "semi"))
+    in_parts = cut.selectExpr(*turns.columns, f"place div {turns_per_part}", "false")
+    return as_one.join(long, is_long, "anti").union(in_parts)
 
 
 def _escaped(turn: Column, template: ChatTemplate) -> Column:
@@ -156,8 +169,11 @@ def format_chats(
     with a null id form one conversation, and other columns are left out.
 
     A conversation is one row, with ``part`` 0 and ``whole`` true, unless it has more than
-    ``turns_per_part`` turns. Then it is cut into ranges of turn numbers, each formatted on its own.
+    ``turns_per_part`` turns. Then it is cut into parts of that many, each formatted on its own,
+    however its turn numbers jump or tie.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
     rows = turns.select(
         F.col(id_col).alias("id"),
         F.col(turn_col).alias("turn"),
