@@ -51,6 +51,9 @@ def test_spellings_and_odd_rows(spark):
         ("http://bad.example//%6Eews/1", at(11), False),
         ("http://notbad.example", at(11), False),
         ("http://bad.example@good.example/bad.example", at(11), False),
+        ("http://bad.example\\@good.example/", at(11), True),
+        ("http://b%41d%2Eexample/", at(11), True),
+        ("http://bad\N{IDEOGRAPHIC FULL STOP}example/", at(11), True),
         ("http://[2001:db8::1]:80/a%20b/c", at(11), True),
         (f"http://{'x.' * 20_000}bad.example{'/y' * 200_000}", at(11), True),
         (None, at(11), False),

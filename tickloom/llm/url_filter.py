@@ -18,16 +18,23 @@ ACTIONS = ("remove", "allow", "block")
 # An optional scheme and user, the host, an optional port, and the path.
 _URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _INTERVALS_PER_PERIOD = 16
+# What browsers take for the dot between the labels of a host.
+_DOTS = "[.\N{IDEOGRAPHIC FULL STOP}\N{FULLWIDTH FULL STOP}\N{HALFWIDTH IDEOGRAPHIC FULL STOP}]"
+
+
+def _component(url: Column, group: int) -> Column:
+    """The host or the path, decoded and in lower case. As in a browser, a backslash is a slash."""
+    written = F.rtrim(F.regexp_extract(F.translate(F.lower(url), "\\", "/"), _URL, group))
+    decoded = F.lower(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2b"))))
+    return F.coalesce(decoded, written)
 
 
 def _labels(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(F.lower(url), _URL, 1), r"\."), "")
+    return F.array_remove(F.split(_component(url, 1), _DOTS), "")
 
 
 def _segments(url: Column) -> Column:
-    path = F.rtrim(F.regexp_extract(F.lower(url), _URL, 2))
-    decoded = F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b"))))
-    named = F.filter(F.split(F.coalesce(decoded, path), "/"), lambda part: ~part.isin("", "."))
+    named = F.filter(F.split(_component(url, 2), "/"), lambda part: ~part.isin("", "."))
 
     def step(kept: Column, segment: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
