@@ -18,6 +18,7 @@ from tickloom.models.messages import bronze_rows
 from tickloom.models.silver import to_silver, with_gaps
 from tickloom.models.staging import stage
 from tickloom.operators.lookup import lookup_table
+from tickloom.operators.series import runs
 from tickloom.operators.slices import WIDTH, widths_by_density
 from tickloom.plans.incremental import GOLD_MODELS, since
 from tickloom.queries import QUERIES
@@ -125,3 +126,27 @@ def test_on_a_large_cluster_only_dense_pairs_get_narrow_slices(spark):
         widths = dict(sized.select("pair", WIDTH).distinct().collect())
         assert [collect(job(ticks)) for job in (with_gaps, price_changes)] == expected
     assert widths["DENSE"] < 3 * MINUTE and widths["SPARSE"] == 3 * HOUR
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        alert_studies.candidate_ranges,
+        vwap_studies.trailing_vwap,
+        lambda ticks: runs(ticks, ["pair"], "ingested_at", same=["vwap_24h"], max_gap=HOUR),
+    ],
+)
+def test_ranges_and_runs_are_the_same_when_each_pair_has_its_own_slices(spark, job):
+    def pair(name: str, step: int, seconds: int):
+        return spark.range(-seconds, seconds, step, 1).selectExpr(
+            f"'{name}' AS pair",
+            "timestamp_seconds(id) AS ingested_at",
+            "double(pmod(id, 97) + 1) AS price",
+            "double(pmod(id, 5)) AS last_trade_volume",
+            "double(id div 20000 + 100) AS vwap_24h",
+        )
+
+    ticks = pair("DENSE", 1, 2000).union(pair("BUSY", 23, 60_000)).union(pair("SLOW", 300, 150_000))
+    expected = collect(job(ticks))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert collect(job(ticks)) == expected

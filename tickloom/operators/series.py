@@ -109,7 +109,7 @@ def runs(
             .agg(*(combine(name).alias(name) for name, combine in combiners.items()))
         )
 
-    single_rows = with_slice(rows, time, slice_width(rows, keys)).withColumns(
+    single_rows = with_slice(widths_by_density(rows, keys, time)(rows), time, WIDTH).withColumns(
         {"run_start": F.col(time), "run_end": F.col(time), "row_count": F.lit(1)}
     )
     local = fuse(single_rows, SLICE, lambda order: F.lit(False))

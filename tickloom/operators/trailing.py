@@ -9,8 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECOND, slot
-from tickloom.operators.slices import CELL, SLICE, in_cell, slice_width, with_cell
+from tickloom.functions.times import SECOND, slot_sql
+from tickloom.operators.slices import (
+    CELL,
+    SLICE,
+    WIDTH,
+    in_cell,
+    slice_width,
+    widths_by_density,
+    with_cell,
+)
 
 
 def _add(*parts: Column) -> Column:
@@ -21,6 +29,13 @@ def _add(*parts: Column) -> Column:
 _KINDS = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
+def _fitting_width(length: int, slices: int) -> Column:
+    """The most of a key's ``WIDTH`` that is whole narrow slices and divides the range evenly."""
+    widths = [length // count for count in range(1, slices + 1) if slices % count == 0]
+    fitting = (F.when(F.col(WIDTH) >= width, width) for width in widths[:-1])
+    return F.coalesce(*fitting, F.lit(widths[-1])).cast("long")
+
+
 def trailing_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -40,6 +55,9 @@ def trailing_aggregate(
     the time it leaves them. A row's range is then made of what entered earlier in its slice, what
     leaves later in its slice, and the totals of the whole slices in between. Nothing is ever
     subtracted, so sums stay accurate next to huge values.
+
+    A sparse key's slice spans several narrow ones and has the number of the first, so that one
+    window frame finds the slices in between for keys of every density.
     """
     length = farthest - nearest
     if nearest < 0 or length <= 0 or length % SECOND:
@@ -50,9 +68,12 @@ def trailing_aggregate(
     shifts = [F.lit(shift).cast("long") for shift in sorted({0, nearest, farthest})]
     shift = F.col("_shift")
     placed = (
-        rows.withColumn("_shift", F.explode(F.array(*shifts)))
+        widths_by_density(rows, keys, time)(rows)
+        .withColumn(WIDTH, _fitting_width(length, slices))
+        .withColumn("_shift", F.explode(F.array(*shifts)))
         .withColumn("_at", F.unix_micros(time) + shift)
-        .withColumn(SLICE, slot(F.col("_at"), length // slices))
+        .withColumn(SLICE, F.expr(f"{slot_sql('_at', WIDTH)} * ({WIDTH} div {length // slices})"))
+        .drop(WIDTH)
     )
 
     so_far, still_ahead = in_cell(keys).orderBy("_at"), in_cell(keys).orderBy(F.desc("_at"))
