@@ -97,3 +97,9 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 
 def test_an_empty_table(spark):
     assert bpe.decode(bpe.encode(documents(spark, []), WORD_LEVEL), WORD_LEVEL).collect() == []
+
+
+def test_the_next_text_does_not_split_trailing_white_space():
+    words, firsts = bpe._cut_into_words(pa.array(["\n\n", "", "a b."]))
+    assert words.to_pylist() == [b"", b"\n\n", b"a", b" b", b"."]
+    assert firsts.tolist() == [1, 2, 2, 5]

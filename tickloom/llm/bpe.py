@@ -97,6 +97,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     kinds = _BYTE_KINDS.take(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (kinds[:-1] == _BLANK) & (kinds[1:] >= _VISIBLE)
+    # A text's last blank opens no word, whatever the next text starts with.
+    is_cut[text_offsets - 1] = False
     is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
