@@ -7,6 +7,7 @@ import uuid
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -47,6 +48,12 @@ def land(lake: Lakehouse, *ticks: tuple, suffix: str = ".jsonl", hour: str = "20
     return file
 
 
+def hourly_ticks(spark, *ticks: tuple[str, float]):
+    """A tick for each (pair, hour)."""
+    rows = [(pair, at(hours=hour), 1.0) for pair, hour in ticks]
+    return distinct_ticks(frame(spark, rows, "pair string, ingested_at timestamp, price double"))
+
+
 def row_counts(lake: Lakehouse) -> list[int]:
     """The rows of the quarantine, silver, candles, alerts, deviations and the index."""
     return [lake.table(layout).read().count() for layout in catalog.TABLES]
@@ -266,6 +273,17 @@ def test_a_late_tick_leaves_the_links_of_other_pairs_intact(spark, tmp_path):
     assert collect(others) == [(None, 1), (at(0), 1)]
 
 
+def test_a_run_that_dies_after_noting_its_ends_still_relinks_the_successor(spark, tmp_path):
+    table, ends = (Table(spark, str(tmp_path), t) for t in (late.LINKED_TICKS, late.PARTITION_ENDS))
+    late.merge_late_ticks(table, ends, hourly_ticks(spark, ("A", 0), ("A", 50)), 1)
+    straggler = hourly_ticks(spark, ("A", 10))
+    with patch.object(table, "change", side_effect=WriterDied), pytest.raises(WriterDied):
+        late.merge_late_ticks(table, ends, straggler, 2)
+    late.merge_late_ticks(table, ends, straggler, 2)
+    links = table.read().select("ingested_at", "previous_ingested_at")
+    assert collect(links) == [(at(0), None), (at(hours=10), at(0)), (at(hours=50), at(hours=10))]
+
+
 def test_compaction_keeps_every_line_and_replaces_its_earlier_output(spark, odd_capture, tmp_path):
     lines = read_finished_lines(spark, odd_capture)
     small = compact(lines, str(tmp_path), file_bytes=20_000).collect()

@@ -111,9 +111,11 @@ def merge_late_ticks(table: Table, ends: Table, offered: DataFrame, run_no: int)
 
 
 def _partitions_with_successors(table: Table, new: DataFrame, stored_ends: DataFrame) -> list[str]:
-    """The partitions that hold the first stored tick at or after a new one."""
+    """The partitions that hold a new tick's key, or the first stored tick after it."""
+    # After a failed run a new tick is its partition's end already, and mustn't hide its successor.
+    just_after = F.timestamp_micros(F.unix_micros(F.max("ingested_at")) + 1)
     spans = new.groupBy("pair", table.layout.partition).agg(
-        F.array(F.min("ingested_at"), F.max("ingested_at")).alias("times")
+        F.array(F.min("ingested_at"), just_after).alias("times")
     )
     marks = spans.select("pair", F.explode("times").alias("ingested_at"), F.lit(True).alias("new"))
     in_order = Window.partitionBy("pair").orderBy("ingested_at", F.desc("new"))
