@@ -26,7 +26,7 @@ from tickloom.plans.reconciliation import control_totals
 from tickloom.settings import CandleSettings, RefreshSettings, Settings
 from tickloom.sources.bronze import changed_folders, read_lines
 from tickloom.sources.captures import read_deliveries, read_finished_lines, read_ticks
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, empty_frame
 
 
 @pytest.fixture
@@ -284,6 +284,43 @@ def test_a_run_that_dies_after_noting_its_ends_still_relinks_the_successor(spark
     assert collect(links) == [(at(0), None), (at(hours=10), at(0)), (at(hours=50), at(hours=10))]
 
 
+def corrupt_all_but_the_newest_date(table: Table) -> None:
+    newest = table.partitions()[-1][:10]
+    older = [file for file in data_files(table.path) if newest not in str(file)]
+    assert older
+    for file in older:
+        file.write_text("deliberately corrupted for this test")
+
+
+def test_a_long_silent_pair_is_linked_without_reading_old_ends(spark, tmp_path):
+    table, ends = (Table(spark, str(tmp_path), t) for t in (late.LINKED_TICKS, late.PARTITION_ENDS))
+    late.merge_late_ticks(table, ends, hourly_ticks(spark, ("A", 0), ("B", 50), ("B", 75)), 1)
+    late.merge_late_ticks(table, ends, hourly_ticks(spark, ("A", 30)), 2)
+    for stored in (table, ends):
+        corrupt_all_but_the_newest_date(stored)
+    late.merge_late_ticks(table, ends, hourly_ticks(spark, ("A", 99), ("B", 99), ("C", 99)), 3)
+    links = table.read(["2026-03-05"]).select("pair", "previous_ingested_at")
+    assert collect(links) == [("A", at(hours=30)), ("B", at(hours=75)), ("C", None)]
+
+
+def test_silver_links_a_long_silent_pair_from_the_newest_summary_alone(spark, lake):
+    silver, patient = lake.table(layouts.SILVER), RefreshSettings(lateness_minutes=60)
+
+    def update(*ticks: tuple[str, float]) -> None:
+        blank = empty_frame(spark, layouts.SILVER.schema)
+        staged = hourly_ticks(spark, *ticks).unionByName(blank, allowMissingColumns=True)
+        incremental.update_silver(silver, staged, Settings(refresh=patient))
+
+    update(("A", 2), ("B", 30))
+    update(("B", 54))
+    update(("B", 55))
+    for stored in (silver, lake.table(layouts.SILVER_DAY_ENDS)):
+        corrupt_all_but_the_newest_date(stored)
+    update(("A", 56))
+    newest = silver.read(["2026-03-03"]).where("pair = 'A'")
+    assert collect(newest.select("previous_ingested_at")) == [(at(hours=2),)]
+
+
 def test_compaction_keeps_every_line_and_replaces_its_earlier_output(spark, odd_capture, tmp_path):
     lines = read_finished_lines(spark, odd_capture)
     small = compact(lines, str(tmp_path), file_bytes=20_000).collect()

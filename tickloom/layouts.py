@@ -85,7 +85,7 @@ LOADED_FILES = Layout(
     spare_files=SPARE_FILES,
 )
 
-# Each pair's last silver tick of each settled date, so that a predecessor is found without them.
+# Each pair's last silver tick up to a settled date, so that no old date is read for a predecessor.
 SILVER_DAY_ENDS = Layout(
     name="silver_day_ends",
     schema="pair string, ingested_at timestamp, event_date date",

@@ -161,7 +161,8 @@ def recover(
             blank = empty_frame(lake.spark, layouts.QUARANTINE.schema)
             removed = offending.withColumn("file_path", F.lit(silver.layout.name))
             _quarantine(lake, removed.unionByName(blank, allowMissingColumns=True), False)
-            lake.table(layouts.SILVER_DAY_ENDS).clear(dates)
+            day_ends = lake.table(layouts.SILVER_DAY_ENDS)
+            day_ends.clear([day for day in day_ends.partitions() if day >= dates[0]])
             elsewhere = last_ticks(silver.read().where(~silver.is_in(dates)), "event_date")
             remaining = silver.read(dates).join(offending, key, "left_anti")
             linked = with_gaps(remaining.unionByName(elsewhere, allowMissingColumns=True))

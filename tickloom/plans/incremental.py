@@ -72,13 +72,16 @@ def update_silver(
 
 
 def _day_ends(silver: Table, day_ends: Table, cutoff: datetime) -> DataFrame:
-    """Each pair's last tick of each date before the cutoff's. Each date is read only once."""
+    """Each pair's last tick before the cutoff's date, from the newest summary and later dates."""
     day_ends.settle()
-    known = {day for day in day_ends.partitions() if day_ends.files_and_bytes(day)[0]}
-    missing = [day for day in silver.partitions() if day < str(cutoff.date()) and day not in known]
-    if missing:
-        day_ends.append(last_ticks(silver.read(missing), "event_date"))
-    return day_ends.read()
+    filled = (day for day in reversed(day_ends.partitions()) if day_ends.files_and_bytes(day)[0])
+    newest = next(filled, "")
+    known = day_ends.read([newest] if newest else [])
+    if not (missing := [day for day in silver.partitions() if newest < day < str(cutoff.date())]):
+        return known
+    both = known.union(silver.read(missing).select(*known.columns))
+    day_ends.append(last_ticks(both).withColumn("event_date", F.lit(missing[-1])))
+    return day_ends.read(missing[-1:])
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -7,14 +7,14 @@ again changes nothing, so a failed run is simply repeated.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.ranges import in_ranges, ranges_around
-from tickloom.functions.times import HOUR, MINUTE, slot
-from tickloom.layouts import ALERTS, SILVER_DAY_ENDS, TICK_KEY, live
+from tickloom.functions.times import HOUR, MINUTE, slot, utc_date
+from tickloom.layouts import ALERTS, TICK_KEY, live
 from tickloom.models.alerts import alerts_from_changes, price_changes
 from tickloom.models.silver import (
     GAP_COLUMNS,
@@ -42,8 +42,16 @@ LINKED_TICKS = live(
 )
 
 # Each pair's last tick in each partition of a table of linked ticks. With it, a tick's neighbours
-# are found without reading other partitions.
-PARTITION_ENDS = replace(SILVER_DAY_ENDS, name="partition_ends", key=TICK_KEY)
+# are found without reading other partitions. Each date also lists every pair's last tick before
+# it, so that the earlier dates of this summary needn't be read either.
+PARTITION_ENDS = Layout(
+    name="partition_ends",
+    schema="pair string, ingested_at timestamp, listed_on date",
+    key=(*TICK_KEY, "listed_on"),
+    time="ingested_at",
+    cluster_by=(),
+    partition_by="listed_on",
+)
 
 LIVE_ALERTS = live(ALERTS)
 
@@ -87,15 +95,18 @@ def merge_late_ticks(table: Table, ends: Table, offered: DataFrame, run_no: int)
         known.select(*own_columns, F.lit(True).alias("_known")), allowMissingColumns=True
     )
     new = checkpoint(resolve_conflicts(contenders, "_known").where("_known IS NULL").drop("_known"))
-    dates = ends.partitions_of(new)
+    dates = ends.partitions_of(new.withColumnRenamed("event_date", "listed_on"))
     if not dates:
         return
 
-    stored_ends = checkpoint(ends.read())
+    listed = ends.partitions()
+    later = bisect_right(listed, dates[0])
+    stored_ends = checkpoint(_partition_ends(table, ends.read(listed[max(later - 1, 0) :])))
     replaced = _partitions_with_successors(table, new, stored_ends)
     # Ends that are ahead of the table only make a repeated run rewrite more, so they go first.
-    both = new.select(*ends.layout.columns).union(ends.read(dates))
-    ends.overwrite(last_ticks(both, table.layout.partition), dates)
+    current = _partition_ends(table, new.select(*key).union(stored_ends.select(*key)))
+    dates = sorted({*dates, *listed[later:]})
+    ends.change(_listed_on(dates, current), dates)
 
     stored = table.read(replaced).withColumnRenamed("previous_ingested_at", "stored_previous")
     predecessors = stored_ends.where(~table.is_in(replaced)).withColumn("_outside", F.lit(True))
@@ -110,6 +121,21 @@ def merge_late_ticks(table: Table, ends: Table, offered: DataFrame, run_no: int)
     table.change(linked, replaced)
 
 
+def _partition_ends(table: Table, ticks: DataFrame) -> DataFrame:
+    dated = ticks.withColumn("event_date", utc_date("ingested_at"))
+    return last_ticks(dated, table.layout.partition)
+
+
+def _listed_on(dates: list[str], ends: DataFrame) -> DataFrame:
+    """Each end on those of the ``dates`` from its own to that of its pair's next end."""
+    following = F.lead("event_date").over(Window.partitionBy("pair").orderBy("ingested_at"))
+    spanned = F.filter(
+        F.lit(dates).cast("array<date>"),
+        lambda day: day.between(F.col("event_date"), F.coalesce("following", day)),
+    )
+    return ends.withColumn("following", following).withColumn("listed_on", F.explode(spanned))
+
+
 def _partitions_with_successors(table: Table, new: DataFrame, stored_ends: DataFrame) -> list[str]:
     """The partitions that hold a new tick's key, or the first stored tick after it."""
     # After a failed run a new tick is its partition's end already, and mustn't hide its successor.
