@@ -15,7 +15,7 @@ from tests.llm.support import column, documents, prose
 from tests.support import assert_rows, collect, frame
 from tickloom.llm import minhash
 from tickloom.llm.minhash import drop_near_duplicates, near_duplicate_classes
-from tickloom.llm.shingle_weights import MinHashSettings
+from tickloom.llm.shingle_weights import MinHashSettings, route, shingle_profiles
 from tickloom.llm.weighted_sets import ELEMENT, ConsistentSampler, weighted_jaccard
 
 
@@ -49,6 +49,35 @@ def test_samples_agree_as_often_as_the_sets_are_similar(spread):
     assert np.mean(sample(one) == sample(other)) == pytest.approx(similarity, abs=0.05)
 
 
+@pytest.mark.parametrize(
+    ("blocks", "fan_out", "hops"), [(1, 2, 1), (7, 7, 1), (8, 7, 2), (50, 4, 3)]
+)
+def test_counts_meet_at_one_owner_and_no_stop_has_too_many_partners(blocks, fan_out, hops):
+    hashes = np.sort(np.random.default_rng(3).integers(0, 2**64, 500, np.uint64))
+    held = dict.fromkeys(range(blocks), hashes)
+    assert len(route(blocks, fan_out)) == hops
+    for hop in route(blocks, fan_out):
+        sent = [hop.packets(stop, own, np.ones(len(own))) for stop, own in held.items()]
+        packets = [packet for table in sent for packet in table.to_pylist()]
+        for end in ("sender", "receiver"):
+            assert max(Counter(packet[end] for packet in packets).values()) <= fan_out
+        held = {own["receiver"]: np.frombuffer(own["hashes"], np.uint64) for own in packets}
+    assert sorted(np.concatenate([*held.values()])) == list(hashes)
+
+
+def test_weights_are_the_same_however_many_hops_the_counts_take(spark):
+    chance = random.Random(4)
+    passages = [" ".join(prose(chance, 60)) for _ in range(12)]
+    texts = [" ".join(chance.choices(passages, k=2)) for _ in range(60)] + ["", "?"]
+    rows = documents(spark, texts).select("text")
+    direct, relayed = (
+        sorted(shingle_profiles(rows, len(texts), 20, settings).collect())
+        for settings in (MinHashSettings(block_bytes=1), MinHashSettings(block_bytes=1, fan_out=3))
+    )
+    assert len(direct) > 40
+    assert relayed == direct
+
+
 @pytest.mark.parametrize("crowded", [1, 256], ids=["by rare shingles", "by bands"])
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, crowded):
     chance, texts = random.Random(2), []

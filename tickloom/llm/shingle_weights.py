@@ -2,13 +2,19 @@
 
 The distinct texts are dealt into blocks by their hash. Each block counts its own shingles and sends
 the counts, packed, to the task that owns their range of hashes. The totals come back the same way.
-So frequencies are exact, and the commonest shingle still makes only one entry for each block.
+So frequencies cover every text, and the commonest shingle makes only one entry for each block.
+
+With very many blocks, a packet for each owner would hold a single shingle. The counts then travel
+in several hops, as in a butterfly all-reduce, and are added up at each stop. No task ever has more
+than ``fan_out`` packets to send or to receive.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +44,8 @@ _PROFILE = pa.schema(
 _PROFILE_COLUMNS = """
     node binary, elements binary, weight double, shared_weight double, rarity double,
     buckets array<bigint>, prefix array<bigint>, remaining array<float>"""
+_COUNT_COLUMNS = "sender bigint, receiver bigint, hashes binary, counts binary"
+_TOTAL_COLUMNS = "sender bigint, hashes binary, totals binary"
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,8 @@ class MinHashSettings:
 
     A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_samples) ** bands``,
     which is 1 in 20,000 at the default threshold. ``block_bytes`` of text are worked on at once.
+    Counting takes one hop for up to ``fan_out`` blocks, two for up to its square, and so on.
+    Neither of these two settings changes the result.
     """
 
     shingle_words: int = 5
@@ -53,12 +63,15 @@ class MinHashSettings:
     bands: int = 25
     band_samples: int = 5
     block_bytes: int = 6 << 20
+    fan_out: int = 1 << 14
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
         if min(self.shingle_words, self.bands, self.band_samples, self.block_bytes) < 1:
             raise ValueError("sizes must be positive")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
 
 def text_digest(text: Column) -> Column:
@@ -81,37 +94,85 @@ def _postings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return hashes[runs[:-1]], keys >> 32, keys.astype(np.int32), np.diff(repeats)
 
 
-def _block_counts(block: pa.Table, size: int, shards: int) -> pa.Table:
-    """In how many of a block's texts each shingle occurs, cut into ranges of hashes."""
+class Hop(NamedTuple):
+    """A step towards the ``shards`` that own the hashes. It narrows them down to ``left``."""
+
+    shards: int
+    left: int
+
+    def packets(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The counts of sorted hashes, cut into one packet for each next stop."""
+        shard = (hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        receiver = shard.astype(np.int64) // self.left * self.left + sender % self.left
+        cuts = run_offsets(receiver)
+        return pa.table(
+            {
+                "sender": np.full(len(cuts) - 1, sender),
+                "receiver": receiver[cuts[:-1]],
+                "hashes": pack(hashes, cuts),
+                "counts": pack(counts.astype(np.float32), cuts),
+            }
+        )
+
+
+def route(blocks: int, fan_out: int) -> list[Hop]:
+    """The fewest hops that bring all blocks' counts of a hash together."""
+    hops = next(n for n in itertools.count(1) if fan_out**n >= blocks)
+    ways = next(n for n in itertools.count(1) if n**hops >= blocks)
+    return [Hop(ways**hops, ways**n) for n in reversed(range(hops))]
+
+
+def _block_counts(block: pa.Table, size: int, hop: Hop) -> pa.Table:
+    """In how many of a block's texts each shingle occurs."""
     hashes, places, _, _ = _postings(block["text"].combine_chunks(), size)
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    cuts = run_offsets(shard)
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(cuts) - 1),
-            "shard": shard[cuts[:-1]],
-            "hashes": pack(hashes, cuts),
-            "counts": pack(np.bincount(places).astype(np.uint32), cuts),
-        }
-    )
+    return hop.packets(block["block"][0].as_py(), hashes, np.bincount(places))
+
+
+def _added_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The packets' sorted hashes, their summed counts, and each entry's place among them."""
+    hashes, places = np.unique(unpack(packets["hashes"], np.uint64)[0], return_inverse=True)
+    return hashes, np.bincount(places, unpack(packets["counts"], np.float32)[0]), places
 
 
-def _corpus_counts(shard: pa.Table) -> pa.Table:
-    """For each block, the totals of those of its shingles that another block has too."""
-    hashes, offsets = unpack(shard["hashes"], np.uint64)
-    counts, _ = unpack(shard["counts"], np.uint32)
-    _, places = np.unique(hashes, return_inverse=True)
-    totals = np.bincount(places, counts)[places]
-    elsewhere = np.flatnonzero(totals > counts)
+def _relayed(packets: pa.Table, hop: Hop) -> pa.Table:
+    hashes, sums, _ = _added_up(packets)
+    return hop.packets(packets["receiver"][0].as_py(), hashes, sums)
+
+
+def _raised(hashes: np.ndarray, counts: np.ndarray, totals: pa.Table) -> np.ndarray:
+    """The counts of sorted hashes, with the ``totals`` that came back for some of them."""
+    raised = counts.astype(np.float64)
+    elsewhere = np.searchsorted(hashes, unpack(totals["hashes"], np.uint64)[0])
+    raised[elsewhere] = unpack(totals["totals"], np.float32)[0]
+    return raised
+
+
+def _answers(packets: pa.Table, from_further_on: pa.Table | None) -> pa.Table:
+    """For each sender, the totals of those of its shingles that occur elsewhere too."""
+    hashes, totals, places = _added_up(packets)
+    if from_further_on is not None:
+        totals = _raised(hashes, totals, from_further_on)
+    counts, offsets = unpack(packets["counts"], np.float32)
+    elsewhere = np.flatnonzero(totals[places] > counts)
     cuts = np.searchsorted(elsewhere, offsets)
     answers = {
-        "block": shard["block"],
-        "hashes": pack(hashes[elsewhere], cuts),
-        "totals": pack(totals[elsewhere].astype(np.float32), cuts),
+        "sender": packets["sender"],
+        "hashes": pack(hashes[places[elsewhere]], cuts),
+        "totals": pack(totals[places[elsewhere]].astype(np.float32), cuts),
     }
     return pa.table(answers).filter(np.diff(cuts) > 0)
 
 
+def _corpus_totals(packets: DataFrame, onward: list[Hop]) -> DataFrame:
+    """Pass packets along the ``onward`` hops, and the totals back to their senders."""
+    received = packets.groupBy("receiver")
+    if not onward:
+        return received.applyInArrow(lambda own: _answers(own, None), _TOTAL_COLUMNS)
+    relayed = received.applyInArrow(lambda own: _relayed(own, onward[0]), _COUNT_COLUMNS)
+    returned = _corpus_totals(relayed, onward[1:]).groupBy("sender")
+    return received.cogroup(returned).applyInArrow(_answers, _TOTAL_COLUMNS)
+
+
 def _prefix(elements: np.ndarray, frequencies: np.ndarray, needed: float) -> tuple[np.ndarray, ...]:
     """The rarest shingles, for as long as the weight from each on could still be enough."""
     rarest_first = elements[np.argsort(frequencies, kind="stable")]
@@ -123,9 +184,7 @@ def _prefix(elements: np.ndarray, frequencies: np.ndarray, needed: float) -> tup
 def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSettings) -> pa.Table:
     texts = block["text"].combine_chunks()
     hashes, places, text, counts = _postings(texts, settings.shingle_words)
-    frequencies = np.bincount(places).astype(np.float64)
-    elsewhere = np.searchsorted(hashes, unpack(totals["hashes"], np.uint64)[0])
-    frequencies[elsewhere] = unpack(totals["totals"], np.float32)[0]
+    frequencies = _raised(hashes, np.bincount(places), totals)
 
     weights = counts * (1 + np.log((1 + rows) / (1 + frequencies)))[places]
     is_shared = (frequencies > 1)[places]
@@ -172,14 +231,10 @@ def shingle_profiles(
         .select("block", F.explode("texts").alias("text"))
         .groupBy("block")
     )
-    totals = (
-        blocks.applyInArrow(
-            lambda block: _block_counts(block, settings.shingle_words, count),
-            "block bigint, shard bigint, hashes binary, counts binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(_corpus_counts, "block bigint, hashes binary, totals binary")
+    first, *onward = route(count, settings.fan_out)
+    packets = blocks.applyInArrow(
+        lambda block: _block_counts(block, settings.shingle_words, first), _COUNT_COLUMNS
     )
-    return blocks.cogroup(totals.groupBy("block")).applyInArrow(
+    return blocks.cogroup(_corpus_totals(packets, onward).groupBy("sender")).applyInArrow(
         lambda block, answers: _profiles(block, answers, rows, settings), _PROFILE_COLUMNS
     )
