@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,9 +13,19 @@ from hypothesis import strategies as st
 
 from tests.support import collect, frame
 from tickloom.llm.arrays import offsets_of, pack, portions, row_sums, unpack
+from tickloom.llm.pii import tokenize
+from tickloom.llm.quality import _bags
 from tickloom.llm.text import shingles, words
+from tickloom.llm.toxicity import fold
 from tickloom.llm.training import labelled_sample
 
+SCANS = {
+    "words": words,
+    "folding": fold,
+    "tokens": tokenize,
+    "subwords": lambda texts: _bags(pa.array(texts), 12).to_pylist(),
+}
+
 
 def test_words_ignore_case_punctuation_and_their_place_in_the_batch():
     hashes, offsets = words(["École, 42!", "", "...", "x école\n42", "漢字 ab"])
@@ -44,6 +57,30 @@ def test_packed_rows_come_back_from_any_slice(rows):
     assert list(row_sums(found, offsets)) == [sum(row) for row in rows[1:] + rows[:1]]
 
 
+@pytest.mark.parametrize("scan", SCANS.values(), ids=SCANS)
+@settings(deadline=None)
+@given(
+    st.lists(st.text("aB1é漢 \n\t$!.@\0\N{SOFT HYPHEN}\N{NO-BREAK SPACE}", max_size=40), min_size=1),
+    st.integers(2, 9),
+)
+def test_scanning_in_stretches_changes_nothing(scan, texts, points):
+    at_once = scan(texts)
+    with patch("tickloom.llm.text.STRETCH_POINTS", points):
+        np.testing.assert_equal(scan(texts), at_once)
+
+
+@pytest.mark.parametrize("scan", SCANS.values(), ids=SCANS)
+def test_a_very_long_text_takes_few_bytes_for_each_character(scan):
+    text = "several rather ordinary words, repeated " * 250_000
+    tracemalloc.start()
+    try:
+        scan([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * len(text)
+
+
 def test_a_long_row_is_a_portion_of_its_own():
     assert list(portions(np.array([2, 2, 9, 0, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 

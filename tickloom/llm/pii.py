@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ from tickloom.llm.text import (
     UPPER,
     code_points,
     map_portions,
+    stretches,
     text_of,
 )
 
@@ -84,9 +85,8 @@ def _cues(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return np.array([*groups.values(), 0])[found]
 
 
-def tokenize(texts: list[str]) -> Tokens:
-    """The tokens of all texts, with border tokens around each. A type is shape, gap and cue."""
-    points, offsets = code_points(texts, _BORDER)
+def _tokens_in(offset: int, points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and type of a stretch's tokens, and whether they could be part of a pattern."""
     kinds = KINDS.take(points, mode="clip")
     joins = (kinds != SPACE) & (kinds != SYMBOL)
     apart = ~(joins[:-1] & joins[1:])
@@ -99,12 +99,18 @@ def tokenize(texts: list[str]) -> Tokens:
     shape = np.where(held == SYMBOL, np.minimum(first, _SYMBOLS - 1), word_shape)
     gap = np.add(kinds[starts - 1] == SPACE, points[starts - 1] == ord("\n"), dtype=np.int8)
     types = (_cues(points, starts, lengths) * _GAPS + gap) * _SHAPES + shape
+    return starts + offset, ends + offset, types, (held & DIGIT > 0) | (first == ord("@"))
+
 
+def tokenize(texts: list[str]) -> Tokens:
+    """The tokens of all texts, with border tokens around each. A type is shape, gap and cue."""
+    points, offsets = code_points(texts, _BORDER)
+    found = starmap(_tokens_in, stretches(points))
+    starts, ends, types, hints = map(np.concatenate, zip(*found, strict=True))
     firsts = np.searchsorted(starts, offsets)
     text = np.repeat(np.arange(-1, len(texts)), np.diff(firsts, prepend=0))
     is_border = np.zeros(len(starts), bool)
     is_border[firsts[:, None] - np.arange(1, crf.REACH + 1)] = True
-    hints = (held & DIGIT > 0) | (first == ord("@"))
     return Tokens(text, starts - offsets[text], ends - offsets[text], types, is_border, hints)
 
 

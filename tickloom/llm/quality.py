@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, owners, pack, row_sums
-from tickloom.llm.text import code_points, map_portions, text_of, words
+from tickloom.llm.text import code_points, map_portions, stretches, text_of, words
 from tickloom.llm.training import labelled_sample, softmax
 
 _LONGEST_NGRAM = 3
@@ -36,16 +36,18 @@ class QualityModel:
 
 
 def _features(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of each family of features, with the texts' offsets among them."""
+    """The buckets of all features in batches, each with the texts' offsets in it."""
     # The padding marks where a text ends, and gives an empty text some features as well.
     padding = _LONGEST_NGRAM - 1
     points, offsets = code_points(texts, "\n" * padding)
-    hashes = np.ones(len(points) - padding, np.uint32)
-    for back in range(_LONGEST_NGRAM):
-        hashes ^= hashes >> np.uint32(15)
-        hashes += points[padding - back : len(points) - back]
-        hashes *= _MULTIPLIER
-        yield hashes >> np.uint32(32 - bits), offsets - padding
+    for start, part in stretches(points):
+        first, end = max(start + 1, padding), start + len(part)
+        hashes = np.ones(end - first, np.uint32)
+        for back in range(_LONGEST_NGRAM):
+            hashes ^= hashes >> np.uint32(15)
+            hashes += points[first - back : end - back]
+            hashes *= _MULTIPLIER
+            yield hashes >> np.uint32(32 - bits), offsets.clip(first, end) - first
 
     hashes, offsets = words(texts)
     yield hashes >> np.uint64(64 - bits), offsets
@@ -59,13 +61,13 @@ def _features(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 def _bags(texts: pa.Array, bits: int) -> pa.Array:
     """Each text's different buckets with their shares, packed."""
-    keys = np.concatenate(
-        [
-            owners(offsets) << bits | buckets.astype(np.int64)
-            for buckets, offsets in _features(texts.to_pylist(), bits)
-        ]
-    )
-    keys, counts = np.unique(keys, return_counts=True)
+    tallies = [
+        np.unique(owners(offsets) << bits | buckets.astype(np.int64), return_counts=True)
+        for buckets, offsets in _features(texts.to_pylist(), bits)
+    ]
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    keys, places = np.unique(keys, return_inverse=True)
+    counts = np.bincount(places, counts)
     text = keys >> bits
     entries = np.empty(len(keys), _BAG_ENTRY)
     entries["bucket"] = keys & ((1 << bits) - 1)

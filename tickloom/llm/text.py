@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tickloom.llm.arrays import mix, offsets_of, portions, ranges
 
 # Texts are worked on in portions small enough for their arrays to stay in the processor's cache.
 PORTION_BYTES = 1 << 18
+# A longer text is scanned in stretches, so that only its code points and results grow with it.
+STRETCH_POINTS = 2 * PORTION_BYTES
 
 # The kinds of character, as bits. Letters without case and combining marks count as LOWER.
 SPACE, LOWER, UPPER, DIGIT, SYMBOL = 0, 1, 2, 4, 8
@@ -72,6 +75,18 @@ def code_points(texts: list[str], separator: str = "\n") -> tuple[np.ndarray, np
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets
 
 
+def stretches(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of ``code_points`` with their starts. Each begins on the blank that ended the last."""
+    start = 0
+    for earliest in range(STRETCH_POINTS, len(points) - 1, STRETCH_POINTS):
+        is_blank = KINDS.take(points[earliest:-1][:STRETCH_POINTS], mode="clip") == SPACE
+        if is_blank.any():
+            end = earliest + int(is_blank.argmax())
+            yield start, points[start : end + 1]
+            start = end
+    yield start, points[start:]
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each span, at a cost that doesn't depend on their lengths."""
     sums = np.full(len(values) + 1, _HASH_BASE, np.uint64)
@@ -83,16 +98,21 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * unshift[starts])
 
 
-def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' lower-cased runs of letters and digits, and each text's offset."""
-    points, offsets = code_points(texts)
+def _words_in(offset: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     characters = WORD_CHARACTERS.take(points, mode="clip")
     inside = characters != 0
     joins = inside & ((characters < _UNSPACED.start) | (characters >= _UNSPACED.stop))
     apart = ~(joins[:-1] & joins[1:])
     starts = np.flatnonzero(apart & inside[1:]) + 1
     ends = np.flatnonzero(apart & inside[:-1]) + 1
-    return span_hashes(characters, starts, ends), np.searchsorted(starts, offsets)
+    return span_hashes(characters, starts, ends), starts + offset
+
+
+def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' lower-cased runs of letters and digits, and each text's offset."""
+    points, offsets = code_points(texts)
+    hashes, starts = map(np.concatenate, zip(*starmap(_words_in, stretches(points)), strict=True))
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import WORD_CHARACTERS, code_points, map_portions, text_of
+from tickloom.llm.text import WORD_CHARACTERS, code_points, map_portions, stretches, text_of
 from tickloom.llm.training import independent_texts, labelled_sample
 from tickloom.session import checkpoint
 
@@ -114,11 +114,10 @@ def _folding_table() -> np.ndarray:
 _FOLDED = _folding_table()
 
 
-def fold(texts: list[str]) -> list[str]:
-    """The texts as plain lower-case words, with one space before, between and after them."""
-    points, offsets = code_points(texts, "   ")
+def _folded(points: np.ndarray, breaks: np.ndarray) -> str:
+    """A stretch without its first blank, and with line feeds at the ``breaks`` that lie in it."""
     folded = _FOLDED.take(points, mode="clip")
-    folded[offsets - 2] = ord("\n")
+    folded[breaks[(breaks >= 0) & (breaks < len(points))]] = ord("\n")
     if not folded.all():
         folded = folded[folded != 0]
     # A sign is a letter only if a letter follows: "$tup!d", but not "stupid!". All three sort
@@ -130,7 +129,14 @@ def fold(texts: list[str]) -> list[str]:
         folded[signs[found]] = np.where(in_word[found], ord(letter), _SPACE)
     blank = folded == _SPACE
     single = folded[1:][~(blank[1:] & blank[:-1])]
-    return single.tobytes().decode("utf-32-le").split("\n")[1:-1]
+    return single.tobytes().decode("utf-32-le")
+
+
+def fold(texts: list[str]) -> list[str]:
+    """The texts as plain lower-case words, with one space before, between and after them."""
+    points, offsets = code_points(texts, "   ")
+    parts = (_folded(part, offsets - 2 - start) for start, part in stretches(points))
+    return "".join(parts).split("\n")[1:-1]
 
 
 def _spellings(phrase: str) -> list[str]:
