@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, frame
+from tickloom.llm import embedding_dedup
 from tickloom.llm.embedding_dedup import embedding_classes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -41,6 +42,18 @@ def test_no_link_is_missed_or_counted_twice(spark, length, threshold, options):
     assert_rows(found, by_all_pairs(vectors, threshold))
 
 
+@pytest.mark.parametrize("low_rows", [0, 1, 130, 300])
+def test_boxes_prune_no_pair_even_at_the_very_edge_of_the_range(monkeypatch, low_rows):
+    monkeypatch.setattr(embedding_dedup, "_LEAF_ROWS", 7)
+    monkeypatch.setattr(embedding_dedup, "_PARTNERS_AT_ONCE", 11)
+    points = np.random.default_rng(1).integers(-6, 7, (300, 3)).astype(np.float32)
+    points[:low_rows] = points[embedding_dedup._tree_order(points[:low_rows])]
+    close = np.argwhere(np.triu(((points[:, None] - points) ** 2).sum(axis=2) <= 9, 1))
+    expected = [(a, b) for a, b in close if a < low_rows <= b or low_rows == len(points)]
+    batches = embedding_dedup._range_join(points, low_rows, 9)
+    assert sorted(pair for batch in batches for pair in zip(*batch, strict=True)) == expected
+
+
 def test_odd_rows(spark, without_broadcasts):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0]), (22, [1.0, 1.0])]

@@ -6,8 +6,9 @@ stay within its proportional share of that distance, so one range join for each
 pair, and the candidates are verified in double precision.
 
 A block's space is cut into a grid. A vector lives in one cell and visits the later cells that its
-range reaches. Crowded cells are cut into tiles. A pair belongs to the first block in which it is
-close, so it is counted once, and a tile returns link counts and a spanning forest, never pairs.
+range reaches. Crowded cells are cut into tiles, inside which the boxes of a k-d tree prune further.
+A pair belongs to the first block in which it is close, so it is counted once, and a tile returns
+link counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from tickloom.session import checkpoint
 # Rotated coordinates are whole multiples of 1 / _SCALE. Their distances are then exact in single
 # precision, so that all tasks agree on the block to which a pair belongs.
 _SCALE = 1024
-_PAIRS_AT_ONCE = 1 << 20
+_FEWEST_CELLS = 4
+_LEAF_ROWS = 256
+_PARTNERS_AT_ONCE = 2048
 
 
 def _exact_factors(values: np.ndarray) -> np.ndarray:
@@ -102,19 +105,37 @@ def _products(rows: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndar
     return np.einsum("ij,ij->i", rows.take(ones, axis=0), rows.take(others, axis=0))
 
 
+def _tree_order(points: np.ndarray) -> np.ndarray:
+    """The rows by the leaves of a k-d tree. Every leaf but the last is full."""
+    if len(points) <= _LEAF_ROWS:
+        return np.arange(len(points))
+    order = np.argsort(points[:, points.var(axis=0).argmax()], kind="stable")
+    halves = np.split(order, [-(-len(points) // (2 * _LEAF_ROWS)) * _LEAF_ROWS])
+    return np.concatenate([half[_tree_order(points[half])] for half in halves])
+
+
 def _range_join(
     points: np.ndarray, low_rows: int, budget: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the close pairs between the first ``low_rows`` and the rest, or among all."""
+    """Batches of the close pairs between the first ``low_rows`` and the rest, or among all.
+
+    Each leaf of the low rows meets only the rows that lie within range of its bounding box.
+    """
     squares, unit = _squares(points)[:, None], np.ones((len(points), 1), np.float32)
     left, right = np.hstack((-2 * points, squares, unit)), np.hstack((points, unit, squares))
-    step = max(1, _PAIRS_AT_ONCE // len(points))
-    for top in range(0, low_rows, step):
+    by_axis = points.T.copy()
+    for top in range(0, low_rows, _LEAF_ROWS):
+        leaf = slice(top, min(top + _LEAF_ROWS, low_rows))
         first = low_rows if low_rows < len(points) else top
-        distances = left[top : min(top + step, low_rows)] @ right[first:].T
-        ones, others = np.divmod(np.flatnonzero(distances <= budget), distances.shape[1])
-        ones, others = ones + top, others + first
-        yield ones[ones < others], others[ones < others]
+        box, rest = by_axis[:, leaf], by_axis[:, first:]
+        gaps = rest - rest.clip(box.min(axis=1)[:, None], box.max(axis=1)[:, None])
+        near = first + np.flatnonzero((gaps * gaps).sum(axis=0) <= budget)
+        for start in range(0, len(near), _PARTNERS_AT_ONCE):
+            partners = near[start : start + _PARTNERS_AT_ONCE]
+            distances = left[leaf] @ right.take(partners, axis=0).T
+            ones, others = np.divmod(np.flatnonzero(distances <= budget), len(partners))
+            ones, others = ones + top, partners[others]
+            yield ones[ones < others], others[ones < others]
 
 
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
@@ -131,13 +152,18 @@ def _link_tile(
 ) -> pa.Table:
     """Each linked node of a tile, with the rows it links with there and the root of its tree."""
     tile = tile.sort_by([("chunk", "ascending"), ("node", "ascending")])
-    rows, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
-    space, number = spaces[rows.shape[1]], tile["cell"][0].as_py() >> halvings
-    blocks, norms = space.blocks(rows), np.sqrt(_squares(rows))
-    squares = [_squares(block) for block in blocks[:number]]
+    space, number = spaces[len(tile["vector"][0])], tile["cell"][0].as_py() >> halvings
     chunks, low, high = tile["chunk"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     low_rows = int((chunks == low).sum()) if chunks[-1] == high else 0
 
+    rows = _matrix(tile["vector"].combine_chunks())
+    blocks = space.blocks(rows)
+    low_side, high_side = np.split(blocks[number], [low_rows])
+    order = np.append(_tree_order(low_side), low_rows + _tree_order(high_side))
+    rows, blocks = rows[order], [block[order] for block in blocks[: number + 1]]
+    nodes, copies = tile["node"].take(order), tile["copies"].to_numpy()[order]
+    norms, squares = np.sqrt(_squares(rows)), [_squares(block) for block in blocks[:number]]
+
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for ones, others in _range_join(blocks[number], low_rows, space.budgets[number]):
         linked = _products(rows, ones, others) / (norms[ones] * norms[others]) >= threshold
@@ -148,7 +174,7 @@ def _link_tile(
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
         _unite(roots, ones, others)
-    found = {"node": tile["node"], "other": tile["node"].take(roots), "links": links}
+    found = {"node": nodes, "other": nodes.take(roots), "links": links}
     return pa.table(found).filter(links > 0)
 
 
@@ -166,8 +192,8 @@ def embedding_classes(
     vector_col: str = "embedding",
     threshold: float = 0.9,
     block_dimensions: int = 8,
-    cell_rows: int = 8192,
-    tile_values: int = 1 << 20,
+    cell_rows: int = 1 << 15,
+    tile_values: int = 1 << 21,
 ) -> DataFrame:
     """Link every two rows whose cosine is at least ``threshold``, and miss none.
 
@@ -177,7 +203,7 @@ def embedding_classes(
     different lengths. Copies and repeated rows link with each other, but are searched only once.
     Null ids come last, and other columns are left out.
 
-    The grids have about ``cell_rows`` vectors to a cell, and each side of a tile holds about
+    The grids have up to ``cell_rows`` vectors to a cell, and each side of a tile holds about
     ``tile_values`` numbers. Neither these nor ``block_dimensions`` change the result.
     """
     if not -1 <= threshold <= 1:
@@ -191,7 +217,8 @@ def embedding_classes(
     )
     counts = dict(nodes.groupBy(F.size("vector")).count().collect())
     spaces = {length: Subspaces(length, threshold, block_dimensions) for length in counts}
-    halvings = ((max(counts.values(), default=1) - 1) // cell_rows).bit_length()
+    cells = max(_FEWEST_CELLS, -(-max(counts.values(), default=0) // cell_rows))
+    halvings = (cells - 1).bit_length()
 
     @F.arrow_udf("array<struct<cell: bigint, resident: boolean>>")
     def places(vectors: pa.Array) -> pa.Array:
