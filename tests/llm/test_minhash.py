@@ -49,6 +49,13 @@ def test_samples_agree_as_often_as_the_sets_are_similar(spread):
     assert np.mean(sample(one) == sample(other)) == pytest.approx(similarity, abs=0.05)
 
 
+def test_one_heavy_element_wins_only_its_share_among_very_many_light_ones():
+    sample, whole = ConsistentSampler(250), np.ones(500_001, ELEMENT)
+    whole["shingle"] = np.random.default_rng(5).integers(0, 2**64, len(whole), np.uint64)
+    whole["weight"][0] = 125_000
+    assert np.mean(sample(whole) == sample(whole[1:])) == pytest.approx(0.8, abs=0.08)
+
+
 @pytest.mark.parametrize(
     ("blocks", "fan_out", "hops"), [(1, 2, 1), (7, 7, 1), (8, 7, 2), (50, 4, 3)]
 )
@@ -104,6 +111,17 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, crowded):
     assert column(found, "class_id") == expected
 
 
+def test_near_copies_of_very_long_texts_are_found(spark):
+    similarities, length, texts = (0.81, 0.82, 0.83, 0.84, 0.85), 500_000, []
+    shared, unshared = (1 + math.log((1 + 2 * len(similarities)) / (1 + n)) for n in (2, 1))
+    for pair, similarity in enumerate(similarities):
+        own = int(length / (1 + 2 * unshared * similarity / (shared * (1 - similarity))))
+        common = [f"w{pair}x{n}" for n in range(length - own)]
+        texts += [" ".join(common + [f"{end}{pair}x{n}" for n in range(own)]) for end in "ab"]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert column(found, "class_id") == [0, 0, 2, 2, 4, 4, 6, 6, 8, 8]
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = prose(random.Random(3), 60_000)
     rows = [

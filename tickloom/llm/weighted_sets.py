@@ -8,8 +8,9 @@ from tickloom.llm.arrays import mix
 
 ELEMENT = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
 
-_TABLE_BITS = 12
-_ELEMENTS_AT_ONCE = 512
+_ELEMENTS_AT_ONCE = 64
+# Just under 2 ** -32, so that rounding never takes a uniform draw up to 1.
+_UNIT = np.nextafter(np.float32(2**-32), np.float32(0))
 
 
 def weighted_jaccard(one: bytes, other: bytes, both_weights: float) -> float:
@@ -27,26 +28,31 @@ def weighted_jaccard(one: bytes, other: bytes, both_weights: float) -> float:
 class ConsistentSampler:
     """Improved consistent weighted sampling (Ioffe, 2010).
 
-    Two sets give the same sample with a probability of their weighted Jaccard similarity. Each of
-    an element's three random variables is looked up in a table, by separate bits of its hash.
+    Two sets give the same sample with a probability of their weighted Jaccard similarity. An
+    element's random variables come from a hash of its shingle and the sample's number. They need
+    their whole tails, because the rarest draws decide the minimum over a large set.
     """
 
     def __init__(self, samples: int) -> None:
-        random, shape = np.random.default_rng(0), (1 << _TABLE_BITS, samples)
-        self._r = random.standard_gamma(2, shape, np.float32)
-        self._log_c = np.log(random.standard_gamma(2, shape, np.float32))
-        self._beta = random.random(shape, np.float32)
+        self._samples = samples
+        # A sample takes five uniform draws, and the halves of one hash serve two samples.
+        numbers = np.arange(5 * -(-samples // 2), dtype=np.uint64)
+        self._keys = mix(numbers + np.uint64(1)).reshape(5, 1, -1)
+
+    def _variables(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By shingle and sample: r and ln c, where both are Gamma(2, 1), and a uniform beta."""
+        bits = mix(shingles[:, None] ^ self._keys).view(np.uint32)[..., : self._samples]
+        draws = (bits.astype(np.float32) + np.float32(0.5)) * _UNIT
+        r, c = -np.log(draws[:2] * draws[2:4])
+        return r, np.log(c), draws[4]
 
     def __call__(self, elements: np.ndarray) -> np.ndarray:
         """A hash of each sample's element and of the step to which its weight was rounded."""
-        columns = np.arange(self._r.shape[1])
+        columns = np.arange(self._samples)
         least, samples = np.full(len(columns), np.inf), np.zeros(len(columns), np.uint64)
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = elements[start : start + _ELEMENTS_AT_ONCE]
-            r, log_c, beta = (
-                table.take(part["shingle"].view(np.int64) >> shift & len(table) - 1, axis=0)
-                for table, shift in ((self._r, 0), (self._log_c, 16), (self._beta, 32))
-            )
+            r, log_c, beta = self._variables(part["shingle"])
             steps = np.floor(np.log(part["weight"])[:, None] / r + beta)
             log_a = log_c - r * (steps - beta + 1)
             best = log_a.argmin(axis=0)
