@@ -62,6 +62,23 @@ def test_planted_items_are_found_and_look_alikes_are_not(spark, shard_words):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak(spark):
+    chance = random.Random(3)
+    item, other = prose(chance, 400), prose(chance, 300)
+    edited = [word if place % 30 else "changed" for place, word in enumerate(item)]
+    planted = [([0], item[start : start + 100]) for start in range(0, 301, 7)] + [
+        ([0], item[:220]),
+        ([0], item[-240:]),
+        ([0], edited[100:250]),
+        ([0, 1], other[60:120] + item[:58]),
+        ([], chance.sample(item[:58], 58)),
+        ([], item[:20]),
+    ]
+    texts = [" ".join(prose(chance, 90) + words + prose(chance, 40)) for _, words in planted]
+    benchmark = benchmark_items(frame(spark, enumerate(map(" ".join, (item, other))), ITEMS))
+    assert leaked_ids(find_leaks(documents(spark, texts), benchmark)) == [ids for ids, _ in planted]
+
+
 def test_question_and_answer_are_verified_apart(spark):
     question, answer = "Which river flows through the old town of Examplia in spring?", "The Foo"
     table = frame(spark, [("q1", question, answer)], "name string, ask string, say string")

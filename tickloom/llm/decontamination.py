@@ -3,11 +3,13 @@
 The items go into a BM25 inverted index, long ones in pieces. Every training text is cut into
 overlapping passages, so that any piece lies whole in one of them, and every passage is a query.
 Block-max WAND retrieves all pieces that reach a share of their own greatest score. An item so
-retrieved has leaked if the word n-grams of its question and answer occur in the text.
+retrieved has leaked if the word n-grams of its question and answer occur in the text, or, for a
+long item, those of a retrieved piece.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +33,10 @@ class LeakSettings:
 
     A piece of up to ``piece_words`` is retrieved if a passage gives it ``min_score`` of the BM25
     score that its own text would. An item has leaked if the text has ``min_overlap`` of the n-grams
-    of both its question and its answer, or ``question_alone`` of those of its question. Items of
-    under ``min_words`` occur by chance and are never reported. One index holds ``shard_words``.
+    of both its question and its answer, or ``question_alone`` of those of its question. An item of
+    several pieces has also leaked if the text has ``piece_alone`` of the n-grams of one of them.
+    Items and pieces of under ``min_words`` occur by chance and never count. One index holds
+    ``shard_words``.
     """
 
     piece_words: int = 64
@@ -44,6 +48,7 @@ class LeakSettings:
     question_alone: float = 0.8
     min_words: int = 5
     shard_words: int = 500_000
+    piece_alone: float = 0.8
 
     def __post_init__(self) -> None:
         if not 0 < self.min_score < 1:
@@ -118,7 +123,7 @@ class _Searcher:
         self._index = BlockMaxIndex(*shard["index"])
         self._vocabulary = pd.Index(shard["vocabulary"])
         self._items, self._item_of = shard["items"], shard["item_of"]
-        self._settings = settings
+        self._piece_of, self._settings = shard["piece_of"], settings
         fields = [self._items.field("item_id"), *((name, pa.float64()) for name in _MEASURES)]
         self._result_type = pa.list_(pa.struct(fields))
 
@@ -130,13 +135,20 @@ class _Searcher:
         entries = postings.groupby(["most", "key", "piece"]).ngroup().to_numpy()
         terms, vocabulary = pd.factorize(postings["term"].to_numpy().view(np.uint64))
         shares = (postings["impact"] / postings["most"]).to_numpy()
-        item_of = np.empty(entries.max() + 1, np.int64)
+        item_of, piece_of = np.empty((2, entries.max() + 1), np.int64)
         item_of[entries] = pd.Index(items["key"].to_numpy()).get_indexer(postings["key"])
+        piece_of[entries] = postings["piece"]
         index = BlockMaxIndex.build(entries, terms, shares, settings.min_score / 2)
-        return {"index": tuple(index), "vocabulary": vocabulary, "items": items, "item_of": item_of}
-
-    def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text with any, the items that one of its passages retrieves, and how well."""
+        return {
+            "index": tuple(index),
+            "vocabulary": vocabulary,
+            "items": items,
+            "item_of": item_of,
+            "piece_of": piece_of,
+        }
+
+    def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, dict]]:
+        """By text, item and piece, the best score with which a passage retrieves that piece."""
         stride = self._settings.piece_words
         counts = np.maximum(-(-np.diff(offsets) // stride) - 1, 1)
         text = owners(offsets_of(counts))
@@ -148,17 +160,30 @@ class _Searcher:
         for passages, pieces, scores in self._index.search(
             terms[terms >= 0], known[starts], known[ends], self._settings.min_score
         ):
-            for own, item, score in zip(text[passages], self._item_of[pieces], scores, strict=True):
-                best = retrieved.setdefault(own, {})
-                best[item] = max(min(round(score, 6), 1.0), best.get(item, 0.0))
+            hits = text[passages], self._item_of[pieces], self._piece_of[pieces], scores
+            for own, item, piece, score in zip(*hits, strict=True):
+                best = retrieved.setdefault(own, {}).setdefault(item, {})
+                best[piece] = max(min(round(score, 6), 1.0), best.get(piece, 0.0))
         return retrieved
 
-    def _overlaps(self, text: np.ndarray, items: list[int]) -> list[list[float]]:
-        """The shares of the n-grams of each item's question and answer that occur in a text."""
+    def _parts(self, item: int, pieces: Iterable[int]) -> list[np.ndarray]:
+        """The words of an item's question, of its answer and, if it is long, of these pieces."""
+        parts = [
+            self._items[part][item].values.to_numpy().view(np.uint64)
+            for part in ("question", "answer")
+        ]
+        whole = np.concatenate(parts)
+        if (count := -(-len(whole) // self._settings.piece_words)) == 1:
+            return parts
+        cuts = -(-np.arange(count + 1) * len(whole) // count)
+        excerpts = (whole[cuts[piece] : cuts[piece + 1]] for piece in pieces)
+        return parts + [own for own in excerpts if len(own) >= self._settings.min_words]
+
+    def _overlaps(self, text: np.ndarray, items: dict[int, dict]) -> list[list[float]]:
+        """The shares of the n-grams of each item's ``_parts`` that occur in a text."""
         size, ngrams = self._settings.ngram_words, {}
 
-        def overlap(part: pa.Scalar) -> float:
-            hashes = part.values.to_numpy().view(np.uint64)
+        def overlap(hashes: np.ndarray) -> float:
             if not (width := min(size, len(hashes))):
                 return 0.0
             if width not in ngrams:
@@ -167,10 +192,12 @@ class _Searcher:
             nearest = ngrams[width].take(np.searchsorted(ngrams[width], wanted), mode="clip")
             return float(np.mean(nearest == wanted))
 
-        return [[overlap(self._items[part][n]) for part in ("question", "answer")] for n in items]
+        return [[overlap(part) for part in self._parts(*retrieved)] for retrieved in items.items()]
 
-    def _has_leaked(self, item: int, question: float, answer: float) -> bool:
+    def _has_leaked(self, item: int, question: float, answer: float, *pieces: float) -> bool:
         settings, asked = self._settings, len(self._items["question"][item])
+        if any(piece >= settings.piece_alone for piece in pieces):
+            return True
         if asked >= settings.min_words and question >= settings.question_alone:
             return True
         return answer >= settings.min_overlap and (question >= settings.min_overlap or not asked)
@@ -179,9 +206,9 @@ class _Searcher:
         hashes, offsets = words(texts.to_pylist())
         leaks = [[] for _ in range(len(texts))]
         for text, scores in self._retrieve(hashes, offsets).items():
-            overlaps = self._overlaps(hashes[offsets[text] : offsets[text + 1]], list(scores))
+            overlaps = self._overlaps(hashes[offsets[text] : offsets[text + 1]], scores)
             leaks[text] = [
-                (self._items["item_id"][item].as_py(), scores[item], *overlap)
+                (self._items["item_id"][item].as_py(), max(scores[item].values()), *overlap[:2])
                 for item, overlap in zip(scores, overlaps, strict=True)
                 if self._has_leaked(item, *overlap)
             ]
