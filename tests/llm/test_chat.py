@@ -70,6 +70,20 @@ def test_a_long_conversation_is_cut_into_parts_but_digested_whole(spark, without
     assert (digest.n_turns, digest.turns_sha256) == (100, sha256(transcript.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_cuts_change_neither_markup_nor_mask(spark, turns_per_part):
+    roles = ["user"] * 2 + ["assistant"] * 7 + ["<e>"] * 4 + [""] * 3 + ["assistant"] * 2
+    rows = [(None, n, role, f"<+>{n}" if n % 3 else "") for n, role in enumerate(roles)]
+    turns = frame(spark, rows, TURNS)
+    uncut = format_chats(turns, BRIEF)
+    cut = format_chats(turns, BRIEF, turns_per_part=turns_per_part)
+    (whole,), parts = uncut.collect(), sorted(cut.collect(), key=lambda own: own.part)
+    assert "".join(own.formatted for own in parts) == whole.formatted
+    masked = [own.formatted[start:end] for own in parts for start, end in own.loss_spans]
+    assert masked == [whole.formatted[start:end] for start, end in whole.loss_spans]
+    assert chat_digests(cut, BRIEF).collect() == chat_digests(uncut, BRIEF).collect()
+
+
 @pytest.mark.parametrize(
     "numbers",
     [[*range(199), 2**63 - 1], [7] * 200, [None, 1] * 100],

@@ -94,16 +94,29 @@ def _numbered(turns: DataFrame) -> DataFrame:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the parts into which a long conversation is cut. Others are ``whole``."""
+    """Number the parts into which a long conversation is cut. Others are ``whole``.
+
+    Extra rows without a text tell a part the ``role_before`` it and the ``role_after`` it.
+    """
     sizes = turns.groupBy(F.col("id").alias("long_id")).count()
     long = lookup_table(sizes.where(F.col("count") > turns_per_part).drop("count"))
-    as_one = turns.selectExpr("*", "0L AS part", "true AS whole")
+    no_neighbours = "string(NULL) AS role_before", "string(NULL) AS role_after"
+    as_one = turns.selectExpr("*", "0L AS part", "true AS whole", *no_neighbours)
     if long.isEmpty():
         return as_one
     is_long = F.col("id").eqNullSafe(F.col("long_id"))
     cut = _numbered(turns.withColumn("source", F.spark_partition_id()).join(long, is_long, "semi"))
-    in_parts = cut.selectExpr(*turns.columns, f"place div {turns_per_part}", "false")
-    return as_one.join(long, is_long, "anti").union(in_parts)
+    cut = cut.selectExpr("*", f"place div {turns_per_part} AS part", "false AS whole")
+    place_in_part = F.col("place") % turns_per_part
+    firsts, lasts = cut.where(place_in_part == 0), cut.where(place_in_part == turns_per_part - 1)
+    rows = as_one.join(long, is_long, "anti")
+    for more in (
+        cut.select(*turns.columns, "part", "whole"),
+        lasts.selectExpr("id", "part + 1 AS part", "whole", "role AS role_before"),
+        firsts.selectExpr("id", "part - 1 AS part", "whole", "role AS role_after"),
+    ):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows
 
 
 def _escaped(turn: Column, template: ChatTemplate) -> Column:
@@ -138,6 +151,19 @@ def _segments(message: Column, template: ChatTemplate) -> Column:
     )
 
 
+def _across_cuts(segments: Column, template: ChatTemplate) -> Column:
+    """A part's segments, without the header or end of a message that lies partly in another."""
+    continues = F.col("continued_role").isNotNull()
+    goes_on = F.try_element_at("turns", F.lit(-1)).role == F.col("role_after")
+
+    def mended(segment: Column, place: Column) -> Column:
+        before = F.when(continues & (place == 0), template.joiner).otherwise(segment.before)
+        after = F.when(goes_on & (place == F.size("turns") - 1), "").otherwise(segment.after)
+        return segment.withField("before", before).withField("after", after)
+
+    return F.transform(segments, mended)
+
+
 def _loss_spans(segments: Column) -> Column:
     def add(state: Column, segment: Column) -> Column:
         start = state.written + F.length(segment.before)
@@ -169,8 +195,9 @@ def format_chats(
     with a null id form one conversation, and other columns are left out.
 
     A conversation is one row, with ``part`` 0 and ``whole`` true, unless it has more than
-    ``turns_per_part`` turns. Then it is cut into parts of that many, each formatted on its own,
-    however its turn numbers jump or tie.
+    ``turns_per_part`` turns. Then it is cut into parts of that many, however its turn numbers jump
+    or tie. Joined in order, the parts are exactly the text of the uncut conversation; their spans
+    count from their own start. A part that begins inside a message has its ``continued_role``.
     """
     if turns_per_part < 1:
         raise ValueError("a part must hold at least one turn")
@@ -180,32 +207,46 @@ def format_chats(
         F.coalesce(role_col, F.lit("")).alias("role"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    own_turn = F.when(F.isnotnull("text"), F.struct(F.isnull("turn"), "turn", "role", "text"))
+    ordered = F.sort_array(F.collect_list(own_turn))
+    neighbours = (F.max(name).alias(name) for name in ("role_before", "role_after"))
+    first_role = F.get("turns", 0).role
     messages = _merged(F.transform("turns", lambda turn: _escaped(turn, template)))
     segments = F.flatten(F.transform(messages, lambda message: _segments(message, template)))
     pieces = F.transform("segments", lambda piece: F.concat(piece.before, piece.text, piece.after))
     return (
         _with_parts(rows, turns_per_part)
         .groupBy("id", "part", "whole")
-        .agg(ordered.alias("turns"))
-        .withColumn("segments", segments)
+        .agg(ordered.alias("turns"), *neighbours)
+        .where(F.size("turns") > 0)
+        .withColumn("continued_role", F.when(first_role == F.col("role_before"), first_role))
+        .withColumn("segments", _across_cuts(segments, template))
         .select(
             F.col("id").alias(id_col),
             "part",
             "whole",
             F.array_join(pieces, "").alias("formatted"),
             _loss_spans(F.col("segments")).alias("loss_spans"),
+            "continued_role",
         )
     )
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of each turn that went into a formatted conversation."""
+def parse_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), continued_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of each turn that went into a formatted conversation or part.
+
+    Turns whose header is in an earlier part get the ``continued_role``, or null without one.
+    """
 
     def turns_of(halves: Column) -> Column:
         role = template.unescape(F.substr(halves[0], F.lit(len(template.begin) + 1)))
+        has_header = F.size(halves) > 1
+        role = F.when(has_header, role).otherwise(continued_role)
+        continued = F.substr(halves[0], F.lit(len(template.joiner) + 1))
         return F.transform(
-            F.split(halves[1], _quoted(template.joiner)),
+            F.split(F.when(has_header, halves[1]).otherwise(continued), _quoted(template.joiner)),
             lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
         )
 
@@ -239,7 +280,7 @@ def chat_digests(
         return F.when(F.col("whole"), joined).otherwise(F.sha2(joined, 256))
 
     read_back = {
-        "turns": parse_turns(formatted, template),
+        "turns": parse_turns(formatted, template, F.col("continued_role")),
         "loss": loss_text(formatted, F.col("loss_spans"), template),
     }
     measured = {
