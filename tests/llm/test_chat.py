@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_native
+from tests.llm.support import assert_native, physical_plan
 from tests.support import collect, frame
 from tickloom.llm.chat import ChatTemplate, chat_digests, format_chats, loss_text, parse_turns
 from tickloom.session import session_settings
@@ -98,6 +98,29 @@ def test_parts_stay_small_whatever_the_turn_numbers(spark, numbers):
     assert parts == [(part, texts[16 * part : 16 * (part + 1)]) for part in range(13)]
 
 
+def test_parts_are_digested_without_being_gathered(spark):
+    talks = {
+        key: [(("user", "assistant")[n % 5 > 1], f"é😀 {key} {n}") for n in range(count)]
+        for key, count in ((None, 21), (1, 40), (2, 3), (3, 9))
+    }
+    rows = [(key, n, *turn) for key, talk in talks.items() for n, turn in enumerate(talk)]
+    chats = format_chats(frame(spark, rows, TURNS), turns_per_part=4)
+    stored = chats.collect()
+    random.Random(2).shuffle(stored)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        digests = chat_digests(spark.createDataFrame(stored, chats.schema))
+        found = digests.collect()
+    assert "collect_list" not in physical_plan(digests)
+    assert len(found) == len(talks)
+    for own in found:
+        talk = talks.pop(own.conv_id)
+        transcript = "".join(f"{role}\n{text}\n" for role, text in talk)
+        loss = "".join(text for role, text in talk if role == "assistant")
+        assert (own.n_turns, own.loss_chars) == (len(talk), len(loss))
+        assert own.turns_sha256 == sha256(transcript.encode()).hexdigest()
+        assert own.loss_sha256 == sha256(loss.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("control", ["<", "<<SYS>>", "<\\x>", "<|im_"])
 def test_an_ambiguous_template_is_refused(control):
     with pytest.raises(ValueError):

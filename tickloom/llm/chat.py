@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
+from itertools import groupby
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_DIGESTED = {"turns_sha256": "transcript", "loss_sha256": "loss"}
+
 
 def _quoted(text: str) -> str:
     """A Java regular expression that matches this text."""
@@ -261,45 +268,64 @@ def loss_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTem
     return F.array_join(F.transform(masked, template.unescape), "")
 
 
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts and digests of conversations whose parts come in order, one part at a time."""
+    parts = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    # Ids are compared as text so that NaN equals itself, as it does in Spark.
+    for _, own in groupby(parts, lambda part: repr(part["id"][0].as_py())):
+        counts, digests = dict.fromkeys(_COUNTS, 0), {name: sha256() for name in _DIGESTED}
+        for part in own:
+            for name in counts:
+                counts[name] += part[name][0].as_py()
+            for name, text in _DIGESTED.items():
+                digests[name].update(part[text][0].as_buffer())
+        values = counts | {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.record_batch({"id": part["id"]} | {name: [values[name]] for name in values})
+
+
+def _cut_digests(parts: DataFrame) -> DataFrame:
+    """Stream each conversation's parts out of Spark's sort, which spills what doesn't fit."""
+    result = parts.select(
+        "id",
+        *(F.lit(0).cast("long").alias(name) for name in _COUNTS),
+        *(F.lit("").alias(name) for name in _DIGESTED),
+    )
+    return (
+        parts.repartition("id")
+        .sortWithinPartitions("id", "part")
+        .mapInArrow(_running_digests, result.schema)
+    )
+
+
 def chat_digests(
     chats: DataFrame, template: ChatTemplate = ChatTemplate(), id_col: str = "conv_id"
 ) -> DataFrame:
     """Read ``format_chats`` back into counts and SHA-256 digests, to audit it against its source.
 
-    The turns are digested as role, line feed, text and line feed. Only the parts of a cut
-    conversation carry their text through the shuffle, since one digest needs all of them.
+    The turns are digested as role, line feed, text and line feed. Spark's ``sha2`` needs its whole
+    input as one value, so cut conversations, and only they, go through a running digest in Python.
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-
-    def early(text: Column) -> Column:
-        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
-
-    def digest(name: str) -> Column:
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
-        return F.when(F.col("whole"), joined).otherwise(F.sha2(joined, 256))
-
     read_back = {
         "turns": parse_turns(formatted, template, F.col("continued_role")),
         "loss": loss_text(formatted, F.col("loss_spans"), template),
     }
     measured = {
-        "n_turns": F.size("turns"),
-        "transcript": early(F.array_join(lines, "")),
-        "loss_chars": F.length("loss"),
-        "loss": early(F.col("loss")),
-        "formatted_chars": F.length(formatted),
+        "n_turns": F.size("turns").cast("long"),
+        "transcript": F.array_join(lines, ""),
+        "loss_chars": F.length("loss").cast("long"),
+        "formatted_chars": F.length(formatted).cast("long"),
     }
-    return (
+    parts = (
         chats.withColumns(read_back)
         .withColumns(measured)
-        .groupBy(id_col, "whole")
-        .agg(
-            F.sum("n_turns").alias("n_turns"),
-            digest("transcript").alias("turns_sha256"),
-            F.sum("loss_chars").alias("loss_chars"),
-            digest("loss").alias("loss_sha256"),
-            F.sum("formatted_chars").alias("formatted_chars"),
-        )
-        .drop("whole")
+        .select(F.col(id_col).alias("id"), "part", "whole", *_COUNTS, *_DIGESTED.values())
+    )
+    digests = parts.where("whole").select(
+        "id", *_COUNTS, *(F.sha2(text, 256).alias(name) for name, text in _DIGESTED.items())
     )
+    if not chats.where("NOT whole").isEmpty():
+        digests = digests.unionByName(_cut_digests(parts.where("NOT whole")))
+    columns = "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    return digests.select(F.col("id").alias(id_col), *columns)
