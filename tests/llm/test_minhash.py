@@ -16,7 +16,7 @@ from tests.support import assert_rows, collect, frame
 from tickloom.llm import minhash
 from tickloom.llm.minhash import drop_near_duplicates, near_duplicate_classes
 from tickloom.llm.shingle_weights import MinHashSettings, route, shingle_profiles
-from tickloom.llm.weighted_sets import ELEMENT, ConsistentSampler, weighted_jaccard
+from tickloom.llm.weighted_sets import ELEMENT, ConsistentSampler, parities, weighted_jaccard
 
 
 def classes_by_all_pairs(texts: list[str]) -> list[int]:
@@ -30,7 +30,8 @@ def classes_by_all_pairs(texts: list[str]) -> list[int]:
     weights = [Counter({s: n * rarity[s] for s, n in counts[text].items()}) for text in texts]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if (weights[a] & weights[b]).total() >= 0.8 * (weights[a] | weights[b]).total():
+        measured = (weights[a], weights[b]), (counts[texts[a]], counts[texts[b]])
+        if any((one & other).total() >= 0.8 * (one | other).total() for one, other in measured):
             low, high = sorted((classes[a], classes[b]))
             classes = [low if own == high else own for own in classes]
     return classes
@@ -56,6 +57,16 @@ def test_one_heavy_element_wins_only_its_share_among_very_many_light_ones():
     assert np.mean(sample(whole) == sample(whole[1:])) == pytest.approx(0.8, abs=0.08)
 
 
+@pytest.mark.parametrize("changes", [0, 1, 40, 150])
+def test_bitmaps_count_most_differences_and_never_too_many(changes):
+    chance, one = np.random.default_rng(7), np.ones(400, ELEMENT)
+    one["shingle"] = chance.integers(0, 2**64, len(one), np.uint64)
+    other = one[changes:].copy()
+    other["count"][:changes] += 1
+    flipped = parities(one, 400) ^ parities(other, 400)
+    assert 1.5 * changes <= np.unpackbits(flipped.view(np.uint8)).sum() <= 2 * changes
+
+
 @pytest.mark.parametrize(
     ("blocks", "fan_out", "hops"), [(1, 2, 1), (7, 7, 1), (8, 7, 2), (50, 4, 3)]
 )
@@ -111,6 +122,46 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, crowded):
     assert column(found, "class_id") == expected
 
 
+@pytest.mark.parametrize("copies", [1, 600])
+def test_near_copies_are_found_however_large_their_group_is(spark, copies):
+    # The texts and their edits are made up for the test.
+    chance = random.Random(6)
+    original = prose(chance, 204)
+
+    def edited(edits: int) -> str:
+        places = chance.sample(range(4, 200, 5), edits)
+        typos = {place: f"typo{chance.randrange(100)}" for place in places}
+        return " ".join(typos.get(place, word) for place, word in enumerate(original))
+
+    # Four edits leave 180 of 220 shingles in common with the original, and eight 160 of 240.
+    near, far = [edited(4) for _ in range(copies)], [edited(8) for _ in range(20)]
+    texts = [" ".join(original), *near, *far]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert column(found, "class_id") == [0] * (1 + copies) + list(range(1 + copies, len(texts)))
+
+
+@pytest.mark.parametrize("crowded", [1, 256], ids=["by rare shingles", "by bands"])
+def test_copies_of_copies_form_one_class(spark, monkeypatch, crowded):
+    # Made up for the test: each text is four edits from the last, and too far from all the others.
+    chance = random.Random(8)
+    latest, places = prose(chance, 204), chance.sample(range(4, 200, 5), 40)
+    texts = [" ".join(latest)]
+    for start in range(0, len(places), 4):
+        for place in places[start : start + 4]:
+            latest[place] = "edited"
+        texts.append(" ".join(latest))
+    monkeypatch.setattr(minhash, "_CROWDED", crowded)
+    assert column(near_duplicate_classes(documents(spark, texts)), "class_id") == [0] * len(texts)
+
+
+def test_a_common_footer_neither_parts_copies_nor_joins_different_texts(spark):
+    chance = random.Random(9)
+    footer, bodies = prose(chance, 100), [prose(chance, 100) for _ in range(200)]
+    texts = [" ".join(body + footer) for body in bodies] + [" ".join(bodies[0])]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert column(found, "class_id") == [*range(200), 0]
+
+
 def test_near_copies_of_very_long_texts_are_found(spark):
     similarities, length, texts = (0.81, 0.82, 0.83, 0.84, 0.85), 500_000, []
     shared, unshared = (1 + math.log((1 + 2 * len(similarities)) / (1 + n)) for n in (2, 1))

@@ -5,29 +5,41 @@ weighted Jaccard similarity reaches the threshold. The classes are those that ve
 of every bucket would give, but a bucket's pairs are never listed. Each text is first compared with
 one leader, which settles a group of copies of any size in as many comparisons. Only texts that this
 leaves outside their bucket's main group are compared with the others, in bounded tiles. A bucket
-that is still crowded is first regrouped by its texts' rarest shingles, which loses no link.
+that is still crowded is first regrouped by its texts' rarest shingles, and small bitmaps rule out
+most of the remaining pairs. Neither loses a link.
+
+TF-IDF weights link texts that differ in boilerplate. But they take the text that many near copies
+share for boilerplate too, and would let each copy's edits outweigh it. So what two texts differ in
+never weighs more, on average, than what they share: their similarity is at least that of their
+shingle counts, whatever else the corpus holds. Samples are drawn by both measures.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.grouping import linked_classes, tiled
 from tickloom.llm.shingle_weights import ROUNDING, MinHashSettings, shingle_profiles, text_digest
 from tickloom.llm.text import text_of
-from tickloom.llm.weighted_sets import weighted_jaccard
+from tickloom.llm.weighted_sets import MEASURES, weighted_jaccard
 from tickloom.operators.lookup import lookup_table
 from tickloom.session import checkpoint
 
 _TILE_ROWS = 1024
 _CROWDED = 256
+_WEIGHTS = ("weight", "shared_weight", "lightest")
+
+
+def _similarity(one: bytes, other: bytes, both_weights: list[float]) -> float:
+    measured = zip(both_weights, MEASURES, strict=True)
+    return max(weighted_jaccard(one, other, both, by) for both, by in measured)
 
 
 def _similarities(ones: pa.Array, others: pa.Array, weights: pa.Array) -> pa.Array:
     pairs = zip(ones, others, weights.to_pylist(), strict=True)
-    found = [weighted_jaccard(one.as_py(), other.as_py(), both) for one, other, both in pairs]
+    found = [_similarity(one.as_py(), other.as_py(), both) for one, other, both in pairs]
     return pa.array(found, pa.float64())
 
 
@@ -37,12 +49,12 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
     A leader is the ``other`` of many pairs. It is joined last, when the rows are wide enough for
     adaptive execution to see the skew and split it.
     """
-    own = profiles.select("node", "elements", "weight")
+    own = profiles.select("node", "elements", F.col("sketches.weight").alias("weights"))
     similarity = F.arrow_udf(_similarities, "double").asNondeterministic()
-    both_weights = F.col("weight") + F.col("other_weight")
+    both_weights = F.zip_with("weights", "other_weights", lambda one, other: one + other)
     return checkpoint(
         pairs.join(own, "node")
-        .join(own.toDF("other", "other_elements", "other_weight"), "other")
+        .join(own.toDF("other", "other_elements", "other_weights"), "other")
         .withColumn("similarity", similarity("elements", "other_elements", both_weights))
         .where(F.col("similarity") >= threshold - ROUNDING)
         .select("node", "other"),
@@ -56,31 +68,44 @@ def _reach(common_weight: str, threshold: float) -> Column:
     return (both - F.col("weight")).alias("reach")
 
 
-def _within_reach(members: DataFrame, *summaries: Column) -> DataFrame:
-    """The members that could have a partner in their bucket, with ``summaries`` of that bucket."""
+def _within_reach(members: DataFrame) -> DataFrame:
+    """The members that could have a partner in their bucket, with that bucket's ``size``."""
     buckets = members.groupBy("bucket").agg(
         F.min("weight").alias("least_weight"),
         F.max("reach").alias("most_reach"),
         F.count("*").alias("size"),
-        *summaries,
     )
     return checkpoint(
         members.join(lookup_table(buckets.where("size > 1")), "bucket")
         .where("reach >= least_weight AND weight <= most_reach")
-        .drop("least_weight", "most_reach", "size"),
+        .drop("least_weight", "most_reach"),
         release_shuffles=True,
     )
 
 
 def _band_members(profiles: DataFrame, threshold: float) -> DataFrame:
-    """The members of the bands' buckets, each with its bucket's ``leader``.
+    """The members of the bands' buckets."""
+    reach = _reach("shared_weight", threshold)
+    sketches = profiles.select("node", "rarity", F.inline("sketches"))
+    narrow = checkpoint(sketches.select("node", *_WEIGHTS, reach, "rarity", "buckets"))
+    return _within_reach(narrow.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+
 
-    The leader is the text with the commonest shingles: among altered copies, the original.
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``other`` text that leads its buckets, unless it does so itself.
+
+    The leader is the text with the fullest buckets, and then with the commonest shingles: among
+    altered copies, the original.
     """
-    reach = _reach("shared_weight", threshold)
-    narrow = checkpoint(profiles.select("node", "weight", reach, "rarity", "buckets"))
-    members = narrow.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    return _within_reach(members, F.min(F.struct("rarity", "node")).alias("leader"))
+    company = F.sum("size").over(Window.partitionBy("node"))
+    ranked = members.select("bucket", F.struct(-company, "rarity", "node").alias("rank"))
+    leaders = ranked.groupBy("bucket").agg(F.min("rank").alias("leader"))
+    return (
+        members.join(lookup_table(leaders), "bucket")
+        .groupBy("node")
+        .agg(F.min("leader")["node"].alias("other"))
+        .where("node <> other")
+    )
 
 
 def _prefix_members(crowd: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
@@ -89,9 +114,11 @@ def _prefix_members(crowd: DataFrame, profiles: DataFrame, threshold: float) ->
     Two similar texts meet in the bucket of the rarest shingle they share (Bayardo et al., 2007).
     """
     entries = F.inline(F.arrays_zip(F.col("prefix").alias("bucket"), "remaining"))
-    members = crowd.join(profiles, "node").select("node", "home", "weight", entries)
+    sketches = crowd.join(profiles, "node").select("node", "home", F.inline("sketches"))
+    members = sketches.select("node", "home", *_WEIGHTS, entries)
     reach = _reach("remaining", threshold)
-    return _within_reach(checkpoint(members.select("bucket", "node", "weight", reach, "home")))
+    narrow = checkpoint(members.select("bucket", "node", *_WEIGHTS, reach, "home"))
+    return _within_reach(narrow).drop("size")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -110,10 +137,13 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _unsettled_pairs(
     members: DataFrame, followers: DataFrame, profiles: DataFrame, threshold: float
 ) -> DataFrame:
-    """The pairs that share a bucket, could be similar, and don't follow the same leader."""
+    """The pairs that share a bucket, could be similar, and don't follow the same leader.
+
+    A pair's ``leeway`` is the most occurrences of elements in which it can differ and be similar.
+    """
     marked = _in_mixed_buckets(
         members.join(lookup_table(followers), "node", "left").select(
-            "bucket", "node", "weight", "reach", F.coalesce("other", "node").alias("home")
+            "bucket", "node", *_WEIGHTS, "reach", F.coalesce("other", "node").alias("home")
         )
     )
     is_crowded = F.col("size") > _CROWDED
@@ -122,13 +152,31 @@ def _unsettled_pairs(
         regrouped = _in_mixed_buckets(_prefix_members(crowd, profiles, threshold))
         marked = marked.where(~is_crowded).unionByName(regrouped)
     tiles = tiled(marked.drop("size"), "bucket", "stray", _TILE_ROWS)
+    in_common = F.expr("a.weight + b.weight") / (1 + 1 / (threshold - 2 * ROUNDING))
+    spare = F.expr("a.shared_weight + b.shared_weight") - 2 * in_common
     return (
         tiles.where("chunk = low")
         .alias("a")
         .join(tiles.where("chunk = high").alias("b"), ["bucket", "low", "high"])
         .where("a.home <> b.home AND a.weight <= b.reach AND b.weight <= a.reach")
-        .selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other")
-        .distinct()
+        .groupBy(
+            F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("other")
+        )
+        .agg(F.ceil(F.max(spare / F.least("a.lightest", "b.lightest"))).alias("leeway"))
+    )
+
+
+def _within_leeway(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``pairs`` that their bitmaps, far smaller than their elements, don't rule out."""
+    own = profiles.select("node", "parities")
+    flipped = F.zip_with("parities", "other_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differences = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    return checkpoint(
+        pairs.join(own, "node")
+        .join(own.toDF("other", "other_parities"), "other")
+        .where((F.size("parities") != F.size("other_parities")) | (differences <= F.col("leeway")))
+        .select("node", "other"),
+        release_shuffles=True,
     )
 
 
@@ -142,10 +190,9 @@ def _text_classes(rows: DataFrame, settings: MinHashSettings) -> tuple[DataFrame
         shingle_profiles(rows.select("text"), count, total_bytes, settings), release_shuffles=True
     )
     members = _band_members(profiles, settings.threshold)
-    with_leader = members.groupBy("node").agg(F.min("leader")["node"].alias("other"))
-    followers = _verified(with_leader.where("node <> other"), profiles, settings.threshold)
+    followers = _verified(_with_leaders(members), profiles, settings.threshold)
     unsettled = _unsettled_pairs(members, followers, profiles, settings.threshold)
-    others = _verified(unsettled, profiles, settings.threshold)
+    others = _verified(_within_leeway(unsettled, profiles), profiles, settings.threshold)
 
     first = F.min(F.struct(F.isnull("id"), "id", "count"))
     nodes = (

@@ -23,27 +23,36 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import owners, pack, run_offsets, unpack
 from tickloom.llm.text import portioned, shingles, words
-from tickloom.llm.weighted_sets import ELEMENT, ConsistentSampler
+from tickloom.llm.weighted_sets import ELEMENT, MEASURES, ConsistentSampler, parities
 
 # Weights are kept in single precision, so comparisons with the threshold allow this much.
 ROUNDING = 1e-6
 
 _DIGEST_BYTES = 16
-_PROFILE = pa.schema(
+_SKETCH = pa.struct(
     {
-        "node": pa.binary(),
-        "elements": pa.binary(),
         "weight": pa.float64(),
         "shared_weight": pa.float64(),
-        "rarity": pa.float64(),
         "buckets": pa.list_(pa.int64()),
+        "lightest": pa.float32(),
         "prefix": pa.list_(pa.int64()),
         "remaining": pa.list_(pa.float32()),
     }
 )
+_PROFILE = pa.schema(
+    {
+        "node": pa.binary(),
+        "elements": pa.binary(),
+        "parities": pa.list_(pa.int64()),
+        "rarity": pa.float64(),
+        "sketches": pa.list_(_SKETCH),
+    }
+)
 _PROFILE_COLUMNS = """
-    node binary, elements binary, weight double, shared_weight double, rarity double,
-    buckets array<bigint>, prefix array<bigint>, remaining array<float>"""
+    node binary, elements binary, parities array<bigint>, rarity double,
+    sketches array<struct<
+        weight double, shared_weight double, buckets array<bigint>, lightest float,
+        prefix array<bigint>, remaining array<float>>>"""
 _COUNT_COLUMNS = "sender bigint, receiver bigint, hashes binary, counts binary"
 _TOTAL_COLUMNS = "sender bigint, hashes binary, totals binary"
 
@@ -173,12 +182,13 @@ def _corpus_totals(packets: DataFrame, onward: list[Hop]) -> DataFrame:
     return received.cogroup(returned).applyInArrow(_answers, _TOTAL_COLUMNS)
 
 
-def _prefix(elements: np.ndarray, frequencies: np.ndarray, needed: float) -> tuple[np.ndarray, ...]:
+def _prefix(rarest_first: np.ndarray, by: str, needed: float) -> tuple[np.ndarray, np.ndarray]:
     """The rarest shingles, for as long as the weight from each on could still be enough."""
-    rarest_first = elements[np.argsort(frequencies, kind="stable")]
-    remaining = np.cumsum(rarest_first["weight"][::-1], dtype=np.float64)[::-1]
+    remaining = np.cumsum(rarest_first[by][::-1], dtype=np.float64)[::-1]
     enough = remaining >= needed
-    return rarest_first["shingle"][enough].view(np.int64), remaining[enough].astype(np.float32)
+    # Each measure has keys of its own, so that the weights in a bucket can be compared.
+    keys = rarest_first["shingle"][enough].view(np.int64) ^ MEASURES.index(by)
+    return keys, remaining[enough].astype(np.float32)
 
 
 def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSettings) -> pa.Table:
@@ -188,27 +198,36 @@ def _profiles(block: pa.Table, totals: pa.Table, rows: int, settings: MinHashSet
 
     weights = counts * (1 + np.log((1 + rows) / (1 + frequencies)))[places]
     is_shared = (frequencies > 1)[places]
-    weight, shared_weight, length = (
-        np.bincount(text, values, len(texts)) for values in (weights, weights * is_shared, counts)
+    weight, shared_weight = (
+        np.column_stack([np.bincount(text, by * part, len(texts)) for by in (weights, counts)])
+        for part in (1, is_shared)
     )
     needed = (settings.threshold - ROUNDING) * weight
-    chosen = np.flatnonzero(is_shared & (shared_weight >= needed)[text])
+    chosen = np.flatnonzero(is_shared & (shared_weight >= needed).any(axis=1)[text])
     chosen = chosen[np.argsort(text[chosen], kind="stable")]
     elements = np.empty(len(chosen), ELEMENT)
     elements["shingle"], elements["weight"] = hashes[places[chosen]], weights[chosen]
+    elements["count"] = counts[chosen]
 
     sample = ConsistentSampler(settings.bands * settings.band_samples)
     cuts, profiles = run_offsets(text[chosen]), []
     for own, start, end in zip(text[chosen[cuts[:-1]]], cuts[:-1], cuts[1:], strict=True):
         node = hashlib.sha256(texts[own].as_buffer()).digest()[:_DIGEST_BYTES]
         whole = shared = elements[start:end]
-        if (private := weight[own] - shared_weight[own]) > 0:
+        if (private := weight[own] - shared_weight[own]).all():
             # Shingles that no other text has can never agree, so one element stands for them all.
-            whole = np.append(shared, np.array((int.from_bytes(node[:8]), private), ELEMENT))
-        buckets = sample(whole).reshape(settings.bands, -1).sum(axis=1).view(np.int64)
-        prefix = _prefix(shared, frequencies[places[chosen[start:end]]], needed[own])
-        values = node, shared.tobytes(), weight[own], shared_weight[own], weight[own] / length[own]
-        profiles.append(dict(zip(_PROFILE.names, (*values, buckets, *prefix), strict=True)))
+            whole = np.append(shared, np.array((int.from_bytes(node[:8]), *private), ELEMENT))
+        bands = sample(whole, MEASURES).reshape(len(MEASURES), settings.bands, -1)
+        buckets = bands.sum(axis=2).view(np.int64)
+        rarest = shared[np.argsort(frequencies[places[chosen[start:end]]], kind="stable")]
+        sketches = []
+        for n, by in enumerate(MEASURES):
+            lightest = (shared[by] / shared["count"]).min()
+            prefix = _prefix(rarest, by, needed[own, n])
+            sketches.append((weight[own, n], shared_weight[own, n], buckets[n], lightest, *prefix))
+        total, length = weight[own]
+        values = node, shared.tobytes(), parities(shared, int(length)), total / length, sketches
+        profiles.append(dict(zip(_PROFILE.names, values, strict=True)))
     return pa.Table.from_pylist(profiles, _PROFILE)
 
 
@@ -218,9 +237,11 @@ def shingle_profiles(
     """Sketch each distinct ``text`` that shares enough of its weight to have a near duplicate.
 
     A shingle weighs ``count * (1 + ln((1 + rows) / (1 + distinct texts that have it)))``. A text's
-    ``elements`` are its shingles that occur elsewhere too, its ``rarity`` is the mean weight of an
-    occurrence, and it has one of its ``buckets`` for each band. Its ``prefix`` is its rarest
-    elements, of which a near duplicate must have one, with the weight ``remaining`` from each on.
+    ``elements`` are its shingles that occur elsewhere too, with their ``parities``, and its
+    ``rarity`` is the mean weight of an occurrence. It has two ``sketches``, by those weights and by
+    the counts alone. A sketch has one of its ``buckets`` for each band, and the ``lightest`` weight
+    of an occurrence. Its ``prefix`` is the rarest elements, of which a near duplicate must have
+    one, with the weight ``remaining`` from each on.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     count = max(cores, -(-total_bytes // settings.block_bytes))

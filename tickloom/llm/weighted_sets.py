@@ -6,25 +6,38 @@ import numpy as np
 
 from tickloom.llm.arrays import mix
 
-ELEMENT = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
+ELEMENT = np.dtype([("shingle", "<u8"), ("weight", "<f4"), ("count", "<f4")])
+# The fields by which a set can be weighed.
+MEASURES = ("weight", "count")
 
 _ELEMENTS_AT_ONCE = 64
 # Just under 2 ** -32, so that rounding never takes a uniform draw up to 1.
 _UNIT = np.nextafter(np.float32(2**-32), np.float32(0))
 
 
-def weighted_jaccard(one: bytes, other: bytes, both_weights: float) -> float:
+def weighted_jaccard(one: bytes, other: bytes, both_weights: float, by: str = "weight") -> float:
     """The sum of the lesser weights over that of the greater ones.
 
     The packed sets may leave out elements that no other set has. ``both_weights`` includes them.
     """
     one, other = np.frombuffer(one, ELEMENT), np.frombuffer(other, ELEMENT)
     facing = other.take(np.searchsorted(other["shingle"], one["shingle"]), mode="clip")
-    lesser = np.minimum(one["weight"], facing["weight"])[one["shingle"] == facing["shingle"]]
+    lesser = np.minimum(one[by], facing[by])[one["shingle"] == facing["shingle"]]
     common = lesser.sum(dtype=np.float64)
     return common / (both_weights - common)
 
 
+def parities(elements: np.ndarray, length: int) -> np.ndarray:
+    """A bitmap of four to eight bits for each of ``length`` occurrences, each of which flips one.
+
+    Two sets differ in at least as many occurrences as their bitmaps, if of one size, differ in bits
+    (Sandes et al., 2017).
+    """
+    bits = max(64, 4 << length.bit_length())
+    flips = np.bincount(elements["shingle"].view(np.int64) % bits, elements["count"], bits)
+    return np.packbits(flips % 2 == 1).view(np.int64)
+
+
 class ConsistentSampler:
     """Improved consistent weighted sampling (Ioffe, 2010).
 
@@ -46,15 +59,19 @@ class ConsistentSampler:
         r, c = -np.log(draws[:2] * draws[2:4])
         return r, np.log(c), draws[4]
 
-    def __call__(self, elements: np.ndarray) -> np.ndarray:
-        """A hash of each sample's element and of the step to which its weight was rounded."""
-        columns = np.arange(self._samples)
+    def __call__(self, elements: np.ndarray, measures: tuple[str, ...] = ("weight",)) -> np.ndarray:
+        """A hash of each sample's element and of the step to which its weight was rounded.
+
+        The samples by each of the ``measures`` follow one another, and share their variables.
+        """
+        columns = np.arange(len(measures) * self._samples)
         least, samples = np.full(len(columns), np.inf), np.zeros(len(columns), np.uint64)
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = elements[start : start + _ELEMENTS_AT_ONCE]
             r, log_c, beta = self._variables(part["shingle"])
-            steps = np.floor(np.log(part["weight"])[:, None] / r + beta)
-            log_a = log_c - r * (steps - beta + 1)
+            rounded = [np.floor(np.log(part[by])[:, None] / r + beta) for by in measures]
+            log_a = np.hstack([log_c - r * (steps - beta + 1) for steps in rounded])
+            steps = np.hstack(rounded)
             best = log_a.argmin(axis=0)
             drawn = part["shingle"][best] + steps[best, columns].astype(np.int64).view(np.uint64)
             samples = np.where(log_a[best, columns] < least, drawn, samples)
