alerts_by_rule: look up all lookbacks in one sort

Symptom: alerts_by_rule shuffled several times its input, and every further lookback in the rules added another shuffle and sort of all ticks.
Evidence: on 0.07 GB (1.25 million distinct ticks) it wrote 263 MB of shuffle and read 332 MB; four sorts, one per lookback, took 7.0 million rows and 240 MB of that.
Fix: price_changes and with_latest take several lookbacks and serve them from one shuffle, with slices sized per pair so that a long lookback copies few ticks and a hot pair stays spread over the tasks.
Effect: at 1 GB of input CPU 644 -> 423 s, shuffle 2.72 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.38 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 269 -> 302 MB; at 6 GB of input CPU 2141 -> 1207 s, shuffle 16.77 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.29 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 369 -> 738 MB; with hot keys, at 1 GB of input CPU 554 -> 424 s, shuffle 2.72 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.38 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 269 -> 302 MB.

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +46,27 @@ def compare_rules(
 ) -> DataFrame:
     """How many alerts each of the numbered ``rules`` would have raised per pair.
 
-    Rules that differ only in their thresholds share one pass of ``price_changes``.
+    All rules share one pass of ``price_changes``, and those that differ only in their thresholds
+    share their reference prices too.
     """
-    by_lookback = defaultdict(list)
+    if not rules:
+        return empty_frame(ticks.sparkSession, _RULE_COUNTS)
+    prefixes, verdicts = {}, []
     for rule_id, rule in rules.items():
-        verdict = F.struct(F.lit(rule_id).alias("rule_id"), alert_type(rule).alias("alert_type"))
-        by_lookback[replace(rule, drop_threshold=0, spike_threshold=0)].append(verdict)
+        lookback = replace(rule, drop_threshold=0, spike_threshold=0)
+        prefix = prefixes.setdefault(lookback, f"lookback_{len(prefixes)}_")
+        verdicts.append(
+            F.struct(
+                F.lit(rule_id).cast("long").alias("rule_id"),
+                F.col(f"{prefix}percent_change").alias("percent_change"),
+                F.col(f"{prefix}is_gap_comparison").alias("is_gap_comparison"),
+                alert_type(rule, f"{prefix}percent_change").alias("alert_type"),
+            )
+        )
 
-    counts = (
-        price_changes(ticks, lookback, outline)
-        .select("*", F.inline(F.array(*verdicts)))
+    return (
+        price_changes(ticks, {prefix: lookback for lookback, prefix in prefixes.items()}, outline)
+        .select("pair", F.inline(F.array(*verdicts)))
         .groupBy("rule_id", "pair")
         .agg(
             F.expr("count(percent_change) AS compared"),
@@ -65,9 +74,7 @@ def compare_rules(
             F.expr("count_if(alert_type = 'SPIKE') AS spikes"),
             F.expr("count_if(alert_type IS NOT NULL AND is_gap_comparison) AS gap_alerts"),
         )
-        for lookback, verdicts in by_lookback.items()
     )
-    return reduce(DataFrame.unionByName, counts, empty_frame(ticks.sparkSession, _RULE_COUNTS))
 
 
 def suggest_thresholds(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tickloom.settings import AlertSettings
 
 def price_changes(
     ticks: DataFrame,
-    settings: AlertSettings = AlertSettings(),
+    settings: AlertSettings | Mapping[str, AlertSettings] = AlertSettings(),
     outline: DataFrame | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
@@ -29,44 +29,58 @@ def price_changes(
     That makes it a few as-of lookups on one sort instead of a join with all candidates.
 
     If ``ticks`` are still to be deduplicated, their deliveries as ``outline`` save doing it twice.
+    Several ``settings`` share the sort. Each is given under the prefix that its columns get.
     """
-    lookback = settings.lookback_minutes
-    ages = range(lookback - settings.early_slack_minutes, lookback + 1)
-    finalists = {f"_finalist_{number}": age * MINUTE for number, age in enumerate(ages)}
+    by_prefix = settings if isinstance(settings, Mapping) else {"": settings}
+    distances, tolerances = {}, {}
+    for prefix, rule in by_prefix.items():
+        for name, distance in _finalists(prefix, rule).items():
+            distances[name] = distance
+            tolerances[name] = (rule.lookback_minutes + rule.max_gap_minutes) * MINUTE
     matched = with_latest(
         ticks.select("pair", "ingested_at", "price", *keep),
         ["pair"],
         "ingested_at",
         "price",
-        distances=finalists,
-        tolerance=(lookback + settings.max_gap_minutes) * MINUTE,
+        distances=distances,
+        tolerance=tolerances,
         outline=outline,
     )
 
-    def minutes_since(time: str) -> str:
-        return f"(unix_micros(ingested_at) - unix_micros({time})) div {MINUTE}"
+    changes = []
+    for prefix, rule in by_prefix.items():
+        winner = f"_{prefix}winner"
+        matched = _with_winner(matched, winner, [*_finalists(prefix, rule)], rule.lookback_minutes)
+        age = _minutes_since(f"{winner}.time")
+        across_gap = f"({age} > {rule.lookback_minutes + rule.gap_slack_minutes}) IS TRUE"
+        changes += [
+            F.expr(f"{winner}.time AS {prefix}reference_time"),
+            F.expr(f"{winner}.price AS {prefix}reference_price"),
+            F.expr(f"{age} AS {prefix}actual_lookback_minutes"),
+            percent_change("price", f"{winner}.price").alias(f"{prefix}percent_change"),
+            F.expr(f"{across_gap} AS {prefix}is_gap_comparison"),
+        ]
+    return matched.select("pair", "ingested_at", "price", *changes, *keep)
+
+
+def _finalists(prefix: str, settings: AlertSettings) -> dict[str, int]:
+    """The name and least age of each tick that may become the reference, the youngest first."""
+    lookback = settings.lookback_minutes
+    ages = range(lookback - settings.early_slack_minutes, lookback + 1)
+    return {f"_{prefix}finalist_{number}": age * MINUTE for number, age in enumerate(ages)}
+
 
-    misses = (f"abs({minutes_since(f'{f}_time')} - {lookback}) AS {f}_miss" for f in finalists)
+def _with_winner(matched: DataFrame, name: str, finalists: list[str], lookback: int) -> DataFrame:
+    """Add the time and price of the finalist whose age is nearest the lookback."""
+    misses = (f"abs({_minutes_since(f'{f}_time')} - {lookback}) AS {f}_miss" for f in finalists)
     least_miss = f"least({', '.join(f'{f}_miss' for f in finalists)}, NULL)"
     youngest_first = (f"WHEN {f}_miss THEN ({f}_time AS time, {f} AS price)" for f in finalists)
     winner = f"CASE {least_miss} {' '.join(youngest_first)} END"
-    age = minutes_since("_winner.time")
-    across_gap = f"({age} > {lookback + settings.gap_slack_minutes}) IS TRUE"
-    return (
-        matched.selectExpr("*", *misses)
-        .selectExpr("*", f"{once(winner)} AS _winner")
-        .select(
-            "pair",
-            "ingested_at",
-            "price",
-            F.expr("_winner.time AS reference_time"),
-            F.expr("_winner.price AS reference_price"),
-            F.expr(f"{age} AS actual_lookback_minutes"),
-            percent_change("price", "_winner.price").alias("percent_change"),
-            F.expr(f"{across_gap} AS is_gap_comparison"),
-            *keep,
-        )
-    )
+    return matched.selectExpr("*", *misses).selectExpr("*", f"{once(winner)} AS {name}")
+
+
+def _minutes_since(time: str) -> str:
+    return f"(unix_micros(ingested_at) - unix_micros({time})) div {MINUTE}"
 
 
 def alert_type(settings: AlertSettings, change: str = "percent_change") -> Column:

@@ -32,12 +32,13 @@ _PARTITION_SETTINGS = (
 )
 
 
-def slice_width(rows: DataFrame, keys: Sequence[str]) -> int:
+def slice_width(rows: DataFrame, keys: Sequence[str], spread: int = 1) -> int:
     """The length of a slice, which no result depends on.
 
     It shrinks as the session's parallelism grows. Even in a job on a single day, a slice of the
     hottest key is then no more than one task's fair share. Without keys, a slice takes all rows
     and is cut finer. For a feed that comes in bursts, set ``SLICE_SECONDS`` instead.
+    ``spread`` is for a job that uses so many times the session's tasks, see ``spread_out``.
     """
     spark = rows.sparkSession
     if seconds := spark.conf.get(SLICE_SECONDS, None):
@@ -45,29 +46,39 @@ def slice_width(rows: DataFrame, keys: Sequence[str]) -> int:
             raise ValueError(f"{SLICE_SECONDS} must be positive")
         width = int(seconds) * SECOND
     else:
-        width = min(max(_HOT_KEY_RATIO * DAY // _parallelism(spark), _SHORTEST), _LONGEST)
+        tasks = spread * _parallelism(spark)
+        width = min(max(_HOT_KEY_RATIO * DAY // tasks, _SHORTEST), _LONGEST)
     return width if keys else width // _HOT_KEY_RATIO
 
 
 def widths_by_density(
-    rows: DataFrame, keys: Sequence[str], time: str
+    rows: DataFrame, keys: Sequence[str], time: str, spread: int = 1, longest: int = _LONGEST
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that adds each key's own slice ``WIDTH`` to rows of this series.
 
     Where ``slice_width`` is narrow, as on a large cluster, a sparse key would have a slice for
     every row. So the series is counted first, and a key's slices are narrowed only as far as its
-    busiest hours need to stay within half of a task's share.
+    busiest hours need to stay within half of a task's share. A job that looks far back may ask for
+    a ``longest`` slice beyond the usual, which a key gets as far as it stays within that share.
     """
-    spark, narrowest = rows.sparkSession, slice_width(rows, keys)
-    if not keys or narrowest >= _LONGEST or spark.conf.get(SLICE_SECONDS, None):
+    spark, narrowest = rows.sparkSession, slice_width(rows, keys, spread)
+    tasks, longest = spread * _parallelism(spark), max(longest, _LONGEST)
+    if not keys or narrowest >= longest or spark.conf.get(SLICE_SECONDS, None):
         return lambda series: series.withColumn(WIDTH, F.lit(narrowest).cast("long"))
 
     counts = with_slice(rows, time, _LONGEST).groupBy(*keys, SLICE).count().groupBy(*keys)
     sizes = checkpoint(counts.agg(F.sum("count").alias("total"), F.max("count").alias("busiest")))
-    share = max((sizes.agg(F.sum("total")).first()[0] or 0) / _parallelism(spark) / 2, _FEWEST_ROWS)
+    share = max((sizes.agg(F.sum("total")).first()[0] or 0) / tasks / 2, _FEWEST_ROWS)
     width = F.greatest(F.floor(_LONGEST * float(share) / F.col("busiest")), F.lit(narrowest))
-    dense = lookup_table(sizes.where(F.col("busiest") > share).select(*keys, width.alias(WIDTH)))
-    return lambda series: series.join(dense, list(keys), "left").fillna({WIDTH: _LONGEST})
+    dense = lookup_table(sizes.where(width < longest).select(*keys, width.alias(WIDTH)))
+    return lambda series: series.join(dense, list(keys), "left").fillna({WIDTH: longest})
+
+
+def spread_out(rows: DataFrame, keys: Sequence[str], spread: int) -> DataFrame:
+    """Sliced ``rows`` by key and slice, in ``spread`` times the session's shuffle partitions."""
+    spark = rows.sparkSession
+    partitions = max(_parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(spread * partitions, SLICE, *keys)
 
 
 def _parallelism(spark: SparkSession) -> int:

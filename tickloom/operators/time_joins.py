@@ -7,6 +7,8 @@ slice and the match is carried along the sort, so the work is linear however den
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tickloom.operators.slices import (
     WIDTH,
     in_cell,
     slice_width,
+    spread_out,
     widths_by_density,
     with_cell,
 )
@@ -38,6 +41,28 @@ def _slots_around(micros: str, distance: int, width: int) -> Column:
     return F.explode(F.expr(slots))
 
 
+class _Band(NamedTuple):
+    """Distances that lie close enough together for the same copies of a row to serve them."""
+
+    nearest: int
+    farthest: int
+    tolerance: int
+
+
+def _bands(distances: Mapping[str, int], tolerances: Mapping[str, int], width: int) -> list[_Band]:
+    """Group the distances, starting anew wherever two are more than a slice apart."""
+    bands: list[_Band] = []
+    for distance, tolerance in sorted((distances[name], tolerances[name]) for name in distances):
+        if bands and distance - bands[-1].farthest <= width:
+            bands[-1] = _Band(bands[-1].nearest, distance, max(bands[-1].tolerance, tolerance))
+        else:
+            bands.append(_Band(distance, distance, tolerance))
+    for number, band in enumerate(bands):
+        if 0 < band.tolerance - band.farthest <= _CHEAP_OVERLAP * width:
+            bands[number] = band._replace(farthest=band.tolerance)
+    return bands
+
+
 def with_latest(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,7 +70,7 @@ def with_latest(
     value: str,
     *,
     distances: Mapping[str, int],
-    tolerance: int,
+    tolerance: int | Mapping[str, int],
     forward: bool = False,
     outline: DataFrame | None = None,
 ) -> DataFrame:
@@ -53,61 +78,76 @@ def with_latest(
 
     For each name in ``distances`` a row gets ``<name>`` and ``<name>_time``: its key's latest
     non-null ``value`` that is at least that distance and at most ``tolerance`` older than the row.
-    With ``forward`` it gets the earliest that is so much newer.
+    With ``forward`` it gets the earliest that is so much newer. The tolerance may be given by name.
 
     A row is sorted in its own slice, and copied to the slices in which it comes into view. Slices
     after those need only one row from a slice. A second pass finds these, reading ``outline`` if
     given: the same series in a form that is cheaper to compute and may have copies.
+
+    Distances that lie slices apart would each take a copy of every row. Sparse keys then get slices
+    long enough to need few copies, and the copies of dense keys are spread over more tasks.
     """
     outline = rows if outline is None else outline
-    narrowest, sized = slice_width(rows, keys), widths_by_density(outline, keys, time)
+    if not isinstance(tolerance, Mapping):
+        tolerance = dict.fromkeys(distances, tolerance)
+    narrowest = slice_width(rows, keys)
+    bands = _bands(distances, tolerance, narrowest)
+    longest = int((bands[-1].farthest - bands[0].farthest) / _CHEAP_OVERLAP)
+    sized = widths_by_density(outline, keys, time, len(bands), longest)
     sign = "-" if forward else ""
     position = f"{sign}unix_micros({time}) AS {_AT}"
-    nearest, farthest = min(distances.values()), max(distances.values())
-    if tolerance - farthest <= _CHEAP_OVERLAP * narrowest:
-        farthest = max(farthest, tolerance)
 
     own_slice = slot_sql(_AT, WIDTH)
-    in_view = _slots_between(f"{_AT} + {nearest}", f"{_AT} + {farthest}", WIDTH)
+    slots = (_slots_between(f"{_AT} + {b.nearest}", f"{_AT} + {b.farthest}", WIDTH) for b in bands)
+    in_view = reduce("array_union({}, {})".format, slots)
     timeline = (
         sized(rows)
         .selectExpr("*", position)
         .selectExpr("*", f"posexplode(array_prepend({in_view}, {own_slice})) AS (_copy, {SLICE})")
         .where(f"_copy = 0 OR {value} IS NOT NULL AND {SLICE} <> {own_slice}")
     )
-    if tolerance > farthest:
+    if spans := {b.farthest: b.tolerance - b.farthest for b in bands if b.tolerance > b.farthest}:
+        each_span = ", ".join(f"{farthest}L, {span}L" for farthest, span in spans.items())
+        last_in_view = F.expr(f"{slot_sql(f'{_AT} + _farthest', WIDTH)} AS {SLICE}")
         last_of_slice = (
             sized(outline)
             .where(f"{value} IS NOT NULL")
             .selectExpr(*keys, WIDTH, time, value, position)
-            .groupBy(*keys, WIDTH, F.expr(f"{slot_sql(f'{_AT} + {farthest}', WIDTH)} AS {SLICE}"))
-            .agg(*(F.expr(f"max_by({name}, {_AT}) AS {name}") for name in (_AT, time, value)))
+            .selectExpr("*", f"explode(map({each_span})) AS (_farthest, _span)")
+            .groupBy(*keys, WIDTH, "_farthest", "_span", last_in_view)
+            .agg(*(F.expr(f"max_by({name}, {_AT}) AS {name}") for name in (time, value)))
         )
-        carried = _hand_on(last_of_slice, keys, tolerance - farthest, narrowest)
+        carried = _hand_on(last_of_slice, keys, max(spans.values()), narrowest)
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
+    timeline = timeline.select(*rows.columns, "_copy", SLICE)
+    if len(bands) > 1:
+        timeline = spread_out(timeline, keys, len(bands))
 
     order = in_cell(keys).orderBy(_AT)
     latest, near_enough = {}, []
     for name, distance in distances.items():
         far_enough = order.rangeBetween(Window.unboundedPreceding, -distance)
-        in_reach = f"{_AT} - {sign}unix_micros({name}_time) <= {tolerance}"
+        in_reach = f"{_AT} - {sign}unix_micros({name}_time) <= {tolerance[name]}"
         for result, source in ((name, value), (f"{name}_time", "_value_time")):
             latest[result] = F.last(source, ignorenulls=True).over(far_enough)
             near_enough.append(f"if({in_reach}, {result}, NULL) AS {result}")
     return (
         with_cell(timeline, keys)
-        .selectExpr("*", f"if({value} IS NULL, NULL, {time}) AS _value_time")
+        .selectExpr("*", position, f"if({value} IS NULL, NULL, {time}) AS _value_time")
         .withColumns(latest)
         .where("_copy = 0")
         .selectExpr(*rows.columns, *near_enough)
     )
 
 
-def _hand_on(last_of_slice: DataFrame, keys: Sequence[str], span: int, narrowest: int) -> DataFrame:
-    """Copy each row to the slices of the next ``span``; if they are many, up to a newer row."""
-    until = F.expr(f"{SLICE} + ({span} + {WIDTH} - 1) div {WIDTH}")
-    if keys and span > 2 * narrowest:
-        until = F.least(until, F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
+def _hand_on(
+    last_of_slice: DataFrame, keys: Sequence[str], longest_span: int, narrowest: int
+) -> DataFrame:
+    """Copy each row to the slices of its next ``_span``; if they are many, up to a newer row."""
+    until = F.expr(f"{SLICE} + (_span + {WIDTH} - 1) div {WIDTH}")
+    if keys and longest_span > 2 * narrowest:
+        in_band = Window.partitionBy(*keys, "_farthest").orderBy(SLICE)
+        until = F.least(until, F.lead(SLICE).over(in_band))
     following = F.expr(f"explode(sequence({SLICE} + 1, _until))")
     return last_of_slice.withColumn("_until", until).withColumn(SLICE, following).drop("_until")
 
